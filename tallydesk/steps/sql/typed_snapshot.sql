@@ -1,0 +1 @@
+SELECT * FROM interactions_snapshot
