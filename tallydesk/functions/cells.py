@@ -12,8 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.functions.expressions import identifier, literal, literals
-from tallydesk.schema import COUNT, DATE, NUMBER, TEXT, TIME
+from tallydesk.functions.expressions import identifier, is_one_of, literal
+from tallydesk.schema import CHANGE_COLUMNS, COUNT, DATE, NUMBER, TEXT, TIME
 
 # Spellings of a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
@@ -36,7 +36,7 @@ def read_cell(name: str, kind: str = TEXT) -> Column:
     """
     cell = identifier(name)
     if kind == TEXT:
-        return F.expr(f"CASE WHEN {cell} NOT IN ({literals(MISSING_TOKENS)}) THEN {cell} END")
+        return F.expr(f"CASE WHEN NOT {is_one_of(cell, MISSING_TOKENS)} THEN {cell} END")
     form = literal(rf"\A *{_FORMS[kind]} *\z")
     value = f"trim({cell})"
     if kind == TIME:
@@ -47,9 +47,11 @@ def read_cell(name: str, kind: str = TEXT) -> Column:
 def read_cells(frame: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
     """Read every text column of ``frame`` as its declared kind, or as text if it has none.
 
-    ``file_name`` is not a cell, and columns that are typed already are left alone.
+    Columns that are typed already are left alone, as are a log's ``action`` and ``file_name``
+    unless they are declared.
     """
-    cells = [name for name, held in frame.dtypes if held == TEXT and name != "file_name"]
+    skipped = CHANGE_COLUMNS.keys() - kinds.keys()
+    cells = [name for name, held in frame.dtypes if held == TEXT and name not in skipped]
     return frame.withColumns({name: read_cell(name, kinds.get(name, TEXT)) for name in cells})
 
 

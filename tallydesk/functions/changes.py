@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallydesk.functions.cells import MISSING_TOKENS
-from tallydesk.functions.expressions import literal, literals
+from tallydesk.functions.expressions import is_one_of, literal, literals
 
 # The valid actions, in the order in which a file applies them.
 ACTIONS = ("delete", "update", "add")
@@ -20,6 +20,9 @@ WHITE_SPACE = (
     "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
+# With more files than this, looking up a row's file costs more than numbering them saves.
+MAX_NUMBERED_FILES = 256
+
 # Six digits between a file name's last underscore and its last extension.
 _MONTH_CODE = "_([0-9]{6})[.][^._]*$"
 
@@ -28,20 +31,24 @@ def normalized_action() -> Column:
     """``action`` in lower case without outer white space; null when the cell is missing."""
     return F.expr(f"""
         CASE
-            WHEN action IN ({literals(ACTIONS)}) THEN action
-            WHEN action NOT IN ({literals(MISSING_TOKENS)})
+            WHEN {is_one_of("action", ACTIONS)} THEN action
+            WHEN NOT {is_one_of("action", MISSING_TOKENS)}
                 THEN lower(btrim(action, {literal(WHITE_SPACE)}))
         END""")
 
 
-def apply_position() -> Column:
-    """Text that sorts valid changes in the order they apply: by file name, then by action.
+def apply_position(file_names: Collection[str] | None = None) -> Column:
+    """A value that sorts valid changes in the order they apply: by file name, then by action.
 
-    Snapshot rows have no file and come first. The separator sorts below every character of a
-    name, so a name still precedes the longer names that begin with it.
+    Snapshot rows have no file and come first. Given the names of all files, it is a number, which
+    Spark aggregates by hashing, over twice as fast as text, which it must sort. In the text, the
+    separator sorts below every character, so a name precedes the longer names that begin with it.
     """
-    steps = " ".join(f"WHEN '{action}' THEN '{step}'" for step, action in enumerate(ACTIONS))
-    return F.expr(f"coalesce(file_name || chr(0) || CASE action {steps} END, '')")
+    step = f"array_position(array({literals(ACTIONS)}), action)"
+    if file_names and len(file_names) <= MAX_NUMBERED_FILES:
+        file_number = f"array_position(array({literals(sorted(file_names))}), file_name)"
+        return F.expr(f"coalesce({len(ACTIONS)} * {file_number} + {step}, 0)")
+    return F.expr(f"coalesce(file_name || chr(0) || string({step}), '')")
 
 
 def month_code() -> Column:

@@ -61,12 +61,15 @@ def alternate(
 
 
 def _by_windows(cells: DataFrame, order: Sequence[str], estimator: Estimator) -> DataFrame:
+    """Levels are numbered first, since every step sorts by them and numbers sort much faster."""
+    numbers = {f"_{factor}": F.expr(f"dense_rank() OVER (ORDER BY {factor})") for factor in order}
+    cells = cells.withColumns(numbers)
     for step, factor in enumerate(order):
         others = sorted(set(order[:step]) - {factor})
         ratio = estimator([parameter_of(other) for other in others])
-        fitted = F.expr(ratio.sql(f"OVER (PARTITION BY {factor})"))
+        fitted = F.expr(ratio.sql(f"OVER (PARTITION BY _{factor})"))
         cells = cells.withColumn(parameter_of(factor), fitted)
-    return cells
+    return cells.drop(*numbers)
 
 
 def _by_joins(cells: DataFrame, order: Sequence[str], estimator: Estimator) -> DataFrame:

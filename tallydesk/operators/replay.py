@@ -12,23 +12,28 @@ A *history* is a table's snapshot rows together with its valid changes. It has t
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.changes import ACTIONS, apply_position, normalized_action
-from tallydesk.functions.expressions import literals, named
+from tallydesk.functions.expressions import identifier, is_one_of, named
 from tallydesk.operators.joins import join_on, union_all
 
+# The names of all files in a history, if they are known. They only make a replay faster.
+FileNames = Collection[str] | None
+
 
 def valid_changes(log: DataFrame) -> DataFrame:
     """The rows of a delivered change log that can be applied, with normalized actions."""
-    return log.withColumn("action", normalized_action()).where(f"action IN ({literals(ACTIONS)})")
+    return log.withColumn("action", normalized_action()).where(is_one_of("action", ACTIONS))
 
 
 def invalid_changes(log: DataFrame) -> DataFrame:
     """The rows that `valid_changes` leaves out, unchanged."""
     judged = log.withColumn("_action", normalized_action())
-    return judged.where(f"(_action IN ({literals(ACTIONS)})) IS NOT TRUE").drop("_action")
+    return judged.where(f"{is_one_of('_action', ACTIONS)} IS NOT TRUE").drop("_action")
 
 
 def without_deletes(history: DataFrame) -> DataFrame:
@@ -41,7 +46,7 @@ def has_upserts(changes: DataFrame) -> bool:
     return not changes.where("action IN ('add', 'update')").isEmpty()
 
 
-def deciding_rows(history: DataFrame, key: str) -> DataFrame:
+def deciding_rows(history: DataFrame, key: str, file_names: FileNames = None) -> DataFrame:
     """The rows of the last step to touch each key, deletes included.
 
     The result is again a history, and later or earlier files can be merged into it at any time.
@@ -50,18 +55,21 @@ def deciding_rows(history: DataFrame, key: str) -> DataFrame:
     from a narrow aggregate that combines before the shuffle. Only keys that occur more than once
     are joined back, so the join's build side is a fraction of the log.
     """
-    placed = history.withColumn("_position", apply_position())
+    placed = history.withColumn("_position", apply_position(file_names))
     contested = (
         placed.groupBy(key)
         .agg(*named(_last="max(_position)", _rows="count(*)"))
         .where("_rows > 1")
     )
-    return join_on(placed, contested, [key], "left_anti", "_position < _last").drop("_position")
+    # Spark joins the snapshot and the log separately. Compared without the key, the snapshot's
+    # constant position would be pushed into the build side, which the two could then not share.
+    superseded = f"({identifier(key)}, _position) < ({identifier(key)}, _last)"
+    return join_on(placed, contested, [key], "left_anti", superseded).drop("_position")
 
 
-def current_rows(history: DataFrame, key: str) -> DataFrame:
+def current_rows(history: DataFrame, key: str, file_names: FileNames = None) -> DataFrame:
     """The rows that a table holds after its whole history, each with its file and action."""
-    return without_deletes(deciding_rows(history, key))
+    return without_deletes(deciding_rows(history, key, file_names))
 
 
 def replay(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -74,7 +82,9 @@ def keep_keys(rows: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
     return join_on(rows, keyed.select(key).distinct(), [key], "left_semi")
 
 
-def revisions(stored: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
+def revisions(
+    stored: DataFrame, arrived: DataFrame, key: str, file_names: FileNames = None
+) -> DataFrame:
     """How the current rows change when the history ``arrived`` joins the history ``stored``.
 
     Rows that become current have ``weight`` 1 and rows that cease to be have -1, so a total over
@@ -83,7 +93,7 @@ def revisions(stored: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
     """
     touched = keep_keys(stored, arrived, key).withColumn("_stored", F.lit(True))
     both = union_all([touched, arrived.withColumn("_stored", F.lit(False))])
-    placed = both.withColumn("_position", apply_position())
+    placed = both.withColumn("_position", apply_position(file_names))
     last = placed.groupBy(key).agg(
         *named(_before="max(_position) FILTER (WHERE _stored)", _after="max(_position)")
     )

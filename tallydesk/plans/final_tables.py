@@ -102,7 +102,8 @@ def _tallied(star: DeliveredStar, table: Table, tally: Observation) -> DataFrame
     delivered = star.history_as_delivered(table)
     given = {name: f"_given_{name}" for name in table.columns_of(TIME) if name in delivered.columns}
     flagged = delivered.withColumns({given[name]: read_cell(name).isNotNull() for name in given})
-    current = current_rows(read_cells(flagged, table.columns), table.key).drop(*CHANGE_COLUMNS)
+    history = read_cells(flagged, table.columns)
+    current = current_rows(history, table.key, star.known_files(table)).drop(*CHANGE_COLUMNS)
     unreadable = {name: f"count_if({given[name]} AND {identifier(name)} IS NULL)" for name in given}
     counts = named(rows="count(*)", **unreadable)
     return star.finalize(table, current).observe(tally, *counts).drop(*given.values())

@@ -7,14 +7,15 @@ or reviving deleted ones, and a dimension row that arrives later still finds its
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.functions.expressions import named
 from tallydesk.operators.joins import join_on, union_all
-from tallydesk.operators.replay import current_rows, deciding_rows, has_upserts, keep_keys
+from tallydesk.operators.replay import FileNames, deciding_rows, keep_keys, without_deletes
 from tallydesk.operators.versions import last_steps
 from tallydesk.plans.star import DeliveredStar, StarSchema
 from tallydesk.schema import TABLES, Table
@@ -28,7 +29,7 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, folder: str, table: Table, **derived: Layered) -> None:
         """``derived`` names further stored tables that must change together with the rows."""
-        rows = Layered(table.log_columns, lambda history: deciding_rows(history, table.key))
+        rows = Layered(table.log_columns, self._deciding_rows)
         self.table = table
         self.store = Store(spark, folder, {"rows": rows, **derived})
 
@@ -42,6 +43,11 @@ class StoredTable:
         """The files recorded as done."""
         return self.store.notes.get("applied_files", [])
 
+    @property
+    def known_files(self) -> list[str]:
+        """The files of which any rows were ever merged."""
+        return self.store.notes.get("known_files", [])
+
     @property
     def had_upserts(self) -> bool:
         """Whether any add or update was ever merged, even one that has been superseded since."""
@@ -53,13 +59,20 @@ class StoredTable:
 
     def current(self) -> DataFrame:
         """The table's current rows, each with its ``action`` and ``file_name``."""
-        return current_rows(self.history(), self.table.key)
+        return without_deletes(self.store.read("rows"))
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Store typed snapshot rows or valid changes. They take effect with `commit`."""
-        stored = self.store.stage("rows", rows)
-        if "action" in rows.columns and not self.had_upserts:
-            self.store.notes["had_upserts"] = has_upserts(stored)
+        if "action" not in rows.columns:
+            return self.store.stage("rows", rows)
+        seen = Observation()
+        summary = named(
+            files="to_json(collect_set(file_name))", upserts="count_if(action != 'delete')"
+        )
+        stored = self.store.stage("rows", rows.observe(seen, *summary))
+        found = seen.get
+        self.store.notes["known_files"] = sorted({*self.known_files, *json.loads(found["files"])})
+        self.store.notes["had_upserts"] = self.had_upserts or found["upserts"] > 0
         return stored
 
     def commit(self, file_names: Iterable[str] = ()) -> None:
@@ -82,17 +95,20 @@ class StoredTable:
             self.commit(names)
         return names
 
+    def _deciding_rows(self, history: DataFrame) -> DataFrame:
+        return deciding_rows(history, self.table.key, self.known_files)
+
 
 class StoredStar(StarSchema):
     """The four tables as stored in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
+        super().__init__(spark)
         self._folder = folder
 
     def table(self, table: Table) -> StoredTable:
         """The last complete version of one table."""
-        return StoredTable(self._spark, join(self._folder, table.name), table)
+        return StoredTable(self.spark, join(self._folder, table.name), table)
 
     def history(self, table: Table) -> DataFrame:
         return self.table(table).history()
@@ -100,6 +116,9 @@ class StoredStar(StarSchema):
     def fills_blanks(self, table: Table) -> bool:
         return self.table(table).had_upserts
 
+    def known_files(self, table: Table) -> FileNames:
+        return self.table(table).known_files
+
     def merge_new_files(
         self, source: DeliveredStar, should_stop: Callable[[str], bool] = lambda file_name: False
     ) -> list[str]:
@@ -124,7 +143,7 @@ class StoredStar(StarSchema):
                 done.append(name)
             return done
 
-        return [name for done in in_parallel(self._spark, merge, TABLES) for name in done]
+        return [name for done in in_parallel(self.spark, merge, TABLES) for name in done]
 
 
 def backfill(stored: StoredTable, source: DeliveredStar) -> DataFrame:

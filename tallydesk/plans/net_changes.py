@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.expressions import identifier, named
 from tallydesk.operators.joins import join_on, union_all
-from tallydesk.operators.replay import deciding_rows, keep_keys, without_deletes
+from tallydesk.operators.replay import FileNames, deciding_rows, keep_keys, without_deletes
 from tallydesk.plans.star import DeliveredStar
 from tallydesk.schema import CHANGE_COLUMNS, Table
 from tallydesk.sources.deliveries import change_file_path
@@ -15,13 +15,15 @@ from tallydesk.sources.formats import write_table
 from tallydesk.sources.workspace import materialize
 
 
-def net_changes(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def net_changes(
+    snapshot: DataFrame, changes: DataFrame, key: str, file_names: FileNames = None
+) -> DataFrame:
     """The fewest changes that take ``snapshot`` to its state after ``changes``.
 
     A key's rows are compared as multisets of typed values. New keys give their rows as adds, keys
     whose rows differ give them as updates, and keys that are gone give one blank delete.
     """
-    decided = materialize(deciding_rows(changes, key))
+    decided = materialize(deciding_rows(changes, key, file_names))
     after = without_deletes(decided).drop(*CHANGE_COLUMNS)
     before = keep_keys(snapshot, decided, key)
 
@@ -45,5 +47,6 @@ def net_changes(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 def write_net_change_file(source: DeliveredStar, table: Table, folder: str) -> str:
     """Write a table's `net_changes` as a change file of the CSV layout, and return its path."""
     path = change_file_path(folder, f"{table.name}_net.csv")
-    write_table(net_changes(source.snapshot(table), source.changes(table), table.key), path, "UTC")
+    snapshot, changes = source.snapshot(table), source.changes(table)
+    write_table(net_changes(snapshot, changes, table.key, source.known_files(table)), path, "UTC")
     return path

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.functions.changes import month_code_of
 from tallydesk.operators.joins import union_all
-from tallydesk.operators.replay import current_rows
 from tallydesk.plans import answers, exports, final_tables, report, uploads
 from tallydesk.plans.final_tables import final_path, publish_final_tables, read_final_table
 from tallydesk.plans.gate import InvalidActionsError
@@ -126,7 +125,7 @@ def report_in_every_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current interactions, each with the file and action that brought it."""
-    rows = current_rows(open_star(spark, data_dir).history(INTERACTIONS), INTERACTIONS.key)
+    rows = open_star(spark, data_dir).surviving(INTERACTIONS)
     return rows.selectExpr(*INTERACTIONS.columns, "file_name AS source_file", "action")
 
 

@@ -129,9 +129,12 @@ def repair_and_summarize(totals: DataFrame, centers: DataFrame, categories: Data
 
 def report_of(star: StarSchema, zone: str = LOCAL_ZONE) -> DataFrame:
     """The rows that `build_report` gives, without publishing the final tables first."""
-    interactions = star.fill(INTERACTIONS, star.current(INTERACTIONS))
-    totals = totals_by_id(interactions, zone)
-    return repair_and_summarize(totals, star.final(CENTERS), star.final(CATEGORIES))
+
+    def filled(table: Table) -> DataFrame:
+        return star.fill(table, star.current(table))
+
+    interactions, centers, categories = in_parallel(star.spark, filled, _NEEDED_COLUMNS)
+    return repair_and_summarize(totals_by_id(interactions, zone), centers, categories)
 
 
 def report_differences(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ class TotalledInteractions(StoredTable):
     def stage(self, rows: DataFrame) -> DataFrame:
         earlier = self.history()
         arrived = super().stage(rows)
-        revised = with_month_and_call_flag(revisions(earlier, arrived, self.table.key), self._zone)
+        revised = revisions(earlier, arrived, self.table.key, self.known_files)
+        revised = with_month_and_call_flag(revised, self._zone)
         minutes = "weight * coalesce(call_duration_minutes, 0)"
         exact = f"coalesce(try_cast({minutes} AS decimal(18, 10)), 0)"
         corrections = named(

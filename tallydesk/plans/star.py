@@ -12,7 +12,7 @@ from tallydesk.functions.measures import with_measures
 from tallydesk.functions.times import LOCAL_ZONE
 from tallydesk.operators.joins import union_all
 from tallydesk.operators.repair import fill_unknown, repair_ids
-from tallydesk.operators.replay import current_rows, has_upserts, valid_changes
+from tallydesk.operators.replay import FileNames, current_rows, has_upserts, valid_changes
 from tallydesk.schema import CHANGE_COLUMNS, DIMENSIONS, INTERACTIONS, Table
 from tallydesk.sources.deliveries import Deliveries, open_deliveries
 
@@ -20,6 +20,9 @@ from tallydesk.sources.deliveries import Deliveries, open_deliveries
 class StarSchema(ABC):
     """The four tables, wherever their histories are kept."""
 
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+
     @abstractmethod
     def history(self, table: Table) -> DataFrame:
         """The table's typed snapshot rows and valid changes."""
@@ -28,9 +31,17 @@ class StarSchema(ABC):
     def fills_blanks(self, table: Table) -> bool:
         """Whether the table ever had an add or update. Only then are its blanks filled."""
 
+    @abstractmethod
+    def known_files(self, table: Table) -> FileNames:
+        """The names of the files in the table's history, where they are worth finding out."""
+
+    def surviving(self, table: Table) -> DataFrame:
+        """The current rows, each with the ``action`` and ``file_name`` that brought it."""
+        return current_rows(self.history(table), table.key, self.known_files(table))
+
     def current(self, table: Table) -> DataFrame:
         """The snapshot with all changes applied."""
-        return current_rows(self.history(table), table.key).drop(*CHANGE_COLUMNS)
+        return self.surviving(table).drop(*CHANGE_COLUMNS)
 
     def measured_interactions(self, zone: str = LOCAL_ZONE) -> DataFrame:
         """The current interactions with their derived measures: the input of most analyses."""
@@ -65,6 +76,7 @@ class DeliveredStar(StarSchema):
     """The star schema replayed straight from deliveries. Invalid changes are not applied."""
 
     def __init__(self, deliveries: Deliveries) -> None:
+        super().__init__(deliveries.spark)
         self.deliveries = deliveries
 
     def snapshot(self, table: Table) -> DataFrame:
@@ -87,6 +99,9 @@ class DeliveredStar(StarSchema):
     def fills_blanks(self, table: Table) -> bool:
         return has_upserts(valid_changes(self.deliveries.change_log(table)))
 
+    def known_files(self, table: Table) -> FileNames:
+        return self.deliveries.file_names(table) if table is INTERACTIONS else None
+
 
 def open_star(
     spark: SparkSession, data_dir: str, months: str | Iterable[str] = ()

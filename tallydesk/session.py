@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results depend on no session setting. These let Spark split the partitions of hot join keys.
+# Results depend on no session setting. These let Spark split the partitions of hot join keys,
+# and join by hashing, without sorting the facts, once it has measured the other side as small.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
-def build_session(name: str = "tallydesk", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. The master and resources come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(name)
+    builder = SparkSession.builder.appName("tallydesk")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 

@@ -10,24 +10,40 @@ Two layouts of a data folder are understood:
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass, field
+from functools import wraps
+from typing import Any, TypeVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.functions.changes import month_code, month_code_of, parse_months
+from tallydesk.functions.expressions import literals
 from tallydesk.schema import CHANGE_COLUMNS, TABLES, Table, require_columns, text_ddl
 from tallydesk.session import empty_frame, in_parallel
 from tallydesk.sources.csv_files import csv_writer, read_csv, read_named_csvs
-from tallydesk.sources.files import Entry, Files, join, literal_path
+from tallydesk.sources.files import Files, join, literal_path
+
+Found = TypeVar("Found")
+
+
+def _once(look: Callable[[Any, Table], Found]) -> Callable[[Any, Table], Found]:
+    """Look at a table's files only once, so that one arriving mid-run cannot slip past a check."""
+
+    @wraps(look)
+    def remembered(deliveries: Deliveries, table: Table) -> Found:
+        if (look, table) not in deliveries.found:
+            deliveries.found[look, table] = look(deliveries, table)
+        return deliveries.found[look, table]
+
+    return remembered
 
 
 @dataclass(frozen=True)
 class Deliveries(ABC):
-    """A data folder, seen through a choice of months.
+    """A data folder as it is when first looked at, seen through a choice of months.
 
     With ``months``, only change files with one of these month codes exist; files with a code in
     ``skipped_months`` never do.
@@ -37,31 +53,38 @@ class Deliveries(ABC):
     folder: str
     months: frozenset[str] = frozenset()
     skipped_months: frozenset[str] = frozenset()
+    found: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @abstractmethod
     def snapshot(self, table: Table) -> DataFrame:
         """The table's initial rows."""
 
     @abstractmethod
-    def change_log(self, table: Table, file_names: Collection[str] | None = None) -> DataFrame:
-        """The rows of all its change files, or of those named, with ``action`` and ``file_name``."""
+    def change_log(self, table: Table) -> DataFrame:
+        """The rows of all its change files, with ``action`` and ``file_name``."""
+
+    @abstractmethod
+    def change_files(self, table: Table, file_names: Collection[str]) -> DataFrame:
+        """The part of its `change_log` that the named files brought."""
 
     @abstractmethod
     def file_names(self, table: Table) -> list[str]:
         """The names of its change files, in the order in which they apply."""
 
+    @abstractmethod
+    def check_columns(self, table: Table) -> None:
+        """Raise if its snapshot lacks the key, or a change file lacks the key or ``action``."""
+
     def selects(self, file_name: str) -> bool:
         """Whether the choice of months takes a change file."""
         code = month_code_of(file_name)
         return (not self.months or code in self.months) and code not in self.skipped_months
 
-    def check_columns(self, table: Table) -> None:
-        """Raise if the key or ``action`` is absent from a layout that does not check on reading."""
-
 
 class CsvDeliveries(Deliveries):
-    """The CSV layout. Files of other months are never opened, and headers are checked on reading."""
+    """The CSV layout. Files of other months are never opened; headers are checked on reading."""
 
+    @_once
     def snapshot(self, table: Table) -> DataFrame:
         path = snapshot_path(self.folder, table)
         rows = read_csv(self.spark, path, [table.key])
@@ -69,40 +92,49 @@ class CsvDeliveries(Deliveries):
             raise ValueError(f"{path} has a column {reserved[0]}, which is reserved")
         return rows
 
-    def change_log(self, table: Table, file_names: Collection[str] | None = None) -> DataFrame:
-        names = self.file_names(table) if file_names is None else file_names
-        if not names:
-            return empty_frame(self.spark, text_ddl([*self.snapshot(table).columns, *CHANGE_COLUMNS]))
-        paths = [change_file_path(self.folder, name) for name in names]
+    @_once
+    def change_log(self, table: Table) -> DataFrame:
+        return self.change_files(table, self.file_names(table))
+
+    def change_files(self, table: Table, file_names: Collection[str]) -> DataFrame:
+        if not file_names:
+            columns = [*self.snapshot(table).columns, *CHANGE_COLUMNS]
+            return empty_frame(self.spark, text_ddl(columns))
+        paths = [change_file_path(self.folder, name) for name in file_names]
         return read_named_csvs(self.spark, paths, [table.key, "action"])
 
+    @_once
     def file_names(self, table: Table) -> list[str]:
-        names = (entry.name for entry in self._listing)
+        listing = Files(self.spark, self.folder).entries(join(self.folder, "delta"))
+        names = (entry.name for entry in listing)
         return [name for name in names if is_change_file(name, table) and self.selects(name)]
 
-    @cached_property
-    def _listing(self) -> list[Entry]:
-        """Listed once, so that a file arriving during a run cannot slip past its checks."""
-        return Files(self.spark, self.folder).entries(join(self.folder, "delta"))
+    def check_columns(self, table: Table) -> None:
+        self.snapshot(table)
+        self.change_log(table)
 
 
 class ParquetDeliveries(Deliveries):
     """The Parquet layout. Only declared columns are read."""
 
+    @_once
     def snapshot(self, table: Table) -> DataFrame:
         return self.spark.read.schema(text_ddl(table.columns)).parquet(self._path(table.name))
 
-    def change_log(self, table: Table, file_names: Collection[str] | None = None) -> DataFrame:
+    @_once
+    def change_log(self, table: Table) -> DataFrame:
         reader = self.spark.read.schema(text_ddl(table.log_columns))
         log = reader.parquet(self._path(f"{table.name}_delta"))
-        if file_names is not None:
-            return log.where(F.col("file_name").isin(*file_names))
         if self.months:
             log = log.where(month_code().isin(*self.months))
         if self.skipped_months:
             log = log.where(~month_code().isin(*self.skipped_months).eqNullSafe(True))
         return log
 
+    def change_files(self, table: Table, file_names: Collection[str]) -> DataFrame:
+        return self.change_log(table).where(f"file_name IN ({literals(file_names) or 'NULL'})")
+
+    @_once
     def file_names(self, table: Table) -> list[str]:
         names = self.change_log(table).select("file_name").distinct()
         return sorted(row.file_name for row in names.collect())

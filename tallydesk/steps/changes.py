@@ -8,7 +8,7 @@ from tallydesk.audits.deliveries import all_changes
 from tallydesk.functions.changes import month_code, normalized_action
 from tallydesk.functions.expressions import named
 from tallydesk.operators.joins import union_all
-from tallydesk.operators.replay import current_rows, replay
+from tallydesk.operators.replay import replay
 from tallydesk.plans.queries import FIRST_QUARTER
 from tallydesk.plans.star import open_star
 from tallydesk.schema import AGENTS, CHANGE_COLUMNS, INTERACTIONS, TABLES
@@ -74,9 +74,7 @@ def replay_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each table's current rows each file brought; a null file is the snapshot."""
     star = open_star(spark, data_dir)
     survivors = union_all(
-        current_rows(star.history(table), table.key).selectExpr(
-            f"'{table.name}' AS table_name", "file_name AS source_file"
-        )
+        star.surviving(table).select(*named(table_name=f"'{table.name}'", source_file="file_name"))
         for table in TABLES
     )
     return survivors.groupBy("table_name", "source_file").agg(*named(row_count="count(*)"))
