@@ -85,7 +85,10 @@ class DeliveredStar(StarSchema):
 
     def changes(self, table: Table, file_names: list[str] | None = None) -> DataFrame:
         """The typed valid changes of all the table's files, or of those named."""
-        log = self.deliveries.change_log(table, file_names)
+        if file_names is None:
+            log = self.deliveries.change_log(table)
+        else:
+            log = self.deliveries.change_files(table, file_names)
         return read_cells(valid_changes(log), table.columns)
 
     def history_as_delivered(self, table: Table) -> DataFrame:
