@@ -10,7 +10,7 @@ from tallydesk.plans.star import open_star
 from tallydesk.schema import AGENTS, CATEGORIES, CENTERS
 from tallydesk.sources.files import join
 from tallydesk.sources.formats import read_parquet_or_empty, write_table
-from tallydesk.sources.workspace import new_folder
+from tallydesk.sources.workspace import materialize, new_folder
 
 
 def long_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +102,11 @@ def quarter_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.quarter_rollup(report_of(open_star(spark, data_dir)))
 
 
+def answers_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume by center, the busiest month and the longest average call of each quarter."""
+    return volume.answers_by_quarter(materialize(report_of(open_star(spark, data_dir))))
+
+
 def month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each center's monthly volume with its growth and year-to-date total."""
     return volume.month_over_month(report_of(open_star(spark, data_dir)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.expressions import named
 from tallydesk.functions.times import local_month
-from tallydesk.operators.joins import join_on, lookup
+from tallydesk.operators.joins import join_on, lookup, union_all
 from tallydesk.plans.report import SUMMED_MEASURES, with_final_label
 from tallydesk.schema import CATEGORIES
 from tallydesk.sources.workspace import materialize
@@ -17,14 +17,15 @@ CHANNELS = ("phone", "web", "email")
 # A rating of at least this counts as satisfied.
 SATISFIED_RATING = 4
 
+_QUARTER = "substring_index(month, '-', 1) || '-Q' || string((int(right(month, 2)) + 2) DIV 3)"
+
 
 def quarter_rollup(report: DataFrame) -> DataFrame:
     """The report by calendar quarter, with subtotals; ``level`` tells those from null labels."""
     keys = ("quarter", "contact_center_name", "department")
-    quarter = "substring_index(month, '-', 1) || '-Q' || string((int(right(month, 2)) + 2) DIV 3)"
     level = "array('department', 'center', 'quarter', 'total')[bit_count(grouping_id())]"
     return (
-        report.withColumn("quarter", F.expr(quarter))
+        report.withColumn("quarter", F.expr(_QUARTER))
         .rollup(*keys)
         .agg(*named(level=level, **SUMMED_MEASURES))
         .where("total_calls IS NOT NULL")
@@ -32,6 +33,32 @@ def quarter_rollup(report: DataFrame) -> DataFrame:
     )
 
 
+def answers_by_quarter(report: DataFrame) -> DataFrame:
+    """The three business questions, answered for each calendar quarter on its own.
+
+    As over the whole report, null subjects are left out and ties go to the smallest subject.
+    """
+    dated = report.where("month IS NOT NULL").withColumn("quarter", F.expr(_QUARTER))
+
+    def every(question: str, subject: str, value: str) -> DataFrame:
+        keys = named(question=f"'{question}'", subject=subject)
+        sums = dated.groupBy("quarter", *keys).agg(*named(value=f"double({value})"))
+        return sums.where("subject IS NOT NULL")
+
+    def best(candidates: DataFrame) -> DataFrame:
+        place = "row_number() OVER (PARTITION BY quarter ORDER BY value DESC NULLS LAST, subject)"
+        return candidates.withColumn("place", F.expr(place)).where("place = 1").drop("place")
+
+    average_call = "try_divide(sum(total_call_duration), sum(total_calls))"
+    return union_all(
+        [
+            every("interactions_by_center", "contact_center_name", "sum(total_interactions)"),
+            best(every("busiest_month", "month", "sum(total_interactions)")),
+            best(every("longest_avg_call", "contact_center_name", average_call)),
+        ]
+    )
+
+
 def month_over_month(report: DataFrame) -> DataFrame:
     """Each center's volume, growth and year to date in every month from its first to its last."""
     in_order = "PARTITION BY contact_center_name ORDER BY period"

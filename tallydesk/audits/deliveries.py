@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydesk.functions.cells import read_cell, read_cells
 from tallydesk.functions.changes import ACTIONS, month_code, normalized_action, parse_months
 from tallydesk.functions.expressions import identifier, literal, literals, named
+from tallydesk.functions.times import LOCAL_ZONE, local_date
 from tallydesk.operators.joins import join_on, union_all
 from tallydesk.operators.replay import valid_changes, without_deletes
 from tallydesk.operators.versions import ACTION_COUNTS
@@ -150,6 +151,45 @@ def early_arriving_facts(star: DeliveredStar) -> DataFrame:
     )
 
 
+def arrival_lag(changes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Adds and updates by ``months_late``: from the month they ended in to their file's code.
+
+    ``cumulative_share`` is the part of an action's changes that are at most that late, and so tells
+    how long a month must stay open. Changes without an end or a month code are left out.
+    """
+    upserts = without_deletes(changes).withColumn("ended", local_date("interaction_end", zone))
+    by_action = Window.partitionBy("action")
+    so_far = F.sum("changes").over(by_action.orderBy("months_late"))
+    return (
+        upserts.groupBy("action", "file_name", *named(ended="12 * year(ended) + month(ended)"))
+        .count()
+        .withColumn("code", month_code().cast("int"))
+        .withColumn("months_late", F.expr("int(12 * (code DIV 100) + code % 100 - ended)"))
+        .where("months_late IS NOT NULL")
+        .groupBy("action", "months_late")
+        .agg(*named(changes="sum(count)"))
+        .withColumn("cumulative_share", so_far / F.sum("changes").over(by_action))
+    )
+
+
+def resent_changes(changes: DataFrame) -> DataFrame:
+    """Per file and earlier ``first_file``: the distinct valid changes that it sends again.
+
+    ``share`` relates them to all distinct changes of the file. A file that repeats an old one
+    undoes the corrections that were applied between the two.
+    """
+    values = [identifier(name) for name in changes.columns if name != "file_name"]
+    return (
+        changes.groupBy(*values)
+        .agg(*named(_files="collect_set(file_name)"))
+        .selectExpr("explode(_files) AS file_name", "array_min(_files) AS first_file")
+        .groupBy("file_name", "first_file")
+        .agg(*named(changes="count(*)"))
+        .withColumn("share", F.expr("changes / sum(changes) OVER (PARTITION BY file_name)"))
+        .where("first_file < file_name")
+    )
+
+
 def heavy_keys(log: DataFrame, share: float = 0.02) -> DataFrame:
     """The agent, center and category ids on at least ``share`` of a change log's rows.
 

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 
 from tallydesk.audits.deliveries import dimension_ids, ids_by_column
 from tallydesk.functions.expressions import identifier, named
+from tallydesk.functions.times import LOCAL_ZONE, local_month
 from tallydesk.operators.joins import join_on, lookup
+from tallydesk.operators.repair import repair_ids
 from tallydesk.operators.versions import last_steps, steps
+from tallydesk.plans.report import LABELS, TOTAL_KEYS
 from tallydesk.plans.star import StarSchema
 from tallydesk.schema import INTERACTIONS, Table
 
@@ -79,3 +82,36 @@ def inconsistent_interactions(interactions: DataFrame) -> DataFrame:
         "interaction_id", "contact_center_id", f"explode(array({verdicts})) AS rule"
     )
     return judged.where("rule IS NOT NULL")
+
+
+def report_reconciliation(star: StarSchema, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Per month: the bridge from the final rows to the interactions that the report shows.
+
+    ``reported`` is ``final_rows``, less those ``without_id``, plus the extra times that repeated
+    center and category keys have them ``multiplied``. Of the reported, those ``without_center``
+    have no center name and are missing from every answer by center.
+    """
+    rows = star.fill(INTERACTIONS, star.current(INTERACTIONS))
+    totals = (
+        rows.withColumn("month", local_month("interaction_end", zone))
+        .groupBy(*TOTAL_KEYS)
+        .agg(*named(size="count(*)", identified=f"count({INTERACTIONS.key})"))
+    )
+    for table, label in LABELS.items():
+        dimension = star.final(table)
+        matches = {f"{table.name}_rows": "count(*)", f"{table.name}_labels": f"count({label})"}
+        per_key = dimension.groupBy(table.key).agg(*named(**matches))
+        totals = lookup(repair_ids(totals, dimension, table.key), per_key, [table.key])
+
+    per_center_row = "identified * coalesce(service_categories_rows, 1)"
+    reported = f"sum({per_center_row} * coalesce(contact_centers_rows, 1))"
+    with_center = f"sum({per_center_row} * coalesce(contact_centers_labels, 0))"
+    return totals.groupBy("month").agg(
+        *named(
+            final_rows="sum(size)",
+            without_id="sum(size - identified)",
+            multiplied=f"{reported} - sum(identified)",
+            reported=reported,
+            without_center=f"{reported} - {with_center}",
+        )
+    )

@@ -89,6 +89,34 @@ def corrected_fields(history: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def stale_overwrites(history: DataFrame) -> DataFrame:
+    """Interactions whose current rows have an older ``timestamp`` than rows that they replaced.
+
+    File names decide between changes, so a file that sorts late can put old data back.
+    """
+    key = INTERACTIONS.key
+    dated = steps(history.where(f"{key} IS NOT NULL"), key, changed_at="max(timestamp)")
+    return (
+        dated.groupBy(key)
+        .agg(
+            *named(
+                kept="max(struct(file_name, changed_at))",
+                newest="max(struct(changed_at, file_name))",
+            )
+        )
+        .where("kept.changed_at < newest.changed_at")
+        .select(
+            key,
+            *named(
+                kept_file="kept.file_name",
+                kept_timestamp="kept.changed_at",
+                newest_file="newest.file_name",
+                newest_timestamp="newest.changed_at",
+            ),
+        )
+    )
+
+
 def agent_history(history: DataFrame) -> DataFrame:
     """Every version of each agent, with the files that began and ended it."""
     attributes = [name for name in AGENTS.columns if name != AGENTS.key]

@@ -52,6 +52,16 @@ def early_arriving_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.early_arriving_facts(open_star(spark, data_dir))
 
 
+def change_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months late adds and updates arrive, to tell when a month can be closed."""
+    return deliveries.arrival_lag(open_star(spark, data_dir).changes(INTERACTIONS))
+
+
+def resent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The interaction files that repeat changes of earlier files, and how many."""
+    return deliveries.resent_changes(open_star(spark, data_dir).changes(INTERACTIONS))
+
+
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agents, centers and categories on at least 2% of all interaction changes."""
     return deliveries.heavy_keys(open_deliveries(spark, data_dir).change_log(INTERACTIONS))
@@ -73,6 +83,11 @@ def inconsistent_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return flaws.inconsistent_interactions(open_star(spark, data_dir).measured_interactions())
 
 
+def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each month's reported interactions differ from its number of final rows."""
+    return flaws.report_reconciliation(open_star(spark, data_dir))
+
+
 def change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each interaction file really inserted, replaced and deleted, and the rows it left."""
     star = open_star(spark, data_dir)
@@ -85,6 +100,11 @@ def corrected_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.corrected_fields(open_star(spark, data_dir).history(INTERACTIONS), INTERACTIONS)
 
 
+def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interactions where the order of file names let an older record replace a newer one."""
+    return history.stale_overwrites(open_star(spark, data_dir).history(INTERACTIONS))
+
+
 def report_restatement(
     spark: SparkSession, data_dir: str, months: str = FIRST_QUARTER
 ) -> DataFrame:

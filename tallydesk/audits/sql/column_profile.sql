@@ -10,7 +10,14 @@ typed AS (
         count(DISTINCT cell) AS distinct_values
     FROM (
         SELECT COLUMNS(* EXCLUDE (action, month_code))::VARCHAR
-        FROM (FROM interactions_snapshot UNION ALL BY NAME FROM interactions_log)
+        FROM (
+            -- Adding 0 makes -0.0 print like the 0.0 that it equals.
+            SELECT * REPLACE (
+                call_duration_minutes + 0 AS call_duration_minutes,
+                satisfaction_rating + 0 AS satisfaction_rating
+            )
+            FROM (FROM interactions_snapshot UNION ALL BY NAME FROM interactions_log)
+        )
     )
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (file_name))))
     GROUP BY ALL

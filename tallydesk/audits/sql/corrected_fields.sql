@@ -1,6 +1,10 @@
 WITH touched AS (SELECT DISTINCT file_name AS file, interaction_id FROM interactions_changes),
 states AS (
-    SELECT * EXCLUDE (action, file_name, month_code, place)
+    -- Adding 0 makes -0.0 print like the 0.0 that it equals.
+    SELECT * EXCLUDE (action, file_name, month_code, place) REPLACE (
+        call_duration_minutes + 0 AS call_duration_minutes,
+        satisfaction_rating + 0 AS satisfaction_rating
+    )
     FROM (SELECT *, unnest([false, true]) AS is_after FROM touched)
     JOIN interactions_history USING (interaction_id)
     WHERE coalesce(file_name, '') < file OR (is_after AND file_name = file)

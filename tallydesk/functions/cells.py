@@ -7,7 +7,7 @@ row stays.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,41 +18,52 @@ from tallydesk.schema import CHANGE_COLUMNS, COUNT, DATE, NUMBER, TEXT, TIME
 # Spellings of a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 
-# The forms that typed cells must have, outer spaces aside.
-_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# The forms that typed cells must have, outer spaces aside. There is no year 0.
+_DAY = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 _FORMS = {
-    COUNT: "[+-]?[0-9]+",
-    NUMBER: "[+-]?[0-9]+(?:[.][0-9]+)?",
+    COUNT: r"[+-]?\d+",
+    NUMBER: r"[+-]?\d+(?:\.\d+)?",
     DATE: _DAY,
-    TIME: _DAY + "[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:Z|[+-][0-9]{2}:[0-9]{2})?",
+    TIME: _DAY + r"[T ]\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d|)",
 }
-_ZONELESS_LENGTH = len("YYYY-MM-DD HH:MM:SS")
 
+# At least one decimal place, and as many more as the smallest double can need.
+_PLAIN_DECIMAL = "0.0" + "#" * 339
 
-def read_cell(name: str, kind: str = TEXT) -> Column:
-    """The value of text column ``name`` as ``kind``; null when missing or unreadable.
 
-    A time without a zone is UTC, whatever the session's time zone.
-    """
+def read_cell(name: str, kind: str = TEXT) -> Column:
+    """The value of text column ``name`` as ``kind``; null when missing or unreadable."""
     cell = identifier(name)
     if kind == TEXT:
         return F.expr(f"CASE WHEN NOT {is_one_of(cell, MISSING_TOKENS)} THEN {cell} END")
     form = literal(rf"\A *{_FORMS[kind]} *\z")
-    value = f"trim({cell})"
-    if kind == TIME:
-        value = f"IF(octet_length({value}) = {_ZONELESS_LENGTH}, {value} || 'Z', {value})"
-    return F.expr(f"CASE WHEN {cell} RLIKE {form} THEN try_cast({value} AS {kind}) END")
+    text = f"trim({cell})"
+    value = _instant(text) if kind == TIME else f"try_cast({text} AS {kind})"
+    return F.expr(f"CASE WHEN {cell} RLIKE {form} THEN {value} END")
+
+
+def _instant(text: str) -> str:
+    """SQL for a well-formed time. Without an offset it is UTC, whatever the session's time zone.
+
+    Such a time is read as a bare clock time, which spares Spark from looking up a zone per cell.
+    """
+    has_offset = f"octet_length({text}) > {len('YYYY-MM-DD HH:MM:SSZ')}"
+    clock = f"try_cast(substr({text}, 1, {len('YYYY-MM-DD HH:MM:SS')}) AS timestamp_ntz)"
+    in_utc = f"timestamp_seconds(to_unix_timestamp({clock}))"
+    return f"IF({has_offset}, try_cast({text} AS timestamp), {in_utc})"
 
 
-def read_cells(frame: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+def read_cells(frame: DataFrame, kinds: Mapping[str, str], skip: Iterable[str] = ()) -> DataFrame:
     """Read every text column of ``frame`` as its declared kind, or as text if it has none.
 
-    Columns that are typed already are left alone, as are a log's ``action`` and ``file_name``
-    unless they are declared.
+    Columns in ``skip`` and those that are typed already are left alone, as are a log's ``action``
+    and ``file_name`` unless they are declared.
     """
-    skipped = CHANGE_COLUMNS.keys() - kinds.keys()
+    skipped = (CHANGE_COLUMNS.keys() - kinds.keys()).union(skip)
     cells = [name for name, held in frame.dtypes if held == TEXT and name not in skipped]
-    return frame.withColumns({name: read_cell(name, kinds.get(name, TEXT)) for name in cells})
+    if undeclared := [identifier(name) for name in cells if name not in kinds]:
+        frame = frame.replace(list(MISSING_TOKENS), None, undeclared)
+    return frame.withColumns({name: read_cell(name, kinds[name]) for name in cells if name in kinds})
 
 
 def read_json_cells(frame: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
@@ -81,15 +92,4 @@ def plain_decimal(name: str) -> Column:
 
     Spark prints very large and very small doubles as ``1.0E7``, which is not a readable cell.
     """
-    value = identifier(name)
-    text = f"CAST({value} AS string)"
-    sign = f"IF({value} < 0, '-', '')"
-    digits = f"trim(TRAILING '0' FROM translate(substring_index({text}, 'E', 1), '-.', ''))"
-    whole_digits = f"(try_cast(substring_index({text}, 'E', -1) AS int) + 1)"
-    return F.expr(f"""
-        CASE
-            WHEN {value} = 0 OR (abs({value}) >= 1e-3 AND abs({value}) < 1e7) THEN {text}
-            WHEN abs({value}) < 1 THEN {sign} || '0.' || repeat('0', -{whole_digits}) || {digits}
-            ELSE {sign} || rpad({digits}, {whole_digits}, '0') || '.'
-                || coalesce(nullif(substr({digits}, {whole_digits} + 1), ''), '0')
-        END""")
+    return F.expr(f"format_number({identifier(name)}, '{_PLAIN_DECIMAL}')")

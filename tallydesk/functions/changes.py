@@ -37,7 +37,7 @@ def normalized_action() -> Column:
         END""")
 
 
-def apply_position(file_names: Collection[str] | None = None) -> Column:
+def apply_position(file_names: Collection[str] = ()) -> Column:
     """A value that sorts valid changes in the order they apply: by file name, then by action.
 
     Snapshot rows have no file and come first. Given the names of all files, it is a number, which

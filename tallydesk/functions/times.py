@@ -18,10 +18,6 @@ def _local_seconds(name: str, zone: str) -> str:
     return f"unix_seconds(from_utc_timestamp({identifier(name)}, {literal(zone)}))"
 
 
-def _wall_clock(seconds: str) -> str:
-    return f"(TIMESTAMP_NTZ '1970-01-01 00:00:00' + ({seconds}) * INTERVAL '1' SECOND)"
-
-
 def _local_date(name: str, zone: str) -> str:
     return f"date_from_unix_date(CAST(floor({_local_seconds(name, zone)} / 86400) AS int))"
 
@@ -41,18 +37,29 @@ def local_hour(name: str, zone: str = LOCAL_ZONE) -> Column:
     return F.expr(f"CAST(pmod({_local_seconds(name, zone)}, 86400) DIV 3600 AS int)")
 
 
+def local_text_options(zone: str = LOCAL_ZONE) -> dict[str, str]:
+    """The options with which Spark's CSV and JSON writers print instants as `local_text`."""
+    return {"timestampFormat": "yyyy-MM-dd HH:mm:ssxxx", "timeZone": zone}
+
+
+def printable(name: str, zone: str = LOCAL_ZONE) -> Column:
+    """An instant, prepared so that it is printed as local text that reads back unchanged.
+
+    Before standard time, offsets had seconds. The text has no place for them, so they are taken
+    off the clock time as well.
+    """
+    seconds = f"unix_seconds({identifier(name)})"
+    offset = f"({_local_seconds(name, zone)} - {seconds})"
+    return F.expr(f"timestamp_seconds({seconds} - {offset} % 60)")
+
+
 def local_text(name: str, zone: str = LOCAL_ZONE) -> Column:
     """An instant as local time with its true offset, like ``2025-07-04 09:30:00-04:00``.
 
     The offset keeps the repeated autumn hour unambiguous: the text reads back as the same instant.
     """
-    seconds = f"unix_seconds({identifier(name)})"
-    offset_minutes = f"(({_local_seconds(name, zone)} - {seconds}) DIV 60)"
-    return F.expr(f"""concat(
-        CAST({_wall_clock(f"{seconds} + 60 * {offset_minutes}")} AS string),
-        IF({offset_minutes} < 0, '-', '+'),
-        lpad(abs({offset_minutes}) DIV 60, 2, '0'), ':', lpad(abs({offset_minutes}) % 60, 2, '0')
-    )""")
+    text = F.to_csv(F.struct(printable(name, zone)), local_text_options(zone))
+    return F.when(F.isnotnull(identifier(name)), text)
 
 
 def hour_start(name: str) -> Column:

@@ -43,19 +43,14 @@ def parameter_of(factor: str) -> str:
     return f"{factor}_parameter"
 
 
-def alternate(
-    cells: DataFrame,
-    order: Sequence[str],
-    estimator: Estimator,
-    max_cells_without_shuffle: int = MAX_CELLS_WITHOUT_SHUFFLE,
-) -> DataFrame:
+def alternate(cells: DataFrame, order: Sequence[str], estimator: Estimator) -> DataFrame:
     """Refit the factors in ``order``, which may repeat, and add their last parameters to ``cells``.
 
     Null is a level like any other. ``cells`` is read many times and should be materialized. Its
     rows are counted: a small table is swept by windows in one stage, a larger one by distributed
     aggregates and joins. Both give the same parameters.
     """
-    if cells.count() <= max_cells_without_shuffle:
+    if cells.count() <= MAX_CELLS_WITHOUT_SHUFFLE:
         return _by_windows(cells.coalesce(1), order, estimator)
     return _by_joins(cells, order, estimator)
 

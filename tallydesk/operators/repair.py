@@ -7,22 +7,16 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.expressions import identifier, literal
 from tallydesk.operators.joins import lookup
-from tallydesk.schema import TEXT, UNKNOWN
+from tallydesk.schema import UNKNOWN
 
 
 def fill_unknown(rows: DataFrame) -> DataFrame:
     """Show every null text cell as ``Unknown``. Numbers, dates and times stay null."""
-    return rows.withColumns(
-        {
-            name: F.expr(f"coalesce({identifier(name)}, {literal(UNKNOWN)})")
-            for name, held in rows.dtypes
-            if held == TEXT
-        }
-    )
+    return rows.fillna(UNKNOWN)
 
 
 def repair_ids(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Set ``key`` to ``Unknown`` where it is null or the dimension lacks it. Every row stays once."""
+    """Set ``key`` to ``Unknown`` where it is null or the dimension lacks it. All rows stay."""
     known = dimension.selectExpr(identifier(key), "true AS _known").distinct()
     repaired = F.expr(f"IF(_known, {identifier(key)}, {literal(UNKNOWN)})")
     return lookup(rows, known, [key]).withColumn(key, repaired).drop("_known")

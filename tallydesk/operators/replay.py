@@ -13,16 +13,29 @@ A *history* is a table's snapshot rows together with its valid changes. It has t
 from __future__ import annotations
 
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.changes import ACTIONS, apply_position, normalized_action
-from tallydesk.functions.expressions import identifier, is_one_of, named
+from tallydesk.functions.expressions import identifier, is_one_of, literals, named
 from tallydesk.operators.joins import join_on, union_all
+from tallydesk.sources.workspace import materialize
 
-# The names of all files in a history, if they are known. They only make a replay faster.
-FileNames = Collection[str] | None
+
+class Extent(NamedTuple):
+    """What is known of a history before it is read. It picks a plan and never changes a result.
+
+    A history ``is_small`` if one task could sort all of it. Otherwise the ``file_names`` of all its
+    changes let a replay compare numbers instead of names.
+    """
+
+    is_small: bool = False
+    file_names: Collection[str] = ()
+
+
+ANY_EXTENT = Extent()
 
 
 def valid_changes(log: DataFrame) -> DataFrame:
@@ -31,8 +44,12 @@ def valid_changes(log: DataFrame) -> DataFrame:
 
 
 def invalid_changes(log: DataFrame) -> DataFrame:
-    """The rows that `valid_changes` leaves out, unchanged."""
-    judged = log.withColumn("_action", normalized_action())
+    """The rows that `valid_changes` leaves out, unchanged.
+
+    The first, plain filter reaches the scan, which can then skip clean parts of the log.
+    """
+    suspects = log.where(f"action IS NULL OR action NOT IN ({literals(ACTIONS)})")
+    judged = suspects.withColumn("_action", normalized_action())
     return judged.where(f"{is_one_of('_action', ACTIONS)} IS NOT TRUE").drop("_action")
 
 
@@ -43,38 +60,48 @@ def without_deletes(history: DataFrame) -> DataFrame:
 
 def has_upserts(changes: DataFrame) -> bool:
     """Whether valid changes hold any add or update. The scan stops at the first one."""
-    return not changes.where("action IN ('add', 'update')").isEmpty()
+    return changes.select("action").where("action != 'delete'").first() is not None
+
 
+def with_key_values(rows: DataFrame, key: str, extent: Extent, **aggregates: str) -> DataFrame:
+    """Add to each row of a history some SQL ``aggregates`` over all rows of its key.
+
+    A window sorts a hot key in one task, so only a small history gets one. Otherwise the aggregates
+    combine before the shuffle and are joined back.
+    """
+    if extent.is_small:
+        over_key = f"OVER (PARTITION BY {identifier(key)})"
+        return rows.withColumns({name: F.expr(f"{sql} {over_key}") for name, sql in aggregates.items()})
+    return join_on(rows, rows.groupBy(key).agg(*named(**aggregates)), [key], "left")
 
-def deciding_rows(history: DataFrame, key: str, file_names: FileNames = None) -> DataFrame:
+
+def deciding_rows(history: DataFrame, key: str, extent: Extent = ANY_EXTENT) -> DataFrame:
     """The rows of the last step to touch each key, deletes included.
 
     The result is again a history, and later or earlier files can be merged into it at any time.
 
-    A window over ``key`` would sort a hot key in one task. Instead, each key's last step comes
-    from a narrow aggregate that combines before the shuffle. Only keys that occur more than once
-    are joined back, so the join's build side is a fraction of the log.
+    In a large history, each key's last step comes from a narrow aggregate. Only keys with several
+    steps are joined back, so the join's build side is a fraction of the log.
     """
-    placed = history.withColumn("_position", apply_position(file_names))
-    contested = (
-        placed.groupBy(key)
-        .agg(*named(_last="max(_position)", _rows="count(*)"))
-        .where("_rows > 1")
-    )
-    # Spark joins the snapshot and the log separately. Compared without the key, the snapshot's
-    # constant position would be pushed into the build side, which the two could then not share.
-    superseded = f"({identifier(key)}, _position) < ({identifier(key)}, _last)"
-    return join_on(placed, contested, [key], "left_anti", superseded).drop("_position")
+    placed = history.withColumn("_position", apply_position(extent.file_names))
+    if extent.is_small:
+        compared = with_key_values(placed, key, extent, _last="max(_position)")
+    else:
+        spans = placed.groupBy(key).agg(*named(_first="min(_position)", _last="max(_position)"))
+        compared = join_on(placed, spans.where("_first < _last").drop("_first"), [key], "left")
+    return compared.where("_last IS NULL OR _position = _last").drop("_position", "_last")
 
 
-def current_rows(history: DataFrame, key: str, file_names: FileNames = None) -> DataFrame:
+def current_rows(history: DataFrame, key: str, extent: Extent = ANY_EXTENT) -> DataFrame:
     """The rows that a table holds after its whole history, each with its file and action."""
-    return without_deletes(deciding_rows(history, key, file_names))
+    return without_deletes(deciding_rows(history, key, extent))
 
 
-def replay(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def replay(
+    snapshot: DataFrame, changes: DataFrame, key: str, extent: Extent = ANY_EXTENT
+) -> DataFrame:
     """Apply valid changes to a snapshot. Columns that only one of them has widen the table."""
-    return current_rows(union_all([snapshot, changes]), key)
+    return current_rows(union_all([snapshot, changes]), key, extent)
 
 
 def keep_keys(rows: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
@@ -83,23 +110,25 @@ def keep_keys(rows: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
 
 
 def revisions(
-    stored: DataFrame, arrived: DataFrame, key: str, file_names: FileNames = None
+    stored: DataFrame, arrived: DataFrame, key: str, extent: Extent = ANY_EXTENT
 ) -> DataFrame:
     """How the current rows change when the history ``arrived`` joins the history ``stored``.
 
     Rows that become current have ``weight`` 1 and rows that cease to be have -1, so a total over
     the table is kept up to date by adding the weighted total of these rows. Only keys that
-    ``arrived`` touches are resolved.
+    ``arrived`` touches are resolved. ``extent`` describes both histories together.
     """
     touched = keep_keys(stored, arrived, key).withColumn("_stored", F.lit(True))
+    if not extent.is_small:
+        touched = materialize(touched)
     both = union_all([touched, arrived.withColumn("_stored", F.lit(False))])
-    placed = both.withColumn("_position", apply_position(file_names))
-    last = placed.groupBy(key).agg(
-        *named(_before="max(_position) FILTER (WHERE _stored)", _after="max(_position)")
+    placed = both.withColumn("_position", apply_position(extent.file_names))
+    compared = with_key_values(
+        placed, key, extent, _before="max(IF(_stored, _position, NULL))", _after="max(_position)"
     )
-    weight = "CAST(_position = _after AS int) - CAST(_stored AND _position <=> _before AS int)"
+    weight = "int(_position = _after) - int(_stored AND _position <=> _before)"
     return (
-        join_on(without_deletes(placed), last, [key])
+        without_deletes(compared)
         .withColumn("weight", F.expr(weight))
         .where("weight != 0")
         .drop("_stored", "_position", "_before", "_after")

@@ -10,8 +10,8 @@ from tallydesk.functions.times import LOCAL_ZONE
 from tallydesk.plans.final_tables import final_path
 from tallydesk.plans.report import with_labels
 from tallydesk.plans.star import StarSchema
-from tallydesk.schema import CATEGORIES, CENTERS, INTERACTIONS
-from tallydesk.sources.formats import as_text, read_parquet_or_empty, write_table
+from tallydesk.schema import CATEGORIES, CENTERS, INTERACTIONS, UNKNOWN
+from tallydesk.sources.formats import read_parquet_or_empty, write_table
 
 DRILL_DOWN_COLUMNS = (
     "interaction_id",
@@ -52,5 +52,6 @@ def publish_text_export(star: StarSchema, out_dir: str, zone: str = LOCAL_ZONE)
     The export can stand in for the final table: the report reads those cells as null again.
     """
     path = final_path(out_dir, INTERACTIONS, "csv")
-    write_table(star.finalize(INTERACTIONS, as_text(star.current(INTERACTIONS), zone)), path)
+    blank = UNKNOWN if star.fills_blanks(INTERACTIONS) else ""
+    write_table(star.repair(star.current(INTERACTIONS)), path, zone, blank)
     return path

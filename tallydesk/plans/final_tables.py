@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections import ChainMap
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -16,7 +16,7 @@ from tallydesk.operators.replay import current_rows, invalid_changes
 from tallydesk.plans.gate import refuse_invalid_actions
 from tallydesk.plans.star import DeliveredStar, open_star
 from tallydesk.schema import CHANGE_COLUMNS, TABLES, TIME, Table
-from tallydesk.session import in_parallel
+from tallydesk.session import in_parallel, together
 from tallydesk.sources.files import join
 from tallydesk.sources.formats import check_format, read_table, write_table
 
@@ -62,32 +62,37 @@ def build_final_tables(
     """
     check_format(file_format)
     star = open_star(spark, data_dir, months)
-    tallies = {table: Observation() for table in tables}
-
-    def plan(table: Table) -> dict[str, DataFrame]:
-        star.deliveries.check_columns(table)
-        planned = {final_path(out_dir, table, file_format): _tallied(star, table, tallies[table])}
-        if quarantine:
-            invalid = invalid_changes(star.deliveries.change_log(table))
-            planned[quarantine_path(out_dir, table, file_format)] = invalid
-        return planned
-
-    outputs = ChainMap(*in_parallel(spark, plan, tables))
+    in_parallel(spark, star.deliveries.check_columns, tables)
     if not quarantine:
         refuse_invalid_actions(star.deliveries, tables)
-    in_parallel(spark, lambda path: write_table(outputs[path], path, zone), outputs)
-    return {table.name: _summarize(table, tally) for table, tally in tallies.items()}
+
+    def publish(table: Table) -> Published:
+        tally = Observation()
+        write_table(_tallied(star, table, tally), final_path(out_dir, table, file_format), zone)
+        return _summarize(table, tally)
+
+    def set_aside(table: Table) -> None:
+        invalid = invalid_changes(star.deliveries.change_log(table))
+        write_table(invalid, quarantine_path(out_dir, table, file_format))
+
+    writes = [publish, set_aside] if quarantine else [publish]
+    results = together(spark, *(partial(write, table) for write in writes for table in tables))
+    return {table.name: published for table, published in zip(tables, results)}
 
 
 def publish_final_tables(
-    finals: Mapping[Table, DataFrame], out_dir: str, file_format: str, zone: str = LOCAL_ZONE
+    spark: SparkSession,
+    final_rows: Callable[[Table], DataFrame],
+    out_dir: str,
+    file_format: str,
+    zone: str = LOCAL_ZONE,
 ) -> None:
-    """Publish final rows that were built elsewhere, such as from stored tables."""
+    """Publish each table's ``final_rows``, which come from elsewhere, such as stored tables."""
 
     def publish(table: Table) -> None:
-        write_table(finals[table], final_path(out_dir, table, file_format), zone)
+        write_table(final_rows(table), final_path(out_dir, table, file_format), zone)
 
-    in_parallel(next(iter(finals.values())).sparkSession, publish, finals)
+    in_parallel(spark, publish, TABLES)
 
 
 def read_final_table(
@@ -102,8 +107,8 @@ def _tallied(star: DeliveredStar, table: Table, tally: Observation) -> DataFrame
     delivered = star.history_as_delivered(table)
     given = {name: f"_given_{name}" for name in table.columns_of(TIME) if name in delivered.columns}
     flagged = delivered.withColumns({given[name]: read_cell(name).isNotNull() for name in given})
-    history = read_cells(flagged, table.columns)
-    current = current_rows(history, table.key, star.known_files(table)).drop(*CHANGE_COLUMNS)
+    history = read_cells(flagged, table.columns, skip=[table.key])
+    current = current_rows(history, table.key, star.extent(table)).drop(*CHANGE_COLUMNS)
     unreadable = {name: f"count_if({given[name]} AND {identifier(name)} IS NULL)" for name in given}
     counts = named(rows="count(*)", **unreadable)
     return star.finalize(table, current).observe(tally, *counts).drop(*given.values())

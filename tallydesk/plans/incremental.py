@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.expressions import named
 from tallydesk.operators.joins import join_on, union_all
-from tallydesk.operators.replay import FileNames, deciding_rows, keep_keys, without_deletes
+from tallydesk.operators.replay import Extent, deciding_rows, keep_keys, without_deletes
 from tallydesk.operators.versions import last_steps
 from tallydesk.plans.star import DeliveredStar, StarSchema
 from tallydesk.schema import TABLES, Table
@@ -53,6 +53,11 @@ class StoredTable:
         """Whether any add or update was ever merged, even one that has been superseded since."""
         return self.store.notes.get("had_upserts", False)
 
+    @property
+    def extent(self) -> Extent:
+        """What is known of the stored `history` without reading it."""
+        return Extent(self.store.is_small("rows"), self.known_files)
+
     def history(self) -> DataFrame:
         """The stored rows with delete markers, and superseded rows not yet compacted away."""
         return self.store.unfolded("rows")
@@ -96,7 +101,7 @@ class StoredTable:
         return names
 
     def _deciding_rows(self, history: DataFrame) -> DataFrame:
-        return deciding_rows(history, self.table.key, self.known_files)
+        return deciding_rows(history, self.table.key, self.extent)
 
 
 class StoredStar(StarSchema):
@@ -116,8 +121,8 @@ class StoredStar(StarSchema):
     def fills_blanks(self, table: Table) -> bool:
         return self.table(table).had_upserts
 
-    def known_files(self, table: Table) -> FileNames:
-        return self.table(table).known_files
+    def extent(self, table: Table) -> Extent:
+        return self.table(table).extent
 
     def merge_new_files(
         self, source: DeliveredStar, should_stop: Callable[[str], bool] = lambda file_name: False

@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallydesk.functions.changes import apply_position
 from tallydesk.functions.expressions import identifier, named
-from tallydesk.operators.joins import join_on, union_all
-from tallydesk.operators.replay import FileNames, deciding_rows, keep_keys, without_deletes
+from tallydesk.operators.joins import union_all
+from tallydesk.operators.replay import (
+    ANY_EXTENT,
+    Extent,
+    keep_keys,
+    with_key_values,
+    without_deletes,
+)
 from tallydesk.plans.star import DeliveredStar
 from tallydesk.schema import CHANGE_COLUMNS, Table
 from tallydesk.sources.deliveries import change_file_path
@@ -15,38 +22,38 @@ from tallydesk.sources.formats import write_table
 from tallydesk.sources.workspace import materialize
 
 
-def net_changes(
-    snapshot: DataFrame, changes: DataFrame, key: str, file_names: FileNames = None
-) -> DataFrame:
-    """The fewest changes that take ``snapshot`` to its state after ``changes``.
+def net_changes(history: DataFrame, key: str, extent: Extent = ANY_EXTENT) -> DataFrame:
+    """The fewest changes that take a history's snapshot to its current rows.
 
     A key's rows are compared as multisets of typed values. New keys give their rows as adds, keys
-    whose rows differ give them as updates, and keys that are gone give one blank delete.
+    whose rows differ give them as updates, and keys that are gone give one blank delete. Only the
+    snapshot's keys that have changes are compared cell by cell.
     """
-    decided = materialize(deciding_rows(changes, key, file_names))
-    after = without_deletes(decided).drop(*CHANGE_COLUMNS)
-    before = keep_keys(snapshot, decided, key)
-
-    signed = union_all([before.selectExpr("*", "-1 AS _sign"), after.selectExpr("*", "1 AS _sign")])
-    values = [identifier(name) for name in signed.columns if name != "_sign"]
-    images = signed.groupBy(*values).agg(
-        *named(_net="sum(_sign)", _was="bool_or(_sign < 0)", _is="bool_or(_sign > 0)")
+    values = [identifier(name) for name in history.columns if name not in CHANGE_COLUMNS]
+    placed = history.withColumn("_position", apply_position(extent.file_names))
+    summarized = with_key_values(
+        placed,
+        key,
+        extent,
+        _last="max(_position)",
+        _in_snapshot="bool_or(action IS NULL)",
     )
-    verdict = "IF(bool_or(_is), IF(bool_or(_net != 0), 'update', 'unchanged'), 'delete')"
-    verdicts = images.groupBy(key).agg(*named(action=verdict, _was="bool_or(_was)"))
-    old_keys = materialize(verdicts.where("_was").drop("_was"))
-
-    upserts = (
-        join_on(after, old_keys, [key], "left")
-        .withColumn("action", F.expr("coalesce(action, 'add')"))
-        .where("action != 'unchanged'")
-    )
-    return union_all([upserts, old_keys.where("action = 'delete'")])
+    is_before_or_after = "IF(action IS NULL, _position < _last, _position = _last)"
+    ends = materialize(summarized.where(is_before_or_after).select(*values, "action", "_in_snapshot"))
+    new_keys, old_keys = ends.where("NOT _in_snapshot"), ends.where("_in_snapshot")
+
+    surplus = named(_surplus="count(action) - count_if(action IS NULL)")
+    differing = without_deletes(old_keys).groupBy(*values).agg(*surplus).where("_surplus != 0")
+    changes = {
+        "add": without_deletes(new_keys).select(*values),
+        "update": keep_keys(old_keys.where("action != 'delete'"), differing, key).select(*values),
+        "delete": old_keys.where("action = 'delete'").select(key).distinct(),
+    }
+    return union_all(rows.withColumn("action", F.lit(action)) for action, rows in changes.items())
 
 
 def write_net_change_file(source: DeliveredStar, table: Table, folder: str) -> str:
     """Write a table's `net_changes` as a change file of the CSV layout, and return its path."""
     path = change_file_path(folder, f"{table.name}_net.csv")
-    snapshot, changes = source.snapshot(table), source.changes(table)
-    write_table(net_changes(snapshot, changes, table.key, source.known_files(table)), path, "UTC")
+    write_table(net_changes(source.history(table), table.key, source.extent(table)), path, "UTC")
     return path

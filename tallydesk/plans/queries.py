@@ -21,7 +21,7 @@ from tallydesk.plans.star import DeliveredStar, open_star
 from tallydesk.schema import AGENTS, CATEGORIES, CENTERS, INTERACTIONS, NUMBER, TABLES, TEXT, Table
 from tallydesk.session import in_parallel
 from tallydesk.sources.csv_files import read_csv
-from tallydesk.sources.deliveries import export_as_csv, open_deliveries
+from tallydesk.sources.deliveries import CsvDeliveries, export_as_csv, open_deliveries
 from tallydesk.sources.files import join
 from tallydesk.sources.formats import FORMATS, read_parquet_or_empty, read_table
 from tallydesk.sources.inbox import read_inbox
@@ -116,7 +116,7 @@ def report_in_every_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def report_from(file_format: str) -> DataFrame:
         if file_format != "parquet":
-            publish_final_tables(finals, out_dir, file_format)
+            publish_final_tables(spark, finals.get, out_dir, file_format)
         rows = report.build_report(spark, out_dir, report_dir, file_format)
         return rows.selectExpr(f"'{file_format}' AS format", "*")
 
@@ -146,8 +146,7 @@ def incremental_merge_with_restart(spark: SparkSession, data_dir: str) -> DataFr
     stored.merge_new_files(source)
 
     out_dir = join(folder, "output")
-    finals = dict(zip(TABLES, in_parallel(spark, stored.final, TABLES)))
-    publish_final_tables(finals, out_dir, "parquet")
+    publish_final_tables(spark, stored.final, out_dir, "parquet")
     return read_final_table(spark, out_dir, INTERACTIONS, "parquet")
 
 
@@ -233,7 +232,11 @@ def unknown_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _as_csv(spark: SparkSession, data_dir: str) -> str:
-    return export_as_csv(open_deliveries(spark, data_dir), new_folder(spark, "csv-data"))
+    """A folder with the same deliveries in the CSV layout."""
+    deliveries = open_deliveries(spark, data_dir)
+    if isinstance(deliveries, CsvDeliveries):
+        return data_dir
+    return export_as_csv(deliveries, new_folder(spark, "csv-data"))
 
 
 def _publish(

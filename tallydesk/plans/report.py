@@ -32,15 +32,17 @@ SUMMED_MEASURES = {
     "total_call_duration": "coalesce(sum(total_call_duration), 0D)",
 }
 
+# The columns of an interaction that the report is made from.
+REPORTED_COLUMNS = (
+    INTERACTIONS.key,
+    CENTERS.key,
+    CATEGORIES.key,
+    "channel",
+    "interaction_end",
+    "call_duration_minutes",
+)
 _NEEDED_COLUMNS = {
-    INTERACTIONS: (
-        INTERACTIONS.key,
-        CENTERS.key,
-        CATEGORIES.key,
-        "channel",
-        "interaction_end",
-        "call_duration_minutes",
-    ),
+    INTERACTIONS: REPORTED_COLUMNS,
     **{table: (table.key, label) for table, label in LABELS.items()},
 }
 

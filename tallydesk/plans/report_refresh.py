@@ -15,9 +15,23 @@ from tallydesk.functions.measures import with_month_and_call_flag
 from tallydesk.functions.times import LOCAL_ZONE
 from tallydesk.operators.replay import revisions
 from tallydesk.plans.incremental import StoredTable
-from tallydesk.plans.report import TOTAL_KEYS, repair_and_summarize, report_differences
+from tallydesk.plans.report import (
+    REPORTED_COLUMNS,
+    TOTAL_KEYS,
+    repair_and_summarize,
+    report_differences,
+)
 from tallydesk.plans.star import DeliveredStar
-from tallydesk.schema import CATEGORIES, CENTERS, COUNT, INTERACTIONS, NUMBER, REPORT_COLUMNS, TEXT
+from tallydesk.schema import (
+    CATEGORIES,
+    CENTERS,
+    CHANGE_COLUMNS,
+    COUNT,
+    INTERACTIONS,
+    NUMBER,
+    REPORT_COLUMNS,
+    TEXT,
+)
 from tallydesk.sources.files import join
 from tallydesk.sources.formats import read_parquet_or_empty
 from tallydesk.sources.store import Layered, summed
@@ -54,7 +68,8 @@ class TotalledInteractions(StoredTable):
     def stage(self, rows: DataFrame) -> DataFrame:
         earlier = self.history()
         arrived = super().stage(rows)
-        revised = revisions(earlier, arrived, self.table.key, self.known_files)
+        narrow = (part.select(*REPORTED_COLUMNS, *CHANGE_COLUMNS) for part in (earlier, arrived))
+        revised = revisions(*narrow, self.table.key, self.extent)
         revised = with_month_and_call_flag(revised, self._zone)
         minutes = "weight * coalesce(call_duration_minutes, 0)"
         exact = f"coalesce(try_cast({minutes} AS decimal(18, 10)), 0)"

@@ -7,12 +7,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydesk.functions.cells import read_cells
+from tallydesk.functions.cells import read_cell, read_cells
 from tallydesk.functions.measures import with_measures
 from tallydesk.functions.times import LOCAL_ZONE
 from tallydesk.operators.joins import union_all
 from tallydesk.operators.repair import fill_unknown, repair_ids
-from tallydesk.operators.replay import FileNames, current_rows, has_upserts, valid_changes
+from tallydesk.operators.replay import Extent, current_rows, has_upserts, valid_changes
 from tallydesk.schema import CHANGE_COLUMNS, DIMENSIONS, INTERACTIONS, Table
 from tallydesk.sources.deliveries import Deliveries, open_deliveries
 
@@ -32,12 +32,12 @@ class StarSchema(ABC):
         """Whether the table ever had an add or update. Only then are its blanks filled."""
 
     @abstractmethod
-    def known_files(self, table: Table) -> FileNames:
-        """The names of the files in the table's history, where they are worth finding out."""
+    def extent(self, table: Table) -> Extent:
+        """What is known of the table's history without replaying it."""
 
     def surviving(self, table: Table) -> DataFrame:
         """The current rows, each with the ``action`` and ``file_name`` that brought it."""
-        return current_rows(self.history(table), table.key, self.known_files(table))
+        return current_rows(self.history(table), table.key, self.extent(table))
 
     def current(self, table: Table) -> DataFrame:
         """The snapshot with all changes applied."""
@@ -92,18 +92,26 @@ class DeliveredStar(StarSchema):
         return read_cells(valid_changes(log), table.columns)
 
     def history_as_delivered(self, table: Table) -> DataFrame:
-        """The table's history before its cells are read."""
+        """The table's history with only its key read.
+
+        A small table gives too few scan tasks to occupy the cluster. It is partitioned by key
+        here, ahead of the costly reading of its cells, and a replay needs no further shuffle.
+        """
         changes = valid_changes(self.deliveries.change_log(table))
-        return union_all([self.deliveries.snapshot(table), changes])
+        rows = union_all([self.deliveries.snapshot(table), changes])
+        keyed = rows.withColumn(table.key, read_cell(table.key))
+        return keyed.repartition(table.key) if self.deliveries.is_small(table) else keyed
 
     def history(self, table: Table) -> DataFrame:
-        return read_cells(self.history_as_delivered(table), table.columns)
+        return read_cells(self.history_as_delivered(table), table.columns, skip=[table.key])
 
     def fills_blanks(self, table: Table) -> bool:
         return has_upserts(valid_changes(self.deliveries.change_log(table)))
 
-    def known_files(self, table: Table) -> FileNames:
-        return self.deliveries.file_names(table) if table is INTERACTIONS else None
+    def extent(self, table: Table) -> Extent:
+        if self.deliveries.is_small(table):
+            return Extent(is_small=True)
+        return Extent(file_names=self.deliveries.file_names(table))
 
 
 def open_star(

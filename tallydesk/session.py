@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,13 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results depend on no session setting. These let Spark split the partitions of hot join keys,
-# and join by hashing, without sorting the facts, once it has measured the other side as small.
+# Results depend on no session setting; these only make the jobs faster.
 SETTINGS = {
+    # Split the partitions of hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting the facts once the other side's partitions are measured as small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Write instants as plain integers, which are smaller and have statistics to filter by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Compile a plan once, although every file, batch or pass of a job runs it again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Do not send the Python call site of every column to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -33,13 +42,18 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def in_parallel(
-    spark: SparkSession, task: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Call ``task`` on all items at once, so that small tables do not leave the cluster idle.
+def together(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
+    """Call independent ``tasks`` at once, so that their small jobs do not leave the cluster idle.
 
-    Results keep the order of ``items``. A failure is raised once every call has ended.
+    Results keep the order of the tasks. A failure is raised once every task has ended.
     """
     with ThreadPoolExecutor() as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
+        calls = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [call.result() for call in calls]
+
+
+def in_parallel(
+    spark: SparkSession, task: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Call ``task`` on all items `together`."""
+    return together(spark, *(partial(task, item) for item in items))

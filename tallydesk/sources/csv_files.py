@@ -7,37 +7,48 @@ Each table's header is therefore read first, and only tables of equal layout sha
 from __future__ import annotations
 
 import csv
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from contextlib import closing
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallydesk.operators.joins import union_all
-from tallydesk.schema import require_columns
+from tallydesk.schema import require_columns, text_ddl
+from tallydesk.session import in_parallel
+from tallydesk.sources.csv_records import data_records, files_with_open_quotes
 from tallydesk.sources.files import Files, literal_path
 
+log = logging.getLogger(__name__)
+
 # A larger file is worth an extra scan to learn whether several tasks can share it.
-LARGE_FILE_BYTES = 1 << 30
+LARGE_FILE_BYTES = 256 << 20
 
 # RFC 4180: a quote inside a quoted cell is doubled. Outer spaces belong to the value.
 _DIALECT = {
-    "header": True,
+    "header": "true",
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+_TABLE_NAME = "_table_name"
 
 
 class _Layout(NamedTuple):
     header: tuple[str, ...]
     is_folder: bool
-    split_at_lines: bool
+    has_large_file: bool
+
+    @property
+    def schema(self) -> StructType:
+        return StructType([StructField(name, StringType()) for name in self.header])
 
 
 def csv_writer(frame: DataFrame) -> DataFrameWriter:
@@ -47,7 +58,7 @@ def csv_writer(frame: DataFrame) -> DataFrameWriter:
 
 def read_csv(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
     """One table with every cell as text. Raises if a required column is absent."""
-    return _scan(spark, [path], _layout(spark, path, required))
+    return _scan(spark, [path], _inspect(spark, path, required)).drop(_TABLE_NAME)
 
 
 def read_named_csvs(
@@ -55,46 +66,69 @@ def read_named_csvs(
 ) -> DataFrame:
     """Several tables aligned by column name, each row with its table's name in ``file_name``."""
     alike = defaultdict(list)
-    for path in paths:
-        layout = _layout(spark, path, required)
+    layouts = in_parallel(spark, lambda path: _inspect(spark, path, required), paths)
+    for path, layout in zip(paths, layouts):
         if "file_name" in map(str.lower, layout.header):
             raise ValueError(f"{path} has a column file_name, which is reserved")
         alike[layout].append(path)
-    return union_all(
-        _scan(spark, group, layout).withColumn("file_name", F.expr(_table_name(layout)))
-        for layout, group in alike.items()
-    )
+    rows = union_all(_scan(spark, group, layout) for layout, group in alike.items())
+    return rows.withColumnRenamed(_TABLE_NAME, "file_name")
 
 
 def _scan(spark: SparkSession, paths: Sequence[str], layout: _Layout) -> DataFrame:
-    schema = StructType([StructField(name, StringType()) for name in layout.header])
-    reader = spark.read.schema(schema).options(
-        **_DIALECT, multiLine=not layout.split_at_lines, enforceSchema=not layout.is_folder
+    """Read tables of one layout, giving each large file to several tasks."""
+    if not layout.has_large_file:
+        return _parse_files(spark, paths, layout)
+    found = files_with_open_quotes(spark, paths).select(_table_name("file", layout)).distinct()
+    names = {name for (name,) in found.collect()}
+    multi_line = [path for path in paths if PurePosixPath(path).name in names]
+    single_line = [path for path in paths if path not in multi_line]
+    scans = [_parse_files(spark, single_line, layout, by_line=True)] if single_line else []
+    if multi_line:
+        scans.append(_parse_records(spark, multi_line, layout))
+    return union_all(scans)
+
+
+def _parse_files(
+    spark: SparkSession, paths: Sequence[str], layout: _Layout, by_line: bool = False
+) -> DataFrame:
+    """Spark checks the headers of a folder's parts as it reads them."""
+    reader = spark.read.schema(layout.schema).options(
+        **_DIALECT, multiLine=not by_line, enforceSchema=not layout.is_folder
     )
-    return reader.csv([literal_path(path) for path in paths])
+    rows = reader.csv(list(map(literal_path, paths)))
+    return rows.withColumn(_TABLE_NAME, _table_name("_metadata.file_path", layout))
 
 
-def _table_name(layout: _Layout) -> str:
-    """SQL for the name of the file or folder that a row was read from."""
+def _parse_records(spark: SparkSession, paths: Sequence[str], layout: _Layout) -> DataFrame:
+    records = data_records(spark, paths)
+    if records is None:
+        log.warning("stray quotes in %s: each file is read by one task", ", ".join(paths))
+        return _parse_files(spark, paths, layout)
+    places = text_ddl(f"cell_{place}" for place in range(len(layout.header)))
+    cells = F.inline(F.array(F.from_csv("record", places, _DIALECT)))
+    return records.select(cells, _table_name("file", layout)).toDF(*layout.header, _TABLE_NAME)
+
+
+def _table_name(file_uri: str, layout: _Layout) -> Column:
+    """The name of the file or folder that a row was read from."""
     depth = 2 if layout.is_folder else 1
-    name = f"substring_index(substring_index(_metadata.file_path, '/', -{depth}), '/', 1)"
-    return f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
+    name = f"substring_index(substring_index({file_uri}, '/', -{depth}), '/', 1)"
+    return F.expr(f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})")
 
 
-def _layout(spark: SparkSession, path: str, required: Iterable[str]) -> _Layout:
-    """Inspect a table. Spark checks the headers of a folder's other parts as it reads them."""
+def _inspect(spark: SparkSession, path: str, required: Iterable[str]) -> _Layout:
     files = Files(spark, path)
     parts = files.entries(path)
     if not parts:
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"there is no CSV file at {path}")
     largest = max(parts, key=lambda part: part.size)
     header = _header(files, largest.path)
     require_columns(header, required, path)
     if len({name.lower() for name in header}) < len(header):
         raise ValueError(f"{path} has several columns of the same name")
     is_folder = files.exists(f"{path}/{largest.name}")
-    split = largest.size > LARGE_FILE_BYTES and not _has_quoted_line_break(spark, path)
-    return _Layout(header, is_folder, split)
+    return _Layout(header, is_folder, largest.size > LARGE_FILE_BYTES)
 
 
 def _header(files: Files, path: str) -> tuple[str, ...]:
@@ -107,10 +141,3 @@ def _header(files: Files, path: str) -> tuple[str, ...]:
                 break
     names = next(csv.reader(line.decode() for line in head.splitlines()[:1]), [])
     return tuple(name or f"column_{place}" for place, name in enumerate(names, start=1))
-
-
-def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    """Whether some line leaves a quote open, in which case a file must be parsed from its start."""
-    lines = spark.read.text(literal_path(path))
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return not lines.where(f"({quotes}) % 2 = 1").isEmpty()

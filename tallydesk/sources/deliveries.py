@@ -12,8 +12,9 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
-from functools import wraps
-from typing import Any, TypeVar
+from functools import partial, wraps
+from itertools import accumulate
+from typing import Any, ClassVar, TypeVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tallydesk.functions.changes import month_code, month_code_of, parse_months
 from tallydesk.functions.expressions import literals
 from tallydesk.schema import CHANGE_COLUMNS, TABLES, Table, require_columns, text_ddl
-from tallydesk.session import empty_frame, in_parallel
+from tallydesk.session import empty_frame, together
 from tallydesk.sources.csv_files import csv_writer, read_csv, read_named_csvs
 from tallydesk.sources.files import Files, join, literal_path
 
@@ -49,6 +50,9 @@ class Deliveries(ABC):
     ``skipped_months`` never do.
     """
 
+    # A table of at most this many bytes has a few hundred thousand rows.
+    small_bytes: ClassVar[int]
+
     spark: SparkSession
     folder: str
     months: frozenset[str] = frozenset()
@@ -75,6 +79,16 @@ class Deliveries(ABC):
     def check_columns(self, table: Table) -> None:
         """Raise if its snapshot lacks the key, or a change file lacks the key or ``action``."""
 
+    @abstractmethod
+    def paths(self, table: Table) -> list[str]:
+        """The files or folders that hold its snapshot and its changes."""
+
+    @_once
+    def is_small(self, table: Table) -> bool:
+        """Whether one task could sort the table's snapshot and changes together."""
+        sizes = map(Files(self.spark, self.folder).size, self.paths(table))
+        return all(total <= self.small_bytes for total in accumulate(sizes))
+
     def selects(self, file_name: str) -> bool:
         """Whether the choice of months takes a change file."""
         code = month_code_of(file_name)
@@ -84,6 +98,8 @@ class Deliveries(ABC):
 class CsvDeliveries(Deliveries):
     """The CSV layout. Files of other months are never opened; headers are checked on reading."""
 
+    small_bytes = 64 << 20
+
     @_once
     def snapshot(self, table: Table) -> DataFrame:
         path = snapshot_path(self.folder, table)
@@ -113,18 +129,23 @@ class CsvDeliveries(Deliveries):
         self.snapshot(table)
         self.change_log(table)
 
+    def paths(self, table: Table) -> list[str]:
+        changes = (change_file_path(self.folder, name) for name in self.file_names(table))
+        return [snapshot_path(self.folder, table), *changes]
+
 
 class ParquetDeliveries(Deliveries):
     """The Parquet layout. Only declared columns are read."""
 
+    small_bytes = 16 << 20
+
     @_once
     def snapshot(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(text_ddl(table.columns)).parquet(self._path(table.name))
+        return self._scan(self.paths(table)[0], table.columns)
 
     @_once
     def change_log(self, table: Table) -> DataFrame:
-        reader = self.spark.read.schema(text_ddl(table.log_columns))
-        log = reader.parquet(self._path(f"{table.name}_delta"))
+        log = self._scan(self.paths(table)[1], table.log_columns)
         if self.months:
             log = log.where(month_code().isin(*self.months))
         if self.skipped_months:
@@ -140,13 +161,14 @@ class ParquetDeliveries(Deliveries):
         return sorted(row.file_name for row in names.collect())
 
     def check_columns(self, table: Table) -> None:
-        needs = {table.name: [table.key], f"{table.name}_delta": [table.key, *CHANGE_COLUMNS]}
-        for name, required in needs.items():
-            path = self._path(name)
-            require_columns(self.spark.read.parquet(path).columns, required, path)
+        for path, required in zip(self.paths(table), ([table.key], [table.key, *CHANGE_COLUMNS])):
+            require_columns(self.spark.read.parquet(literal_path(path)).columns, required, path)
+
+    def paths(self, table: Table) -> list[str]:
+        return [join(self.folder, f"{table.name}{part}.parquet") for part in ("", "_delta")]
 
-    def _path(self, name: str) -> str:
-        return literal_path(join(self.folder, f"{name}.parquet"))
+    def _scan(self, path: str, columns: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(text_ddl(columns)).parquet(literal_path(path))
 
 
 def open_deliveries(
@@ -156,8 +178,10 @@ def open_deliveries(
     skipped_months: str | Iterable[str] = (),
 ) -> Deliveries:
     """Open a data folder of either layout. An empty month list selects all change files."""
-    is_csv = Files(spark, folder).exists(join(folder, "initial"))
-    layout = CsvDeliveries if is_csv else ParquetDeliveries
+    files = Files(spark, folder)
+    if not files.exists(str(folder)):
+        raise FileNotFoundError(f"there is no data folder {folder}")
+    layout = CsvDeliveries if files.exists(join(folder, "initial")) else ParquetDeliveries
     return layout(spark, str(folder), parse_months(months), parse_months(skipped_months))
 
 
@@ -196,6 +220,6 @@ def export_as_csv(deliveries: Deliveries, folder: str, tables: Sequence[Table] =
                 raise ValueError(f"{name!r} does not have the form {table.name}_*.csv")
             files.move(entry.path, change_file_path(folder, name))
 
-    exports = [(export, table) for table in tables for export in (export_log, export_snapshot)]
-    in_parallel(deliveries.spark, lambda job: job[0](job[1]), exports)
+    exports = (partial(write, table) for write in (export_log, export_snapshot) for table in tables)
+    together(deliveries.spark, *exports)
     return folder

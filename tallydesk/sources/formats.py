@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.functions.cells import json_types, plain_decimal, read_cells, read_json_cells
 from tallydesk.functions.expressions import identifier
-from tallydesk.functions.times import LOCAL_ZONE, local_text
+from tallydesk.functions.times import LOCAL_ZONE, local_text_options, printable
 from tallydesk.schema import NUMBER, TIME, ddl, require_columns
 from tallydesk.session import empty_frame
 from tallydesk.sources.csv_files import csv_writer, read_csv
@@ -38,29 +38,21 @@ def format_of(path: str) -> str:
     return check_format(path.rstrip("/").rpartition(".")[2])
 
 
-def as_text(frame: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Turn times and numbers into the text that stands for them in a CSV cell."""
-    numbers = {name: plain_decimal(name) for name, held in frame.dtypes if held == NUMBER}
-    return with_local_times(frame, zone).withColumns(numbers)
-
-
-def with_local_times(frame: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Turn whichever time columns ``frame`` has into local text with the offset."""
-    return frame.withColumns(
-        {name: local_text(name, zone) for name, held in frame.dtypes if held == TIME}
-    )
-
-
-def write_table(frame: DataFrame, path: str, zone: str = LOCAL_ZONE) -> None:
+def write_table(frame: DataFrame, path: str, zone: str = LOCAL_ZONE, blank: str = "") -> None:
     """Write ``frame`` as a folder of part files at ``path``, replacing earlier output.
 
-    JSON has one record per line, so that it can be read in parallel, and includes null fields.
+    CSV shows nulls as ``blank``. JSON has one record per line, so that it can be read in parallel,
+    and includes null fields.
     """
     file_format = format_of(path)
+    times = {name: printable(name, zone) for name, held in frame.dtypes if held == TIME}
     if file_format == "csv":
-        writer = csv_writer(as_text(frame, zone))
+        numbers = {name: plain_decimal(name) for name, held in frame.dtypes if held == NUMBER}
+        writer = csv_writer(frame.withColumns(times | numbers))
+        writer.options(nullValue=blank, **local_text_options(zone))
     elif file_format == "json":
-        writer = with_local_times(frame, zone).write.format("json").option("ignoreNullFields", False)
+        writer = frame.withColumns(times).write.format("json")
+        writer.options(ignoreNullFields=False, **local_text_options(zone))
     else:
         writer = frame.write.format("parquet")
     writer.mode("overwrite").save(path)
@@ -89,7 +81,7 @@ def read_parquet_or_empty(spark: SparkSession, path: str, columns: Mapping[str,
     if not Files(spark, path).exists(path):
         return empty_frame(spark, ddl(columns))
     rows = spark.read.schema(ddl(columns)).parquet(literal_path(path))
-    return rows.selectExpr(*map(identifier, columns))
+    return rows.select(*map(identifier, columns))
 
 
 def _read_json(

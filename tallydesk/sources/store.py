@@ -26,6 +26,9 @@ from tallydesk.sources.files import Files, join, literal_path
 # With more layers than this, the newest are folded into one.
 MAX_LAYERS = 6
 
+# A table of at most this many bytes has a few hundred thousand rows.
+SMALL_BYTES = 16 << 20
+
 Fold = Callable[[DataFrame], DataFrame]
 
 
@@ -88,6 +91,10 @@ class Store:
         """The rows of all layers, for callers that narrow them to a few keys before folding."""
         return self._scan(name, self._layers[name])
 
+    def is_small(self, name: str) -> bool:
+        """Whether one task could sort all layers of a table."""
+        return sum(self._sizes(name)) <= SMALL_BYTES
+
     def stage(self, name: str, rows: DataFrame, replace: bool = False) -> DataFrame:
         """Write ``rows`` as a new layer, or as the only one, and return them as written.
 
@@ -126,14 +133,16 @@ class Store:
 
     def _compact(self, name: str) -> None:
         """Fold the newest layers into one. An older layer joins only once they outweigh it."""
-        layers = self._layers[name]
-        sizes = [self._files.size(self._path(layer)) for layer in layers]
+        layers, sizes = self._layers[name], self._sizes(name)
         kept = 0
         while kept < MAX_LAYERS - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
             kept += 1
         folded = self._tables[name].fold(self._scan(name, layers[kept:]))
         self._layers[name] = [*layers[:kept], self._write(name, folded)]
 
+    def _sizes(self, name: str) -> list[int]:
+        return [self._files.size(self._path(layer)) for layer in self._layers[name]]
+
     def _write(self, name: str, rows: DataFrame) -> str:
         layer = f"{name}-{uuid.uuid4().hex}"
         rows.write.parquet(self._path(layer))

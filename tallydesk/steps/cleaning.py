@@ -9,7 +9,6 @@ from tallydesk.functions.cells import read_cell
 from tallydesk.functions.times import local_text
 from tallydesk.plans.star import open_star
 from tallydesk.schema import INTERACTIONS, TIME
-from tallydesk.sources.formats import with_local_times
 
 
 def fill_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +49,6 @@ def to_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def localize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current interactions with all their times as local text."""
-    return with_local_times(open_star(spark, data_dir).current(INTERACTIONS))
+    current = open_star(spark, data_dir).current(INTERACTIONS)
+    times = set(current.columns) & set(INTERACTIONS.columns_of(TIME))
+    return current.withColumns({name: local_text(name) for name in times})

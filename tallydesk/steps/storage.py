@@ -1,4 +1,4 @@
-"""Reading and writing: what the tables look like after a trip through each format."""
+"""Loading the deliveries and publishing tables."""
 
 from __future__ import annotations
 
@@ -9,52 +9,20 @@ from tallydesk.functions.expressions import named
 from tallydesk.operators.joins import union_all
 from tallydesk.plans.final_tables import build_final_tables, read_final_table
 from tallydesk.plans.star import open_star
-from tallydesk.schema import AGENTS, INTERACTIONS, TABLES, Table
+from tallydesk.schema import INTERACTIONS, TABLES, Table
 from tallydesk.session import in_parallel
-from tallydesk.sources.deliveries import export_as_csv, open_deliveries
+from tallydesk.sources.deliveries import open_deliveries
 from tallydesk.sources.files import join
-from tallydesk.sources.formats import FORMATS, read_table, write_table
+from tallydesk.sources.formats import read_table, write_table
 from tallydesk.sources.workspace import new_folder
 
 
-def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The interactions' snapshot, typed, when its cells are delivered as CSV."""
-    return _snapshot_through(spark, data_dir, INTERACTIONS, "csv")
-
-
-def scan_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The interactions' snapshot, typed, when its cells are delivered as JSON records."""
-    return _snapshot_through(spark, data_dir, INTERACTIONS, "json")
-
-
-def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The interactions' snapshot, typed, when its cells are delivered as Parquet."""
-    return _snapshot_through(spark, data_dir, INTERACTIONS, "parquet")
-
-
-def scan_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The agents' snapshot once per format, each read by the reader that its extension names."""
-
-    def scan(file_format: str) -> DataFrame:
-        rows = _snapshot_through(spark, data_dir, AGENTS, file_format)
-        return rows.selectExpr(f"'{file_format}' AS format", "*")
-
-    return union_all(in_parallel(spark, scan, FORMATS))
-
-
 def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, distinct keys and missing keys of each table's snapshot."""
     star = open_star(spark, data_dir)
     return _key_counts({table: star.snapshot(table) for table in TABLES})
 
 
-def scan_change_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid interaction changes found in a folder of CSV change files, with their files."""
-    csv_dir = new_folder(spark, "csv-data")
-    export_as_csv(open_deliveries(spark, data_dir), csv_dir, [INTERACTIONS])
-    return open_star(spark, csv_dir).changes(INTERACTIONS)
-
-
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refuse inputs without their key or ``action`` column, or else count each log's keys."""
     deliveries = open_deliveries(spark, data_dir)
@@ -64,17 +32,17 @@ def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current interactions, written as CSV and read back."""
-    return _through(open_star(spark, data_dir).current(INTERACTIONS), INTERACTIONS, "csv")
+    return _published_as(spark, data_dir, "csv")
 
 
 def sink_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current interactions, written as JSON and read back."""
-    return _through(open_star(spark, data_dir).current(INTERACTIONS), INTERACTIONS, "json")
+    return _published_as(spark, data_dir, "json")
 
 
 def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current interactions, written as Parquet and read back."""
-    return _through(open_star(spark, data_dir).current(INTERACTIONS), INTERACTIONS, "parquet")
+    return _published_as(spark, data_dir, "parquet")
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,16 +53,10 @@ def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return _key_counts(finals)
 
 
-def _snapshot_through(
-    spark: SparkSession, data_dir: str, table: Table, file_format: str
-) -> DataFrame:
-    return _through(open_deliveries(spark, data_dir).snapshot(table), table, file_format)
-
-
-def _through(rows: DataFrame, table: Table, file_format: str) -> DataFrame:
-    path = join(new_folder(rows.sparkSession, "copy"), f"{table.name}.{file_format}")
-    write_table(rows, path)
-    return read_table(rows.sparkSession, path, table.columns)
+def _published_as(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
+    path = join(new_folder(spark, "current"), f"{INTERACTIONS.name}.{file_format}")
+    write_table(open_star(spark, data_dir).current(INTERACTIONS), path)
+    return read_table(spark, path, INTERACTIONS.columns)
 
 
 def _key_counts(frames: dict[Table, DataFrame]) -> DataFrame:
