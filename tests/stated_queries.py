@@ -42,6 +42,10 @@ STATED_QUERIES = {
     audits.agent_transfers: ("audits", "agent_transfers"),
     audits.report_with_historic_labels: ("audits", "report_with_historic_labels"),
     audits.open_interaction_backlog: ("audits", "open_interaction_backlog"),
+    audits.change_arrival_lag: ("audits", "change_arrival_lag"),
+    audits.resent_changes: ("audits", "resent_changes"),
+    audits.stale_overwrites: ("audits", "stale_overwrites"),
+    audits.report_reconciliation: ("audits", "report_reconciliation"),
     analytics.long_calls: ("analytics", "long_calls"),
     analytics.wrap_up_delay: ("analytics", "wrap_up_delay"),
     analytics.agent_work_time: ("analytics", "agent_work_time"),
@@ -55,6 +59,7 @@ STATED_QUERIES = {
     analytics.off_assignment_handling: ("analytics", "off_assignment_handling"),
     analytics.staffing_pools: ("analytics", "staffing_pools"),
     analytics.quarter_rollup: ("analytics", "quarter_rollup"),
+    analytics.answers_by_quarter: ("analytics", "answers_by_quarter"),
     analytics.month_over_month: ("analytics", "month_over_month"),
     analytics.month_boundary_shift: ("analytics", "month_boundary_shift"),
     analytics.channel_mix: ("analytics", "channel_mix"),
@@ -71,12 +76,7 @@ STATED_QUERIES = {
     streams.stream_hourly_volume: ("streaming", "hourly_volume"),
     streams.stream_agent_sessions: ("streaming", "agent_sessions"),
     streams.stream_open_call_completion: ("streaming", "open_call_completion"),
-    storage.scan_csv: ("steps", "typed_snapshot"),
-    storage.scan_json: ("steps", "typed_snapshot"),
-    storage.scan_parquet: ("steps", "typed_snapshot"),
-    storage.scan_by_extension: ("steps", "agents_in_every_format"),
     storage.load_snapshot: ("steps", "snapshot_key_counts"),
-    storage.scan_change_files: ("steps", "valid_interaction_changes"),
     storage.require_columns: ("steps", "change_key_counts"),
     storage.sink_csv: ("steps", "current_interactions"),
     storage.sink_json: ("steps", "current_interactions"),
