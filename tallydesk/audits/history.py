@@ -18,15 +18,17 @@ from tallydesk.operators.replay import keep_keys
 from tallydesk.operators.versions import (
     at_each,
     in_file_order,
+    lifetimes_by_file,
+    lifetimes_by_month,
     steps,
     valid_at,
-    versions_by_file,
-    versions_by_month,
+    versions,
 )
 from tallydesk.plans.report import LABELS, SUMMED_MEASURES, totals_by_id
 from tallydesk.plans.star import StarSchema
 from tallydesk.schema import AGENTS, INTERACTIONS, REPORT_KEYS, Table
 
+_INTERACTION_STEP = (INTERACTIONS.key, "file_name", "action")
 _FILE_SPAN = ("valid_from_file", "valid_to_file")
 _MONTH_SPAN = ("valid_from_month", "valid_to_month")
 
@@ -120,7 +122,7 @@ def stale_overwrites(history: DataFrame) -> DataFrame:
 def agent_history(history: DataFrame) -> DataFrame:
     """Every version of each agent, with the files that began and ended it."""
     attributes = [name for name in AGENTS.columns if name != AGENTS.key]
-    return versions_by_file(history, AGENTS.key).selectExpr(
+    return versions(history, AGENTS.key, lifetimes_by_file).selectExpr(
         AGENTS.key, "version", *attributes, *_FILE_SPAN, "valid_to_file IS NULL AS is_current"
     )
 
@@ -143,11 +145,16 @@ def agent_transfers(history: DataFrame) -> DataFrame:
 
 def open_backlog(history: DataFrame, file_names: Sequence[str]) -> DataFrame:
     """After each file: every center's interactions without an end, and their oldest start."""
+    groups = (
+        history.withColumn("is_open", F.isnull("interaction_end"))
+        .groupBy(*_INTERACTION_STEP, "contact_center_id", "is_open")
+        .agg(*named(size="count(*)", oldest="min(IF(is_open, interaction_start, NULL))"))
+    )
     spans = (
-        versions_by_file(history, INTERACTIONS.key)
-        .where("interaction_end IS NULL")
+        lifetimes_by_file(groups, INTERACTIONS.key)
+        .where("is_open")
         .groupBy("contact_center_id", *_FILE_SPAN)
-        .agg(*named(open="count(*)", oldest="min(interaction_start)"))
+        .agg(*named(open="sum(size)", oldest="min(oldest)"))
     )
     return (
         at_each(spans, *_FILE_SPAN, file_names, "file_name")
@@ -160,22 +167,16 @@ def monthly_totals_as_of(
     history: DataFrame, month_codes: Sequence[str], zone: str = LOCAL_ZONE
 ) -> DataFrame:
     """Each month's totals as they were known once the files up to each month code had arrived."""
-    spans = (
-        with_month_and_call_flag(versions_by_month(history, INTERACTIONS.key), zone)
-        .groupBy("month", *_MONTH_SPAN)
-        .agg(
-            *named(
-                interactions="count(*)",
-                calls="count_if(is_call)",
-                minutes="coalesce(sum(call_duration_minutes), 0D)",
-            )
-        )
-    )
-    return (
-        at_each(spans, *_MONTH_SPAN, month_codes, "as_of")
-        .groupBy("as_of", "month")
-        .agg(*named(interactions="sum(interactions)", calls="sum(calls)", minutes="sum(minutes)"))
-    )
+    measures = {
+        "interactions": "count(*)",
+        "calls": "count_if(is_call)",
+        "minutes": "coalesce(sum(call_duration_minutes), 0D)",
+    }
+    sums = [F.sum(name).alias(name) for name in measures]
+    flagged = with_month_and_call_flag(history, zone)
+    groups = flagged.groupBy(*_INTERACTION_STEP, "month").agg(*named(**measures))
+    spans = lifetimes_by_month(groups, INTERACTIONS.key).groupBy("month", *_MONTH_SPAN).agg(*sums)
+    return at_each(spans, *_MONTH_SPAN, month_codes, "as_of").groupBy("as_of", "month").agg(*sums)
 
 
 def report_with_historic_labels(star: StarSchema, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -188,7 +189,7 @@ def report_with_historic_labels(star: StarSchema, zone: str = LOCAL_ZONE) -> Dat
     code = F.expr("coalesce(replace(month, '-'), '')")
     rows = totals_by_id(counted, zone).withColumn("code", code)
     for table, label in LABELS.items():
-        versions = versions_by_month(star.history(table), table.key)
-        labels = versions.select(table.key, label, *_MONTH_SPAN)
+        dated = versions(star.history(table), table.key, lifetimes_by_month)
+        labels = dated.select(table.key, label, *_MONTH_SPAN)
         rows = lookup(rows, labels, [table.key], valid_at("code", *_MONTH_SPAN)).drop(*_MONTH_SPAN)
     return rows.groupBy(*REPORT_KEYS).agg(*named(**SUMMED_MEASURES))

@@ -26,6 +26,7 @@ from tallydesk.session import build_session
 from tallydesk.sources.formats import FORMATS, UnsupportedFormatError, format_of, write_table
 from tallydesk.steps import changes, cleaning, reporting, storage
 from tallydesk.streaming import queries as streams
+from tallydesk.streaming.catalog import JOBS, arriving_interactions
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -36,8 +37,9 @@ _OPTIONS = {
     "--data-dir": {"required": True, "help": "the folder with the snapshots and change files"},
     "--final-dir": {"required": True, "help": "the folder of the final tables"},
     "--report-dir": {"required": True, "help": "the folder of the report"},
-    "--state-dir": {"required": True, "help": "the folder that keeps the tables between runs"},
-    "--output": {"required": True, "help": "where to write; the extension names the format"},
+    "--state-dir": {"required": True, "help": "the folder that keeps the state between runs"},
+    "--output": {"help": "write the result here, as the extension says, instead of a preview"},
+    "--every": {"help": "keep running, and look for new files at this interval, like '1 minute'"},
     "--format": {"default": "csv", "choices": FORMATS},
     "--months": {"default": "", "help": "month codes to apply, like '202502, 202503'; default all"},
     "--quarantine": {"action": "store_true", "help": "set invalid changes aside and carry on"},
@@ -49,6 +51,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 1 if its input is refused, else 0."""
     options = _parser().parse_args(arguments)
     try:
+        if output := vars(options).get("output"):
+            format_of(output)
         options.run(build_session(), options)
     except _REFUSALS as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
@@ -95,7 +99,7 @@ def _answers(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the new change files into the stored tables, and publish the final tables."""
+    """Merge the valid changes of new files into stored tables, and publish the final tables."""
     stored = StoredStar(spark, options.state_dir)
     for file_name in stored.merge_new_files(open_star(spark, options.data_dir, options.months)):
         print(f"merged {file_name}")
@@ -109,10 +113,28 @@ def _refresh_report(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"rewrote {month or 'the rows without a month'}")
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take the interaction changes that have arrived since its last run into a streaming job."""
+    star = open_star(spark, options.data_dir)
+    job = JOBS[options.name](star, options.state_dir)
+    if options.every:
+        job.start(arriving_interactions(star), options.every)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up(arriving_interactions(star))
+    _deliver(job.read(), options.output)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run one audit, analysis, model or other query by name, and write its result."""
-    format_of(options.output)
-    write_table(all_queries()[options.name](spark, options.data_dir), options.output)
+    """Run one audit, analysis, model or other query by name."""
+    _deliver(all_queries()[options.name](spark, options.data_dir), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        write_table(result, output)
+    else:
+        result.show()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -132,6 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     command("answers", _answers, "--report-dir --format")
     command("merge", _merge, f"{publishing} --state-dir")
     command("refresh-report", _refresh_report, "--data-dir --report-dir --zone")
+    stream = command("stream", _stream, "--data-dir --state-dir --every --output")
+    stream.add_argument("name", choices=JOBS, metavar="name", help="%(choices)s")
     query = command("query", _query, "--data-dir --output")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     return parser

@@ -61,9 +61,10 @@ def read_cells(frame: DataFrame, kinds: Mapping[str, str], skip: Iterable[str] =
     """
     skipped = (CHANGE_COLUMNS.keys() - kinds.keys()).union(skip)
     cells = [name for name, held in frame.dtypes if held == TEXT and name not in skipped]
+    declared = {name: read_cell(name, kinds[name]) for name in cells if name in kinds}
     if undeclared := [identifier(name) for name in cells if name not in kinds]:
         frame = frame.replace(list(MISSING_TOKENS), None, undeclared)
-    return frame.withColumns({name: read_cell(name, kinds[name]) for name in cells if name in kinds})
+    return frame.withColumns(declared)
 
 
 def read_json_cells(frame: DataFrame, kinds: Mapping[str, str]) -> DataFrame:

@@ -13,6 +13,7 @@ from tallydesk.functions.expressions import is_one_of, literal, literals
 
 # The valid actions, in the order in which a file applies them.
 ACTIONS = ("delete", "update", "add")
+_ACTION_ORDER = f"array_position(array({literals(ACTIONS)}), action)"
 
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -37,6 +38,11 @@ def normalized_action() -> Column:
         END""")
 
 
+def action_order() -> Column:
+    """When a file applies a valid ``action``: 1 for its deletes, up to 3 for its adds."""
+    return F.expr(_ACTION_ORDER)
+
+
 def apply_position(file_names: Collection[str] = ()) -> Column:
     """A value that sorts valid changes in the order they apply: by file name, then by action.
 
@@ -44,11 +50,10 @@ def apply_position(file_names: Collection[str] = ()) -> Column:
     Spark aggregates by hashing, over twice as fast as text, which it must sort. In the text, the
     separator sorts below every character, so a name precedes the longer names that begin with it.
     """
-    step = f"array_position(array({literals(ACTIONS)}), action)"
-    if file_names and len(file_names) <= MAX_NUMBERED_FILES:
+    if 0 < len(file_names) <= MAX_NUMBERED_FILES:
         file_number = f"array_position(array({literals(sorted(file_names))}), file_name)"
-        return F.expr(f"coalesce({len(ACTIONS)} * {file_number} + {step}, 0)")
-    return F.expr(f"coalesce(file_name || chr(0) || string({step}), '')")
+        return F.expr(f"coalesce({len(ACTIONS)} * {file_number} + {_ACTION_ORDER}, 0)")
+    return F.expr(f"coalesce(file_name || chr(0) || string({_ACTION_ORDER}), '')")
 
 
 def month_code() -> Column:
@@ -56,6 +61,15 @@ def month_code() -> Column:
     return F.expr(f"nullif(regexp_extract(file_name, '{_MONTH_CODE}', 1), '')")
 
 
+def has_month_code(codes: Collection[str]) -> Column:
+    """Whether `month_code` is one of ``codes``; never null.
+
+    The search for plain text comes first: it reaches the scan, which can then skip other months.
+    """
+    mentions = " OR ".join(f"contains(file_name, {literal(f'_{code}.')})" for code in sorted(codes))
+    return F.expr(mentions) & month_code().isin(sorted(codes)).eqNullSafe(True)
+
+
 def month_code_of(file_name: str) -> str | None:
     """`month_code` for one name, to choose among files without opening them."""
     found = re.search(_MONTH_CODE, file_name)

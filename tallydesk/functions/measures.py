@@ -34,14 +34,13 @@ def with_measures(interactions: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     - ``delay_seconds``: from the resolution to the end, possibly negative
     - ``rating``: the satisfaction rating if it is from 1 to 5, else null
     """
+    given = F.col("satisfaction_rating")
     return with_month_and_call_flag(interactions, zone).withColumns(
         {
             "start_date": local_date("interaction_start", zone),
             "start_hour": local_hour("interaction_start", zone),
             "work_seconds": elapsed_seconds("interaction_start", "agent_resolution_timestamp"),
             "delay_seconds": elapsed_seconds("agent_resolution_timestamp", "interaction_end"),
-            "rating": F.expr(
-                "IF(satisfaction_rating >= 1 AND satisfaction_rating <= 5, satisfaction_rating, NULL)"
-            ),
+            "rating": F.when(given.between(1, 5), given),
         }
     )

@@ -41,10 +41,10 @@ def agent_segments(
     """
     habits = materialize(agent_habits(interactions))
     spreads = habits.selectExpr(*(f"coalesce(stddev_pop({name}), 0)" for name in HABITS)).first()
-    scaled = [f"{name} / {spread!r}D" for name, spread in zip(HABITS, spreads) if spread > _CONSTANT]
+    scaled = [F.col(name) / spread for name, spread in zip(HABITS, spreads) if spread > _CONSTANT]
     if not scaled:
         return habits.withColumn("segment", F.lit(0))
-    points = habits.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
+    points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
 
     def cluster(attempt: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed + attempt, maxIter=50, tol=0.01).fit(points)

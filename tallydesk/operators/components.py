@@ -39,8 +39,9 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
-    moved = join_on(links, _smallest_neighbours(links), ["node"])
-    return moved.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    paired = join_on(links, _smallest_neighbours(links), ["node"])
+    moved = paired.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
+    return moved.distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:

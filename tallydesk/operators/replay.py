@@ -70,8 +70,8 @@ def with_key_values(rows: DataFrame, key: str, extent: Extent, **aggregates: str
     combine before the shuffle and are joined back.
     """
     if extent.is_small:
-        over_key = f"OVER (PARTITION BY {identifier(key)})"
-        return rows.withColumns({name: F.expr(f"{sql} {over_key}") for name, sql in aggregates.items()})
+        over = f"OVER (PARTITION BY {identifier(key)})"
+        return rows.withColumns({name: F.expr(f"{sql} {over}") for name, sql in aggregates.items()})
     return join_on(rows, rows.groupBy(key).agg(*named(**aggregates)), [key], "left")
 
 

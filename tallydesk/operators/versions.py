@@ -1,17 +1,17 @@
 """A table's past states, all derived from one pass over its history.
 
-Rows are first reduced to one *step* per key and file. Windows over a key therefore hold at most
-one row per change file, however many rows the key has.
+Rows are aggregated per key and file before any window sees them. A window over a key is therefore
+bounded by the number of change files, however many rows the key has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydesk.functions.changes import month_code
+from tallydesk.functions.changes import action_order, month_code
 from tallydesk.functions.expressions import identifier, named
 from tallydesk.operators.joins import join_on
 from tallydesk.operators.replay import without_deletes
@@ -56,46 +56,50 @@ def last_steps(history: DataFrame, key: str) -> DataFrame:
     return steps(history, key).groupBy(key).agg(*last).select(key, "last.*")
 
 
-def _rows_of(history: DataFrame, key: str, **lifetime: str) -> DataFrame:
-    """The rows that won their step, with window expressions over their key's steps."""
-    dated = steps(history, key).withColumn("month_code", month_code())
-    lifetimes = dated.select(key, "file_name", "action", *named(**lifetime))
-    return join_on(without_deletes(history), lifetimes, [key, "file_name", "action"])
-
-
-def versions_by_file(history: DataFrame, key: str) -> DataFrame:
-    """Every row that the table ever held, with the files between which it did.
+def lifetimes_by_file(groups: DataFrame, key: str) -> DataFrame:
+    """Those groups of rows that the table ever held, with the files between which it did.
 
+    ``groups`` is a history aggregated to a few rows per key, ``file_name`` and ``action``.
     ``version`` numbers a key's versions from 1. ``valid_from_file`` is null for the snapshot, and
     ``valid_to_file``, the next file to touch the key, is null for current rows.
     """
-    return _rows_of(
-        history,
-        key,
-        version=f"CAST(count_if(row_count > 0) OVER ({in_file_order(key)}) AS int)",
-        valid_from_file="file_name",
-        valid_to_file=f"lead(file_name) OVER ({in_file_order(key)})",
-    )
+    held = _held_between(groups, key, F.col("file_name"), "valid_from_file", "valid_to_file")
+    return held.withColumn("version", F.expr(f"dense_rank() OVER ({in_file_order(key)})"))
 
 
-def versions_by_month(history: DataFrame, key: str) -> DataFrame:
-    """Every row that the table held as of some month code, with the codes between which it did.
+def lifetimes_by_month(groups: DataFrame, key: str) -> DataFrame:
+    """Like `lifetimes_by_file`, with the month codes as of which the table held each group.
 
     The table as of a code is its snapshot with the files of at most that code applied, in name
     order. A row is thus held from its own code, ``valid_from_month`` (null for the snapshot),
     until ``valid_to_month``, the smallest code among the later-named files that touch its key.
     Files without a code never apply.
     """
-    coded = history.where(F.isnull("file_name") | F.isnotnull(month_code()))
-    later_named = f"""
-        PARTITION BY {identifier(key)} ORDER BY file_name DESC NULLS LAST
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
-    return _rows_of(
-        coded,
-        key,
-        valid_from_month="month_code",
-        valid_to_month=f"min(month_code) OVER ({later_named})",
+    coded = groups.where(F.isnull("file_name") | F.isnotnull(month_code()))
+    return _held_between(coded, key, month_code(), "valid_from_month", "valid_to_month")
+
+
+def _held_between(groups: DataFrame, key: str, moment: Column, start: str, end: str) -> DataFrame:
+    """Keep the groups that win their file, from its ``moment`` to the least of any later file."""
+    newest_first = Window.partitionBy(key).orderBy(F.desc_nulls_last("file_name"))
+    by_age = Window.partitionBy(key).orderBy("_age")
+    own_file = by_age.rangeBetween(Window.currentRow, Window.currentRow)
+    later_files = by_age.rangeBetween(Window.unboundedPreceding, -1)
+    dated = groups.withColumns(
+        {start: moment, "_order": action_order(), "_age": F.dense_rank().over(newest_first)}
     )
+    ended = dated.withColumns(
+        {end: F.min(start).over(later_files), "_last": F.max("_order").over(own_file)}
+    )
+    return without_deletes(ended.where("_order <=> _last")).drop("_order", "_age", "_last")
+
+
+def versions(
+    history: DataFrame, key: str, lifetimes: Callable[[DataFrame, str], DataFrame]
+) -> DataFrame:
+    """Every single row that the table ever held, with its ``lifetimes`` by file or by month."""
+    step = [key, "file_name", "action"]
+    return join_on(history, lifetimes(history.select(*step).distinct(), key), step)
 
 
 def valid_at(point: str, start: str, end: str) -> str:

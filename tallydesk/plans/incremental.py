@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.functions.expressions import named
-from tallydesk.operators.joins import join_on, union_all
+from tallydesk.operators.joins import union_all
 from tallydesk.operators.replay import Extent, deciding_rows, keep_keys, without_deletes
-from tallydesk.operators.versions import last_steps
+from tallydesk.operators.versions import steps
 from tallydesk.plans.star import DeliveredStar, StarSchema
 from tallydesk.schema import TABLES, Table
 from tallydesk.session import in_parallel
@@ -89,16 +89,15 @@ class StoredTable:
         """The delivered files that are not recorded as done, in name order."""
         return sorted(set(source.deliveries.file_names(self.table)) - set(self.applied_files))
 
-    def catch_up(self, source: DeliveredStar) -> list[str]:
-        """Merge and return all `new_files` as one version, with the snapshot on first use."""
+    def catch_up(self, source: DeliveredStar) -> DataFrame:
+        """Merge all `new_files` at once, with the snapshot on first use; return their rows."""
         names = self.new_files(source)
-        arrivals = [source.snapshot(self.table)] if self.is_new else []
-        if names:
-            arrivals.append(source.changes(self.table, names))
-        if arrivals:
-            self.stage(union_all(arrivals))
-            self.commit(names)
-        return names
+        if not names and not self.is_new:
+            return self.history().limit(0)
+        rows = source.history(self.table) if self.is_new else source.changes(self.table, names)
+        arrived = self.stage(rows)
+        self.commit(names)
+        return arrived
 
     def _deciding_rows(self, history: DataFrame) -> DataFrame:
         return deciding_rows(history, self.table.key, self.extent)
@@ -157,21 +156,25 @@ def backfill(stored: StoredTable, source: DeliveredStar) -> DataFrame:
     ``outcome`` is ``superseded`` if a file merged earlier still decides the key, else ``upserted``
     or ``deleted``. ``rows_before`` and ``rows_after`` count the key's stored rows.
     """
-    key = stored.table.key
+    if stored.is_new:
+        raise ValueError("there is no stored table to merge late files into")
+    key, late_files = stored.table.key, stored.new_files(source)
     earlier = stored.history()
-    late_files = stored.catch_up(source)
-    late = source.changes(stored.table, late_files)
-    before = last_steps(keep_keys(earlier, late, key), key).selectExpr(key, "row_count AS held")
-    after = last_steps(keep_keys(stored.history(), late, key), key)
+    arrived = stored.catch_up(source)
+    touched = union_all([keep_keys(earlier, arrived, key), arrived])
+    last_step = "max(struct(file_name, row_count, is_late))"
+    outcome = "IF(after.is_late, IF(after.row_count > 0, 'upserted', 'deleted'), 'superseded')"
     return (
-        join_on(after, before, [key], "left")
-        .withColumn("is_late", F.col("file_name").isin(late_files))
+        steps(touched, key)
+        .withColumn("is_late", F.col("file_name").isin(late_files).eqNullSafe(True))
+        .groupBy(key)
+        .agg(*named(before=f"{last_step} FILTER (WHERE NOT is_late)", after=last_step))
         .select(
             key,
             *named(
-                outcome="IF(is_late, IF(row_count > 0, 'upserted', 'deleted'), 'superseded')",
-                rows_before="coalesce(held, 0)",
-                rows_after="row_count",
+                outcome=outcome,
+                rows_before="coalesce(before.row_count, 0)",
+                rows_after="after.row_count",
             ),
         )
     )

@@ -32,14 +32,10 @@ def net_changes(history: DataFrame, key: str, extent: Extent = ANY_EXTENT) -> Da
     values = [identifier(name) for name in history.columns if name not in CHANGE_COLUMNS]
     placed = history.withColumn("_position", apply_position(extent.file_names))
     summarized = with_key_values(
-        placed,
-        key,
-        extent,
-        _last="max(_position)",
-        _in_snapshot="bool_or(action IS NULL)",
+        placed, key, extent, _last="max(_position)", _in_snapshot="bool_or(action IS NULL)"
     )
-    is_before_or_after = "IF(action IS NULL, _position < _last, _position = _last)"
-    ends = materialize(summarized.where(is_before_or_after).select(*values, "action", "_in_snapshot"))
+    before_and_after = summarized.where("IF(action IS NULL, _position < _last, _position = _last)")
+    ends = materialize(before_and_after.select(*values, "action", "_in_snapshot"))
     new_keys, old_keys = ends.where("NOT _in_snapshot"), ends.where("_in_snapshot")
 
     surplus = named(_surplus="count(action) - count_if(action IS NULL)")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallydesk.functions.expressions import named
 from tallydesk.functions.measures import with_month_and_call_flag
 from tallydesk.functions.times import LOCAL_ZONE
-from tallydesk.operators.replay import revisions
+from tallydesk.operators.replay import current_rows, revisions
 from tallydesk.plans.incremental import StoredTable
 from tallydesk.plans.report import (
     REPORTED_COLUMNS,
@@ -66,11 +66,18 @@ class TotalledInteractions(StoredTable):
             raise ValueError(f"{folder} holds totals by the months of {self._zone}, not {zone}")
 
     def stage(self, rows: DataFrame) -> DataFrame:
-        earlier = self.history()
+        is_first, earlier = self.store.is_unwritten("rows"), self.history()
         arrived = super().stage(rows)
-        narrow = (part.select(*REPORTED_COLUMNS, *CHANGE_COLUMNS) for part in (earlier, arrived))
-        revised = revisions(*narrow, self.table.key, self.extent)
-        revised = with_month_and_call_flag(revised, self._zone)
+        if is_first:
+            current = current_rows(arrived, self.table.key, self.extent)
+            revised = current.withColumn("weight", F.lit(1))
+        else:
+            both = (part.select(*REPORTED_COLUMNS, *CHANGE_COLUMNS) for part in (earlier, arrived))
+            revised = revisions(*both, self.table.key, self.extent)
+        self.store.stage("totals", _TOTALS.fold(self._corrections(revised)))
+        return arrived
+
+    def _corrections(self, revised: DataFrame) -> DataFrame:
         minutes = "weight * coalesce(call_duration_minutes, 0)"
         exact = f"coalesce(try_cast({minutes} AS decimal(18, 10)), 0)"
         corrections = named(
@@ -80,8 +87,7 @@ class TotalledInteractions(StoredTable):
             minutes=exact,
             excess_minutes=f"{minutes} - double({exact})",
         )
-        self.store.stage("totals", _TOTALS.fold(revised.select(*TOTAL_KEYS, *corrections)))
-        return arrived
+        return with_month_and_call_flag(revised, self._zone).select(*TOTAL_KEYS, *corrections)
 
     def report(self, centers: DataFrame, categories: DataFrame) -> DataFrame:
         """The report's rows under the labels of these final dimensions."""

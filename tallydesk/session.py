@@ -26,6 +26,8 @@ SETTINGS = {
     # Compile a plan once, although every file, batch or pass of a job runs it again.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Never generate a method that is too long for the JVM to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Do not send the Python call site of every column to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

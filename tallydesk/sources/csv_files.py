@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 LARGE_FILE_BYTES = 256 << 20
 
 # RFC 4180: a quote inside a quoted cell is doubled. Outer spaces belong to the value.
-_DIALECT = {
+CSV_DIALECT = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -53,7 +53,7 @@ class _Layout(NamedTuple):
 
 def csv_writer(frame: DataFrame) -> DataFrameWriter:
     """A writer whose CSV keeps spaces, quotes, backslashes and line breaks as they are."""
-    return frame.write.format("csv").options(**_DIALECT)
+    return frame.write.format("csv").options(**CSV_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
@@ -75,12 +75,19 @@ def read_named_csvs(
     return rows.withColumnRenamed(_TABLE_NAME, "file_name")
 
 
+def table_name(file_uri: str, is_folder: bool) -> Column:
+    """The name of the file at the SQL expression ``file_uri``, or of the folder it is a part of."""
+    depth = 2 if is_folder else 1
+    name = f"substring_index(substring_index({file_uri}, '/', -{depth}), '/', 1)"
+    return F.expr(f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})")
+
+
 def _scan(spark: SparkSession, paths: Sequence[str], layout: _Layout) -> DataFrame:
     """Read tables of one layout, giving each large file to several tasks."""
     if not layout.has_large_file:
         return _parse_files(spark, paths, layout)
-    found = files_with_open_quotes(spark, paths).select(_table_name("file", layout)).distinct()
-    names = {name for (name,) in found.collect()}
+    found = files_with_open_quotes(spark, paths).select(table_name("file", layout.is_folder))
+    names = {name for (name,) in found.distinct().collect()}
     multi_line = [path for path in paths if PurePosixPath(path).name in names]
     single_line = [path for path in paths if path not in multi_line]
     scans = [_parse_files(spark, single_line, layout, by_line=True)] if single_line else []
@@ -94,10 +101,10 @@ def _parse_files(
 ) -> DataFrame:
     """Spark checks the headers of a folder's parts as it reads them."""
     reader = spark.read.schema(layout.schema).options(
-        **_DIALECT, multiLine=not by_line, enforceSchema=not layout.is_folder
+        **CSV_DIALECT, multiLine=not by_line, enforceSchema=not layout.is_folder
     )
     rows = reader.csv(list(map(literal_path, paths)))
-    return rows.withColumn(_TABLE_NAME, _table_name("_metadata.file_path", layout))
+    return rows.withColumn(_TABLE_NAME, table_name("_metadata.file_path", layout.is_folder))
 
 
 def _parse_records(spark: SparkSession, paths: Sequence[str], layout: _Layout) -> DataFrame:
@@ -106,15 +113,9 @@ def _parse_records(spark: SparkSession, paths: Sequence[str], layout: _Layout) -
         log.warning("stray quotes in %s: each file is read by one task", ", ".join(paths))
         return _parse_files(spark, paths, layout)
     places = text_ddl(f"cell_{place}" for place in range(len(layout.header)))
-    cells = F.inline(F.array(F.from_csv("record", places, _DIALECT)))
-    return records.select(cells, _table_name("file", layout)).toDF(*layout.header, _TABLE_NAME)
-
-
-def _table_name(file_uri: str, layout: _Layout) -> Column:
-    """The name of the file or folder that a row was read from."""
-    depth = 2 if layout.is_folder else 1
-    name = f"substring_index(substring_index({file_uri}, '/', -{depth}), '/', 1)"
-    return F.expr(f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})")
+    cells = F.inline(F.array(F.from_csv("record", places, CSV_DIALECT)))
+    rows = records.select(cells, table_name("file", layout.is_folder))
+    return rows.toDF(*layout.header, _TABLE_NAME)
 
 
 def _inspect(spark: SparkSession, path: str, required: Iterable[str]) -> _Layout:

@@ -18,9 +18,8 @@ from typing import Any, ClassVar, TypeVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallydesk.functions.changes import month_code, month_code_of, parse_months
+from tallydesk.functions.changes import has_month_code, month_code_of, parse_months
 from tallydesk.functions.expressions import literals
 from tallydesk.schema import CHANGE_COLUMNS, TABLES, Table, require_columns, text_ddl
 from tallydesk.session import empty_frame, together
@@ -147,9 +146,9 @@ class ParquetDeliveries(Deliveries):
     def change_log(self, table: Table) -> DataFrame:
         log = self._scan(self.paths(table)[1], table.log_columns)
         if self.months:
-            log = log.where(month_code().isin(*self.months))
+            log = log.where(has_month_code(self.months))
         if self.skipped_months:
-            log = log.where(~month_code().isin(*self.skipped_months).eqNullSafe(True))
+            log = log.where(~has_month_code(self.skipped_months))
         return log
 
     def change_files(self, table: Table, file_names: Collection[str]) -> DataFrame:

@@ -33,7 +33,7 @@ _LINE_END = r"\r?\n"
 
 
 def read_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's uploads: the files in ``inbox/``, or else the table ``inbox_files.parquet``."""
+    """A data folder's uploads: the files in ``inbox/``, or else ``inbox_files.parquet``."""
     folder = join(data_dir, "inbox")
     if Files(spark, folder).exists(folder):
         uploads = spark.read.format("binaryFile").load(literal_path(folder))
@@ -46,7 +46,8 @@ def read_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cells(line: str) -> str:
     """SQL that cuts one CSV line into an array of unquoted cells."""
-    unquoted = """IF(cell LIKE '"%"', replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
+    inner = "substr(cell, 2, length(cell) - 2)"
+    unquoted = f"""IF(cell LIKE '"%"', replace({inner}, '""', '"'), cell)"""
     return f"""IF(
         contains({line}, '"'),
         transform(regexp_extract_all(',' || {line}, {literal(_CELL)}, 1), cell -> {unquoted}),
@@ -54,15 +55,13 @@ def _cells(line: str) -> str:
 
 
 def csv_uploads(inbox: DataFrame) -> DataFrame:
-    """Per CSV upload: ``columns``, its header names (null without a header), and its data ``lines``."""
+    """Per CSV upload: its header's ``columns`` (null without a header) and its data ``lines``."""
     lines = f"array_remove(split(content, {literal(_LINE_END)}), '')"
+    parts = named(columns=_cells("get(all_lines, 0)"), lines="slice(all_lines, 2, size(all_lines))")
     return (
         inbox.where("endswith(file_name, '.csv')")
         .selectExpr("file_name", f"{lines} AS all_lines")
-        .select(
-            "file_name",
-            *named(columns=_cells("get(all_lines, 0)"), lines="slice(all_lines, 2, size(all_lines))"),
-        )
+        .select("file_name", *parts)
     )
 
 
@@ -90,8 +89,8 @@ def csv_rows(uploads: DataFrame, extra_columns: Mapping[str, str] | None = None)
     cells = {f"cell_{index}": f"get(cells, places[{index}])" for index in range(len(targets))}
     rows = _data_lines(placed, "places").where("size(cells) <= width")
     kinds = dict(zip(cells, UPLOAD_COLUMNS.values()))
-    typed = read_cells(rows.select("file_name", *named(**cells)), kinds)
-    return typed.toDF("file_name", *targets.values())
+    bound = rows.select("file_name", F.inline(F.array(F.struct(*named(**cells)))))
+    return read_cells(bound, kinds).toDF("file_name", *targets.values())
 
 
 def overlong_lines(uploads: DataFrame) -> DataFrame:
@@ -112,7 +111,7 @@ def json_uploads(inbox: DataFrame) -> DataFrame:
         inbox.where("endswith(file_name, '.json')")
         .selectExpr("file_name", f"explode(array({parsed})) AS parsed")
         .selectExpr("file_name", f"explode(array({objects})) AS objects")
-        .selectExpr("file_name", "IF(forall(objects, o -> o IS NOT NULL), objects, NULL) AS records")
+        .selectExpr("file_name", "IF(exists(objects, o -> o IS NULL), NULL, objects) AS records")
     )
 
 
@@ -133,13 +132,13 @@ def unreadable_json(uploads: DataFrame) -> DataFrame:
 
 def check_uploads(inbox: DataFrame) -> DataFrame:
     """Per upload: whether it can be loaded, how many records it has, and its undeclared columns."""
-    fields = "flatten(transform(records, record -> map_keys(record)))"
+    fields = "flatten(transform(records, record -> map_keys(record))) AS columns"
+    others = inbox.where("NOT endswith(file_name, '.csv') AND NOT endswith(file_name, '.json')")
     shapes = union_all(
         [
             csv_uploads(inbox).selectExpr("file_name", "columns", "size(lines) AS found"),
-            json_uploads(inbox).selectExpr("file_name", f"{fields} AS columns", "size(records) AS found"),
-            inbox.where("NOT endswith(file_name, '.csv') AND NOT endswith(file_name, '.json')")
-            .selectExpr("file_name", "true AS unsupported"),
+            json_uploads(inbox).selectExpr("file_name", fields, "size(records) AS found"),
+            others.selectExpr("file_name", "true AS unsupported"),
         ]
     )
     lacking = " ".join(

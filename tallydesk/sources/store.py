@@ -91,6 +91,10 @@ class Store:
         """The rows of all layers, for callers that narrow them to a few keys before folding."""
         return self._scan(name, self._layers[name])
 
+    def is_unwritten(self, name: str) -> bool:
+        """Whether nothing was ever staged for a table."""
+        return not self._layers[name]
+
     def is_small(self, name: str) -> bool:
         """Whether one task could sort all layers of a table."""
         return sum(self._sizes(name)) <= SMALL_BYTES

@@ -8,7 +8,7 @@ from tallydesk.operators.joins import union_all
 from tallydesk.plans.answers import average_call_by_center, sums_by, top_row
 from tallydesk.plans.report import LABELS, in_report_order, report_of, with_final_label
 from tallydesk.plans.star import open_star
-from tallydesk.schema import CATEGORIES, CENTERS, INTERACTIONS, REPORT_KEYS, Table
+from tallydesk.schema import AGENTS, CATEGORIES, CENTERS, INTERACTIONS, REPORT_KEYS, Table
 
 
 def month_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,11 +24,11 @@ def flag_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label that each final center and category gives to the report."""
+    """Each final dimension row's id and the label that reports show for it."""
     star = open_star(spark, data_dir)
     labels = (
         star.final(table).selectExpr(f"'{table.name}'", table.key, label)
-        for table, label in LABELS.items()
+        for table, label in {AGENTS: "full_name", **LABELS}.items()
     )
     return union_all(rows.toDF("table_name", "id", "label") for rows in labels)
 

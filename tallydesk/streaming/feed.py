@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallydesk.schema import Table
 from tallydesk.sources.files import Files, join
-from tallydesk.streaming.job import StreamJob, read_change_stream
+from tallydesk.streaming.job import StreamJob
+from tallydesk.streaming.sources import read_change_stream
 
 
 def scattered(batches: int = 3) -> Column:

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: the source, starting and resuming, and exactly-once updates."""
+"""What all streaming jobs share: starting, resuming and exactly-once updates."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallydesk.schema import Table, text_ddl
 from tallydesk.sources.files import join
 from tallydesk.sources.store import Layered, Store
 
@@ -20,16 +19,6 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _SETTING_LOCK = Lock()
 
 
-def read_change_stream(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of the Parquet files that arrive under ``folder``, as delivered change-log text."""
-    reader = spark.readStream.schema(text_ddl(table.log_columns))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
-
-
 class StreamJob(ABC):
     """A job that consumes a change stream and keeps its output and its progress in ``folder``."""
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallydesk.functions.expressions import named
 from tallydesk.functions.measures import is_call
@@ -22,6 +23,16 @@ _MATCHES = latest({_ID: TEXT}, {"opened_at": TIME, "closed_at": TIME})
 _ALERTS = latest({_ID: TEXT}, {"raised_at": TIME, "withdrawn_at": TIME})
 
 
+def _events(changes: DataFrame) -> DataFrame:
+    """The dated changes that open a call, or that close an interaction by ending or deleting it."""
+    opens = F.expr("interaction_end IS NULL AND action != 'delete'")
+    return (
+        changes.where(f"{_ID} IS NOT NULL AND timestamp IS NOT NULL")
+        .where(is_call() | ~opens)
+        .select(_ID, F.col("timestamp").alias("sent_at"), opens.alias("opens"))
+    )
+
+
 class CallCompletion(StoreJob):
     """Matches each call's earliest opening with its earliest closing that is not before it.
 
@@ -33,13 +44,7 @@ class CallCompletion(StoreJob):
     tables = {"events": _EVENTS, "matches": _MATCHES}
 
     def prepare(self, changes: DataFrame) -> DataFrame:
-        return (
-            without_deletes(typed_changes(changes))
-            .withColumn("is_call", is_call())
-            .where(f"{_ID} IS NOT NULL AND timestamp IS NOT NULL")
-            .where("is_call OR interaction_end IS NOT NULL")
-            .select(_ID, *named(sent_at="timestamp", opens="interaction_end IS NULL"))
-        )
+        return _events(without_deletes(typed_changes(changes)))
 
     def update(self, store: Store, batch: DataFrame, batch_id: int) -> None:
         self._match(store, store.stage("events", batch), batch_id)
@@ -65,6 +70,8 @@ class CallCompletion(StoreJob):
 class OverdueCallAlerts(CallCompletion):
     """Raises an alert for a call left open longer than ``patience``; its closing withdraws it.
 
+    A delete counts as a closing here, because a deleted call will never be completed.
+
     Time is the stream's own: the latest ``timestamp`` seen so far, not counting any that lie in the
     future. Catching up on old files therefore raises no alerts just because they are old. The
     output has one row per alert ever raised, with the stream times at which it was raised and
@@ -79,6 +86,9 @@ class OverdueCallAlerts(CallCompletion):
         super().__init__(spark, folder)
         self._patience_seconds = int(patience.total_seconds())
 
+    def prepare(self, changes: DataFrame) -> DataFrame:
+        return _events(typed_changes(changes))
+
     def update(self, store: Store, batch: DataFrame, batch_id: int) -> None:
         arrived = store.stage("events", batch)
         self._match(store, arrived, batch_id)

@@ -6,37 +6,32 @@ job's stored output at the end.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.operators.joins import union_all
 from tallydesk.plans.star import open_star
-from tallydesk.schema import CATEGORIES, CENTERS, INTERACTIONS, TABLES, Table
+from tallydesk.schema import INTERACTIONS, TABLES, Table
 from tallydesk.session import in_parallel
 from tallydesk.sources.deliveries import open_deliveries
-from tallydesk.sources.workspace import materialize, new_folder
+from tallydesk.sources.workspace import new_folder
 from tallydesk.streaming.activity import AgentSessions, HourlyVolume
+from tallydesk.streaming.catalog import current_interactions, current_report, labeled_changes
 from tallydesk.streaming.feed import in_name_order, play_log, scattered
 from tallydesk.streaming.job import StreamJob
-from tallydesk.streaming.logs import ChangeIngest, DistinctChanges, LabeledChanges
+from tallydesk.streaming.logs import ChangeIngest, DistinctChanges
 from tallydesk.streaming.open_calls import CallCompletion, OverdueCallAlerts
-from tallydesk.streaming.tables import CurrentReport, CurrentTable
 
 
 def stream_current_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current interactions, kept from a stream of changes that arrive out of order."""
-    job = CurrentTable(spark, new_folder(spark, "current-interactions"))
-    job.load_snapshot(open_star(spark, data_dir).snapshot(INTERACTIONS))
-    return _play(job, data_dir)
+    folder = new_folder(spark, "current-interactions")
+    return _play(current_interactions(open_star(spark, data_dir), folder), data_dir)
 
 
 def stream_support_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report, kept up to date as interaction changes stream in."""
-    star = open_star(spark, data_dir)
-    job = CurrentReport(spark, new_folder(spark, "current-report"), *_lookups(spark, star.final))
-    job.load_snapshot(star.snapshot(INTERACTIONS))
-    return _play(job, data_dir)
+    folder = new_folder(spark, "current-report")
+    return _play(current_report(open_star(spark, data_dir), folder), data_dir)
 
 
 def stream_ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +52,8 @@ def stream_distinct_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_labeled_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving interactions with their month and their current center name and department."""
-    lookups = _lookups(spark, open_star(spark, data_dir).current)
-    return _play(LabeledChanges(spark, new_folder(spark, "labeled-changes"), *lookups), data_dir)
+    folder = new_folder(spark, "labeled-changes")
+    return _play(labeled_changes(open_star(spark, data_dir), folder), data_dir)
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +84,3 @@ def stream_overdue_call_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _play(job: StreamJob, data_dir: str, table: Table = INTERACTIONS) -> DataFrame:
     return play_log(open_deliveries(job.spark, data_dir).change_log(table), table, job, scattered())
-
-
-def _lookups(spark: SparkSession, rows_of: Callable[[Table], DataFrame]) -> list[DataFrame]:
-    """The centers and the categories, stored so that no batch replays their changes again."""
-    return in_parallel(spark, lambda table: materialize(rows_of(table)), (CENTERS, CATEGORIES))

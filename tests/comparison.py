@@ -38,11 +38,6 @@ def rows_of(result: Rows) -> list[tuple]:
     return [tuple(row) for row in result]
 
 
-def records_of(result: DataFrame | pa.Table) -> list[dict]:
-    """A result's rows as dictionaries."""
-    return as_table(result).to_pylist()
-
-
 def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Both hold the same rows equally often. Doubles may differ by their order of addition."""
     found, wanted = (sorted(rows_of(side), key=_order) for side in (actual, expected))

@@ -37,10 +37,10 @@ def interaction(interaction_id: str | None, **cells: str | None) -> dict[str, st
     }
 
 
-def change(action: str | None, code: str, interaction_id: str | None, **cells: str | None) -> Record:
+def change(action: str | None, code: str, key: str | None, **cells: str | None) -> Record:
     """An `interaction` as a row of the change file with that month code."""
     file_name = f"interactions_delta_{code}.csv"
-    return interaction(interaction_id, **cells, action=action, file_name=file_name)
+    return interaction(key, **cells, action=action, file_name=file_name)
 
 
 # Dimensions that define every id of an unchanged `interaction`, and one more of each.

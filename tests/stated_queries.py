@@ -96,6 +96,7 @@ STATED_QUERIES = {
     cleaning.distinct_keys: ("steps", "distinct_keys"),
     cleaning.repair_foreign_keys: ("steps", "repair_foreign_keys"),
     cleaning.final_tables: ("plans", "final_interactions"),
+    cleaning.parse_utc: ("steps", "parse_utc"),
     cleaning.to_local_time: ("steps", "to_local_time"),
     cleaning.localize_columns: ("steps", "localize_columns"),
     reporting.month_key: ("steps", "month_key"),

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tallydesk.cli import all_queries, main
+from tallydesk.schema import INTERACTIONS
 from tests.comparison import assert_same_rows
-from tests.folders import DIMENSION_ROWS, change, interaction, write_csv_layout
+from tests.folders import DIMENSION_ROWS, change, interaction, write_csv, write_csv_layout
 from tests.stated_queries import STATED_QUERIES
 
 
@@ -62,6 +63,19 @@ def test_a_refresh_names_the_months_it_rewrote(run):
     assert run(command) == (0, [])
 
 
+def test_a_streaming_job_picks_up_new_csv_files(spark, run, tmp_path):
+    command = "stream current-interactions --data-dir @/data --state-dir @/live"
+    assert run(command)[0] == 0
+    part = tmp_path / "data/delta/interactions_a b.csv/part-1.csv"
+    write_csv(part, [change("add", "", key) for key in "23"], [*INTERACTIONS.columns, "action"])
+    assert run(f"{command} --output @/rows.parquet") == (0, [])
+    rows = spark.read.parquet(str(tmp_path / "rows.parquet"))
+    assert_same_rows(
+        rows.select("interaction_id", "source_file"),
+        [("1", None), ("2", "interactions_delta_202502.csv"), ("3", "interactions_a b.csv")],
+    )
+
+
 def test_any_query_can_be_run_by_name(spark, run, tmp_path):
     assert set(STATED_QUERIES) < set(all_queries().values())
     assert run("query invalid_actions --data-dir @/data --output @/found.json") == (0, [])

@@ -69,7 +69,7 @@ def test_a_heavy_key_is_found_among_many_rare_ones(spark):
 
 def test_the_review_sample_has_five_different_calls_per_stratum(spark, data_dir):
     eligible = current_interactions(data_dir, "is_call AND interaction_id IS NOT NULL")
-    strata = {key: set(group.interaction_id) for key, group in groups_of(eligible, *STRATUM).items()}
+    strata = {key: set(its.interaction_id) for key, its in groups_of(eligible, *STRATUM).items()}
     samples = groups_of(queries.call_review_sample(spark, data_dir).toArrow().to_pandas(), *STRATUM)
     assert samples.keys() == strata.keys()
     for key, drawn in samples.items():

@@ -47,7 +47,7 @@ AWKWARD_ROWS = [
 
 
 def lines_of(folder):
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    return "".join(part.read_text() for part in sorted(folder.glob("part-*"))).splitlines()
 
 
 @pytest.mark.parametrize("file_format", FORMATS)
@@ -133,7 +133,7 @@ def tiny_splits(spark, large_plans):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("cell", ['one, "line"', 'two\n"lines"\r\n', "a,b\n\n" * 300], ids=len)
 def test_a_large_csv_file_is_shared_between_tasks(tiny_splits, tmp_path, cell, line_end):
-    expected = [(cell if n % 50 == 0 else f" {n}", cell if n % 20 == 0 else None) for n in range(900)]
+    expected = [(f" {n}" if n % 50 else cell, None if n % 20 else cell) for n in range(900)]
     with (tmp_path / "table.csv").open("w", newline="") as file:
         csv.writer(file, lineterminator=line_end).writerows([(), ("a", "b"), *expected, ()])
     rows = read_csv(tiny_splits, str(tmp_path / "table.csv"))

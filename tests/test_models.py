@@ -44,7 +44,8 @@ def test_agent_and_category_effects_equal_ten_passes_over_the_calls(spark, data_
     calls["work"] = calls.work_seconds / 60
     mean = calls.work.mean()
     for kind, other in [("category", "agent"), ("agent", "category")] * 10:
-        calls[kind] = (calls.work - mean - calls[other]).groupby(calls[f"{kind}_id"]).transform("mean")
+        residuals = calls.work - mean - calls[other]
+        calls[kind] = residuals.groupby(calls[f"{kind}_id"]).transform("mean")
     expected = [
         (kind, key, len(group), group.work.mean(), mean + group[kind].iloc[0])
         for kind in ("agent", "category")
@@ -58,11 +59,12 @@ def test_raked_weights_equal_ten_passes_over_the_respondents(spark, data_dir):
     rows["weight"] = rows.rating.notna().astype(float)
     for margin in [rows.channel.str.lower(), rows.contact_center_id, rows.category_id] * 10:
         weights = rows.weight.groupby(margin.fillna(""))
-        rows["weight"] = (rows.weight * weights.transform("size") / weights.transform("sum")).fillna(0)
-    expected = [
-        (month, len(its), its.weight.sum(), its.rating.mean(), np.average(its.rating, 0, its.weight))
-        for (month,), its in groups_of(rows.dropna(subset="rating"), "month").items()
-    ]
+        factors = weights.transform("size") / weights.transform("sum")
+        rows["weight"] = (rows.weight * factors).fillna(0)
+    expected = []
+    for (month,), its in groups_of(rows.dropna(subset="rating"), "month").items():
+        weighted = np.average(its.rating, weights=its.weight)
+        expected.append((month, len(its), its.weight.sum(), its.rating.mean(), weighted))
     assert_same_rows(queries.raked_satisfaction(spark, data_dir), expected)
 
 
@@ -146,7 +148,7 @@ def test_segments_are_tight_and_all_in_use(spark, training_dir):
 
 @pytest.mark.parametrize("channels, segments", [(["web", "web"], 1), (["web", "phone"], 2)])
 def test_there_are_no_more_segments_than_working_styles(spark, channels, segments):
-    rows = [interaction("1", agent_id=f"A{n}", channel=channel) for n, channel in enumerate(channels)]
+    rows = [interaction("1", agent_id=f"A{n}", channel=used) for n, used in enumerate(channels)]
     found = agent_segments(measured(spark, rows * 10))
     assert {row.segment for row in found.collect()} == set(range(segments))
 

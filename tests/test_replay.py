@@ -10,7 +10,7 @@ import pytest
 from tallydesk.functions.changes import month_code_of
 from tallydesk.operators.joins import union_all
 from tallydesk.operators.replay import Extent, current_rows, deciding_rows, replay, revisions
-from tallydesk.operators.versions import at_each, versions_by_file, versions_by_month
+from tallydesk.operators.versions import at_each, lifetimes_by_file, lifetimes_by_month, versions
 from tallydesk.plans.net_changes import net_changes
 from tests.comparison import assert_same_rows, rows_of
 from tests.folders import frame
@@ -18,7 +18,7 @@ from tests.folders import frame
 HISTORY = "key string, value int, action string, file_name string"
 
 # In name order, which is not the order of the month codes. One name begins with another.
-FILES = ("t_B_202504.csv", "t_a_202502.csv", "t_a_202502.csv.csv", "t_a_202503.csv", "t_é_202502.csv")
+FILES = ("B_202504.csv", "a_202502.csv", "a_202502.csv.csv", "a_202503.csv", "é_202502.csv")
 EXTENTS = {
     "small": Extent(is_small=True),
     "known files": Extent(file_names=FILES),
@@ -127,8 +127,8 @@ def test_net_changes_have_the_same_effect_and_spare_unchanged_keys(spark, extent
 
 
 def test_versions_give_the_table_after_every_file(spark):
-    versions = versions_by_file(history_of(spark, SNAPSHOT, LOG), "key")
-    states = at_each(versions, "valid_from_file", "valid_to_file", FILES, "after")
+    held = versions(history_of(spark, SNAPSHOT, LOG), "key", lifetimes_by_file)
+    states = at_each(held, "valid_from_file", "valid_to_file", FILES, "after")
     expected = [
         (after, *row)
         for after in FILES
@@ -139,8 +139,8 @@ def test_versions_give_the_table_after_every_file(spark):
 
 def test_versions_give_the_table_as_of_every_month(spark):
     codes = ("202501", "202502", "202503", "202504")
-    versions = versions_by_month(history_of(spark, SNAPSHOT, LOG), "key")
-    states = at_each(versions, "valid_from_month", "valid_to_month", codes, "as_of")
+    held = versions(history_of(spark, SNAPSHOT, LOG), "key", lifetimes_by_month)
+    states = at_each(held, "valid_from_month", "valid_to_month", codes, "as_of")
     coded = [(code, change) for change in LOG if (code := month_code_of(change[3]))]
     expected = [
         (as_of, *row)

@@ -9,7 +9,7 @@ import pytest
 from tallydesk.analytics.queries import channel_mix
 from tallydesk.operators.repair import repair_ids
 from tallydesk.operators.replay import Extent, current_rows, keep_keys, with_key_values
-from tallydesk.operators.versions import versions_by_file
+from tallydesk.operators.versions import lifetimes_by_file, versions
 from tallydesk.plans.report import report_of
 from tallydesk.plans.star import open_star
 from tallydesk.schema import INTERACTIONS
@@ -21,7 +21,7 @@ ROWS = 120_000
 # Row-level operators, as functions of a history whose key ``key`` is hot.
 OPERATORS = {
     "replay": lambda history: current_rows(history, "key"),
-    "versions": lambda history: versions_by_file(history, "key"),
+    "versions": lambda history: versions(history, "key", lifetimes_by_file),
     "key values": lambda history: with_key_values(history, "key", Extent(), size="count(*)"),
     "keep keys": lambda history: keep_keys(history, history, "key"),
     "repair": lambda history: repair_ids(history, history, "key"),
@@ -91,7 +91,7 @@ def test_an_analysis_reads_only_the_columns_it_needs(spark, sample_dir, plan_of,
     }
 
 
-def test_the_report_needs_no_broadcast_window_or_python(miniature, sample_dir, plan_of, large_plans):
+def test_the_report_is_only_joins_and_aggregates(miniature, sample_dir, plan_of, large_plans):
     plan = plan_of(report_of(open_star(miniature, sample_dir)))
     assert not re.findall("Broadcast|Cartesian|Window|Python|SinglePartition", plan)
 

@@ -13,12 +13,12 @@ from tallydesk.functions.cells import read_cells
 from tallydesk.schema import CATEGORIES, CENTERS, INTERACTIONS
 from tallydesk.sources.store import Store
 from tallydesk.streaming.activity import AgentSessions, HourlyVolume
-from tallydesk.streaming.job import read_change_stream
 from tallydesk.streaming.logs import ChangeIngest, DistinctChanges, LabeledChanges, read_quarantine
 from tallydesk.streaming.open_calls import CallCompletion, OverdueCallAlerts
+from tallydesk.streaming.sources import read_change_stream, read_csv_change_stream
 from tallydesk.streaming.tables import CurrentReport, CurrentTable
 from tests.comparison import assert_same_rows
-from tests.folders import DIMENSION_ROWS, change, interaction, text_table
+from tests.folders import DIMENSION_ROWS, change, interaction, text_table, write_csv
 
 
 def drop(job, *changes):
@@ -149,6 +149,15 @@ def test_a_job_can_keep_running_between_batches(spark, tmp_path):
         query.stop()
 
 
+def test_a_csv_file_with_reordered_columns_stops_the_stream(spark, tmp_path):
+    columns = ["action", *INTERACTIONS.columns]
+    write_csv(tmp_path / "delta/interactions_202502.csv", [change("add", "202502", "1")], columns)
+    job = DistinctChanges(spark, str(tmp_path / "job"))
+    with pytest.raises(StreamingQueryException):
+        job.catch_up(read_csv_change_stream(spark, str(tmp_path), INTERACTIONS))
+    assert_same_rows(job.read(), [])
+
+
 def test_a_late_row_merges_two_sessions(spark, tmp_path):
     def starting(hour, minute):
         return change("add", "202502", "1", interaction_start=str(on_day(10, hour, minute)))
@@ -177,10 +186,11 @@ def test_an_earlier_opening_is_matched_with_a_closing_that_came_before_it(spark,
 def test_an_alert_is_raised_when_overdue_and_withdrawn_when_closed(spark, tmp_path):
     job = OverdueCallAlerts(spark, str(tmp_path))
     from_the_future = change("add", "202502", "typo", timestamp="2925-01-01T00:00:00Z")
-    opened = [opening(key, 1) for key in ("prompt", "late", "never")]
+    opened = [opening(key, 1) for key in ("prompt", "late", "never", "deleted")]
     assert_same_rows(send(job, *opened, from_the_future), [])
 
-    alerts = send(job, closing("prompt", 2), closing("other", 3))
+    deletion = {**opening("deleted", 2), "action": "delete"}
+    alerts = send(job, closing("prompt", 2), deletion, closing("other", 3))
     assert_same_rows(alerts.select("interaction_id"), [("late",), ("never",)])
 
     assert_same_rows(

@@ -36,7 +36,7 @@ ODD_UPLOADS = {
     "j_other.txt": "anything",
     "k_typed.json": '[{"interaction_id": " 9", "action": "ADD", "interaction_end": null,\n'
     ' "call_duration_minutes": 1e2, "satisfaction_rating": "1e2", "Channel": "x"}, {}, {"z": 1}]',
-    "l_text.json": '[{"interaction_id": "NA", "call_duration_minutes": " 6.5", "channel": "\\u00e9"}]',
+    "l_text.json": '[{"interaction_id": "NA", "satisfaction_rating": " 4", "channel": "\\u00e9"}]',
     "m_no_records.json": " [ ] ",
     "n_cut_off.json": '[{"interaction_id": "10"}, {"interac',
     "o_trailing.json": '[{"interaction_id": "11"}] []',
@@ -125,7 +125,8 @@ def test_uploads_apply_on_top_of_the_current_rows(spark, data_dir):
     kinds = {"action": TEXT, **INTERACTIONS.columns, "queue_name": TEXT, "notes": TEXT}
     order = ["delete", "update", "add"]
     steps = {}
-    for name, action, *cells in uploaded_rows(data_dir, ".csv", kinds, ["interaction_id", "action"]):
+    mergeable = uploaded_rows(data_dir, ".csv", kinds, required=["interaction_id", "action"])
+    for name, action, *cells in mergeable:
         if (action := (action or "").strip().lower()) in order:
             steps.setdefault((name, order.index(action), action), []).append((*cells, name))
     for (*_, action), changed in sorted(steps.items()):
