@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallydesk.functions.expressions import named
 from tallydesk.operators.components import connected_components
 from tallydesk.operators.intervals import covered_time, with_chain, with_slot
-from tallydesk.operators.joins import join_on, lookup, union_all
+from tallydesk.operators.joins import join_back, join_on, lookup, union_all
 from tallydesk.operators.replay import without_deletes
 from tallydesk.sources.workspace import materialize
 
@@ -103,17 +103,17 @@ def double_logged(interactions: DataFrame, gap_seconds: int = 60) -> DataFrame:
     needed = interactions.select(*keys, "interaction_id", "interaction_start")
     rows = with_slot(materialize(needed).dropna(), "interaction_start", gap_seconds)
     slots = rows.groupBy(*keys, "slot").agg(
-        *named(earliest="min(interaction_start)", latest="max(interaction_start)", size="count(*)")
+        *named(earliest="min(interaction_start)", latest="max(interaction_start)", _rows="count(*)")
     )
-    burst_size = F.expr(f"sum(size) OVER (PARTITION BY {', '.join(keys)}, chain)")
+    burst_size = F.expr(f"sum(_rows) OVER (PARTITION BY {', '.join(keys)}, chain)")
     bursts = (
         with_chain(slots, keys, "earliest", "latest", gap_seconds)
-        .withColumn("size", burst_size)
-        .where("size > 1")
-        .select(*keys, "slot", "chain")
+        .withColumn("burst_size", burst_size)
+        .where("burst_size > 1")
+        .select(*keys, "slot", "chain", "_rows")
     )
     return (
-        join_on(rows, bursts, [*keys, "slot"])
+        join_back(rows, bursts, [*keys, "slot"])
         .groupBy(*keys, "chain")
         .agg(
             *named(

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallydesk.audits.deliveries import dimension_ids, ids_by_column
+from tallydesk.functions.changes import apply_position
 from tallydesk.functions.expressions import identifier, named
 from tallydesk.functions.times import LOCAL_ZONE, local_month
-from tallydesk.operators.joins import join_on, lookup
+from tallydesk.operators.joins import join_back, lookup
 from tallydesk.operators.repair import repair_ids
-from tallydesk.operators.versions import last_steps, steps
+from tallydesk.operators.replay import without_deletes
+from tallydesk.operators.versions import steps
 from tallydesk.plans.report import LABELS, TOTAL_KEYS
-from tallydesk.plans.star import StarSchema
+from tallydesk.plans.star import DeliveredStar, StarSchema, read_other_cells
 from tallydesk.schema import INTERACTIONS, Table
 
 _SPAN_SECONDS = "(unix_seconds(interaction_end) - unix_seconds(interaction_start))"
@@ -52,15 +54,22 @@ def orphan_keys(star: StarSchema) -> DataFrame:
     )
 
 
-def duplicate_keys(history: DataFrame, table: Table) -> DataFrame:
+def duplicate_keys(star: DeliveredStar, table: Table) -> DataFrame:
     """The keys that hold several current rows, how many of those differ, and their file.
 
     Such keys are found from counts alone; only their rows are then compared cell by cell.
     """
-    step = [table.key, "file_name", "action"]
-    repeated = last_steps(history, table.key).where("row_count > 1").selectExpr(*step)
+    history = star.history_as_delivered(table)
+    placed = history.withColumn("_position", apply_position(star.extent(table).file_names))
+    summary = (
+        placed.groupBy(table.key, "_position")
+        .count()
+        .groupBy(table.key)
+        .agg(*named(_rows="sum(count)", _last="max(_position)", _held="max_by(count, _position)"))
+    )
+    repeated = join_back(without_deletes(placed), summary.where("_held > 1"), [table.key])
     return (
-        join_on(history, repeated, step, "left_semi")
+        read_other_cells(repeated.where("_position = _last"), table)
         .groupBy(*map(identifier, history.columns))
         .agg(*named(_copies="count(*)"))
         .groupBy(table.key, "file_name")

@@ -1,6 +1,6 @@
 """How the tables changed from file to file and from month to month.
 
-Each audit takes a table's history and walks it once, however many files it has.
+Each audit walks a table's history once, however many files it has.
 """
 
 from __future__ import annotations
@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from tallydesk.functions.expressions import identifier, literal, named
 from tallydesk.functions.measures import with_month_and_call_flag
 from tallydesk.functions.times import LOCAL_ZONE
-from tallydesk.operators.joins import lookup, union_all
-from tallydesk.operators.replay import keep_keys
+from tallydesk.operators.joins import join_back, lookup, union_all
 from tallydesk.operators.versions import (
     at_each,
     in_file_order,
@@ -25,7 +24,7 @@ from tallydesk.operators.versions import (
     versions,
 )
 from tallydesk.plans.report import LABELS, SUMMED_MEASURES, totals_by_id
-from tallydesk.plans.star import StarSchema
+from tallydesk.plans.star import DeliveredStar, StarSchema, read_other_cells
 from tallydesk.schema import AGENTS, INTERACTIONS, REPORT_KEYS, Table
 
 _INTERACTION_STEP = (INTERACTIONS.key, "file_name", "action")
@@ -56,17 +55,19 @@ def change_effects(history: DataFrame, log: DataFrame, key: str) -> DataFrame:
     )
 
 
-def corrected_fields(history: DataFrame, table: Table) -> DataFrame:
+def corrected_fields(star: DeliveredStar, table: Table) -> DataFrame:
     """Per file and column: how many of the file's corrections filled, wiped or altered it.
 
     A correction is a change to a non-null key that has exactly one row before and after the file.
     """
     key = table.key
     fields = [name for name in table.columns if name != key]
-    repeated = history.groupBy(key).count().where(f"{key} IS NOT NULL AND count > 1")
+    identified = star.history_as_delivered(table).where(f"{key} IS NOT NULL")
+    repeated = identified.groupBy(key).agg(*named(_rows="count(*)")).where("_rows > 1")
+    candidates = read_other_cells(join_back(identified, repeated, [key]), table)
     image = f"max(struct({', '.join(map(identifier, fields))}))"
     corrections = (
-        steps(keep_keys(history, repeated, key), key, image=image)
+        steps(candidates, key, image=image)
         .withColumn("new", F.expr("IF(row_count = 1, image, NULL)"))
         .withColumn("old", F.expr(f"lag(new) OVER ({in_file_order(key)})"))
         .where("old IS NOT NULL AND new IS NOT NULL")

@@ -75,7 +75,8 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of all four tables that hold several current rows and so inflate the report."""
     star = open_star(spark, data_dir)
-    return union_all(flaws.duplicate_keys(star.history(table), table) for table in TABLES)
+    found = in_parallel(spark, lambda table: flaws.duplicate_keys(star, table), TABLES)
+    return union_all(found)
 
 
 def inconsistent_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,7 @@ def change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corrected_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the corrections in each interaction file fill in, wipe or alter."""
-    return history.corrected_fields(open_star(spark, data_dir).history(INTERACTIONS), INTERACTIONS)
+    return history.corrected_fields(open_star(spark, data_dir), INTERACTIONS)
 
 
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:

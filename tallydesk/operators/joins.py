@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when one key holds much of the left side.
 
-No join here forces a broadcast. Spark broadcasts a side whose size is under its threshold, and
-otherwise shuffles both sides and lets adaptive execution split oversized partitions.
+Spark broadcasts a side whose size is under its threshold, and otherwise shuffles both sides and
+lets adaptive execution split oversized partitions.
 
 Spark can split a partition only if *both* inputs come straight from a shuffle. A plain join to
 ``frame.groupBy(key)`` or ``frame.distinct()`` reuses the aggregate's partitioning, and so silently
@@ -18,6 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.expressions import identifier
+from tallydesk.sources.workspace import materialize
+
+# A key with more rows than this is hot. Only so many of the hottest are salted; any others hold
+# under a thousandth of the rows each, and are joined like the rest.
+HOT_KEY_ROWS = 50_000
+MAX_SALTED_KEYS = 1000
 
 
 def join_on(
@@ -33,6 +39,30 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_back(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left `join_on` of rows with their own summary, which counts them in ``_rows``.
+
+    Adaptive execution goes by compressed size, and so overlooks a huge group of near copies. The
+    counts do not. Rows of hot keys are salted with the partition they come from, which tells even
+    exact copies apart and is the same when a lost task runs again.
+    """
+    summary = materialize(summary)
+    key_hash = F.xxhash64(*map(identifier, keys))
+    hot = summary.where(F.col("_rows") > HOT_KEY_ROWS).orderBy(F.desc("_rows"))
+    sizes = dict(hot.select(key_hash, "_rows").take(MAX_SALTED_KEYS))
+    if not sizes:
+        return join_on(rows, summary.drop("_rows"), keys, how)
+
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = min(max(sizes.values()) // HOT_KEY_ROWS + 1, 4 * partitions)
+    shares = F.when(key_hash.isin(list(sizes)), salts).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % shares)
+    repeated = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return join_on(salted, repeated, [*keys, "_salt"], how).drop("_rows", "_salt")
+
+
 def lookup(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], where: str = "true"
 ) -> DataFrame:

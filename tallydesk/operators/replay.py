@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.changes import ACTIONS, apply_position, normalized_action
 from tallydesk.functions.expressions import identifier, is_one_of, literals, named
-from tallydesk.operators.joins import join_on, union_all
+from tallydesk.operators.joins import join_back, join_on, union_all
 from tallydesk.sources.workspace import materialize
 
 
@@ -72,7 +72,8 @@ def with_key_values(rows: DataFrame, key: str, extent: Extent, **aggregates: str
     if extent.is_small:
         over = f"OVER (PARTITION BY {identifier(key)})"
         return rows.withColumns({name: F.expr(f"{sql} {over}") for name, sql in aggregates.items()})
-    return join_on(rows, rows.groupBy(key).agg(*named(**aggregates)), [key], "left")
+    summary = rows.groupBy(key).agg(*named(_rows="count(*)", **aggregates))
+    return join_back(rows, summary, [key], "left")
 
 
 def deciding_rows(history: DataFrame, key: str, extent: Extent = ANY_EXTENT) -> DataFrame:
@@ -81,14 +82,14 @@ def deciding_rows(history: DataFrame, key: str, extent: Extent = ANY_EXTENT) ->
     The result is again a history, and later or earlier files can be merged into it at any time.
 
     In a large history, each key's last step comes from a narrow aggregate. Only keys with several
-    steps are joined back, so the join's build side is a fraction of the log.
+    rows are joined back, so the join's build side is a fraction of the log.
     """
     placed = history.withColumn("_position", apply_position(extent.file_names))
     if extent.is_small:
         compared = with_key_values(placed, key, extent, _last="max(_position)")
     else:
-        spans = placed.groupBy(key).agg(*named(_first="min(_position)", _last="max(_position)"))
-        compared = join_on(placed, spans.where("_first < _last").drop("_first"), [key], "left")
+        summary = placed.groupBy(key).agg(*named(_rows="count(*)", _last="max(_position)"))
+        compared = join_back(placed, summary.where("_rows > 1"), [key], "left")
     return compared.where("_last IS NULL OR _position = _last").drop("_position", "_last")
 
 

@@ -50,12 +50,6 @@ def steps(history: DataFrame, key: str, **summaries: str) -> DataFrame:
     return history.groupBy(key, "file_name").agg(*named(action=winner, **of_winners))
 
 
-def last_steps(history: DataFrame, key: str) -> DataFrame:
-    """Per key: the ``file_name``, ``action`` and ``row_count`` of the step that decides it."""
-    last = named(last="max(struct(file_name, action, row_count))")
-    return steps(history, key).groupBy(key).agg(*last).select(key, "last.*")
-
-
 def lifetimes_by_file(groups: DataFrame, key: str) -> DataFrame:
     """Those groups of rows that the table ever held, with the files between which it did.
 

@@ -39,8 +39,8 @@ def publish_drill_down(star: StarSchema, path: str, zone: str = LOCAL_ZONE) -> D
 
     Rows are not shuffled by month first, which would send a busy month to a single task.
     """
-    finals = map(star.final, (INTERACTIONS, CENTERS, CATEGORIES))
-    rows = labeled_rows(*finals, zone).selectExpr(*DRILL_DOWN_COLUMNS)
+    lookups = [star.for_lookup(table, star.final(table)) for table in (CENTERS, CATEGORIES)]
+    rows = labeled_rows(star.final(INTERACTIONS), *lookups, zone).select(*DRILL_DOWN_COLUMNS)
     writer = rows.write.partitionBy("month").option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite")
     return read_parquet_or_empty(rows.sparkSession, path, dict(rows.dtypes))

@@ -9,12 +9,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from tallydesk.functions.cells import read_cell, read_cells
+from tallydesk.functions.cells import read_cell
 from tallydesk.functions.expressions import identifier, named
 from tallydesk.functions.times import LOCAL_ZONE
-from tallydesk.operators.replay import current_rows, invalid_changes
+from tallydesk.operators.replay import invalid_changes
 from tallydesk.plans.gate import refuse_invalid_actions
-from tallydesk.plans.star import DeliveredStar, open_star
+from tallydesk.plans.star import DeliveredStar, open_star, read_other_cells
 from tallydesk.schema import CHANGE_COLUMNS, TABLES, TIME, Table
 from tallydesk.session import in_parallel, together
 from tallydesk.sources.files import join
@@ -104,11 +104,10 @@ def read_final_table(
 
 def _tallied(star: DeliveredStar, table: Table, tally: Observation) -> DataFrame:
     """A table's final rows, counted along with their unreadable times while they are written."""
-    delivered = star.history_as_delivered(table)
+    delivered = star.surviving_as_delivered(table).drop(*CHANGE_COLUMNS)
     given = {name: f"_given_{name}" for name in table.columns_of(TIME) if name in delivered.columns}
     flagged = delivered.withColumns({given[name]: read_cell(name).isNotNull() for name in given})
-    history = read_cells(flagged, table.columns, skip=[table.key])
-    current = current_rows(history, table.key, star.extent(table)).drop(*CHANGE_COLUMNS)
+    current = read_other_cells(flagged, table)
     unreadable = {name: f"count_if({given[name]} AND {identifier(name)} IS NULL)" for name in given}
     counts = named(rows="count(*)", **unreadable)
     return star.finalize(table, current).observe(tally, *counts).drop(*given.values())

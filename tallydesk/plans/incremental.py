@@ -161,12 +161,11 @@ def backfill(stored: StoredTable, source: DeliveredStar) -> DataFrame:
     key, late_files = stored.table.key, stored.new_files(source)
     earlier = stored.history()
     arrived = stored.catch_up(source)
-    touched = union_all([keep_keys(earlier, arrived, key), arrived])
+    touched = union_all([keep_keys(steps(earlier, key), arrived, key), steps(arrived, key)])
     last_step = "max(struct(file_name, row_count, is_late))"
     outcome = "IF(after.is_late, IF(after.row_count > 0, 'upserted', 'deleted'), 'superseded')"
     return (
-        steps(touched, key)
-        .withColumn("is_late", F.col("file_name").isin(late_files).eqNullSafe(True))
+        touched.withColumn("is_late", F.col("file_name").isin(late_files).eqNullSafe(True))
         .groupBy(key)
         .agg(*named(before=f"{last_step} FILTER (WHERE NOT is_late)", after=last_step))
         .select(

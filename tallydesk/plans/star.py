@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallydesk.functions.cells import read_cell, read_cells
 from tallydesk.functions.measures import with_measures
@@ -64,9 +65,14 @@ class StarSchema(ABC):
         """
         for dimension in DIMENSIONS:
             if dimension.key in interactions.columns:
-                interactions = repair_ids(interactions, self.current(dimension), dimension.key)
+                known = self.for_lookup(dimension, self.current(dimension))
+                interactions = repair_ids(interactions, known, dimension.key)
         return interactions
 
+    def for_lookup(self, dimension: Table, rows: DataFrame) -> DataFrame:
+        """Have the ``rows`` of a dimension broadcast if its files are measured as small."""
+        return F.broadcast(rows) if self.extent(dimension).is_small else rows
+
     def fill(self, table: Table, rows: DataFrame) -> DataFrame:
         """Show the blank text cells of ``rows`` as ``Unknown`` if the table `fills_blanks`."""
         return fill_unknown(rows) if self.fills_blanks(table) else rows
@@ -103,7 +109,14 @@ class DeliveredStar(StarSchema):
         return keyed.repartition(table.key) if self.deliveries.is_small(table) else keyed
 
     def history(self, table: Table) -> DataFrame:
-        return read_cells(self.history_as_delivered(table), table.columns, skip=[table.key])
+        return read_other_cells(self.history_as_delivered(table), table)
+
+    def surviving_as_delivered(self, table: Table) -> DataFrame:
+        """The `surviving` rows with only their key read. Superseded rows are never read further."""
+        return current_rows(self.history_as_delivered(table), table.key, self.extent(table))
+
+    def surviving(self, table: Table) -> DataFrame:
+        return read_other_cells(self.surviving_as_delivered(table), table)
 
     def fills_blanks(self, table: Table) -> bool:
         return has_upserts(valid_changes(self.deliveries.change_log(table)))
@@ -114,6 +127,11 @@ class DeliveredStar(StarSchema):
         return Extent(file_names=self.deliveries.file_names(table))
 
 
+def read_other_cells(rows: DataFrame, table: Table) -> DataFrame:
+    """Finish reading rows of `DeliveredStar.history_as_delivered`."""
+    return read_cells(rows, table.columns, skip=[table.key])
+
+
 def open_star(
     spark: SparkSession, data_dir: str, months: str | Iterable[str] = ()
 ) -> DeliveredStar:

@@ -47,7 +47,7 @@ class CallCompletion(StoreJob):
         return _events(without_deletes(typed_changes(changes)))
 
     def update(self, store: Store, batch: DataFrame, batch_id: int) -> None:
-        self._match(store, store.stage("events", batch), batch_id)
+        self._match(store, store.stage("events", batch.distinct()), batch_id)
 
     def read(self) -> DataFrame:
         matches = self.open_store().read("matches").drop("batch_id")
@@ -90,7 +90,7 @@ class OverdueCallAlerts(CallCompletion):
         return _events(typed_changes(changes))
 
     def update(self, store: Store, batch: DataFrame, batch_id: int) -> None:
-        arrived = store.stage("events", batch)
+        arrived = store.stage("events", batch.distinct())
         self._match(store, arrived, batch_id)
         newest = "unix_seconds(max(sent_at) FILTER (WHERE sent_at <= current_timestamp()))"
         times = {store.notes.get("clock"), arrived.selectExpr(newest).first()[0]} - {None}

@@ -18,8 +18,9 @@ _SIZE_LIMITS = (
 
 @contextmanager
 def as_if_large() -> Iterator[None]:
-    """Within this block, no table or file counts as small."""
+    """Within this block, no table or file counts as small, and a few dozen rows make a key hot."""
     with pytest.MonkeyPatch.context() as patch:
         for limit in _SIZE_LIMITS:
             patch.setattr(limit, -1)
+        patch.setattr("tallydesk.operators.joins.HOT_KEY_ROWS", 50)
         yield

@@ -14,7 +14,7 @@ from tallydesk.functions.erlang import erlang_staffing
 from tallydesk.functions.times import LOCAL_ZONE
 from tallydesk.operators.components import connected_components
 from tallydesk.operators.intervals import covered_time, daily_peak_overlap, with_chain
-from tallydesk.operators.joins import join_on, lookup
+from tallydesk.operators.joins import join_back, join_on, lookup
 from tallydesk.operators.quantiles import exact_quantiles
 from tests.brute_force import fewest_agents
 from tests.comparison import assert_same_rows
@@ -48,6 +48,16 @@ def test_null_keys_meet_in_a_join_but_not_in_a_lookup(spark):
     assert_same_rows(lookup(rows, labels, ["key"]), [("a", 1), ("a", 2), ("", None), (None, None)])
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_joining_back_gives_the_same_rows_however_many_keys_are_hot(spark, monkeypatch, how):
+    monkeypatch.setattr("tallydesk.operators.joins.HOT_KEY_ROWS", 2)
+    monkeypatch.setattr("tallydesk.operators.joins.MAX_SALTED_KEYS", 2)
+    rows = frame(spark, zip([None] * 5 + list("aaabbbcccdde")), "key string")
+    summary = rows.groupBy("key").count().selectExpr("*", "count AS _rows").where("count > 1")
+    expected = join_on(rows, summary.drop("_rows"), ["key"], how)
+    assert_same_rows(join_back(rows, summary, ["key"], how), expected)
+
+
 def test_quantiles_are_exact(spark):
     random = Random(3)
     groups = {

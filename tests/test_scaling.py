@@ -53,19 +53,35 @@ def miniature(spark):
     return session
 
 
-@pytest.mark.parametrize("hot_key", ["'hot'", "NULL"])
-@pytest.mark.parametrize("operator", OPERATORS)
-def test_a_key_with_a_third_of_all_rows_is_shared_between_tasks(miniature, operator, hot_key):
-    history = miniature.range(0, ROWS, numPartitions=16).selectExpr(
+def assert_balanced(result):
+    """No task ends up with more than a tenth of the rows."""
+    tasks = result.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
+    assert len(tasks) >= ROWS * 2 / 3
+    assert max(tasks.value_counts().field("counts").to_pylist()) < ROWS / 10
+
+
+def skewed_history(spark, hot_key, value):
+    return spark.range(0, ROWS, numPartitions=16).selectExpr(
         f"IF(id % 3 = 0, {hot_key}, string(id DIV 3)) AS key",
-        "md5(string(id)) AS value",
+        f"{value} AS value",
         "IF(id % 3 = 1, 'update', 'add') AS action",
         "'table_202502.csv' AS file_name",
     )
-    result = OPERATORS[operator](history).selectExpr("*", "spark_partition_id() AS task")
-    rows_per_task = result.toArrow()["task"].value_counts().field("counts").to_pylist()
-    assert sum(rows_per_task) >= ROWS * 2 / 3
-    assert max(rows_per_task) < ROWS / 10
+
+
+@pytest.mark.parametrize("hot_key", ["'hot'", "NULL"])
+@pytest.mark.parametrize("operator", OPERATORS)
+def test_a_key_with_a_third_of_all_rows_is_shared_between_tasks(miniature, operator, hot_key):
+    assert_balanced(OPERATORS[operator](skewed_history(miniature, hot_key, "md5(string(id))")))
+
+
+@pytest.mark.parametrize("hot_key", ["'hot'", "NULL"])
+def test_a_replay_spreads_copies_without_adaptive_execution(spark, hot_key, large_plans):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    assert_balanced(current_rows(skewed_history(session, hot_key, "'same'"), "key"))
 
 
 def test_more_change_files_add_no_scans_or_shuffles(spark, tmp_path, plan_of, large_plans):
