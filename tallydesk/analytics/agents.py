@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.functions.expressions import named
+from tallydesk.functions.expressions import named, select_once
 from tallydesk.operators.components import connected_components
 from tallydesk.operators.intervals import covered_time, with_chain, with_slot
 from tallydesk.operators.joins import join_back, join_on, lookup, union_all
@@ -84,10 +84,9 @@ def tenure_ramp_up(interactions: DataFrame, agents: DataFrame) -> DataFrame:
 
 def daily_busy_time(interactions: DataFrame) -> DataFrame:
     """Per agent and day: seconds from start to resolution, summed and counting overlaps once."""
-    spans = interactions.where("agent_id IS NOT NULL AND work_seconds > 0")
-    days = covered_time(
-        spans, ["agent_id", "start_date"], "interaction_start", "agent_resolution_timestamp"
-    )
+    keys, times = ["agent_id", "start_date"], ["interaction_start", "agent_resolution_timestamp"]
+    spans = select_once(interactions.where("agent_id IS NOT NULL"), *keys, *times, "work_seconds")
+    days = covered_time(spans.where("work_seconds > 0"), keys, *times)
     return days.withColumnsRenamed(
         {"start_date": "work_date", "spans": "interactions", "covered_seconds": "busy_seconds"}
     )

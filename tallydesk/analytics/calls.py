@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.functions.expressions import named
+from tallydesk.functions.expressions import named, select_once
 from tallydesk.operators.joins import join_on
 from tallydesk.operators.quantiles import exact_quantiles
 from tallydesk.plans.report import with_final_label
@@ -106,7 +106,8 @@ def mix_adjusted_duration(interactions: DataFrame) -> DataFrame:
     A ``duration_ratio`` above 1 marks a center that is slow, not one that gets hard topics.
     """
     cells = materialize(
-        interactions.where(f"is_call AND {_DURATION} >= 0")
+        select_once(interactions.where("is_call"), "contact_center_id", "category_id", _DURATION)
+        .where(f"{_DURATION} >= 0")
         .groupBy("contact_center_id", "category_id")
         .agg(*named(size="count(*)", minutes=f"sum({_DURATION})"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.erlang import erlang_staffing
-from tallydesk.functions.expressions import named
+from tallydesk.functions.expressions import named, select_once
 from tallydesk.functions.times import LOCAL_ZONE, hour_start
 from tallydesk.operators.intervals import daily_peak_overlap
 
@@ -26,10 +26,10 @@ def hourly_load_profile(interactions: DataFrame) -> DataFrame:
 
 def peak_concurrent_calls(interactions: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """The most calls that each center had in progress at once on each local day, and when."""
-    calls = interactions.where("is_call AND interaction_end > interaction_start")
-    peaks = daily_peak_overlap(
-        calls, ["contact_center_id"], "interaction_start", "interaction_end", zone
-    )
+    keys, times = ["contact_center_id"], ["interaction_start", "interaction_end"]
+    calls = select_once(interactions.where("is_call"), *keys, *times)
+    spans = calls.where("interaction_end > interaction_start")
+    peaks = daily_peak_overlap(spans, keys, *times, zone)
     return peaks.withColumnsRenamed(
         {"day": "call_date", "started": "calls_started", "peak": "peak_calls"}
     )
@@ -65,9 +65,10 @@ def staffing_need(
     interactions: DataFrame, target: float = 0.8, answer_seconds: float = 20.0
 ) -> DataFrame:
     """The agents each center needed each hour to answer ``target`` of its calls in time."""
-    calls = "is_call AND interaction_start IS NOT NULL AND call_duration_minutes > 0"
+    calls = interactions.where("is_call")
     hours = (
-        interactions.where(calls)
+        select_once(calls, "contact_center_id", "interaction_start", "call_duration_minutes")
+        .where("interaction_start IS NOT NULL AND call_duration_minutes > 0")
         .withColumn("hour_start", hour_start("interaction_start"))
         .groupBy("contact_center_id", "hour_start")
         .agg(

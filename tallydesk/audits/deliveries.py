@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydesk.functions.cells import read_cell, read_cells
-from tallydesk.functions.changes import ACTIONS, month_code, normalized_action, parse_months
-from tallydesk.functions.expressions import identifier, literal, literals, named
+from tallydesk.functions.changes import IS_VALID_ACTION, month_code, normalized_action, parse_months
+from tallydesk.functions.expressions import identifier, literal, literals, named, select_once
 from tallydesk.functions.times import LOCAL_ZONE, local_date
 from tallydesk.operators.joins import join_on, union_all
 from tallydesk.operators.replay import valid_changes, without_deletes
@@ -60,11 +60,10 @@ def change_file_catalog(deliveries: Deliveries, months: str | Iterable[str]) ->
     """
     codes = parse_months(months)
     selected = f"(month_code IN ({literals(codes)})) IS TRUE" if codes else "true"
-    is_valid = f"action IN ({literals(ACTIONS)})"
     counts = {
         **ACTION_COUNTS,
-        "invalid": f"count_if(({is_valid}) IS NOT TRUE)",
-        "distinct_keys": f"count(DISTINCT IF({is_valid}, id, NULL))",
+        "invalid": f"count_if(({IS_VALID_ACTION}) IS NOT TRUE)",
+        "distinct_keys": f"count(DISTINCT IF({IS_VALID_ACTION}, id, NULL))",
     }
     return (
         all_changes(deliveries)
@@ -157,14 +156,17 @@ def arrival_lag(changes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     ``cumulative_share`` is the part of an action's changes that are at most that late, and so tells
     how long a month must stay open. Changes without an end or a month code are left out.
     """
-    upserts = without_deletes(changes).withColumn("ended", local_date("interaction_end", zone))
+    counts = (
+        without_deletes(changes)
+        .groupBy("action", "file_name", local_date("interaction_end", zone).alias("ended"))
+        .count()
+        .withColumn("code", month_code().cast("int"))
+    )
+    months_late = "int(12 * (code DIV 100 - year(ended)) + code % 100 - month(ended))"
     by_action = Window.partitionBy("action")
     so_far = F.sum("changes").over(by_action.orderBy("months_late"))
     return (
-        upserts.groupBy("action", "file_name", *named(ended="12 * year(ended) + month(ended)"))
-        .count()
-        .withColumn("code", month_code().cast("int"))
-        .withColumn("months_late", F.expr("int(12 * (code DIV 100) + code % 100 - ended)"))
+        select_once(counts, "action", "count", *named(months_late=months_late))
         .where("months_late IS NOT NULL")
         .groupBy("action", "months_late")
         .agg(*named(changes="sum(count)"))

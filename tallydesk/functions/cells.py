@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.functions.expressions import identifier, is_one_of, literal
+from tallydesk.functions.expressions import identifier, literal, literals
 from tallydesk.schema import CHANGE_COLUMNS, COUNT, DATE, NUMBER, TEXT, TIME
 
 # Spellings of a missing value.
@@ -35,11 +35,11 @@ def read_cell(name: str, kind: str = TEXT) -> Column:
     """The value of text column ``name`` as ``kind``; null when missing or unreadable."""
     cell = identifier(name)
     if kind == TEXT:
-        return F.expr(f"CASE WHEN NOT {is_one_of(cell, MISSING_TOKENS)} THEN {cell} END")
+        return F.expr(f"IF({cell} IN ({literals(MISSING_TOKENS)}), NULL, {cell})")
     form = literal(rf"\A *{_FORMS[kind]} *\z")
     text = f"trim({cell})"
     value = _instant(text) if kind == TIME else f"try_cast({text} AS {kind})"
-    return F.expr(f"CASE WHEN {cell} RLIKE {form} THEN {value} END")
+    return F.expr(f"IF({cell} RLIKE {form}, {value}, NULL)")
 
 
 def _instant(text: str) -> str:

@@ -9,10 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallydesk.functions.cells import MISSING_TOKENS
-from tallydesk.functions.expressions import is_one_of, literal, literals
+from tallydesk.functions.expressions import literal, literals
 
 # The valid actions, in the order in which a file applies them.
 ACTIONS = ("delete", "update", "add")
+IS_VALID_ACTION = f"action IN ({literals(ACTIONS)})"
 _ACTION_ORDER = f"array_position(array({literals(ACTIONS)}), action)"
 
 # The characters with the Unicode White_Space property.
@@ -32,8 +33,8 @@ def normalized_action() -> Column:
     """``action`` in lower case without outer white space; null when the cell is missing."""
     return F.expr(f"""
         CASE
-            WHEN {is_one_of("action", ACTIONS)} THEN action
-            WHEN NOT {is_one_of("action", MISSING_TOKENS)}
+            WHEN {IS_VALID_ACTION} THEN action
+            WHEN action NOT IN ({literals(MISSING_TOKENS)})
                 THEN lower(btrim(action, {literal(WHITE_SPACE)}))
         END""")
 

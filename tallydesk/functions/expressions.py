@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,14 +28,14 @@ def literals(texts: Iterable[str]) -> str:
     return ", ".join(map(literal, texts))
 
 
-def is_one_of(value: str, texts: Iterable[str]) -> str:
-    """SQL for ``value IN (texts)`` that compiles to a loop, not to one branch per text.
-
-    The JVM never optimizes a method of over 8,000 bytes, which reading a wide row easily becomes.
-    """
-    return f"array_contains(CAST(array({literals(texts)}) AS array<string>), {value})"
-
-
 def named(**expressions: str) -> list[Column]:
     """One column per keyword, as in ``frame.agg(*named(calls="count_if(is_call)"))``."""
     return [F.expr(f"{sql} AS {identifier(name)}") for name, sql in expressions.items()]
+
+
+def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Select costly columns so that a later filter on them does not compute them again.
+
+    Spark copies a column's whole expression into each filter on it, but not out of a generator.
+    """
+    return rows.select(F.inline(F.array(F.struct(*columns))))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.analytics.agents import with_tenure_band
-from tallydesk.functions.expressions import named
+from tallydesk.functions.expressions import named, select_once
 from tallydesk.models.additive import AdditiveModel, backfit
 from tallydesk.operators.alternation import parameter_of
 
@@ -24,11 +24,10 @@ def agent_category_effects(interactions: DataFrame, passes: int = 10) -> DataFra
 
     An agent who takes hard categories looks slow in the raw mean but not in the adjusted one.
     """
-    calls = interactions.where(
-        "is_call AND agent_id IS NOT NULL AND category_id IS NOT NULL AND work_seconds > 0"
-    )
-    rows = calls.selectExpr("category_id AS category", "agent_id AS agent", "work_seconds")
-    fit = backfit(rows, "work_seconds / 60", ["category", "agent"], passes)
+    calls = interactions.where("is_call AND agent_id IS NOT NULL AND category_id IS NOT NULL")
+    rows = select_once(calls, *named(category="category_id", agent="agent_id"), "work_seconds")
+    timed = rows.where("work_seconds > 0")
+    fit = backfit(timed, "work_seconds / 60", ["category", "agent"], passes)
     return fit.effects().select(
         *named(kind="factor", id="level", calls="size", raw_minutes="raw_mean"),
         (F.col("effect") + F.lit(fit.mean)).alias("adjusted_minutes"),

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.functions.expressions import named
+from tallydesk.functions.expressions import named, select_once
 from tallydesk.session import in_parallel
 from tallydesk.sources.workspace import materialize
 
@@ -24,7 +24,8 @@ _CONSTANT = 1e-12
 def agent_habits(interactions: DataFrame, at_least: int = 10) -> DataFrame:
     """The `HABITS` of each agent with ``at_least`` interactions whose three times are in order."""
     return (
-        interactions.where("agent_id IS NOT NULL AND work_seconds >= 0 AND delay_seconds >= 0")
+        select_once(interactions, "agent_id", "is_call", "work_seconds", "delay_seconds")
+        .where("agent_id IS NOT NULL AND work_seconds >= 0 AND delay_seconds >= 0")
         .groupBy("agent_id")
         .agg(*named(size="count(*)", **HABITS))
         .where(f"size >= {at_least:d}")

@@ -18,8 +18,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.functions.changes import ACTIONS, apply_position, normalized_action
-from tallydesk.functions.expressions import identifier, is_one_of, literals, named
+from tallydesk.functions.changes import ACTIONS, IS_VALID_ACTION, apply_position, normalized_action
+from tallydesk.functions.expressions import identifier, named
 from tallydesk.operators.joins import join_back, join_on, union_all
 from tallydesk.sources.workspace import materialize
 
@@ -40,7 +40,7 @@ ANY_EXTENT = Extent()
 
 def valid_changes(log: DataFrame) -> DataFrame:
     """The rows of a delivered change log that can be applied, with normalized actions."""
-    return log.withColumn("action", normalized_action()).where(is_one_of("action", ACTIONS))
+    return log.withColumn("action", normalized_action()).where(IS_VALID_ACTION)
 
 
 def invalid_changes(log: DataFrame) -> DataFrame:
@@ -48,9 +48,8 @@ def invalid_changes(log: DataFrame) -> DataFrame:
 
     The first, plain filter reaches the scan, which can then skip clean parts of the log.
     """
-    suspects = log.where(f"action IS NULL OR action NOT IN ({literals(ACTIONS)})")
-    judged = suspects.withColumn("_action", normalized_action())
-    return judged.where(f"{is_one_of('_action', ACTIONS)} IS NOT TRUE").drop("_action")
+    suspects = log.where(f"action IS NULL OR NOT {IS_VALID_ACTION}")
+    return suspects.where(~normalized_action().isin(*ACTIONS).eqNullSafe(True))
 
 
 def without_deletes(history: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ from tallydesk.schema import (
     REPORT_COLUMNS,
     TEXT,
 )
+from tallydesk.session import together
 from tallydesk.sources.files import join
 from tallydesk.sources.formats import read_parquet_or_empty
 from tallydesk.sources.store import Layered, summed
@@ -120,8 +121,13 @@ class MonthlyReport:
         completed by the next, and repeating one leaves the report untouched.
         """
         interactions = TotalledInteractions(self._spark, self._state, self._zone)
-        interactions.catch_up(source)
-        report = materialize(interactions.report(source.final(CENTERS), source.final(CATEGORIES)))
+        _, centers, categories = together(
+            self._spark,
+            lambda: interactions.catch_up(source),
+            lambda: materialize(source.final(CENTERS)),
+            lambda: materialize(source.final(CATEGORIES)),
+        )
+        report = materialize(interactions.report(centers, categories))
         changed = _months_of(report_differences(self.read(), report))
         if changed:
             self._replace(changed, report.where(month_in(changed)))

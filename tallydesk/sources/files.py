@@ -73,6 +73,11 @@ class Files:
         self._system.deleteOnExit(self._path(folder))
         return folder
 
+    def remove_transient_folder(self, folder: str) -> None:
+        """Remove a folder of `make_transient_folder` early. Any other path is left alone."""
+        if self._system.cancelDeleteOnExit(self._path(folder)):
+            self._system.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist."""
         if self.exists(target):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.functions.cells import json_types, read_cells, read_json_cells
-from tallydesk.functions.expressions import literal, literals, named
+from tallydesk.functions.expressions import literal, literals, named, select_once
 from tallydesk.operators.joins import union_all
 from tallydesk.schema import INTERACTIONS, TEXT, text_ddl
 from tallydesk.sources.files import Files, join, literal_path
@@ -66,15 +66,11 @@ def csv_uploads(inbox: DataFrame) -> DataFrame:
 
 
 def _data_lines(uploads: DataFrame, *carried: str) -> DataFrame:
-    """One row per data ``line``, with its ``cells`` and the ``width`` of its header.
-
-    The cells come out of a generator so that a filter on them does not cut the line again.
-    """
+    """One row per data ``line``, with its ``cells`` and the ``width`` of its header."""
     kept = ("file_name", "width", *carried)
-    sized = uploads.withColumn("width", F.expr("size(columns)"))
-    return sized.selectExpr(*kept, "explode(lines) AS line").selectExpr(
-        *kept, "line", f"explode(array({_cells('line')})) AS cells"
-    )
+    sized = uploads.withColumn("width", F.size("columns"))
+    lines = sized.selectExpr(*kept, "explode(lines) AS line")
+    return select_once(lines, *kept, "line", *named(cells=_cells("line")))
 
 
 def csv_rows(uploads: DataFrame, extra_columns: Mapping[str, str] | None = None) -> DataFrame:
@@ -89,7 +85,7 @@ def csv_rows(uploads: DataFrame, extra_columns: Mapping[str, str] | None = None)
     cells = {f"cell_{index}": f"get(cells, places[{index}])" for index in range(len(targets))}
     rows = _data_lines(placed, "places").where("size(cells) <= width")
     kinds = dict(zip(cells, UPLOAD_COLUMNS.values()))
-    bound = rows.select("file_name", F.inline(F.array(F.struct(*named(**cells)))))
+    bound = select_once(rows, "file_name", *named(**cells))
     return read_cells(bound, kinds).toDF("file_name", *targets.values())
 
 
@@ -107,12 +103,11 @@ def json_uploads(inbox: DataFrame) -> DataFrame:
     parsed = """try_cast(try_parse_json('[' || content || ',"end"]') AS array<variant>)"""
     whole = "size(parsed) = 2 AND try_cast(get(parsed, 1) AS string) = 'end'"
     objects = f"IF({whole}, try_cast(get(parsed, 0) AS array<map<string, variant>>), NULL)"
-    return (
-        inbox.where("endswith(file_name, '.json')")
-        .selectExpr("file_name", f"explode(array({parsed})) AS parsed")
-        .selectExpr("file_name", f"explode(array({objects})) AS objects")
-        .selectExpr("file_name", "IF(exists(objects, o -> o IS NULL), NULL, objects) AS records")
-    )
+    records = "IF(exists(objects, o -> o IS NULL), NULL, objects)"
+    uploads = inbox.where("endswith(file_name, '.json')")
+    for column in named(parsed=parsed, objects=objects, records=records):
+        uploads = select_once(uploads, "file_name", column)
+    return uploads
 
 
 def json_rows(uploads: DataFrame) -> DataFrame:

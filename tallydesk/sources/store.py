@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -73,9 +74,9 @@ class Store:
         self._folder = folder
         self._tables = tables
         self._files = Files(spark, folder)
-        manifests = self._files.entries(join(folder, "manifests"))
-        saved = json.loads(self._files.read_text(manifests[-1].path)) if manifests else {}
-        self.version: int = saved.get("version", 0)
+        self.version = self._newest_version()
+        manifest = self._files.read_text(self._manifest(self.version)) if self.version else "{}"
+        saved = json.loads(manifest)
         self.notes: dict[str, Any] = saved.get("notes", {})
         self._layers: dict[str, list[str]] = saved.get("layers", {})
         self._columns: dict[str, dict[str, str]] = saved.get("columns", {})
@@ -118,16 +119,9 @@ class Store:
         for name in self._tables:
             if len(self._layers[name]) > MAX_LAYERS:
                 self._compact(name)
-        version = self.version + 1
-        manifest = {
-            "version": version,
-            "notes": self.notes,
-            "layers": self._layers,
-            "columns": self._columns,
-        }
-        path = join(self._folder, "manifests", f"{version:012d}.json")
-        self._files.write_text(path, json.dumps(manifest, indent=1))
-        self.version = version
+        manifest = {"notes": self.notes, "layers": self._layers, "columns": self._columns}
+        self._files.write_text(self._manifest(self.version + 1), json.dumps(manifest, indent=1))
+        self.version += 1
 
     def unused_layers(self) -> list[str]:
         """Layers that this version does not need. They may be deleted while no job is running."""
@@ -135,6 +129,20 @@ class Store:
         stored = self._files.entries(join(self._folder, "layers"))
         return [entry.path for entry in stored if entry.name not in used]
 
+    def _newest_version(self) -> int:
+        """Versions count up from 1, so a search finds the last without listing them all."""
+
+        def is_absent(version: int) -> bool:
+            return not self._files.exists(self._manifest(version))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_absent)
+
+    def _manifest(self, version: int) -> str:
+        return join(self._folder, "manifests", f"{version:012d}.json")
+
     def _compact(self, name: str) -> None:
         """Fold the newest layers into one. An older layer joins only once they outweigh it."""
         layers, sizes = self._layers[name], self._sizes(name)

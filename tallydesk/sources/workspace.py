@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.sources.files import Files, join, literal_path
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -35,6 +40,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     parent = join(shared_folder(spark), "tallydesk", "intermediate")
-    path = join(Files(spark, parent).make_transient_folder(parent), "rows")
+    files = Files(spark, parent)
+    folder = files.make_transient_folder(parent)
+    if removals := _removals.get():
+        removals.callback(files.remove_transient_folder, folder)
+    path = join(folder, "rows")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(literal_path(path))
+
+
+@contextmanager
+def short_lived_results() -> Iterator[None]:
+    """Remove what this thread has had `materialize` write in the block, as soon as the block ends.
+
+    A job that never ends needs this around each batch.
+    """
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield

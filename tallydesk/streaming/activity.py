@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydesk.functions.expressions import named
+from tallydesk.functions.expressions import named, select_once
 from tallydesk.functions.measures import is_call
 from tallydesk.functions.times import hour_start
 from tallydesk.operators.intervals import with_chain, with_slot
@@ -27,8 +27,9 @@ _SESSIONS = summed({"agent_id": TEXT, "first_start": TIME, "last_start": TIME},
 
 def _new_interactions(changes: DataFrame) -> DataFrame:
     """The valid adds with a readable start, flagged with ``is_call``."""
-    adds = typed_changes(changes).where("action = 'add' AND interaction_start IS NOT NULL")
-    return adds.withColumn("is_call", is_call())
+    adds = typed_changes(changes).where("action = 'add'").withColumn("is_call", is_call())
+    needed = ("agent_id", "contact_center_id", "interaction_start", "interaction_end", "is_call")
+    return select_once(adds, *needed).where("interaction_start IS NOT NULL")
 
 
 class HourlyVolume(StoreJob):

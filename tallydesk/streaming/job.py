@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallydesk.sources.files import join
 from tallydesk.sources.store import Layered, Store
+from tallydesk.sources.workspace import short_lived_results
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -97,8 +98,9 @@ def commit_once(store: Store, batch: DataFrame, batch_id: int, update: Callable[
         batch.write.format("noop").mode("append").save()
     elif batch_id == stored + 1:
         store.notes["batch_id"] = batch_id
-        update()
-        store.commit()
+        with short_lived_results():
+            update()
+            store.commit()
     else:
         raise RuntimeError(f"the saved progress is at batch {batch_id}, the state at {stored}")
 

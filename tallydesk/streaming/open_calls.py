@@ -5,9 +5,8 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallydesk.functions.expressions import named
+from tallydesk.functions.expressions import named, select_once
 from tallydesk.functions.measures import is_call
 from tallydesk.functions.times import elapsed_seconds
 from tallydesk.operators.joins import join_on
@@ -25,11 +24,11 @@ _ALERTS = latest({_ID: TEXT}, {"raised_at": TIME, "withdrawn_at": TIME})
 
 def _events(changes: DataFrame) -> DataFrame:
     """The dated changes that open a call, or that close an interaction by ending or deleting it."""
-    opens = F.expr("interaction_end IS NULL AND action != 'delete'")
+    dated = named(sent_at="timestamp", opens="interaction_end IS NULL AND action != 'delete'")
     return (
-        changes.where(f"{_ID} IS NOT NULL AND timestamp IS NOT NULL")
-        .where(is_call() | ~opens)
-        .select(_ID, F.col("timestamp").alias("sent_at"), opens.alias("opens"))
+        select_once(changes, _ID, *dated, is_call().alias("is_call"))
+        .where(f"{_ID} IS NOT NULL AND sent_at IS NOT NULL AND (is_call OR NOT opens)")
+        .drop("is_call")
     )
 
 

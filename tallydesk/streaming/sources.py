@@ -22,7 +22,8 @@ def read_csv_change_stream(spark: SparkSession, data_dir: str, table: Table) ->
     """The rows of the change files that arrive in a data folder of the CSV layout.
 
     A file must have the table's declared columns in their order, and then ``action``. Any other
-    header stops the stream, which would otherwise swap the columns silently.
+    header stops the stream, which would otherwise swap the columns silently. One task reads a
+    file, so deliver a large one as a folder of parts under the file's name.
     """
     reader = spark.readStream.schema(text_ddl([*table.columns, "action"])).options(
         **CSV_DIALECT, **_BATCH_LIMIT, multiLine=True, enforceSchema=False

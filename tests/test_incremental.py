@@ -58,6 +58,7 @@ def test_folding_layers_together_keeps_the_content(spark, tmp_path):
     for step in range(2 * MAX_LAYERS):
         store.stage("totals", amounts(spark, growing=1, cancelled=(-1) ** step).coalesce(1))
         store.commit()
+        assert Store(spark, str(tmp_path), TOTALS).version == step + 1
     assert len(store.unfolded("totals").inputFiles()) <= MAX_LAYERS
     assert_same_rows(store.read("totals"), [("growing", 2 * MAX_LAYERS)])
 

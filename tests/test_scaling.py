@@ -13,7 +13,8 @@ from tallydesk.operators.versions import lifetimes_by_file, versions
 from tallydesk.plans.report import report_of
 from tallydesk.plans.star import open_star
 from tallydesk.schema import INTERACTIONS
-from tallydesk.sources.workspace import materialize, shared_folder
+from tallydesk.sources.files import Files
+from tallydesk.sources.workspace import materialize, shared_folder, short_lived_results
 from tests.folders import change, interaction, write_csv_layout
 
 ROWS = 120_000
@@ -115,3 +116,16 @@ def test_the_report_is_only_joins_and_aggregates(miniature, sample_dir, plan_of,
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
+
+
+def test_only_the_results_of_a_short_lived_block_are_removed_with_it(spark, tmp_path):
+    before = materialize(spark.range(3))
+    with short_lived_results():
+        within = materialize(before)
+    after = materialize(before)
+    files = Files(spark, shared_folder(spark))
+    remaining = [files.exists(rows.inputFiles()[0]) for rows in (before, within, after)]
+    assert remaining == [True, False, True]
+
+    Files(spark, str(tmp_path)).remove_transient_folder(str(tmp_path))
+    assert tmp_path.exists()
