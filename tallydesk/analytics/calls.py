@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydesk.functions.expressions import named, select_once
@@ -68,9 +68,14 @@ def agent_work_time(interactions: DataFrame, centers: DataFrame) -> DataFrame:
         avg_work_minutes="try_divide(seconds, 60 * worked)",
         avg_logged_minutes="try_divide(minutes, logged)",
     )
-    rank = "IF({0} IS NULL, NULL, rank() OVER (ORDER BY round({0}, 6) DESC NULLS LAST))".format
-    ranks = named(work_rank=rank("avg_work_minutes"), logged_rank=rank("avg_logged_minutes"))
-    return sums.select("contact_center_name", "calls", *means).select("*", *ranks)
+    ranks = {"work_rank": _rank("avg_work_minutes"), "logged_rank": _rank("avg_logged_minutes")}
+    return sums.select("contact_center_name", "calls", *means).withColumns(ranks)
+
+
+def _rank(mean: str) -> Column:
+    """A center's place by a mean, longest first. The window holds one row per center name."""
+    longest_first = Window.orderBy(F.round(mean, 6).desc_nulls_last())
+    return F.when(F.isnotnull(mean), F.rank().over(longest_first))
 
 
 def duration_outliers(interactions: DataFrame, spread: float = 1.5) -> DataFrame:

@@ -7,6 +7,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.analytics import queries as analytics
@@ -57,6 +58,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except _REFUSALS as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return 1
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        print(f"refused: {error}", file=sys.stderr)
+        return 1
     return 0
 
 

@@ -9,6 +9,7 @@ from tallydesk.analytics.agents import with_tenure_band
 from tallydesk.functions.expressions import named, select_once
 from tallydesk.models.additive import AdditiveModel, backfit
 from tallydesk.operators.alternation import parameter_of
+from tallydesk.sources.workspace import materialize
 
 # Everything that the duration model may know about a call: nothing that happens after its start.
 _KNOWN_AT_START = ("category_id", "contact_center_id", "agent_id", "part_of_day")
@@ -69,17 +70,16 @@ def explain_call_duration(interactions: DataFrame, agents: DataFrame, passes: in
 
     causes = {cause: f"sum(size * {parameter_of(factor)})" for cause, factor in fitted.items()}
     causes["wrap_up"] = "sum(wrap_up)"
-    centers = fit.cells.groupBy("contact_center_id").agg(
-        *named(calls="sum(size)", minutes="sum(total + wrap_up)", **causes)
-    )
-    above_overall = "({0} / calls - sum({0}) OVER () / sum(calls) OVER ())".format
+    sums = {"minutes": "sum(total + wrap_up)", **causes}
+    by_center = fit.cells.groupBy("contact_center_id").agg(*named(calls="sum(size)", **sums))
+    centers = materialize(by_center)
+    overall = centers.agg(*named(**{name: f"sum({name}) / sum(calls)" for name in sums})).first()
+    above = {name: F.col(name) / F.col("calls") - F.lit(overall[name]) for name in sums}
     return centers.select(
         "contact_center_id",
         "calls",
-        *named(
-            avg_minutes="minutes / calls",
-            excess_minutes=above_overall("minutes"),
-            **{f"{cause}_minutes": above_overall(cause) for cause in causes},
-            unexplained_minutes=" - ".join(map(above_overall, ["minutes", *causes])),
-        ),
+        (F.col("minutes") / F.col("calls")).alias("avg_minutes"),
+        above["minutes"].alias("excess_minutes"),
+        *(above[cause].alias(f"{cause}_minutes") for cause in causes),
+        (above["minutes"] - sum(above[cause] for cause in causes)).alias("unexplained_minutes"),
     )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallydesk.functions.changes import month_code_of
 from tallydesk.operators.joins import union_all
@@ -23,7 +24,7 @@ from tallydesk.session import in_parallel
 from tallydesk.sources.csv_files import read_csv
 from tallydesk.sources.deliveries import CsvDeliveries, export_as_csv, open_deliveries
 from tallydesk.sources.files import join
-from tallydesk.sources.formats import FORMATS, read_parquet_or_empty, read_table
+from tallydesk.sources.formats import FORMATS, read_table
 from tallydesk.sources.inbox import read_inbox
 from tallydesk.sources.workspace import new_folder
 
@@ -178,12 +179,15 @@ def net_change_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, path, INTERACTIONS.columns)
 
 
-def merge_inbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the CSV uploads into the interactions; of the new columns, show the queue and notes."""
+def merge_inbox_files(
+    spark: SparkSession, data_dir: str, shown: tuple[str, ...] = ("queue_name", "notes")
+) -> DataFrame:
+    """Merge the CSV uploads into the interactions; return them with the new columns ``shown``."""
     history = open_star(spark, data_dir).history(INTERACTIONS)
     path = uploads.merge_uploads(history, read_inbox(spark, data_dir), new_folder(spark, "inbox"))
-    added = dict.fromkeys(["queue_name", "notes", "source_file"], TEXT)
-    return read_parquet_or_empty(spark, path, {**INTERACTIONS.columns, **added})
+    merged = read_table(spark, path, {})
+    absent = {name: F.lit(None).cast(TEXT) for name in shown if name not in merged.columns}
+    return merged.withColumns(absent).select(*INTERACTIONS.columns, *shown, "source_file")
 
 
 def scan_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:

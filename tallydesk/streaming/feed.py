@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.schema import Table
+from tallydesk.session import together
 from tallydesk.sources.files import Files, join
+from tallydesk.sources.workspace import new_folder
 from tallydesk.streaming.job import StreamJob
 from tallydesk.streaming.sources import read_change_stream
 
+Job = TypeVar("Job", bound=StreamJob)
+
 
 def scattered(batches: int = 3) -> Column:
     """A batch number by hash of the row: files are split across batches and arrive out of order."""
@@ -24,17 +29,22 @@ def in_name_order(file_names: Sequence[str], batches: int = 3) -> Column:
     return F.floor((place - 1) * batches / max(len(file_names), 1))
 
 
-def play_log(log: DataFrame, table: Table, job: StreamJob, batch_number: Column) -> DataFrame:
-    """Send ``log`` to a new ``job`` batch by batch, and return the job's output at the end.
+def play_log(
+    log: DataFrame, table: Table, set_up: Callable[[str], Job], batch_number: Column
+) -> Job:
+    """Send ``log`` batch by batch to the job that ``set_up`` makes in a new folder; return the job.
 
     The job stops after each batch and resumes from its saved progress for the next, as it would on
     a schedule. Later changes can be dropped into the same ``inbox`` in the job's folder.
     """
-    files = Files(job.spark, job.folder)
-    waiting, inbox = join(job.folder, "waiting"), join(job.folder, "inbox")
-    numbered = log.withColumn("batch", F.format_string("%06d", batch_number))
-    numbered.write.partitionBy("batch").parquet(waiting)
+    spark = log.sparkSession
+    folder = new_folder(spark, f"{table.name}-stream")
+    files, waiting, inbox = Files(spark, folder), join(folder, "waiting"), join(folder, "inbox")
+    numbered = log.withColumn("batch", F.lpad(batch_number.cast("string"), 6, "0"))
+    job, _ = together(
+        spark, lambda: set_up(folder), lambda: numbered.write.partitionBy("batch").parquet(waiting)
+    )
     for batch in files.entries(waiting):
         files.move(batch.path, join(inbox, batch.name.removeprefix("batch=")))
-        job.catch_up(read_change_stream(job.spark, inbox, table))
-    return job.read()
+        job.catch_up(read_change_stream(spark, inbox, table))
+    return job

@@ -6,6 +6,8 @@ job's stored output at the end.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.operators.joins import union_all
@@ -13,62 +15,55 @@ from tallydesk.plans.star import open_star
 from tallydesk.schema import INTERACTIONS, TABLES, Table
 from tallydesk.session import in_parallel
 from tallydesk.sources.deliveries import open_deliveries
-from tallydesk.sources.workspace import new_folder
-from tallydesk.streaming.activity import AgentSessions, HourlyVolume
-from tallydesk.streaming.catalog import current_interactions, current_report, labeled_changes
+from tallydesk.streaming.catalog import JOBS
 from tallydesk.streaming.feed import in_name_order, play_log, scattered
-from tallydesk.streaming.job import StreamJob
-from tallydesk.streaming.logs import ChangeIngest, DistinctChanges
-from tallydesk.streaming.open_calls import CallCompletion, OverdueCallAlerts
+from tallydesk.streaming.logs import ChangeIngest
 
 
 def stream_current_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current interactions, kept from a stream of changes that arrive out of order."""
-    folder = new_folder(spark, "current-interactions")
-    return _play(current_interactions(open_star(spark, data_dir), folder), data_dir)
+    return _play(spark, data_dir, "current-interactions")
 
 
 def stream_support_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report, kept up to date as interaction changes stream in."""
-    folder = new_folder(spark, "current-report")
-    return _play(current_report(open_star(spark, data_dir), folder), data_dir)
+    return _play(spark, data_dir, "current-report")
 
 
 def stream_ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the changes of all four tables as typed logs and quarantines, and count what landed."""
+    deliveries = open_deliveries(spark, data_dir)
 
     def ingest(table: Table) -> DataFrame:
-        job = ChangeIngest(spark, new_folder(spark, f"ingest-{table.name}"), table)
-        _play(job, data_dir, table)
-        return job.row_counts()
+        set_up = partial(ChangeIngest, spark, table=table)
+        return play_log(deliveries.change_log(table), table, set_up, scattered()).row_counts()
 
     return union_all(in_parallel(spark, ingest, TABLES))
 
 
 def stream_distinct_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid interaction change once, though files repeat rows and are sent again."""
-    return _play(DistinctChanges(spark, new_folder(spark, "distinct-changes")), data_dir)
+    return _play(spark, data_dir, "distinct-changes")
 
 
 def stream_labeled_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving interactions with their month and their current center name and department."""
-    folder = new_folder(spark, "labeled-changes")
-    return _play(labeled_changes(open_star(spark, data_dir), folder), data_dir)
+    return _play(spark, data_dir, "labeled-changes")
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly logged interactions per center and hour."""
-    return _play(HourlyVolume(spark, new_folder(spark, "hourly-volume")), data_dir)
+    return _play(spark, data_dir, "hourly-volume")
 
 
 def stream_agent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's newly logged interactions, in sessions of continuous work."""
-    return _play(AgentSessions(spark, new_folder(spark, "agent-sessions")), data_dir)
+    return _play(spark, data_dir, "agent-sessions")
 
 
 def stream_open_call_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls that were sent while still open, each with the later change that completes it."""
-    return _play(CallCompletion(spark, new_folder(spark, "call-completion")), data_dir)
+    return _play(spark, data_dir, "call-completion")
 
 
 def stream_overdue_call_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +71,11 @@ def stream_overdue_call_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Which alerts are raised depends on what arrives when, so the files are sent in name order.
     """
-    deliveries = open_deliveries(spark, data_dir)
-    job = OverdueCallAlerts(spark, new_folder(spark, "overdue-calls"))
-    batch_number = in_name_order(deliveries.file_names(INTERACTIONS))
-    return play_log(deliveries.change_log(INTERACTIONS), INTERACTIONS, job, batch_number)
+    return _play(spark, data_dir, "overdue-calls", in_order=True)
 
 
-def _play(job: StreamJob, data_dir: str, table: Table = INTERACTIONS) -> DataFrame:
-    return play_log(open_deliveries(job.spark, data_dir).change_log(table), table, job, scattered())
+def _play(spark: SparkSession, data_dir: str, job: str, in_order: bool = False) -> DataFrame:
+    star = open_star(spark, data_dir)
+    log = star.deliveries.change_log(INTERACTIONS)
+    batches = in_name_order(star.deliveries.file_names(INTERACTIONS)) if in_order else scattered()
+    return play_log(log, INTERACTIONS, partial(JOBS[job], star), batches).read()

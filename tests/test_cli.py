@@ -49,6 +49,8 @@ def test_a_refused_run_says_why(run):
     assert status == 1 and "interactions_delta_202503.csv: 'void'" in lines[-1]
     status, lines = run("final-tables --data-dir @/nowhere --final-dir @/final")
     assert status == 1 and "nowhere" in lines[-1]
+    status, lines = run("answers --report-dir @/report --format parquet")
+    assert status == 1 and "support_report.parquet" in lines[-1]
 
 
 def test_a_merge_takes_each_file_once(run):

@@ -172,6 +172,12 @@ def test_header_names_that_collide_get_columns_of_their_own(spark, tmp_path):
     }
 
 
+def test_only_a_column_of_exactly_the_wanted_name_is_shown(spark, tmp_path):
+    data_dir = write_inbox(tmp_path, {"a.csv": "interaction_id,action,Notes\nnew,add,text\n"})
+    row = queries.merge_inbox_files(spark, data_dir).where("interaction_id = 'new'").first()
+    assert row.notes is None
+
+
 def test_uploads_may_lie_in_a_folder(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "late shift 100%.csv").write_text(f"{HEADER}\n1,add,\n")
