@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.expressions import identifier
@@ -49,20 +49,27 @@ def join_back(
     exact copies apart and is the same when a lost task runs again.
     """
     summary = materialize(summary)
-    key_hash = F.xxhash64(*map(identifier, keys))
-    hot = summary.where(F.col("_rows") > HOT_KEY_ROWS).orderBy(F.desc("_rows"))
-    sizes = dict(hot.select(key_hash, "_rows").take(MAX_SALTED_KEYS))
-    if not sizes:
+    shares = _salt_counts(summary, keys)
+    if shares is None:
         return join_on(rows, summary.drop("_rows"), keys, how)
-
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(max(sizes.values()) // HOT_KEY_ROWS + 1, 4 * partitions)
-    shares = F.when(key_hash.isin(list(sizes)), salts).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % shares)
     repeated = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return join_on(salted, repeated, [*keys, "_salt"], how).drop("_rows", "_salt")
 
 
+def _salt_counts(summary: DataFrame, keys: Sequence[str]) -> Column | None:
+    """How many tasks should share the rows of a row's key; None if no key is hot."""
+    key_hash = f"xxhash64({', '.join(map(identifier, keys))})"
+    hot = summary.where(F.col("_rows") > HOT_KEY_ROWS).orderBy(F.desc("_rows"))
+    sizes = dict(hot.selectExpr(key_hash, "_rows").take(MAX_SALTED_KEYS))
+    if not sizes:
+        return None
+    most = 4 * int(summary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = {f"{value}L": min(size // HOT_KEY_ROWS + 1, most) for value, size in sizes.items()}
+    entries = ", ".join(f"{value}, {count}" for value, count in counts.items())
+    return F.expr(f"IF({key_hash} IN ({', '.join(counts)}), map({entries})[{key_hash}], 1)")
+
+
 def lookup(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], where: str = "true"
 ) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The star schema's current and final rows, as lazy plans."""
+"""The star schema's current and final rows.
+
+Asking for the rows of a large table already runs the aggregate that finds each key's last step.
+The rest of the plan is lazy.
+"""
 
 from __future__ import annotations
 
