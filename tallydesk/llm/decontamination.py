@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tallydesk.llm.batches import SPACE, Terms, offsets_of, ranges, slices, text_of
 from tallydesk.llm.cgk import SampledWalk, symbol_pairs
 from tallydesk.llm.columns import row_identity, text_or_empty
+from tallydesk.llm.sharing import share
 from tallydesk.operators.joins import union_all
 from tallydesk.sources.workspace import materialize
 
@@ -279,7 +280,7 @@ def _leaks(
         index = ItemIndex(table["text"].to_pylist(), matching)
         if index.recall < matching.target_recall:
             log.warning("only %.0f%% of the most distant copies are found", 100 * index.recall)
-        shared = documents.sparkSession.sparkContext.broadcast((index, table["item_id"]))
+        shared = share(documents.sparkSession, (index, table["item_id"]))
         return rows.mapInArrow(partial(_search, shared=shared), schema)
 
     return union_all(map(scan, range(blocks)))
