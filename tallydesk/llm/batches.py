@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +53,20 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iter
         yield pa.Table.from_batches(held)
 
 
+def summed(tables: Iterable[pa.Table], key: str, rows: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """The tables' rows, with the other columns added up per ``key`` for ``rows`` rows at a time."""
+    held: list[pa.Table] = []
+    for table in chain(tables, [None]):
+        if table is not None:
+            held.append(table)
+        if held and (table is None or sum(map(len, held)) >= rows):
+            sums = {f"{name}_sum": name for name in held[0].column_names if name != key}
+            groups = pa.concat_tables(held).group_by(key, use_threads=False)
+            totals = groups.aggregate([(name, "sum") for name in sums.values()])
+            yield from totals.rename_columns(sums).select(held[0].column_names).to_batches()
+            held = []
+
+
 class Words:
     """The words of some texts, a word being whatever stands between ASCII white space.
 
@@ -105,6 +119,12 @@ class Terms:
         self.counts = np.diff(self.firsts)
         self.rows = np.repeat(np.arange(len(decoded)), self.counts)
 
+    def around(self, terms: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+        """The range of terms within ``reach`` of each given one in its text, the end exclusive."""
+        rows = self.rows[terms]
+        lows, highs = terms - reach, terms + reach + 1
+        return np.maximum(lows, self.firsts[rows]), np.minimum(highs, self.firsts[rows + 1])
+
     def encoded(self) -> tuple[pa.Array, np.ndarray]:
         """The distinct terms, and for each term its index among them."""
         spaced = pa.array([text_of(self.folded).strip(" ")], pa.large_string())

@@ -2,16 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallydesk.llm import decontamination, mixing, passages, simhash
+from tallydesk.llm import (
+    decontamination,
+    embeddings,
+    mixing,
+    passages,
+    privacy,
+    secret_scan,
+    simhash,
+    toxicity,
+    url_filter,
+)
 from tallydesk.llm.columns import WORD, text_or_empty
+from tallydesk.llm.identifiers import BASE_DETECTORS
 from tallydesk.sources.files import join, literal_path
 
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 WINDOW_WORDS = 35
+MIN_COSINE = 0.98
+
+# A host, the beginning of a path, and the verdict.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
 
 # Sources take these weights in turn, in the order of their names.
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -57,3 +80,63 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = read_table(spark, sf_dir, "documents")
     groups = simhash.near_duplicate_groups(documents, SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def embedding_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per vector, its number of near duplicates within its label, and the least id of its class."""
+    return embeddings.near_duplicate_classes(read_table(spark, sf_dir, "embeddings"), MIN_COSINE)
+
+
+def toxicity_model(documents: DataFrame, sf_dir: str) -> toxicity.ToxicityModel:
+    """A model trained on the folder's labels, but for the fifth that is held out to judge it."""
+    labels = read_table(documents.sparkSession, sf_dir, "labels")
+    return toxicity.train(documents, labels.where(~_is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the `toxicity_model`'s score and decision, and whether it was held out."""
+    documents = read_table(spark, sf_dir, "documents")
+    scores = toxicity.score_documents(documents, toxicity_model(documents, sf_dir))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per page, whether `URL_RULES` allow or block it, directly or through one of its aliases."""
+    rules = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    listed = spark.range(1, numPartitions=1).select(F.inline(rules)).toDF("host", "path", "verdict")
+    return url_filter.judge_pages(read_table(spark, sf_dir, "pages"), listed)
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the credentials that it holds, as a `span_report`."""
+    found = secret_scan.find_secrets(read_table(spark, sf_dir, "documents"))
+    return span_report(found, [rule.kind for rule in secret_scan.BASE_RULES])
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its personal data and the terms that give it away, as a `span_report`."""
+    found = privacy.sanitise(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return span_report(found, [detector.kind for detector in BASE_DETECTORS])
+
+
+def span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
+    """A count of each base kind, a digest of their spans, and all spans as ``kind:start:end``."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
