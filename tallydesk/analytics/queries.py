@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydesk.analytics import agents, calls, volume, workload
+from tallydesk.analytics import agents, calls, customers, volume, workload
 from tallydesk.plans.report import report_of
 from tallydesk.plans.star import open_star
 from tallydesk.schema import AGENTS, CATEGORIES, CENTERS
@@ -152,3 +152,20 @@ def daily_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def staffing_need(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agents that each center needed each hour to answer 80% of calls within 20 seconds."""
     return workload.staffing_need(open_star(spark, data_dir).measured_interactions())
+
+
+def actual_service_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each center's hourly staffing need, beside the share of calls really answered in time."""
+    star = open_star(spark, data_dir)
+    return customers.actual_service_level(star.measured_interactions(), star.contact_log())
+
+
+def caller_patience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each center's callers will wait before they hang up."""
+    return customers.caller_patience(open_star(spark, data_dir).contact_log())
+
+
+def repeat_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-contact resolution: the share of interactions with no return within a week."""
+    star = open_star(spark, data_dir)
+    return customers.repeat_contacts(star.measured_interactions(), star.contact_log())

@@ -62,12 +62,15 @@ def daily_volume_spikes(
 
 
 def staffing_need(
-    interactions: DataFrame, target: float = 0.8, answer_seconds: float = 20.0
+    interactions: DataFrame, target: float = 0.8, answer_seconds: float = 20.0, **aggregates: str
 ) -> DataFrame:
-    """The agents each center needed each hour to answer ``target`` of its calls in time."""
-    calls = interactions.where("is_call")
+    """The agents each center needed each hour to answer ``target`` of its calls in time.
+
+    ``aggregates`` are further SQL aggregates over an hour's calls, which may use ``agent_id``.
+    """
+    needed = ["contact_center_id", "interaction_start", "call_duration_minutes"]
     hours = (
-        select_once(calls, "contact_center_id", "interaction_start", "call_duration_minutes")
+        select_once(interactions.where("is_call"), *needed, *(["agent_id"] if aggregates else []))
         .where("interaction_start IS NOT NULL AND call_duration_minutes > 0")
         .withColumn("hour_start", hour_start("interaction_start"))
         .groupBy("contact_center_id", "hour_start")
@@ -76,6 +79,7 @@ def staffing_need(
                 calls="count(*)",
                 load="sum(call_duration_minutes) / 60",
                 handle_seconds="60 * avg(call_duration_minutes)",
+                **aggregates,
             )
         )
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallydesk.audits.deliveries import dimension_ids, ids_by_column
-from tallydesk.functions.changes import apply_position
+from tallydesk.functions.changes import APPLY_POSITION
 from tallydesk.functions.expressions import identifier, named
 from tallydesk.functions.times import LOCAL_ZONE, local_month
 from tallydesk.operators.joins import join_back, lookup
@@ -60,7 +60,7 @@ def duplicate_keys(star: DeliveredStar, table: Table) -> DataFrame:
     Such keys are found from counts alone; only their rows are then compared cell by cell.
     """
     history = star.history_as_delivered(table)
-    placed = history.withColumn("_position", apply_position(star.extent(table).file_names))
+    placed = history.select("*", *named(_position=APPLY_POSITION))
     summary = (
         placed.groupBy(table.key, "_position")
         .count()

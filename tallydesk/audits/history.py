@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallydesk.functions.changes import action_order
 from tallydesk.functions.expressions import identifier, literal, named
 from tallydesk.functions.measures import with_month_and_call_flag
 from tallydesk.functions.times import LOCAL_ZONE
@@ -93,31 +94,29 @@ def corrected_fields(star: DeliveredStar, table: Table) -> DataFrame:
 
 
 def stale_overwrites(history: DataFrame) -> DataFrame:
-    """Interactions whose current rows have an older ``timestamp`` than rows that they replaced.
+    """Interactions whose last change has an older ``timestamp`` than a version that it replaced.
 
-    File names decide between changes, so a file that sorts late can put old data back.
+    File names decide between changes, so a file that sorts late can put old data back, revive a row
+    that was deleted since, or delete a newer one. A null file and action stand for the snapshot.
     """
     key = INTERACTIONS.key
-    dated = steps(history.where(f"{key} IS NOT NULL"), key, changed_at="max(timestamp)")
-    return (
-        dated.groupBy(key)
-        .agg(
-            *named(
-                kept="max(struct(file_name, changed_at))",
-                newest="max(struct(changed_at, file_name))",
-            )
-        )
-        .where("kept.changed_at < newest.changed_at")
-        .select(
-            key,
-            *named(
-                kept_file="kept.file_name",
-                kept_timestamp="kept.changed_at",
-                newest_file="newest.file_name",
-                newest_timestamp="newest.changed_at",
-            ),
+    winner = F.max(F.struct(action_order(), "action", "timestamp")).alias("step")
+    dated = history.where(f"{key} IS NOT NULL").groupBy(key, "file_name").agg(winner)
+    by_key = dated.select(key, "file_name", "step.action", "step.timestamp").groupBy(key)
+    compared = by_key.agg(
+        *named(
+            kept="max(struct(file_name AS file, timestamp, action))",
+            newest="max(struct(timestamp, file_name AS file, action))",
         )
     )
+    shown = [
+        f"{side}.{field} AS {side}_{field}"
+        for side in ("kept", "newest")
+        for field in ("file", "action", "timestamp")
+    ]
+    stale = "kept.timestamp < newest.timestamp"
+    both_deletes = "kept.action <=> 'delete' AND newest.action <=> 'delete'"
+    return compared.where(f"{stale} AND NOT ({both_deletes})").selectExpr(key, *shown)
 
 
 def agent_history(history: DataFrame) -> DataFrame:

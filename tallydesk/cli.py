@@ -6,6 +6,8 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,29 +18,45 @@ from tallydesk.functions.times import LOCAL_ZONE
 from tallydesk.models import queries as models
 from tallydesk.plans import queries as jobs
 from tallydesk.plans.answers import answer_questions
-from tallydesk.plans.final_tables import build_final_tables, publish_final_tables
+from tallydesk.plans.final_tables import (
+    HalfPublishedError,
+    build_final_tables,
+    publish_final_tables,
+    quarantine_path,
+)
 from tallydesk.plans.gate import InvalidActionsError
-from tallydesk.plans.incremental import StoredStar
+from tallydesk.plans.incremental import Intake, RedeliveryError, StoredStar
 from tallydesk.plans.report import build_report, report_path
-from tallydesk.plans.report_refresh import MonthlyReport
+from tallydesk.plans.report_refresh import REPORTED_TABLES, MonthlyReport
+from tallydesk.plans.retention import purge_expired
 from tallydesk.plans.star import open_star
-from tallydesk.schema import MissingColumnError
+from tallydesk.schema import TABLES, MissingColumnError, Table
 from tallydesk.session import build_session
 from tallydesk.sources.formats import FORMATS, UnsupportedFormatError, format_of, write_table
 from tallydesk.steps import changes, cleaning, reporting, storage
 from tallydesk.streaming import queries as streams
-from tallydesk.streaming.catalog import JOBS, arriving_interactions
+from tallydesk.streaming.catalog import JOBS, follow
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 _QUERY_MODULES = (jobs, audits, analytics, models, streams, storage, changes, cleaning, reporting)
-_REFUSALS = (InvalidActionsError, MissingColumnError, UnsupportedFormatError, FileNotFoundError)
+_REFUSALS = (
+    FileExistsError,
+    FileNotFoundError,
+    HalfPublishedError,
+    InvalidActionsError,
+    MissingColumnError,
+    RedeliveryError,
+    UnsupportedFormatError,
+)
 
 _OPTIONS = {
     "--data-dir": {"required": True, "help": "the folder with the snapshots and change files"},
     "--final-dir": {"required": True, "help": "the folder of the final tables"},
     "--report-dir": {"required": True, "help": "the folder of the report"},
     "--state-dir": {"required": True, "help": "the folder that keeps the state between runs"},
+    "--purged-dir": {"required": True, "help": "the new data folder, without expired interactions"},
+    "--cutoff": {"required": True, "type": datetime.fromisoformat, "help": "a local date or time"},
     "--output": {"help": "write the result here, as the extension says, instead of a preview"},
     "--every": {"help": "keep running, and look for new files at this interval, like '1 minute'"},
     "--format": {"default": "csv", "choices": FORMATS},
@@ -105,29 +123,46 @@ def _answers(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the valid changes of new files into stored tables, and publish the final tables."""
+    """Merge new and corrected files into stored tables, and publish the final tables."""
     stored = StoredStar(spark, options.state_dir)
-    for file_name in stored.merge_new_files(open_star(spark, options.data_dir, options.months)):
-        print(f"merged {file_name}")
+    intake = stored.merge_new_files(open_star(spark, options.data_dir, options.months))
+    _tell(intake, stored, TABLES, options.final_dir, options.format)
     publish_final_tables(spark, stored.final, options.final_dir, options.format, options.zone)
 
 
 def _refresh_report(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Take the new change files into a report kept by month, rewriting only changed months."""
+    """Take new and corrected files into a report kept by month, rewriting only changed months."""
     stored = MonthlyReport(spark, options.report_dir, options.zone)
-    for month in sorted(stored.refresh(open_star(spark, options.data_dir)), key=str):
+    months, intake = stored.refresh(open_star(spark, options.data_dir))
+    _tell(intake, stored, REPORTED_TABLES, options.report_dir, "csv")
+    for month in sorted(months, key=str):
         print(f"rewrote {month or 'the rows without a month'}")
 
 
+def _tell(
+    intake: Intake, stored: StoredStar, tables: Sequence[Table], out_dir: str, file_format: str
+) -> None:
+    """Name the files taken in with their invalid changes, and publish the quarantine anew."""
+    for file_name, invalid in intake.items():
+        print(f"merged {file_name}: {invalid} invalid changes quarantined")
+    for table in tables if intake else ():
+        write_table(stored.table(table).quarantine(), quarantine_path(out_dir, table, file_format))
+
+
+def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the data folder without the interactions that ended before the cutoff."""
+    cutoff = options.cutoff.replace(tzinfo=options.cutoff.tzinfo or ZoneInfo(options.zone))
+    purge = purge_expired(spark, options.data_dir, cutoff, options.purged_dir)
+    _deliver(purge.counts(), options.output)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take the interaction changes that have arrived since its last run into a streaming job."""
     star = open_star(spark, options.data_dir)
     job = JOBS[options.name](star, options.state_dir)
+    follow(star, job, options.every)
     if options.every:
-        job.start(arriving_interactions(star), options.every)
         spark.streams.awaitAnyTermination()
-    else:
-        job.catch_up(arriving_interactions(star))
     _deliver(job.read(), options.output)
 
 
@@ -160,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     command("answers", _answers, "--report-dir --format")
     command("merge", _merge, f"{publishing} --state-dir")
     command("refresh-report", _refresh_report, "--data-dir --report-dir --zone")
+    command("purge", _purge, "--data-dir --purged-dir --cutoff --zone --output")
     stream = command("stream", _stream, "--data-dir --state-dir --every --output")
     stream.add_argument("name", choices=JOBS, metavar="name", help="%(choices)s")
     query = command("query", _query, "--data-dir --output")

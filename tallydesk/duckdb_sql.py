@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from importlib.resources import files
 
-from tallydesk.schema import DATE, NUMBER, TABLES, TEXT, TIME, Table
+from tallydesk.schema import CONTACT_LOG, COUNT, DATE, NUMBER, TABLES, TEXT, TIME, Table
 
 # How a delivered cell of each kind is read.
 _READ_AS = {
+    COUNT: "@",
     TEXT: "CASE WHEN @ NOT IN ('', 'NA', 'N/A', 'NULL', 'NaN') THEN @ END",
     NUMBER: r"CASE WHEN regexp_full_match(@, ' *[+-]?\d+(\.\d+)? *') THEN trim(@)::DOUBLE END",
     DATE: r"CASE WHEN regexp_full_match(@, ' *\d{4}-\d\d-\d\d *') THEN try_cast(@ AS DATE) END",
@@ -31,16 +32,20 @@ def statement(package: str, name: str) -> str:
 
 def with_definitions(select: str) -> str:
     """``select`` as one statement that may use the current rows, the final rows and the report."""
-    definitions = ",\n".join([*map(_states_of, TABLES), _text("sql/star_and_report.sql")])
+    contacts = _text("sql/contacts.sql").format(typed=_typed(CONTACT_LOG))
+    definitions = ",\n".join([*map(_states_of, TABLES), contacts, _text("sql/star_and_report.sql")])
     return f"WITH\n{definitions}\nSELECT * FROM (\n{select}\n)"
 
 
+def _typed(table: Table) -> str:
+    columns = {f'"{name}"': _READ_AS[kind] for name, kind in table.columns.items()}
+    return ", ".join(f"{read.replace('@', name)} AS {name}" for name, read in columns.items())
+
+
 def _states_of(table: Table) -> str:
-    columns = {f'"{name}"': kind for name, kind in table.columns.items()}
-    typed = [f"{_READ_AS[kind].replace('@', name)} AS {name}" for name, kind in columns.items()]
     filled = [f'coalesce("{name}", blank) AS "{name}"' for name in table.columns_of(TEXT)]
     return _text("sql/table_states.sql").format(
-        table=table.name, key=table.key, typed=", ".join(typed), filled=", ".join(filled)
+        table=table.name, key=table.key, typed=_typed(table), filled=", ".join(filled)
     )
 
 

@@ -20,11 +20,21 @@ MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 
 # The forms that typed cells must have, outer spaces aside. There is no year 0.
 _DAY = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_CLOCK = r"[T ]\d\d:\d\d:\d\d"
+_OFFSET = r"[+-]\d\d:\d\d"
+
+# A time as a published table may hold it. Shifting the first or last day of the calendar to local
+# time leads into the years 0 and 10000.
+PUBLISHED_TIME = "published timestamp"
+
 _FORMS = {
     COUNT: r"[+-]?\d+",
     NUMBER: r"[+-]?\d+(?:\.\d+)?",
     DATE: _DAY,
-    TIME: _DAY + r"[T ]\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d|)",
+    TIME: f"{_DAY}{_CLOCK}(?:Z|{_OFFSET}|)",
+    PUBLISHED_TIME: (
+        rf"(?:{_DAY}{_CLOCK}(?:Z|{_OFFSET}|)|(?:0000-12-3|\+10000-01-0)\d{_CLOCK}{_OFFSET})"
+    ),
 }
 
 # At least one decimal place, and as many more as the smallest double can need.
@@ -38,7 +48,7 @@ def read_cell(name: str, kind: str = TEXT) -> Column:
         return F.expr(f"IF({cell} IN ({literals(MISSING_TOKENS)}), NULL, {cell})")
     form = literal(rf"\A *{_FORMS[kind]} *\z")
     text = f"trim({cell})"
-    value = _instant(text) if kind == TIME else f"try_cast({text} AS {kind})"
+    value = _instant(text) if kind in (TIME, PUBLISHED_TIME) else f"try_cast({text} AS {kind})"
     return F.expr(f"IF({cell} RLIKE {form}, {value}, NULL)")
 
 
@@ -80,7 +90,8 @@ def read_json_cells(frame: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
         split[f"_json_{name}"] = F.expr(f"IF({is_text}, NULL, try_cast({value} AS {kinds[name]}))")
         split[name] = F.expr(f"IF({is_text}, try_cast({value} AS string), NULL)")
     merged = {name: F.coalesce(f"_json_{name}", name) for name in numeric}
-    return read_cells(frame.withColumns(split), kinds).withColumns(merged).select(*frame.columns)
+    typed = read_cells(frame.withColumns(split), kinds).withColumns(merged)
+    return typed.select(*map(identifier, frame.columns))
 
 
 def json_types(kinds: Mapping[str, str]) -> dict[str, str]:

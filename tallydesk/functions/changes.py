@@ -22,8 +22,9 @@ WHITE_SPACE = (
     "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
-# With more files than this, looking up a row's file costs more than numbering them saves.
-MAX_NUMBERED_FILES = 256
+# Text that sorts a history's rows in the order they apply: the snapshot, then by file and action.
+# The separator sorts below every character, so a name precedes the longer ones that begin with it.
+APPLY_POSITION = f"coalesce(file_name || chr(0) || string({_ACTION_ORDER}), '')"
 
 # Six digits between a file name's last underscore and its last extension.
 _MONTH_CODE = "_([0-9]{6})[.][^._]*$"
@@ -44,19 +45,6 @@ def action_order() -> Column:
     return F.expr(_ACTION_ORDER)
 
 
-def apply_position(file_names: Collection[str] = ()) -> Column:
-    """A value that sorts valid changes in the order they apply: by file name, then by action.
-
-    Snapshot rows have no file and come first. Given the names of all files, it is a number, which
-    Spark aggregates by hashing, over twice as fast as text, which it must sort. In the text, the
-    separator sorts below every character, so a name precedes the longer names that begin with it.
-    """
-    if 0 < len(file_names) <= MAX_NUMBERED_FILES:
-        file_number = f"array_position(array({literals(sorted(file_names))}), file_name)"
-        return F.expr(f"coalesce({len(ACTIONS)} * {file_number} + {_ACTION_ORDER}, 0)")
-    return F.expr(f"coalesce(file_name || chr(0) || string({_ACTION_ORDER}), '')")
-
-
 def month_code() -> Column:
     """The ``YYYYMM`` code in ``file_name``, or null. It is not checked against the calendar."""
     return F.expr(f"nullif(regexp_extract(file_name, '{_MONTH_CODE}', 1), '')")

@@ -2,39 +2,45 @@
 
 from __future__ import annotations
 
+from numpy.polynomial.legendre import leggauss
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A greater load can only come from a corrupt duration, and gets no answer.
-MAX_LOAD = 1e11
+_QUADRATURE_POINTS = 48
 
 
 def erlang_staffing(load: str, handle_seconds: str, target: float, answer_seconds: float) -> Column:
     """The fewest ``agents`` who answer ``target`` of all calls in time, and the ``service_level``.
 
     ``load`` and ``handle_seconds`` name columns with the positive offered load in erlangs and the
-    mean call length. The inverse of the Erlang B probability obeys ``I(n) = 1 + I(n - 1) * n /
-    load``, which needs no factorials. The recursion forgets its starting value, to within 1e-21
-    over ten standard deviations, so it starts that far below the load and takes a number of steps
-    proportional to the load's square root.
+    mean call length. The agents are found by bisection, so the cost grows with the logarithm of the
+    load. For n agents, the inverse of the Erlang B probability is the integral over positive t of
+    ``exp(n * log(1 + t / load) - t)``, which needs no factorials and is negligible beyond nine
+    standard deviations from its peak. ``agents`` is null only if a bigint cannot hold it.
     """
     if not 0 < target <= 0.9999:
         raise ValueError("target must be above 0 and at most 0.9999")
-    fewest = f"greatest(floor({load} - 10 * sqrt({load})), 1)"
-    most = f"ceil({load} + 5 * sqrt({load})) + 3"
-    inverse = f"(1 + tried.inverse * n / {load})"
-    waiting = f"n / ((n - {load}) * {inverse} + {load})"
+    points = ", ".join(
+        f"struct({(place + 1) / 2!r}D AS place, {weight / 2!r}D AS weight)"
+        for place, weight in zip(*(values.tolist() for values in leggauss(_QUADRATURE_POINTS)))
+    )
+    reach = f"(n - {load} + 9 * sqrt(n) + 36)"
+    height = f"exp(n * log1p(point.place * {reach} / {load}) - point.place * {reach})"
+    area = f"aggregate(array({points}), 0D, (area, point) -> area + point.weight * {height})"
+    waiting = f"n / ((n - {load}) * {reach} * {area} + {load})"
     level = f"1 - {waiting} * exp(({load} - n) * {answer_seconds!r}D / {handle_seconds})"
+
+    too_few, spread = f"({load} - {load} % 1)", f"rint(5 * sqrt({load}) + 5)"
+    middle = "rint((bounds.too_few + bounds.enough) / 2 + 0.25)"
+    narrowed = f"""
+        transform(array({level}), level -> IF(
+            level >= {target!r}D,
+            struct(bounds.too_few AS too_few, n AS enough, level AS level),
+            struct(n AS too_few, bounds.enough AS enough, bounds.level AS level)))[0]"""
     return F.expr(f"""
-        CASE WHEN {load} <= {MAX_LOAD!r}D THEN aggregate(
-            sequence({fewest}, {most}),
-            struct(1D AS inverse, 0L AS agents, 0D AS service_level),
-            (tried, n) -> IF(
-                tried.service_level >= {target!r}D,
-                tried,
-                struct(
-                    {inverse} AS inverse,
-                    n AS agents,
-                    IF(n > {load}, {level}, 0D) AS service_level)),
-            found -> struct(found.agents AS agents, found.service_level AS service_level)
-        ) END""")
+        aggregate(
+            sequence(1, ceil(log2(least({spread}, 1e18D)))),
+            struct({too_few} AS too_few, {too_few} + {spread} AS enough, 1D AS level),
+            (bounds, step) -> transform(array({middle}), n -> {narrowed})[0],
+            found -> struct(try_cast(found.enough AS bigint) AS agents, found.level AS service_level)
+        )""")

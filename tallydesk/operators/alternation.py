@@ -10,15 +10,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallydesk.functions.expressions import named
 from tallydesk.operators.joins import join_on
 from tallydesk.sources.workspace import materialize
 
-# Up to this many cells, sorting them costs less than scheduling a shuffle for every step.
-MAX_CELLS_WITHOUT_SHUFFLE = 200_000
-
 
 @dataclass(frozen=True)
 class Ratio:
@@ -28,10 +24,9 @@ class Ratio:
     denominator: str
     prior: float = 0.0
 
-    def sql(self, over: str = "") -> str:
-        """The ratio as an aggregate, or as a window expression given an ``OVER`` clause."""
-        divisor = f"sum({self.denominator}) {over} + {self.prior!r}D"
-        return f"try_divide(sum({self.numerator}) {over}, {divisor})"
+    def sql(self) -> str:
+        """The ratio as an aggregate."""
+        return f"try_divide(sum({self.numerator}), sum({self.denominator}) + {self.prior!r}D)"
 
 
 # Given the parameter columns of the other factors fitted so far, says how to fit the next.
@@ -46,28 +41,10 @@ def parameter_of(factor: str) -> str:
 def alternate(cells: DataFrame, order: Sequence[str], estimator: Estimator) -> DataFrame:
     """Refit the factors in ``order``, which may repeat, and add their last parameters to ``cells``.
 
-    Null is a level like any other. ``cells`` is read many times and should be materialized. Its
-    rows are counted: a small table is swept by windows in one stage, a larger one by distributed
-    aggregates and joins. Both give the same parameters.
+    Null is a level like any other. ``cells`` is read once per step and should be materialized. A
+    step stores only its factor's parameters, one row per level, and Spark broadcasts them by their
+    exact size. So cells are summed where they lie, and only those sums are shuffled.
     """
-    if cells.count() <= MAX_CELLS_WITHOUT_SHUFFLE:
-        return _by_windows(cells.coalesce(1), order, estimator)
-    return _by_joins(cells, order, estimator)
-
-
-def _by_windows(cells: DataFrame, order: Sequence[str], estimator: Estimator) -> DataFrame:
-    """Levels are numbered first, since every step sorts by them and numbers sort much faster."""
-    numbers = {f"_{factor}": F.expr(f"dense_rank() OVER (ORDER BY {factor})") for factor in order}
-    cells = cells.withColumns(numbers)
-    for step, factor in enumerate(order):
-        others = sorted(set(order[:step]) - {factor})
-        ratio = estimator([parameter_of(other) for other in others])
-        fitted = F.expr(ratio.sql(f"OVER (PARTITION BY _{factor})"))
-        cells = cells.withColumn(parameter_of(factor), fitted)
-    return cells.drop(*numbers)
-
-
-def _by_joins(cells: DataFrame, order: Sequence[str], estimator: Estimator) -> DataFrame:
     tables: dict[str, DataFrame] = {}
 
     def with_parameters(factors: Sequence[str]) -> DataFrame:

@@ -13,8 +13,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallydesk.functions.expressions import identifier
@@ -39,31 +40,47 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def join_back(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner or left `join_on` of rows with their own summary, which counts them in ``_rows``.
+class KeySummary(NamedTuple):
+    """Stored aggregates per key, which count the rows that they come from in ``_rows``.
 
     Adaptive execution goes by compressed size, and so overlooks a huge group of near copies. The
     counts do not. Rows of hot keys are salted with the partition they come from, which tells even
     exact copies apart and is the same when a lost task runs again.
     """
-    summary = materialize(summary)
-    shares = _salt_counts(summary, keys)
-    if shares is None:
-        return join_on(rows, summary.drop("_rows"), keys, how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % shares)
-    repeated = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return join_on(salted, repeated, [*keys, "_salt"], how).drop("_rows", "_salt")
 
+    rows: DataFrame
+    keys: Sequence[str]
+    salts: Column | None
+
+    @classmethod
+    def of(cls, summary: DataFrame, keys: Sequence[str]) -> KeySummary:
+        """Compute ``summary`` now."""
+        largest = Observation()
+        stored = materialize(summary.observe(largest, F.max("_rows").alias("size")))
+        is_hot = (largest.get["size"] or 0) > HOT_KEY_ROWS
+        return cls(stored, keys, _salt_counts(stored, keys) if is_hot else None)
 
-def _salt_counts(summary: DataFrame, keys: Sequence[str]) -> Column | None:
-    """How many tasks should share the rows of a row's key; None if no key is hot."""
+    def join(self, rows: DataFrame, how: str = "inner", where: str = "true") -> DataFrame:
+        """`join_on` with the summary on the right, in any way that drops its unmatched rows."""
+        if self.salts is None:
+            return join_on(rows, self.rows.drop("_rows"), self.keys, how, where)
+        salted = rows.withColumn("_salt", F.spark_partition_id() % self.salts)
+        repeated = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), self.salts - 1)))
+        return join_on(salted, repeated, [*self.keys, "_salt"], how, where).drop("_rows", "_salt")
+
+
+def join_back(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows with their own `KeySummary`."""
+    return KeySummary.of(summary, keys).join(rows, how)
+
+
+def _salt_counts(summary: DataFrame, keys: Sequence[str]) -> Column:
+    """How many tasks should share the rows of a row's key."""
     key_hash = f"xxhash64({', '.join(map(identifier, keys))})"
     hot = summary.where(F.col("_rows") > HOT_KEY_ROWS).orderBy(F.desc("_rows"))
     sizes = dict(hot.selectExpr(key_hash, "_rows").take(MAX_SALTED_KEYS))
-    if not sizes:
-        return None
     most = 4 * int(summary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = {f"{value}L": min(size // HOT_KEY_ROWS + 1, most) for value, size in sizes.items()}
     entries = ", ".join(f"{value}, {count}" for value, count in counts.items())
@@ -81,6 +98,11 @@ def lookup(
     return join_on(rows, dimension.where(present), keys, "left", where)
 
 
+def keep_keys(rows: DataFrame, keyed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Only those ``rows`` whose keys occur in ``keyed``."""
+    return join_on(rows, keyed.select(*map(identifier, keys)).distinct(), keys, "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats included, aligned by name; absent columns are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

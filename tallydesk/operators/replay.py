@@ -12,30 +12,15 @@ A *history* is a table's snapshot rows together with its valid changes. It has t
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.functions.changes import ACTIONS, IS_VALID_ACTION, apply_position, normalized_action
-from tallydesk.functions.expressions import identifier, named
-from tallydesk.operators.joins import join_back, join_on, union_all
+from tallydesk.functions.changes import ACTIONS, APPLY_POSITION, IS_VALID_ACTION, normalized_action
+from tallydesk.functions.expressions import named
+from tallydesk.operators.joins import KeySummary, join_back, join_on, keep_keys, union_all
 from tallydesk.sources.workspace import materialize
 
-
-class Extent(NamedTuple):
-    """What is known of a history before it is read. It picks a plan and never changes a result.
-
-    A history ``is_small`` if one task could sort all of it. Otherwise the ``file_names`` of all its
-    changes let a replay compare numbers instead of names.
-    """
-
-    is_small: bool = False
-    file_names: Collection[str] = ()
-
-
-ANY_EXTENT = Extent()
+_IS_SUPERSEDED = f"{APPLY_POSITION} < _last"
 
 
 def valid_changes(log: DataFrame) -> DataFrame:
@@ -62,69 +47,61 @@ def has_upserts(changes: DataFrame) -> bool:
     return changes.select("action").where("action != 'delete'").first() is not None
 
 
-def with_key_values(rows: DataFrame, key: str, extent: Extent, **aggregates: str) -> DataFrame:
-    """Add to each row of a history some SQL ``aggregates`` over all rows of its key.
+def with_key_values(rows: DataFrame, key: str, **aggregates: str) -> DataFrame:
+    """Add to each row some SQL ``aggregates`` over all rows of its key.
 
-    A window sorts a hot key in one task, so only a small history gets one. Otherwise the aggregates
-    combine before the shuffle and are joined back.
+    A window would sort a hot key in one task. These combine before the shuffle and are joined back.
     """
-    if extent.is_small:
-        over = f"OVER (PARTITION BY {identifier(key)})"
-        return rows.withColumns({name: F.expr(f"{sql} {over}") for name, sql in aggregates.items()})
     summary = rows.groupBy(key).agg(*named(_rows="count(*)", **aggregates))
     return join_back(rows, summary, [key], "left")
 
 
-def deciding_rows(history: DataFrame, key: str, extent: Extent = ANY_EXTENT) -> DataFrame:
-    """The rows of the last step to touch each key, deletes included.
+def settle(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The history of only the last step to touch each key, deletes included.
 
-    The result is again a history, and later or earlier files can be merged into it at any time.
-
-    In a large history, each key's last step comes from a narrow aggregate. Only keys with several
-    rows are joined back, so the join's build side is a fraction of the log.
+    A narrow aggregate of the changes alone finds those steps. The snapshot is then read once, and
+    is not shuffled while the changed keys are few enough for Spark to broadcast. Columns that only
+    one side has widen the table.
     """
-    placed = history.withColumn("_position", apply_position(extent.file_names))
-    if extent.is_small:
-        compared = with_key_values(placed, key, extent, _last="max(_position)")
-    else:
-        summary = placed.groupBy(key).agg(*named(_rows="count(*)", _last="max(_position)"))
-        compared = join_back(placed, summary.where("_rows > 1"), [key], "left")
-    return compared.where("_last IS NULL OR _position = _last").drop("_position", "_last")
+    steps = _last_steps(changes, key)
+    untouched = join_on(snapshot, steps.rows.select(key), [key], "left_anti")
+    return union_all([untouched, _not_superseded(changes, steps)])
+
 
+def replay(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The rows that a table holds after its valid changes, each with its file and action."""
+    return without_deletes(settle(snapshot, changes, key))
 
-def current_rows(history: DataFrame, key: str, extent: Extent = ANY_EXTENT) -> DataFrame:
-    """The rows that a table holds after its whole history, each with its file and action."""
-    return without_deletes(deciding_rows(history, key, extent))
 
+def deciding_rows(history: DataFrame, key: str) -> DataFrame:
+    """`settle` a history. Later or earlier files can be merged into the result at any time."""
+    return settle(history.where("action IS NULL"), history.where("action IS NOT NULL"), key)
 
-def replay(
-    snapshot: DataFrame, changes: DataFrame, key: str, extent: Extent = ANY_EXTENT
-) -> DataFrame:
-    """Apply valid changes to a snapshot. Columns that only one of them has widen the table."""
-    return current_rows(union_all([snapshot, changes]), key, extent)
 
+def overlay(settled: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
+    """The `deciding_rows` of two histories, of which the first holds only deciding rows already.
 
-def keep_keys(rows: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
-    """Only those ``rows`` whose key occurs in ``keyed``."""
-    return join_on(rows, keyed.select(key).distinct(), [key], "left_semi")
+    Only the keys that ``arrived`` touches are resolved, so ``settled`` passes through unshuffled.
+    """
+    steps = _last_steps(union_all([arrived, keep_keys(settled, arrived, [key])]), key)
+    kept = steps.join(settled, "left_anti", _IS_SUPERSEDED)
+    return union_all([kept, _not_superseded(arrived, steps)])
 
 
-def revisions(
-    stored: DataFrame, arrived: DataFrame, key: str, extent: Extent = ANY_EXTENT
-) -> DataFrame:
-    """How the current rows change when the history ``arrived`` joins the history ``stored``.
+def revisions(touched: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
+    """How the current rows change when the history ``arrived`` joins a stored one.
 
-    Rows that become current have ``weight`` 1 and rows that cease to be have -1, so a total over
-    the table is kept up to date by adding the weighted total of these rows. Only keys that
-    ``arrived`` touches are resolved. ``extent`` describes both histories together.
+    ``touched`` is the stored history of at least the keys that arrived. Rows that become current
+    have ``weight`` 1 and rows that cease to be have -1, so a total over the table is kept up to
+    date by adding the weighted total of these rows.
     """
-    touched = keep_keys(stored, arrived, key).withColumn("_stored", F.lit(True))
-    if not extent.is_small:
-        touched = materialize(touched)
-    both = union_all([touched, arrived.withColumn("_stored", F.lit(False))])
-    placed = both.withColumn("_position", apply_position(extent.file_names))
+    stored = materialize(touched).withColumn("_stored", F.lit(True))
+    both = union_all([stored, arrived.withColumn("_stored", F.lit(False))])
     compared = with_key_values(
-        placed, key, extent, _before="max(IF(_stored, _position, NULL))", _after="max(_position)"
+        both.withColumn("_position", F.expr(APPLY_POSITION)),
+        key,
+        _before="max(IF(_stored, _position, NULL))",
+        _after="max(_position)",
     )
     weight = "int(_position = _after) - int(_stored AND _position <=> _before)"
     return (
@@ -133,3 +110,14 @@ def revisions(
         .where("weight != 0")
         .drop("_stored", "_position", "_before", "_after")
     )
+
+
+def _last_steps(history: DataFrame, key: str) -> KeySummary:
+    last = named(_rows="count(*)", _last=f"max({APPLY_POSITION})")
+    return KeySummary.of(history.groupBy(key).agg(*last), [key])
+
+
+def _not_superseded(changes: DataFrame, steps: KeySummary) -> DataFrame:
+    """Only keys with several rows can lose any. They grow with the log, so it is always merged."""
+    contested = steps._replace(rows=steps.rows.where("_rows > 1").hint("merge"))
+    return contested.join(changes, "left_anti", _IS_SUPERSEDED)

@@ -11,6 +11,7 @@ from tallydesk.plans.final_tables import final_path
 from tallydesk.plans.report import with_labels
 from tallydesk.plans.star import StarSchema
 from tallydesk.schema import CATEGORIES, CENTERS, INTERACTIONS, UNKNOWN
+from tallydesk.session import in_parallel
 from tallydesk.sources.formats import read_parquet_or_empty, write_table
 
 DRILL_DOWN_COLUMNS = (
@@ -39,8 +40,8 @@ def publish_drill_down(star: StarSchema, path: str, zone: str = LOCAL_ZONE) -> D
 
     Rows are not shuffled by month first, which would send a busy month to a single task.
     """
-    lookups = [star.for_lookup(table, star.final(table)) for table in (CENTERS, CATEGORIES)]
-    rows = labeled_rows(star.final(INTERACTIONS), *lookups, zone).select(*DRILL_DOWN_COLUMNS)
+    finals = in_parallel(star.spark, star.final, (INTERACTIONS, CENTERS, CATEGORIES))
+    rows = labeled_rows(*finals, zone).select(*DRILL_DOWN_COLUMNS)
     writer = rows.write.partitionBy("month").option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite")
     return read_parquet_or_empty(rows.sparkSession, path, dict(rows.dtypes))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,16 +13,22 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from tallydesk.functions.cells import read_cell
 from tallydesk.functions.expressions import identifier, named
 from tallydesk.functions.times import LOCAL_ZONE
-from tallydesk.operators.replay import invalid_changes
+from tallydesk.operators.replay import invalid_changes, replay
 from tallydesk.plans.gate import refuse_invalid_actions
 from tallydesk.plans.star import DeliveredStar, open_star, read_other_cells
 from tallydesk.schema import CHANGE_COLUMNS, TABLES, TIME, Table
 from tallydesk.session import in_parallel, together
-from tallydesk.sources.files import join
-from tallydesk.sources.formats import check_format, read_table, write_table
+from tallydesk.sources.files import Files, join
+from tallydesk.sources.formats import check_format, format_of, read_table, write_table
 
 log = logging.getLogger(__name__)
 
+_COMPLETE = "complete"
+
+
+class HalfPublishedError(RuntimeError):
+    """A run has begun to replace the final tables and has not finished."""
+
 
 @dataclass(frozen=True)
 class Published:
@@ -76,7 +83,8 @@ def build_final_tables(
         write_table(invalid, quarantine_path(out_dir, table, file_format))
 
     writes = [publish, set_aside] if quarantine else [publish]
-    results = together(spark, *(partial(write, table) for write in writes for table in tables))
+    with _publishing(spark, out_dir, tables, file_format):
+        results = together(spark, *(partial(write, table) for write in writes for table in tables))
     return {table.name: published for table, published in zip(tables, results)}
 
 
@@ -92,18 +100,62 @@ def publish_final_tables(
     def publish(table: Table) -> None:
         write_table(final_rows(table), final_path(out_dir, table, file_format), zone)
 
-    in_parallel(spark, publish, TABLES)
+    with _publishing(spark, out_dir, TABLES, file_format):
+        in_parallel(spark, publish, TABLES)
+
+
+def update_snapshot(snapshot_path: str, changes: DataFrame, table: Table, out_dir: str) -> str:
+    """Apply typed valid changes to a snapshot in any format, and publish it in the same format.
+
+    Undeclared columns stay columns of their own, and are null in the rows of changes that lack
+    them. Blanks and ids are left as they are. Returns where the table is written.
+    """
+    snapshot = read_table(changes.sparkSession, snapshot_path, table.columns)
+    path = join(out_dir, f"{table.name}.{format_of(snapshot_path)}")
+    if path == snapshot_path.rstrip("/"):
+        raise ValueError(f"{snapshot_path} cannot be replaced while it is being read")
+    write_table(replay(snapshot, changes, table.key).drop(*CHANGE_COLUMNS), path)
+    return path
 
 
 def read_final_table(
     spark: SparkSession, out_dir: str, table: Table, file_format: str, required: Iterable[str] = ()
 ) -> DataFrame:
-    """A published final table with its declared types."""
-    return read_table(spark, final_path(out_dir, table, file_format), table.columns, required)
+    """A published final table with its declared types; just the ``required`` columns, if any.
+
+    Raises `HalfPublishedError` while the tables that were last written with it are incomplete.
+    """
+    files, status = Files(spark, out_dir), _status_path(out_dir, table, file_format)
+    path, required = final_path(out_dir, table, file_format), list(required)
+    if files.exists(status) and files.read_text(status) != _COMPLETE:
+        raise HalfPublishedError(f"the run that last wrote {path} has not finished")
+    rows = read_table(spark, path, table.columns, required, search=not required)
+    return rows.select(*required) if required else rows
+
+
+def _status_path(out_dir: str, table: Table, file_format: str) -> str:
+    return join(out_dir, "_status", f"{table.name}.{file_format}")
+
+
+@contextmanager
+def _publishing(
+    spark: SparkSession, out_dir: str, tables: Sequence[Table], file_format: str
+) -> Iterator[None]:
+    """Mark all the tables as being written, and as complete only if the whole block succeeds."""
+    files = Files(spark, out_dir)
+
+    def mark(status: str) -> None:
+        for table in tables:
+            files.set_text(_status_path(out_dir, table, file_format), status)
+
+    mark("writing")
+    yield
+    mark(_COMPLETE)
 
 
 def _tallied(star: DeliveredStar, table: Table, tally: Observation) -> DataFrame:
     """A table's final rows, counted along with their unreadable times while they are written."""
+    star.prepare(table)
     delivered = star.surviving_as_delivered(table).drop(*CHANGE_COLUMNS)
     given = {name: f"_given_{name}" for name in table.columns_of(TIME) if name in delivered.columns}
     flagged = delivered.withColumns({given[name]: read_cell(name).isNotNull() for name in given})

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallydesk.functions.changes import normalized_action
 from tallydesk.functions.expressions import literal, literals, named
@@ -13,22 +12,37 @@ from tallydesk.operators.joins import union_all
 from tallydesk.operators.replay import invalid_changes
 from tallydesk.schema import TABLES, Table
 from tallydesk.sources.deliveries import Deliveries
+from tallydesk.sources.workspace import materialize
 
-# A file with shifted columns has as many invalid actions as rows; an error names only so many.
-MAX_FINDINGS_NAMED = 200
+# A file with shifted columns has as many invalid actions as rows; a message spells out this many.
+ACTIONS_IN_MESSAGE = 200
 
 
 class InvalidActionsError(ValueError):
-    """Selected change files hold rows whose action is not add, update or delete."""
+    """Selected change files hold rows whose action is not add, update or delete.
 
-    def __init__(self, invalid_rows: int, first_file: str, actions: Sequence[str | None]) -> None:
+    The message names the distinct actions in the order of their first files, and says how many
+    there are. ``findings`` has all of them, per table and file, as a DataFrame.
+    """
+
+    def __init__(self, findings: DataFrame, tables: Sequence[Table]) -> None:
+        place = f"array_position(array({literals(table.name for table in tables)}), table_name)"
+        actions = findings.groupBy("action").agg(
+            *named(first=f"min(struct({place}, file_name))", row_count="sum(row_count)")
+        )
+        shown = actions.orderBy("first", "action").take(ACTIONS_IN_MESSAGE)
+        self.findings = findings
+        self.first_file = shown[0].first.file_name
+        self.distinct_actions, self.invalid_rows = actions.selectExpr(
+            "count(*)", "sum(row_count)"
+        ).first()
+        names = ["(missing)" if row.action is None else repr(row.action) for row in shown]
+        if unnamed := self.distinct_actions - len(shown):
+            names.append(f"and {unnamed} more, which the findings list")
         super().__init__(
-            f"{invalid_rows} change rows have invalid actions, first in {first_file}: "
-            + ", ".join("(missing)" if action is None else repr(action) for action in actions)
+            f"{self.invalid_rows} change rows have {self.distinct_actions} distinct invalid "
+            f"actions, first in {self.first_file}: {', '.join(names)}"
         )
-        self.invalid_rows = invalid_rows
-        self.first_file = first_file
-        self.actions = actions
 
 
 def invalid_action_counts(deliveries: Deliveries, tables: Sequence[Table] = TABLES) -> DataFrame:
@@ -48,14 +62,6 @@ def invalid_action_counts(deliveries: Deliveries, tables: Sequence[Table] = TABL
 
 def refuse_invalid_actions(deliveries: Deliveries, tables: Sequence[Table] = TABLES) -> None:
     """Raise `InvalidActionsError` unless every selected change of ``tables`` is valid."""
-    counts = invalid_action_counts(deliveries, tables)
-    table_order = f"array_position(array({literals(table.name for table in tables)}), table_name)"
-    findings = counts.orderBy(F.expr(table_order), "file_name", "action").take(MAX_FINDINGS_NAMED)
-    if not findings:
-        return
-    if len(findings) < MAX_FINDINGS_NAMED:
-        invalid_rows = sum(finding.row_count for finding in findings)
-    else:
-        invalid_rows = counts.agg(F.sum("row_count")).first()[0]
-    actions = list(dict.fromkeys(finding.action for finding in findings))
-    raise InvalidActionsError(invalid_rows, findings[0].file_name, actions)
+    findings = invalid_action_counts(deliveries, tables)
+    if not findings.isEmpty():
+        raise InvalidActionsError(materialize(findings), tables)

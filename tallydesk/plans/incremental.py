@@ -1,37 +1,54 @@
-"""Keeping the tables current between runs, so that a run reads only the files that are new.
+"""Keeping the tables current between runs, so that a run merges only the files that are new.
 
 Stored rows keep the file and action that brought them, deletes stay as markers, and ids stay
 unrepaired. A late file can therefore take its place in name order without overwriting newer rows
 or reviving deleted ones, and a dimension row that arrives later still finds its facts.
+
+Each applied file is recorded with its signature. If one is delivered again with other content, the
+rows that it had replaced may be gone, so that table is rebuilt from its deliveries.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.functions.expressions import named
 from tallydesk.operators.joins import union_all
-from tallydesk.operators.replay import Extent, deciding_rows, keep_keys, without_deletes
+from tallydesk.operators.replay import (
+    deciding_rows,
+    has_upserts,
+    invalid_changes,
+    overlay,
+    settle,
+    without_deletes,
+)
 from tallydesk.operators.versions import steps
 from tallydesk.plans.star import DeliveredStar, StarSchema
-from tallydesk.schema import TABLES, Table
-from tallydesk.session import in_parallel
+from tallydesk.schema import TABLES, TEXT, Table
+from tallydesk.session import in_parallel, together
 from tallydesk.sources.files import join
 from tallydesk.sources.store import Layered, Store
 
+# The files that a run took in, in name order, each with its number of invalid changes.
+Intake = dict[str, int]
+
+
+class RedeliveryError(ValueError):
+    """A delivery has changed, and other files that it takes to undo it are no longer there."""
+
 
 class StoredTable:
-    """One table's stored rows, and the record of the files that have been merged into them."""
+    """One table's stored rows and quarantine, and the record of the files that they come from."""
 
     def __init__(self, spark: SparkSession, folder: str, table: Table, **derived: Layered) -> None:
         """``derived`` names further stored tables that must change together with the rows."""
-        rows = Layered(table.log_columns, self._deciding_rows)
+        rows = Layered(table.log_columns, lambda rows: deciding_rows(rows, table.key), [table.key])
+        quarantine = Layered(dict.fromkeys(table.log_columns, TEXT))
         self.table = table
-        self.store = Store(spark, folder, {"rows": rows, **derived})
+        self.store = Store(spark, folder, {"rows": rows, "quarantine": quarantine, **derived})
 
     @property
     def is_new(self) -> bool:
@@ -39,68 +56,121 @@ class StoredTable:
         return self.store.version == 0
 
     @property
-    def applied_files(self) -> list[str]:
-        """The files recorded as done."""
-        return self.store.notes.get("applied_files", [])
-
-    @property
-    def known_files(self) -> list[str]:
-        """The files of which any rows were ever merged."""
-        return self.store.notes.get("known_files", [])
+    def applied_files(self) -> dict[str, str]:
+        """The files recorded as done, with their signatures."""
+        return self.store.notes.get("signatures", {})
 
     @property
     def had_upserts(self) -> bool:
         """Whether any add or update was ever merged, even one that has been superseded since."""
         return self.store.notes.get("had_upserts", False)
 
-    @property
-    def extent(self) -> Extent:
-        """What is known of the stored `history` without reading it."""
-        return Extent(self.store.is_small("rows"), self.known_files)
-
     def history(self) -> DataFrame:
         """The stored rows with delete markers, and superseded rows not yet compacted away."""
-        return self.store.unfolded("rows")
+        return self.store.layers("rows").rows()
 
     def current(self) -> DataFrame:
-        """The table's current rows, each with its ``action`` and ``file_name``."""
-        return without_deletes(self.store.read("rows"))
+        """The table's current rows, each with its ``action`` and ``file_name``.
+
+        The first layer is always settled, so only the keys of the later ones are resolved.
+        """
+        layers = self.store.layers("rows")
+        if len(layers) < 2:
+            return without_deletes(layers.rows())
+        return without_deletes(overlay(layers[:1].rows(), layers[1:].rows(), self.table.key))
+
+    def quarantine(self) -> DataFrame:
+        """The invalid changes of the applied files, as delivered, with their file names."""
+        return self.store.read("quarantine")
 
-    def stage(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame) -> None:
         """Store typed snapshot rows or valid changes. They take effect with `commit`."""
-        if "action" not in rows.columns:
-            return self.store.stage("rows", rows)
-        seen = Observation()
-        summary = named(
-            files="to_json(collect_set(file_name))", upserts="count_if(action != 'delete')"
-        )
-        stored = self.store.stage("rows", rows.observe(seen, *summary))
-        found = seen.get
-        self.store.notes["known_files"] = sorted({*self.known_files, *json.loads(found["files"])})
-        self.store.notes["had_upserts"] = self.had_upserts or found["upserts"] > 0
-        return stored
+        if "action" in rows.columns:
+            self.store.notes["had_upserts"] = self.had_upserts or has_upserts(rows)
+            if not self.store.layers("rows"):
+                rows = deciding_rows(rows, self.table.key)
+        self._add_layer(rows)
 
-    def commit(self, file_names: Iterable[str] = ()) -> None:
+    def commit(self) -> None:
         """Make the staged rows visible and record their files as done, in one step."""
-        self.store.notes["applied_files"] = sorted({*self.applied_files, *file_names})
         self.store.commit()
 
     def new_files(self, source: DeliveredStar) -> list[str]:
         """The delivered files that are not recorded as done, in name order."""
-        return sorted(set(source.deliveries.file_names(self.table)) - set(self.applied_files))
+        return sorted(source.deliveries.signatures(self.table).keys() - self.applied_files.keys())
 
-    def catch_up(self, source: DeliveredStar) -> DataFrame:
-        """Merge all `new_files` at once, with the snapshot on first use; return their rows."""
-        names = self.new_files(source)
+    def catch_up(self, source: DeliveredStar) -> Intake:
+        """`correct` the table, and merge all `new_files` at once, on first use with the snapshot."""
+        corrected, names = self.correct(source), self.new_files(source)
         if not names and not self.is_new:
-            return self.history().limit(0)
-        rows = source.history(self.table) if self.is_new else source.changes(self.table, names)
-        arrived = self.stage(rows)
-        self.commit(names)
-        return arrived
+            return corrected
+        intake = self._stage_files(source, names, from_snapshot=self.is_new)
+        self.commit()
+        return corrected | intake
 
-    def _deciding_rows(self, history: DataFrame) -> DataFrame:
-        return deciding_rows(history, self.table.key, self.extent)
+    def merge_in_turn(self, source: DeliveredStar, should_stop: Callable[[str], bool]) -> Intake:
+        """Like `catch_up`, but with one commit per file, in name order.
+
+        ``should_stop`` is asked after a file's rows are stored and before it is recorded as done.
+        Stopping there, like failing anywhere, leaves the last complete version, and the next run
+        merges that file again.
+        """
+        done = self.correct(source)
+        if self.is_new:
+            self._stage_files(source, [], from_snapshot=True)
+            self.commit()
+        for name in self.new_files(source):
+            intake = self._stage_files(source, [name])
+            if should_stop(name):
+                break
+            self.commit()
+            done |= intake
+        return done
+
+    def correct(self, source: DeliveredStar) -> Intake:
+        """Rebuild the table if its snapshot or an applied file has changed; return those files."""
+        if self.is_new:
+            return {}
+        applied, delivered = self.applied_files, source.deliveries.signatures(self.table)
+        changed = sorted(name for name, now in delivered.items() if applied.get(name, now) != now)
+        snapshot = source.deliveries.snapshot_signature(self.table)
+        if not changed and snapshot == self.store.notes.get("snapshot"):
+            return {}
+        everything = DeliveredStar(source.deliveries.of_all_months())
+        if gone := sorted(applied.keys() - everything.deliveries.signatures(self.table).keys()):
+            cause = ", ".join(changed) or f"the snapshot of {self.table.name}"
+            raise RedeliveryError(f"{cause} changed, and undoing it needs {', '.join(gone)}")
+        self.store.clear()
+        intake = self._stage_files(everything, sorted(applied), from_snapshot=True)
+        self.commit()
+        return {name: intake[name] for name in changed}
+
+    def _stage_files(
+        self, source: DeliveredStar, names: Sequence[str], from_snapshot: bool = False
+    ) -> Intake:
+        notes, changes = self.store.notes, source.changes(self.table, names)
+
+        def stage_rows() -> None:
+            if from_snapshot:
+                notes["snapshot"] = source.deliveries.snapshot_signature(self.table)
+                notes["had_upserts"] = has_upserts(changes)
+                self._add_layer(settle(source.snapshot(self.table), changes, self.table.key))
+            else:
+                self.stage(changes)
+
+        def stage_quarantine() -> Mapping[str, int]:
+            invalid = invalid_changes(source.deliveries.change_files(self.table, names))
+            if counts := dict(invalid.groupBy("file_name").count().collect()):
+                self.store.stage("quarantine", invalid)
+            return counts
+
+        _, counts = together(source.spark, stage_rows, stage_quarantine)
+        signatures = source.deliveries.signatures(self.table)
+        notes["signatures"] = self.applied_files | {name: signatures[name] for name in names}
+        return {name: counts.get(name, 0) for name in names}
+
+    def _add_layer(self, rows: DataFrame) -> DataFrame:
+        return self.store.stage("rows", rows)
 
 
 class StoredStar(StarSchema):
@@ -117,37 +187,22 @@ class StoredStar(StarSchema):
     def history(self, table: Table) -> DataFrame:
         return self.table(table).history()
 
+    def surviving(self, table: Table) -> DataFrame:
+        return self.table(table).current()
+
     def fills_blanks(self, table: Table) -> bool:
         return self.table(table).had_upserts
 
-    def extent(self, table: Table) -> Extent:
-        return self.table(table).extent
-
     def merge_new_files(
         self, source: DeliveredStar, should_stop: Callable[[str], bool] = lambda file_name: False
-    ) -> list[str]:
-        """Merge each table's new files one at a time, in name order; return those completed.
-
-        ``should_stop`` is asked after a file's rows are stored and before it is recorded as done.
-        Stopping there, like failing anywhere, leaves the last complete version, and the next run
-        merges that file again.
-        """
+    ) -> Intake:
+        """Run `StoredTable.merge_in_turn` on all four tables; return the files completed."""
 
-        def merge(table: Table) -> list[str]:
-            stored = self.table(table)
-            if stored.is_new:
-                stored.stage(source.snapshot(table))
-                stored.commit()
-            done = []
-            for name in stored.new_files(source):
-                stored.stage(source.changes(table, [name]))
-                if should_stop(name):
-                    break
-                stored.commit([name])
-                done.append(name)
-            return done
+        def merge(table: Table) -> Intake:
+            return self.table(table).merge_in_turn(source, should_stop)
 
-        return [name for done in in_parallel(self.spark, merge, TABLES) for name in done]
+        intakes = in_parallel(self.spark, merge, TABLES)
+        return {name: invalid for intake in intakes for name, invalid in intake.items()}
 
 
 def backfill(stored: StoredTable, source: DeliveredStar) -> DataFrame:
@@ -158,14 +213,16 @@ def backfill(stored: StoredTable, source: DeliveredStar) -> DataFrame:
     """
     if stored.is_new:
         raise ValueError("there is no stored table to merge late files into")
+    stored.correct(source)
     key, late_files = stored.table.key, stored.new_files(source)
-    earlier = stored.history()
-    arrived = stored.catch_up(source)
-    touched = union_all([keep_keys(steps(earlier, key), arrived, key), steps(arrived, key)])
+    arrived = source.changes(stored.table, late_files)
+    earlier = stored.store.layers("rows").matching(arrived)
+    stored.catch_up(source)
     last_step = "max(struct(file_name, row_count, is_late))"
     outcome = "IF(after.is_late, IF(after.row_count > 0, 'upserted', 'deleted'), 'superseded')"
     return (
-        touched.withColumn("is_late", F.col("file_name").isin(late_files).eqNullSafe(True))
+        steps(union_all([earlier, arrived]), key)
+        .withColumn("is_late", F.col("file_name").isin(late_files).eqNullSafe(True))
         .groupBy(key)
         .agg(*named(before=f"{last_step} FILTER (WHERE NOT is_late)", after=last_step))
         .select(

@@ -5,16 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.functions.changes import apply_position
+from tallydesk.functions.changes import APPLY_POSITION
 from tallydesk.functions.expressions import identifier, named
-from tallydesk.operators.joins import union_all
-from tallydesk.operators.replay import (
-    ANY_EXTENT,
-    Extent,
-    keep_keys,
-    with_key_values,
-    without_deletes,
-)
+from tallydesk.operators.joins import keep_keys, union_all
+from tallydesk.operators.replay import with_key_values, without_deletes
 from tallydesk.plans.star import DeliveredStar
 from tallydesk.schema import CHANGE_COLUMNS, Table
 from tallydesk.sources.deliveries import change_file_path
@@ -22,7 +16,7 @@ from tallydesk.sources.formats import write_table
 from tallydesk.sources.workspace import materialize
 
 
-def net_changes(history: DataFrame, key: str, extent: Extent = ANY_EXTENT) -> DataFrame:
+def net_changes(history: DataFrame, key: str) -> DataFrame:
     """The fewest changes that take a history's snapshot to its current rows.
 
     A key's rows are compared as multisets of typed values. New keys give their rows as adds, keys
@@ -30,9 +24,9 @@ def net_changes(history: DataFrame, key: str, extent: Extent = ANY_EXTENT) -> Da
     snapshot's keys that have changes are compared cell by cell.
     """
     values = [identifier(name) for name in history.columns if name not in CHANGE_COLUMNS]
-    placed = history.withColumn("_position", apply_position(extent.file_names))
+    placed = history.withColumn("_position", F.expr(APPLY_POSITION))
     summarized = with_key_values(
-        placed, key, extent, _last="max(_position)", _in_snapshot="bool_or(action IS NULL)"
+        placed, key, _last="max(_position)", _in_snapshot="bool_or(action IS NULL)"
     )
     before_and_after = summarized.where("IF(action IS NULL, _position < _last, _position = _last)")
     ends = materialize(before_and_after.select(*values, "action", "_in_snapshot"))
@@ -42,7 +36,7 @@ def net_changes(history: DataFrame, key: str, extent: Extent = ANY_EXTENT) -> Da
     differing = without_deletes(old_keys).groupBy(*values).agg(*surplus).where("_surplus != 0")
     changes = {
         "add": without_deletes(new_keys).select(*values),
-        "update": keep_keys(old_keys.where("action != 'delete'"), differing, key).select(*values),
+        "update": keep_keys(old_keys.where("action != 'delete'"), differing, [key]).select(*values),
         "delete": old_keys.where("action = 'delete'").select(key).distinct(),
     }
     return union_all(rows.withColumn("action", F.lit(action)) for action, rows in changes.items())
@@ -51,5 +45,5 @@ def net_changes(history: DataFrame, key: str, extent: Extent = ANY_EXTENT) -> Da
 def write_net_change_file(source: DeliveredStar, table: Table, folder: str) -> str:
     """Write a table's `net_changes` as a change file of the CSV layout, and return its path."""
     path = change_file_path(folder, f"{table.name}_net.csv")
-    write_table(net_changes(source.history(table), table.key, source.extent(table)), path, "UTC")
+    write_table(net_changes(source.history(table), table.key), path, "UTC")
     return path

@@ -6,11 +6,15 @@ to choose the folder, the format or the months.
 
 from __future__ import annotations
 
+from datetime import datetime
+from zoneinfo import ZoneInfo
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.functions.changes import month_code_of
+from tallydesk.functions.times import LOCAL_ZONE
 from tallydesk.operators.joins import union_all
 from tallydesk.plans import answers, exports, final_tables, report, uploads
 from tallydesk.plans.final_tables import final_path, publish_final_tables, read_final_table
@@ -18,11 +22,13 @@ from tallydesk.plans.gate import InvalidActionsError
 from tallydesk.plans.incremental import StoredStar, StoredTable, backfill
 from tallydesk.plans.net_changes import write_net_change_file
 from tallydesk.plans.report_refresh import MonthlyReport, month_in
+from tallydesk.plans.retention import purge_expired
 from tallydesk.plans.star import DeliveredStar, open_star
 from tallydesk.schema import AGENTS, CATEGORIES, CENTERS, INTERACTIONS, NUMBER, TABLES, TEXT, Table
 from tallydesk.session import in_parallel
+from tallydesk.sources.csv_export import export_as_csv
 from tallydesk.sources.csv_files import read_csv
-from tallydesk.sources.deliveries import CsvDeliveries, export_as_csv, open_deliveries
+from tallydesk.sources.deliveries import CsvDeliveries, open_deliveries
 from tallydesk.sources.files import join
 from tallydesk.sources.formats import FORMATS, read_table
 from tallydesk.sources.inbox import read_inbox
@@ -30,6 +36,7 @@ from tallydesk.sources.workspace import new_folder
 
 # The change files that complete the first quarter of 2025; the snapshots end with January.
 FIRST_QUARTER = "202502, 202503"
+RETENTION_CUTOFF = datetime(2025, 1, 1, tzinfo=ZoneInfo(LOCAL_ZONE))
 
 _GATE_SCHEMA = pa.schema(
     {
@@ -161,7 +168,7 @@ def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = open_deliveries(spark, data_dir, skipped_months=max(codes, default=""))
     stored = MonthlyReport(spark, new_folder(spark, "report-refresh"))
     stored.refresh(DeliveredStar(earlier))
-    changed = stored.refresh(source)
+    changed = stored.refresh(source).months
     return stored.read().withColumn("month_changed", month_in(changed))
 
 
@@ -183,8 +190,8 @@ def merge_inbox_files(
     spark: SparkSession, data_dir: str, shown: tuple[str, ...] = ("queue_name", "notes")
 ) -> DataFrame:
     """Merge the CSV uploads into the interactions; return them with the new columns ``shown``."""
-    history = open_star(spark, data_dir).history(INTERACTIONS)
-    path = uploads.merge_uploads(history, read_inbox(spark, data_dir), new_folder(spark, "inbox"))
+    current = open_star(spark, data_dir).current(INTERACTIONS)
+    path = uploads.merge_uploads(current, read_inbox(spark, data_dir), new_folder(spark, "inbox"))
     merged = read_table(spark, path, {})
     absent = {name: F.lit(None).cast(TEXT) for name in shown if name not in merged.columns}
     return merged.withColumns(absent).select(*INTERACTIONS.columns, *shown, "source_file")
@@ -235,6 +242,13 @@ def unknown_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, exports.publish_text_export(open_star(spark, data_dir), out_dir))
 
 
+def purge_expired_interactions(
+    spark: SparkSession, data_dir: str, cutoff: datetime = RETENTION_CUTOFF
+) -> DataFrame:
+    """Copy the deliveries without the interactions that ended before ``cutoff``; count per file."""
+    return purge_expired(spark, data_dir, cutoff, new_folder(spark, "purged")).counts()
+
+
 def _as_csv(spark: SparkSession, data_dir: str) -> str:
     """A folder with the same deliveries in the CSV layout."""
     deliveries = open_deliveries(spark, data_dir)

@@ -7,14 +7,16 @@ category restates every month without touching an interaction.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.functions.expressions import named
 from tallydesk.functions.measures import with_month_and_call_flag
 from tallydesk.functions.times import LOCAL_ZONE
-from tallydesk.operators.replay import current_rows, revisions
-from tallydesk.plans.incremental import StoredTable
+from tallydesk.operators.replay import revisions, without_deletes
+from tallydesk.plans.incremental import Intake, StoredStar, StoredTable
 from tallydesk.plans.report import (
     REPORTED_COLUMNS,
     TOTAL_KEYS,
@@ -31,13 +33,16 @@ from tallydesk.schema import (
     NUMBER,
     REPORT_COLUMNS,
     TEXT,
+    Table,
 )
-from tallydesk.session import together
+from tallydesk.session import in_parallel
 from tallydesk.sources.files import join
 from tallydesk.sources.formats import read_parquet_or_empty
 from tallydesk.sources.store import Layered, summed
 from tallydesk.sources.workspace import materialize
 
+REPORTED_TABLES = (CENTERS, CATEGORIES, INTERACTIONS)
+
 # Minutes are summed as decimals, so that taking a row back leaves no rounding error behind.
 # ``excess_minutes`` holds whatever a decimal cannot, and is 0 for any plausible duration.
 _TOTALS = summed(
@@ -66,15 +71,15 @@ class TotalledInteractions(StoredTable):
         if self._zone != zone:
             raise ValueError(f"{folder} holds totals by the months of {self._zone}, not {zone}")
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        is_first, earlier = self.store.is_unwritten("rows"), self.history()
-        arrived = super().stage(rows)
-        if is_first:
-            current = current_rows(arrived, self.table.key, self.extent)
-            revised = current.withColumn("weight", F.lit(1))
+    def _add_layer(self, rows: DataFrame) -> DataFrame:
+        earlier = self.store.layers("rows")
+        arrived = super()._add_layer(rows)
+        if earlier:
+            both = (earlier.matching(arrived), arrived)
+            needed = (part.select(*REPORTED_COLUMNS, *CHANGE_COLUMNS) for part in both)
+            revised = revisions(*needed, self.table.key)
         else:
-            both = (part.select(*REPORTED_COLUMNS, *CHANGE_COLUMNS) for part in (earlier, arrived))
-            revised = revisions(*both, self.table.key, self.extent)
+            revised = without_deletes(arrived).withColumn("weight", F.lit(1))
         self.store.stage("totals", _TOTALS.fold(self._corrections(revised)))
         return arrived
 
@@ -101,37 +106,47 @@ class TotalledInteractions(StoredTable):
         return repair_and_summarize(totals, centers, categories)
 
 
-class MonthlyReport:
-    """A report stored in ``folder``, one partition per month, beside the state to refresh it."""
+class Refresh(NamedTuple):
+    """The months that a refresh rewrote, and the files that it took in."""
+
+    months: set[str | None]
+    files: Intake
+
+
+class MonthlyReport(StoredStar):
+    """A report stored in ``folder``, one partition per month, beside the tables that it needs."""
 
     def __init__(self, spark: SparkSession, folder: str, zone: str = LOCAL_ZONE) -> None:
-        self._spark = spark
-        self._state = join(folder, "state")
+        super().__init__(spark, join(folder, "state"))
         self._zone = zone
         self.path = join(folder, "support_report.parquet")
 
+    def table(self, table: Table) -> StoredTable:
+        if table is INTERACTIONS:
+            return TotalledInteractions(self.spark, join(self._folder, table.name), self._zone)
+        return super().table(table)
+
     def read(self) -> DataFrame:
         """The stored report; it has no rows before the first `refresh`."""
-        return read_parquet_or_empty(self._spark, self.path, REPORT_COLUMNS)
+        return read_parquet_or_empty(self.spark, self.path, REPORT_COLUMNS)
 
-    def refresh(self, source: DeliveredStar) -> set[str | None]:
-        """Take in the files not seen before, and rewrite and return only the months that changed.
+    def refresh(self, source: DeliveredStar) -> Refresh:
+        """Take in the files that are new or have changed, and rewrite only the months affected.
 
-        Changes are found by comparing with what is stored, so a refresh that was interrupted is
+        Those are found by comparing with what is stored, so a refresh that was interrupted is
         completed by the next, and repeating one leaves the report untouched.
         """
-        interactions = TotalledInteractions(self._spark, self._state, self._zone)
-        _, centers, categories = together(
-            self._spark,
-            lambda: interactions.catch_up(source),
-            lambda: materialize(source.final(CENTERS)),
-            lambda: materialize(source.final(CATEGORIES)),
-        )
-        report = materialize(interactions.report(centers, categories))
+
+        def catch_up(table: Table) -> Intake:
+            return self.table(table).catch_up(source)
+
+        intakes = in_parallel(self.spark, catch_up, REPORTED_TABLES)
+        labels = in_parallel(self.spark, self.final, (CENTERS, CATEGORIES))
+        report = materialize(self.table(INTERACTIONS).report(*labels))
         changed = _months_of(report_differences(self.read(), report))
         if changed:
             self._replace(changed, report.where(month_in(changed)))
-        return changed
+        return Refresh(changed, {name: n for intake in intakes for name, n in intake.items()})
 
     def _replace(self, months: set[str | None], rows: DataFrame) -> None:
         writer = rows.write.partitionBy("month").option("partitionOverwriteMode", "dynamic")

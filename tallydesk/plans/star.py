@@ -1,24 +1,24 @@
 """The star schema's current and final rows.
 
-Asking for the rows of a large table already runs the aggregate that finds each key's last step.
+Asking for a table's rows already runs the aggregate that finds each key's last step.
 The rest of the plan is lazy.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallydesk.functions.cells import read_cell, read_cells
 from tallydesk.functions.measures import with_measures
 from tallydesk.functions.times import LOCAL_ZONE
 from tallydesk.operators.joins import union_all
-from tallydesk.operators.repair import fill_unknown, repair_ids
-from tallydesk.operators.replay import Extent, current_rows, has_upserts, valid_changes
-from tallydesk.schema import CHANGE_COLUMNS, DIMENSIONS, INTERACTIONS, Table
+from tallydesk.operators.repair import fill_unknown, find_orphans, replace_orphans
+from tallydesk.operators.replay import has_upserts, replay, valid_changes
+from tallydesk.schema import CHANGE_COLUMNS, CONTACT_LOG, DIMENSIONS, INTERACTIONS, Table, text_ddl
+from tallydesk.session import empty_frame, in_parallel, once, together
 from tallydesk.sources.deliveries import Deliveries, open_deliveries
 
 
@@ -37,12 +37,8 @@ class StarSchema(ABC):
         """Whether the table ever had an add or update. Only then are its blanks filled."""
 
     @abstractmethod
-    def extent(self, table: Table) -> Extent:
-        """What is known of the table's history without replaying it."""
-
     def surviving(self, table: Table) -> DataFrame:
         """The current rows, each with the ``action`` and ``file_name`` that brought it."""
-        return current_rows(self.history(table), table.key, self.extent(table))
 
     def current(self, table: Table) -> DataFrame:
         """The snapshot with all changes applied."""
@@ -67,15 +63,18 @@ class StarSchema(ABC):
         This is done once, after all changes, because a fact may arrive months before the dimension
         row it points to.
         """
+        orphans = self.orphans()
         for dimension in DIMENSIONS:
             if dimension.key in interactions.columns:
-                known = self.for_lookup(dimension, self.current(dimension))
-                interactions = repair_ids(interactions, known, dimension.key)
+                interactions = replace_orphans(interactions, orphans, dimension.key)
         return interactions
 
-    def for_lookup(self, dimension: Table, rows: DataFrame) -> DataFrame:
-        """Have the ``rows`` of a dimension broadcast if its files are measured as small."""
-        return F.broadcast(rows) if self.extent(dimension).is_small else rows
+    def orphans(self) -> DataFrame:
+        """The ids that interactions ever had and that their dimension lacks now."""
+        current = in_parallel(self.spark, self.current, DIMENSIONS)
+        dimensions = {table.key: rows for table, rows in zip(DIMENSIONS, current)}
+        all_keys = empty_frame(self.spark, text_ddl(dimensions))
+        return find_orphans(union_all([self.history(INTERACTIONS), all_keys]), dimensions)
 
     def fill(self, table: Table, rows: DataFrame) -> DataFrame:
         """Show the blank text cells of ``rows`` as ``Unknown`` if the table `fills_blanks`."""
@@ -93,7 +92,7 @@ class DeliveredStar(StarSchema):
         """The table's typed snapshot."""
         return read_cells(self.deliveries.snapshot(table), table.columns)
 
-    def changes(self, table: Table, file_names: list[str] | None = None) -> DataFrame:
+    def changes(self, table: Table, file_names: Sequence[str] | None = None) -> DataFrame:
         """The typed valid changes of all the table's files, or of those named."""
         if file_names is None:
             log = self.deliveries.change_log(table)
@@ -101,34 +100,51 @@ class DeliveredStar(StarSchema):
             log = self.deliveries.change_files(table, file_names)
         return read_cells(valid_changes(log), table.columns)
 
-    def history_as_delivered(self, table: Table) -> DataFrame:
-        """The table's history with only its key read.
+    def contact_log(self) -> DataFrame:
+        """The switchboard's typed log."""
+        return read_cells(self.deliveries.contact_log(), CONTACT_LOG.columns)
 
-        A small table gives too few scan tasks to occupy the cluster. It is partitioned by key
-        here, ahead of the costly reading of its cells, and a replay needs no further shuffle.
-        """
-        changes = valid_changes(self.deliveries.change_log(table))
-        rows = union_all([self.deliveries.snapshot(table), changes])
-        keyed = rows.withColumn(table.key, read_cell(table.key))
-        return keyed.repartition(table.key) if self.deliveries.is_small(table) else keyed
+    def history_as_delivered(self, table: Table) -> DataFrame:
+        """The table's history with only its key read."""
+        return union_all(self._keyed(table))
 
     def history(self, table: Table) -> DataFrame:
         return read_other_cells(self.history_as_delivered(table), table)
 
+    @once
     def surviving_as_delivered(self, table: Table) -> DataFrame:
         """The `surviving` rows with only their key read. Superseded rows are never read further."""
-        return current_rows(self.history_as_delivered(table), table.key, self.extent(table))
+        return replay(*self._keyed(table), table.key)
 
     def surviving(self, table: Table) -> DataFrame:
         return read_other_cells(self.surviving_as_delivered(table), table)
 
+    @once
     def fills_blanks(self, table: Table) -> bool:
         return has_upserts(valid_changes(self.deliveries.change_log(table)))
 
-    def extent(self, table: Table) -> Extent:
-        if self.deliveries.is_small(table):
-            return Extent(is_small=True)
-        return Extent(file_names=self.deliveries.file_names(table))
+    @once
+    def orphans(self) -> DataFrame:
+        return super().orphans()
+
+    def final(self, table: Table) -> DataFrame:
+        self.prepare(table)
+        return super().final(table)
+
+    def prepare(self, table: Table) -> None:
+        """Run the small jobs on which the table's `final` rows depend side by side."""
+        jobs = [lambda: self.surviving_as_delivered(table), lambda: self.fills_blanks(table)]
+        together(self.spark, *jobs, *([self.orphans] if table is INTERACTIONS else []))
+
+    @once
+    def _keyed(self, table: Table) -> list[DataFrame]:
+        """The snapshot and the valid changes, with only the key read."""
+        parts = together(
+            self.spark,
+            lambda: self.deliveries.snapshot(table),
+            lambda: valid_changes(self.deliveries.change_log(table)),
+        )
+        return [part.withColumn(table.key, read_cell(table.key)) for part in parts]
 
 
 def read_other_cells(rows: DataFrame, table: Table) -> DataFrame:

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.functions.expressions import literals
-from tallydesk.operators.joins import union_all
-from tallydesk.operators.replay import current_rows, invalid_changes, valid_changes
+from tallydesk.functions.cells import MISSING_TOKENS
+from tallydesk.functions.expressions import identifier, literal, literals
+from tallydesk.operators.replay import invalid_changes, replay, valid_changes
 from tallydesk.schema import CHANGE_COLUMNS, INTERACTIONS
 from tallydesk.session import in_parallel
 from tallydesk.sources.files import join
 from tallydesk.sources.formats import write_table
 from tallydesk.sources.inbox import (
+    IS_MERGEABLE,
+    UNDECLARED,
     UPLOAD_COLUMNS,
     csv_rows,
     csv_uploads,
@@ -26,11 +28,6 @@ from tallydesk.sources.inbox import (
 )
 from tallydesk.sources.workspace import materialize
 
-# More distinct header names than this means that data lines are being taken for headers.
-MAX_EXTRA_COLUMNS = 1000
-
-_MERGEABLE = f"array_contains(columns, '{INTERACTIONS.key}') AND array_contains(columns, 'action')"
-
 
 def set_aside_path(out_dir: str, what: str) -> str:
     """Where the lines, changes or files that could not be used are listed."""
@@ -51,30 +48,24 @@ def load_json_uploads(inbox: DataFrame, out_dir: str) -> DataFrame:
     return json_rows(files)
 
 
-def merge_uploads(history: DataFrame, inbox: DataFrame, out_dir: str) -> str:
-    """Apply the CSV uploads on top of the interactions' history; return where the table is written.
+def merge_uploads(current: DataFrame, inbox: DataFrame, out_dir: str) -> str:
+    """Apply the CSV uploads on top of the current interactions; return where the table is written.
 
     Every undeclared column of their headers widens the table, as text. ``source_file`` names the
     upload that brought a row. Files without the key or ``action``, overlong lines and invalid
     changes are set aside.
     """
     files = csv_uploads(inbox)
-    mergeable = files.where(_MERGEABLE)
-    extra_columns = column_names(_extra_headers(mergeable), history.columns)
-    rows = materialize(csv_rows(mergeable, extra_columns))
-
-    # A leading digit puts every upload after every regular change file, so one replay does both.
-    ordered = union_all(
-        part.withColumn("file_name", F.expr(f"'{place}' || file_name"))
-        for place, part in enumerate([history, valid_changes(rows)])
-    )
-    source_file = F.expr("IF(startswith(file_name, '1'), substr(file_name, 2), NULL)")
-    merged = current_rows(ordered, INTERACTIONS.key).withColumn("source_file", source_file)
+    mergeable = files.where(IS_MERGEABLE)
+    headers = mergeable.selectExpr(f"explode({UNDECLARED})").distinct().collect()
+    rows = materialize(csv_rows(mergeable, with_extras=True))
+    merged = replay(current, valid_changes(rows), INTERACTIONS.key)
+    widened = _with_extra_columns(merged, column_names((h for (h,) in headers), current.columns))
 
     path = join(out_dir, f"{INTERACTIONS.name}_merged.parquet")
-    unmergeable = files.where(f"({_MERGEABLE}) IS NOT TRUE").select("file_name", "columns")
+    unmergeable = files.where(f"({IS_MERGEABLE}) IS NOT TRUE").select("file_name", "columns")
     outputs = {
-        path: merged.drop(*CHANGE_COLUMNS),
+        path: widened.withColumn("source_file", F.col("file_name")).drop(*CHANGE_COLUMNS),
         set_aside_path(out_dir, "files"): unmergeable,
         set_aside_path(out_dir, "overlong_lines"): overlong_lines(mergeable),
         set_aside_path(out_dir, "invalid_changes"): invalid_changes(rows),
@@ -103,9 +94,11 @@ def column_names(headers: Iterable[str], existing: Iterable[str]) -> dict[str, s
     return names
 
 
-def _extra_headers(files: DataFrame) -> list[str]:
-    undeclared = f"explode(array_except(columns, array({literals(UPLOAD_COLUMNS)})))"
-    found = files.selectExpr(undeclared).distinct().take(MAX_EXTRA_COLUMNS + 1)
-    if len(found) > MAX_EXTRA_COLUMNS:
-        raise ValueError(f"the uploads have more than {MAX_EXTRA_COLUMNS} undeclared columns")
-    return [name for (name,) in found]
+def _with_extra_columns(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Spread the map ``_extras``, in which undeclared cells pass through a replay, over columns."""
+    given = f"map_filter(_extras, (name, cell) -> cell NOT IN ({literals(MISSING_TOKENS)}))"
+    columns = {name: identifier(name) for name in rows.columns if name != "_extras"}
+    for header, name in names.items():
+        cell = f"coalesce(_extras[{literal(header)}], string({columns.get(name, 'NULL')}))"
+        columns[name] = f"{cell} AS {identifier(name)}"
+    return rows.withColumn("_extras", F.expr(given)).selectExpr(*columns.values())

@@ -80,6 +80,21 @@ INTERACTIONS = Table(
     },
 )
 
+# The switchboard's record of who made each contact and how long calls waited. It has no changes.
+CONTACT_LOG = Table(
+    "contact_log",
+    key="contact_id",
+    columns={
+        "contact_id": COUNT,
+        "interaction_id": TEXT,
+        "customer_id": COUNT,
+        "contact_center_id": TEXT,
+        "queued_at": TIME,
+        "left_queue_at": TIME,
+        "outcome": TEXT,
+    },
+)
+
 # Interactions point at each dimension through a column named like the dimension's key.
 DIMENSIONS = (AGENTS, CENTERS, CATEGORIES)
 TABLES = (*DIMENSIONS, INTERACTIONS)

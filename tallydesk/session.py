@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-from typing import TypeVar
+from functools import partial, wraps
+from threading import Lock
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,21 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def once(method: Callable[..., Result]) -> Callable[..., Result]:
+    """Have a method compute its result once per object and arguments, even if threads ask at once."""
+
+    @wraps(method)
+    def remembered(owner: Any, *arguments: Any) -> Result:
+        calls = vars(owner).setdefault("_calls", {})
+        lock, results = calls.setdefault((method, arguments), (Lock(), []))
+        with lock:
+            if not results:
+                results.append(method(owner, *arguments))
+        return results[0]
+
+    return remembered
+
+
 def together(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
     """Call independent ``tasks`` at once, so that their small jobs do not leave the cluster idle.
 

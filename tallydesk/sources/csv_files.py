@@ -7,38 +7,36 @@ Each table's header is therefore read first, and only tables of equal layout sha
 from __future__ import annotations
 
 import csv
-import logging
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from contextlib import closing
-from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from tallydesk.functions.expressions import literals, named, select_once
 from tallydesk.operators.joins import union_all
-from tallydesk.schema import require_columns, text_ddl
+from tallydesk.schema import require_columns
 from tallydesk.session import in_parallel
-from tallydesk.sources.csv_records import data_records, files_with_open_quotes
-from tallydesk.sources.files import Files, literal_path
+from tallydesk.sources.csv_records import cells_of, records_of, split_files, whole_files
+from tallydesk.sources.files import Files
 
-log = logging.getLogger(__name__)
+# A file up to this size is read whole by one task. A larger one is shared between tasks, at the
+# price of a second scan. Both give the same rows.
+WHOLE_FILE_BYTES = 64 << 20
 
-# A larger file is worth an extra scan to learn whether several tasks can share it.
-LARGE_FILE_BYTES = 256 << 20
-
-# RFC 4180: a quote inside a quoted cell is doubled. Outer spaces belong to the value.
-CSV_DIALECT = {
+# RFC 4180: a quote inside a quoted cell is doubled. Outer spaces belong to the value. Parts of
+# this many rows are normally small enough to be read whole.
+_WRITER_OPTIONS = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "maxRecordsPerFile": "250000",
 }
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-_TABLE_NAME = "_table_name"
 
 
 class _Layout(NamedTuple):
@@ -47,75 +45,65 @@ class _Layout(NamedTuple):
     has_large_file: bool
 
     @property
-    def schema(self) -> StructType:
-        return StructType([StructField(name, StringType()) for name in self.header])
+    def columns(self) -> list[str]:
+        """The header's names, with a blank one replaced by its position."""
+        return [name or f"column_{place}" for place, name in enumerate(self.header, start=1)]
 
 
 def csv_writer(frame: DataFrame) -> DataFrameWriter:
     """A writer whose CSV keeps spaces, quotes, backslashes and line breaks as they are."""
-    return frame.write.format("csv").options(**CSV_DIALECT)
+    return frame.write.format("csv").options(**_WRITER_OPTIONS)
 
 
 def read_csv(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
-    """One table with every cell as text. Raises if a required column is absent."""
-    return _scan(spark, [path], _inspect(spark, path, required)).drop(_TABLE_NAME)
+    """One table with every cell as text, empty ones null. Raises if a required column is absent."""
+    return _scan(spark, [path], _inspect(spark, path, required))
 
 
 def read_named_csvs(
-    spark: SparkSession, paths: Sequence[str], required: Sequence[str] = ()
+    spark: SparkSession,
+    paths: Sequence[str],
+    required: Sequence[str] = (),
+    named_within: str | None = None,
 ) -> DataFrame:
-    """Several tables aligned by column name, each row with its table's name in ``file_name``."""
+    """Several tables aligned by column name, each row with its table's name in ``file_name``.
+
+    If some paths are single parts of tables, ``named_within`` is the name of the tables' folder.
+    """
     alike = defaultdict(list)
     layouts = in_parallel(spark, lambda path: _inspect(spark, path, required), paths)
     for path, layout in zip(paths, layouts):
         if "file_name" in map(str.lower, layout.header):
             raise ValueError(f"{path} has a column file_name, which is reserved")
         alike[layout].append(path)
-    rows = union_all(_scan(spark, group, layout) for layout, group in alike.items())
-    return rows.withColumnRenamed(_TABLE_NAME, "file_name")
-
-
-def table_name(file_uri: str, is_folder: bool) -> Column:
-    """The name of the file at the SQL expression ``file_uri``, or of the folder it is a part of."""
-    depth = 2 if is_folder else 1
-    name = f"substring_index(substring_index({file_uri}, '/', -{depth}), '/', 1)"
-    return F.expr(f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})")
-
-
-def _scan(spark: SparkSession, paths: Sequence[str], layout: _Layout) -> DataFrame:
-    """Read tables of one layout, giving each large file to several tasks."""
-    if not layout.has_large_file:
-        return _parse_files(spark, paths, layout)
-    found = files_with_open_quotes(spark, paths).select(table_name("file", layout.is_folder))
-    names = {name for (name,) in found.distinct().collect()}
-    multi_line = [path for path in paths if PurePosixPath(path).name in names]
-    single_line = [path for path in paths if path not in multi_line]
-    scans = [_parse_files(spark, single_line, layout, by_line=True)] if single_line else []
-    if multi_line:
-        scans.append(_parse_records(spark, multi_line, layout))
-    return union_all(scans)
+    return union_all(
+        _scan(spark, group, layout, _table_name(layout, named_within).alias("file_name"))
+        for layout, group in alike.items()
+    )
 
 
-def _parse_files(
-    spark: SparkSession, paths: Sequence[str], layout: _Layout, by_line: bool = False
-) -> DataFrame:
-    """Spark checks the headers of a folder's parts as it reads them."""
-    reader = spark.read.schema(layout.schema).options(
-        **CSV_DIALECT, multiLine=not by_line, enforceSchema=not layout.is_folder
-    )
-    rows = reader.csv(list(map(literal_path, paths)))
-    return rows.withColumn(_TABLE_NAME, table_name("_metadata.file_path", layout.is_folder))
+def _table_name(layout: _Layout, folder: str | None) -> Column:
+    start = (f"/{folder}/", -1) if folder else ("/", -2 if layout.is_folder else -1)
+    name = F.substring_index(F.substring_index("file", *start), "/", 1)
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def _parse_records(spark: SparkSession, paths: Sequence[str], layout: _Layout) -> DataFrame:
-    records = data_records(spark, paths)
-    if records is None:
-        log.warning("stray quotes in %s: each file is read by one task", ", ".join(paths))
-        return _parse_files(spark, paths, layout)
-    places = text_ddl(f"cell_{place}" for place in range(len(layout.header)))
-    cells = F.inline(F.array(F.from_csv("record", places, CSV_DIALECT)))
-    rows = records.select(cells, table_name("file", layout.is_folder))
-    return rows.toDF(*layout.header, _TABLE_NAME)
+def _scan(spark: SparkSession, paths: Sequence[str], layout: _Layout, *of_file: Column) -> DataFrame:
+    """The cells of tables of one layout. A part with another header fails the scan."""
+    pieces = (split_files if layout.has_large_file else whole_files)(spark, paths)
+    cut = select_once(pieces, "file", "has_header", *named(records=records_of("text")), *of_file)
+    carried = cut.columns[3:]
+    data = f"""
+        CASE
+            WHEN NOT has_header OR size(records) = 0 THEN records
+            WHEN {cells_of("records[0]")} = array({literals(layout.header)})
+                THEN slice(records, 2, size(records))
+            ELSE raise_error(file || ' has another header than the other parts of its table')
+        END"""
+    records = cut.selectExpr(f"explode({data}) AS record", *carried)
+    rows = select_once(records, *named(cells=cells_of("record")), *carried)
+    cells = {name: f"nullif(get(cells, {place}), '')" for place, name in enumerate(layout.columns)}
+    return rows.select(*named(**cells), *carried)
 
 
 def _inspect(spark: SparkSession, path: str, required: Iterable[str]) -> _Layout:
@@ -124,21 +112,20 @@ def _inspect(spark: SparkSession, path: str, required: Iterable[str]) -> _Layout
     if not parts:
         raise FileNotFoundError(f"there is no CSV file at {path}")
     largest = max(parts, key=lambda part: part.size)
-    header = _header(files, largest.path)
-    require_columns(header, required, path)
-    if len({name.lower() for name in header}) < len(header):
-        raise ValueError(f"{path} has several columns of the same name")
     is_folder = files.exists(f"{path}/{largest.name}")
-    return _Layout(header, is_folder, largest.size > LARGE_FILE_BYTES)
+    layout = _Layout(_header(files, largest.path), is_folder, largest.size > WHOLE_FILE_BYTES)
+    require_columns(layout.columns, required, path)
+    if len({name.lower() for name in layout.columns}) < len(layout.columns):
+        raise ValueError(f"{path} has several columns of the same name")
+    return layout
 
 
 def _header(files: Files, path: str) -> tuple[str, ...]:
-    """The names in a file's first non-empty line; a blank name is replaced by its position."""
+    """The names in a file's first non-empty line."""
     head = b""
     with closing(files.chunks(path)) as chunks:
         for chunk in chunks:
             head = (head + chunk).removeprefix(_BYTE_ORDER_MARK).lstrip(b"\r\n")
             if re.search(b"[\r\n]", head):
                 break
-    names = next(csv.reader(line.decode() for line in head.splitlines()[:1]), [])
-    return tuple(name or f"column_{place}" for place, name in enumerate(names, start=1))
+    return tuple(next(csv.reader(line.decode() for line in head.splitlines()[:1]), []))

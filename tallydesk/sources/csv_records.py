@@ -1,78 +1,158 @@
-"""Cutting large CSV files into records in parallel, although quoted cells hold line breaks.
+"""The one rule by which CSV text becomes records and cells, and cutting large files up for it.
 
-Spark gives such a file to a single task, because a line does not show whether it lies inside a
-quoted cell. The lines with an odd number of quotes do: they alternately open and close one. So
-they are counted per block of the file, and each block then places its own lines.
+The rule is that of Python's ``csv`` module. A quote opens a quoted cell only at the start of a
+cell. Inside, a doubled quote is a quote and line breaks are text. Outside, CR, LF and CRLF all end
+a record, and empty records are skipped.
+
+It is applied to *pieces*: stretches of a ``file``'s ``text`` that hold whole records, one of which
+``has_header``. How a file is cut into pieces therefore never changes its rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydesk.functions.expressions import named
-from tallydesk.operators.joins import join_on, union_all
+from tallydesk.functions.expressions import literal, named
+from tallydesk.operators.joins import union_all
 from tallydesk.sources.files import literal_path
 from tallydesk.sources.workspace import materialize
 
-# A line of whole cells, quoted or plain, and then a quoted cell that it leaves open.
-_OPENS_A_CELL = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",]*+),)*+"(?:[^"]++|"")*+\z'
+_INSIDE = '(?:[^"]++|"")*+'
+_RECORD = literal(rf'(?:[^"\r\n]++|(?<![^,\r\n])"{_INSIDE}"?+|")++')
+_CELL = literal(f',(?:"({_INSIDE})"?+)?+([^,]*+)')
+_ENDS_INSIDE = literal(rf'\A(?:[^"]++|(?<![^,\r])"{_INSIDE}"|(?<=[^,\r])")*+"')
 
+_BYTE_ORDER_MARK = literal("\ufeff")
 
-def files_with_open_quotes(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each ``file`` that has a line with an odd number of quotes. In others, lines are records."""
-    return _lines(spark, paths).where("turns = 1").select("file").distinct()
 
+def records_of(text: str) -> str:
+    """SQL that cuts a piece into an array of records."""
+    return f"regexp_extract_all({text}, {_RECORD}, 0)"
 
-def data_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame | None:
-    """Each ``record`` after its ``file``'s header; None if stray quotes make counting unsafe."""
-    lines = materialize(_placed(_lines(spark, paths)))
-    opens = F.expr("turns = 1 AND turns_before % 2 = 0")
-    is_stray = ~F.col("text").rlike(_OPENS_A_CELL) | F.expr("turns_before + 1 = turns_in_file")
-    if not lines.where(opens & is_stray).isEmpty():
-        return None
 
-    is_whole = F.expr("turns = 0 AND turns_before % 2 = 0")
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    rejoined = (
-        lines.where(~is_whole)
-        .groupBy("file", F.expr("turns_before DIV 2"))
-        .agg(F.array_join(in_order["text"], "\n").alias("text"))
-    )
-    records = union_all([lines.where(is_whole & F.col("is_data")), rejoined])
-    return records.select("file", F.regexp_replace("text", r"\r\z", "").alias("record"))
+def cells_of(record: str) -> str:
+    """SQL that cuts a record into an array of unquoted cells."""
+    quoted, rest = (f"regexp_extract_all(',' || {record}, {_CELL}, {group})" for group in (1, 2))
+    return f"""IF(
+        contains({record}, '"'),
+        zip_with({quoted}, {rest}, (quoted, rest) -> replace(quoted, '""', '"') || rest),
+        split({record}, ','))"""
+
 
+def whole_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each file as one piece, less a byte order mark. It must fit in one task."""
+    unmarked = f"IF(startswith(value, {_BYTE_ORDER_MARK}), substr(value, 2), value)"
+    files = spark.read.text(list(map(literal_path, paths)), wholetext=True)
+    return files.select(*named(file="_metadata.file_path", text=unmarked, has_header="true"))
 
-def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each line's place and ``text``; ``turns`` is 1 if it opens or closes a quoted cell."""
-    return spark.read.text(list(map(literal_path, paths)), lineSep="\n").select(
+
+def split_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Files of any size as pieces that many tasks share: lines, or the lines of one long record.
+
+    A line does not show whether it lies inside a quoted cell. A first scan therefore notes what
+    each line with quotes would do in either case. Only lines inside open quotes are then shuffled.
+    """
+    lines = spark.read.text(list(map(literal_path, paths)), lineSep="\n").select(
         *named(
             file="_metadata.file_path",
             block="_metadata.file_block_start",
+            block_bytes="_metadata.file_block_length",
+            file_bytes="_metadata.file_size",
             line="monotonically_increasing_id()",
             text="value",
-            turns="""(octet_length(value) - octet_length(replace(value, '"'))) % 2""",
         )
     )
+    blocks = materialize(_blocks(lines))
+    firsts = blocks.groupBy("file").agg(
+        *named(
+            header="min_by(first_filled, IF(first_filled IS NULL, NULL, block))",
+            block_bytes="max(block_bytes)",
+            opens="bool_or(exists(marks, mark -> mark.from_outside))",
+        )
+    )
+    found = firsts.collect()
+    split_bytes = max(file.block_bytes for file in found)
+    is_header = F.col("line").isin([file.header for file in found if file.header is not None])
+    # Lines are numbered alike in every scan, provided that Spark cuts the same blocks.
+    has_header = F.when(
+        F.expr(f"block_bytes = least({split_bytes}L, file_bytes - block)"), is_header
+    ).otherwise(F.raise_error("the split size changed; set spark.sql.files.minPartitionNum"))
+    lines = lines.withColumn("has_header", has_header)
+    if not any(file.opens for file in found):
+        return lines.select("file", "text", "has_header")
+
+    held = materialize(_lines_in_quotes(blocks))
+    rejoined = (
+        lines.join(held, "line")
+        .groupBy("file", "record")
+        .agg(
+            *named(
+                text="array_join(sort_array(collect_list(struct(block, line, text))).text, chr(10))",
+                has_header="bool_or(has_header)",
+            )
+        )
+    )
+    pieces = union_all([lines.join(held, "line", "left_anti"), rejoined])
+    return pieces.select("file", "text", "has_header")
 
 
-def _placed(lines: DataFrame) -> DataFrame:
-    """Add the ``turns_before`` a line in its file, and ``is_data`` unless empty or the header."""
-    in_file = Window.partitionBy("file")
-    blocks = (
-        lines.groupBy("file", "block")
-        .agg(F.sum("turns").alias("own"))
-        .withColumn("carried", F.sum("own").over(in_file.orderBy("block")) - F.col("own"))
-        .withColumn("turns_in_file", F.sum("own").over(in_file))
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Per block: its range of lines, and whether each line with quotes ends inside a quoted cell."""
+    mark = f"""
+        struct(
+            line,
+            text RLIKE {_ENDS_INSIDE} AS from_outside,
+            '"' || text RLIKE {_ENDS_INSIDE} AS from_inside)"""
+    return lines.groupBy("file", "block", "block_bytes").agg(
+        *named(
+            first_line="min(line)",
+            last_line="max(line)",
+            first_filled="min(IF(btrim(text, chr(13)) = '', NULL, line))",
+            marks=f"""sort_array(collect_list(IF(contains(text, '"'), {mark}, NULL)))""",
+        )
+    )
+
+
+def _with_states(steps: DataFrame, window: str) -> DataFrame:
+    """Add whether the text is inside quotes ``before`` and ``after`` each of a series of steps.
+
+    A step sets the state, flips it or keeps it. So the state is the last one set, flipped since.
+    """
+    last_set = f"last(IF(from_outside = from_inside, int(from_inside) - flips, NULL), true) {window}"
+    return (
+        steps.withColumn("flips", F.expr(f"count_if(from_outside AND NOT from_inside) {window}"))
+        .withColumn("after", F.expr(f"pmod(coalesce({last_set}, 0) + flips, 2) = 1"))
+        .withColumn("before", F.expr(f"lag(after, 1, false) {window}"))
     )
-    in_block = Window.partitionBy("file", "block").orderBy("line")
-    is_filled = ~F.col("text").isin("", "\r")
-    is_first = (F.col("block") == 0) & (F.count_if(is_filled).over(in_block) == 1)
-    return join_on(lines, blocks, ["file", "block"], "left").withColumns(
-        {
-            "turns_before": F.col("carried") + F.sum("turns").over(in_block) - F.col("turns"),
-            "is_data": is_filled & ~is_first,
-        }
+
+
+def _lines_in_quotes(blocks: DataFrame) -> DataFrame:
+    """Each ``line`` of a record that has several, with the ``record``'s first line.
+
+    The few records that cross from one block into the next have a null instead, and so make up one
+    piece per file.
+    """
+    across = "aggregate(marks, {}, (inside, m) -> IF(inside, m.from_inside, m.from_outside))"
+    whole = named(from_outside=across.format("false"), from_inside=across.format("true"))
+    in_file = "OVER (PARTITION BY file ORDER BY block)"
+    entered = _with_states(blocks.select("file", "block", "first_line", *whole), in_file)
+    entry = "struct(first_line - 1 AS line, before AS from_outside, before AS from_inside)"
+    marks = blocks.join(entered.select("first_line", "before"), "first_line").selectExpr(
+        "first_line", "last_line", f"inline(array_prepend(marks, {entry}))"
+    )
+    in_block = "OVER (PARTITION BY first_line ORDER BY line)"
+    opened = f"max(IF(after AND NOT before AND line >= first_line, line, NULL)) {in_block}"
+    closes = "bool_or(NOT after) OVER (PARTITION BY first_line ORDER BY line DESC)"
+    runs = _with_states(marks, in_block).select(
+        *named(
+            inside="before OR after",
+            record=f"IF({closes}, {opened}, NULL)",
+            first="greatest(line, first_line)",
+            last=f"IF(after, coalesce(lead(line) {in_block} - 1, last_line), line)",
+        )
     )
+    held = runs.where("inside AND first <= last")
+    return held.selectExpr("explode(sequence(first, last)) AS line", "record")

@@ -5,58 +5,39 @@ Two layouts of a data folder are understood:
 - CSV: ``initial/<table>.csv`` and ``delta/<table>_*.csv``
 - Parquet: ``<table>.parquet`` and ``<table>_delta.parquet``, in which ``file_name`` tells which
   file brought each change
+
+Either may have the switchboard's log beside them, as ``contact_log.csv`` or ``.parquet``.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass, field
-from functools import partial, wraps
-from itertools import accumulate
-from typing import Any, ClassVar, TypeVar
-from urllib.parse import unquote
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.functions.changes import has_month_code, month_code_of, parse_months
-from tallydesk.functions.expressions import literals
-from tallydesk.schema import CHANGE_COLUMNS, TABLES, Table, require_columns, text_ddl
-from tallydesk.session import empty_frame, together
-from tallydesk.sources.csv_files import csv_writer, read_csv, read_named_csvs
+from tallydesk.functions.expressions import identifier, literals, named
+from tallydesk.schema import CHANGE_COLUMNS, CONTACT_LOG, TEXT, Table, ddl, require_columns, text_ddl
+from tallydesk.session import empty_frame, once
+from tallydesk.sources.csv_files import read_csv, read_named_csvs
 from tallydesk.sources.files import Files, join, literal_path
 
-Found = TypeVar("Found")
-
-
-def _once(look: Callable[[Any, Table], Found]) -> Callable[[Any, Table], Found]:
-    """Look at a table's files only once, so that one arriving mid-run cannot slip past a check."""
-
-    @wraps(look)
-    def remembered(deliveries: Deliveries, table: Table) -> Found:
-        if (look, table) not in deliveries.found:
-            deliveries.found[look, table] = look(deliveries, table)
-        return deliveries.found[look, table]
-
-    return remembered
-
 
 @dataclass(frozen=True)
 class Deliveries(ABC):
     """A data folder as it is when first looked at, seen through a choice of months.
 
     With ``months``, only change files with one of these month codes exist; files with a code in
-    ``skipped_months`` never do.
+    ``skipped_months`` never do. A table's files are looked at only once, so that one arriving
+    mid-run cannot slip past a check.
     """
 
-    # A table of at most this many bytes has a few hundred thousand rows.
-    small_bytes: ClassVar[int]
-
     spark: SparkSession
     folder: str
     months: frozenset[str] = frozenset()
     skipped_months: frozenset[str] = frozenset()
-    found: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @abstractmethod
     def snapshot(self, table: Table) -> DataFrame:
@@ -79,14 +60,21 @@ class Deliveries(ABC):
         """Raise if its snapshot lacks the key, or a change file lacks the key or ``action``."""
 
     @abstractmethod
-    def paths(self, table: Table) -> list[str]:
-        """The files or folders that hold its snapshot and its changes."""
+    def signatures(self, table: Table) -> Mapping[str, str]:
+        """For each of its change files, a short text that changes when the file does."""
 
-    @_once
-    def is_small(self, table: Table) -> bool:
-        """Whether one task could sort the table's snapshot and changes together."""
-        sizes = map(Files(self.spark, self.folder).size, self.paths(table))
-        return all(total <= self.small_bytes for total in accumulate(sizes))
+    @abstractmethod
+    def snapshot_signature(self, table: Table) -> str:
+        """The same for its snapshot."""
+
+    @abstractmethod
+    def contact_log(self) -> DataFrame:
+        """The switchboard's log."""
+
+    def of_all_months(self) -> Deliveries:
+        """The same folder without a choice of months."""
+        chosen = self.months or self.skipped_months
+        return replace(self, months=frozenset(), skipped_months=frozenset()) if chosen else self
 
     def selects(self, file_name: str) -> bool:
         """Whether the choice of months takes a change file."""
@@ -97,17 +85,12 @@ class Deliveries(ABC):
 class CsvDeliveries(Deliveries):
     """The CSV layout. Files of other months are never opened; headers are checked on reading."""
 
-    small_bytes = 64 << 20
-
-    @_once
+    @once
     def snapshot(self, table: Table) -> DataFrame:
         path = snapshot_path(self.folder, table)
-        rows = read_csv(self.spark, path, [table.key])
-        if reserved := sorted(CHANGE_COLUMNS.keys() & map(str.lower, rows.columns)):
-            raise ValueError(f"{path} has a column {reserved[0]}, which is reserved")
-        return rows
+        return _without_reserved_names(read_csv(self.spark, path, [table.key]), path)
 
-    @_once
+    @once
     def change_log(self, table: Table) -> DataFrame:
         return self.change_files(table, self.file_names(table))
 
@@ -118,7 +101,7 @@ class CsvDeliveries(Deliveries):
         paths = [change_file_path(self.folder, name) for name in file_names]
         return read_named_csvs(self.spark, paths, [table.key, "action"])
 
-    @_once
+    @once
     def file_names(self, table: Table) -> list[str]:
         listing = Files(self.spark, self.folder).entries(join(self.folder, "delta"))
         names = (entry.name for entry in listing)
@@ -128,23 +111,29 @@ class CsvDeliveries(Deliveries):
         self.snapshot(table)
         self.change_log(table)
 
-    def paths(self, table: Table) -> list[str]:
-        changes = (change_file_path(self.folder, name) for name in self.file_names(table))
-        return [snapshot_path(self.folder, table), *changes]
+    @once
+    def signatures(self, table: Table) -> Mapping[str, str]:
+        files, names = Files(self.spark, self.folder), self.file_names(table)
+        return {name: files.signature(change_file_path(self.folder, name)) for name in names}
 
+    @once
+    def snapshot_signature(self, table: Table) -> str:
+        return Files(self.spark, self.folder).signature(snapshot_path(self.folder, table))
 
-class ParquetDeliveries(Deliveries):
-    """The Parquet layout. Only declared columns are read."""
+    def contact_log(self) -> DataFrame:
+        return read_csv(self.spark, contact_log_path(self.folder), CONTACT_LOG.columns)
 
-    small_bytes = 16 << 20
 
-    @_once
+class ParquetDeliveries(Deliveries):
+    """The Parquet layout. Declared columns that it lacks are null, and undeclared ones are kept."""
+
+    @once
     def snapshot(self, table: Table) -> DataFrame:
-        return self._scan(self.paths(table)[0], table.columns)
+        return _without_reserved_names(self._scan(table.name, table.columns), self._path(table.name))
 
-    @_once
+    @once
     def change_log(self, table: Table) -> DataFrame:
-        log = self._scan(self.paths(table)[1], table.log_columns)
+        log = self._scan(f"{table.name}_delta", table.log_columns)
         if self.months:
             log = log.where(has_month_code(self.months))
         if self.skipped_months:
@@ -154,20 +143,48 @@ class ParquetDeliveries(Deliveries):
     def change_files(self, table: Table, file_names: Collection[str]) -> DataFrame:
         return self.change_log(table).where(f"file_name IN ({literals(file_names) or 'NULL'})")
 
-    @_once
+    @once
     def file_names(self, table: Table) -> list[str]:
         names = self.change_log(table).select("file_name").distinct()
         return sorted(row.file_name for row in names.collect())
 
     def check_columns(self, table: Table) -> None:
-        for path, required in zip(self.paths(table), ([table.key], [table.key, *CHANGE_COLUMNS])):
-            require_columns(self.spark.read.parquet(literal_path(path)).columns, required, path)
+        needed = {table.name: [table.key], f"{table.name}_delta": [table.key, *CHANGE_COLUMNS]}
+        for name, required in needed.items():
+            require_columns(self._columns(name), required, self._path(name))
+
+    @once
+    def signatures(self, table: Table) -> Mapping[str, str]:
+        """All files lie in one table here, so a file's signature is a checksum of its rows."""
+        log = self.change_log(table)
+        cells = ", ".join(f"{name}, {name} IS NULL" for name in map(identifier, log.columns))
+        checksum = named(checksum=f"string(sum(CAST(xxhash64({cells}) AS decimal(20))))")
+        return dict(log.groupBy("file_name").agg(*checksum).collect())
+
+    @once
+    def snapshot_signature(self, table: Table) -> str:
+        return Files(self.spark, self.folder).signature(self._path(table.name))
+
+    def contact_log(self) -> DataFrame:
+        return self._scan(CONTACT_LOG.name, CONTACT_LOG.columns)
+
+    def _path(self, name: str) -> str:
+        return join(self.folder, f"{name}.parquet")
+
+    @once
+    def _columns(self, name: str) -> dict[str, str]:
+        return dict(self.spark.read.parquet(literal_path(self._path(name)), mergeSchema=True).dtypes)
+
+    def _scan(self, name: str, declared: Iterable[str]) -> DataFrame:
+        held = {column: kind for column, kind in self._columns(name).items() if kind != "void"}
+        schema = ddl(dict.fromkeys(declared, TEXT) | held)
+        return self.spark.read.schema(schema).parquet(literal_path(self._path(name)))
 
-    def paths(self, table: Table) -> list[str]:
-        return [join(self.folder, f"{table.name}{part}.parquet") for part in ("", "_delta")]
 
-    def _scan(self, path: str, columns: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(text_ddl(columns)).parquet(literal_path(path))
+def _without_reserved_names(snapshot: DataFrame, path: str) -> DataFrame:
+    if reserved := sorted(CHANGE_COLUMNS.keys() & map(str.lower, snapshot.columns)):
+        raise ValueError(f"{path} has a column {reserved[0]}, which is reserved")
+    return snapshot
 
 
 def open_deliveries(
@@ -194,31 +211,12 @@ def change_file_path(folder: str, file_name: str) -> str:
     return join(folder, "delta", file_name)
 
 
+def contact_log_path(folder: str) -> str:
+    """Where the CSV layout keeps the switchboard's log."""
+    return join(folder, f"{CONTACT_LOG.name}.csv")
+
+
 def is_change_file(file_name: str, table: Table) -> bool:
     """Whether a name has the form ``<table>_*.csv``."""
     in_folder = "/" not in file_name
     return in_folder and file_name.startswith(f"{table.name}_") and file_name.endswith(".csv")
-
-
-def export_as_csv(deliveries: Deliveries, folder: str, tables: Sequence[Table] = TABLES) -> str:
-    """Write deliveries, values unchanged, in the CSV layout to the new ``folder``, and return it.
-
-    A change log is split into its files by one write, without a shuffle.
-    """
-    files = Files(deliveries.spark, folder)
-
-    def export_snapshot(table: Table) -> None:
-        csv_writer(deliveries.snapshot(table)).save(snapshot_path(folder, table))
-
-    def export_log(table: Table) -> None:
-        draft = join(folder, "_draft", table.name)
-        csv_writer(deliveries.change_log(table)).partitionBy("file_name").save(draft)
-        for entry in files.entries(draft):
-            name = unquote(entry.name.removeprefix("file_name="))
-            if not is_change_file(name, table):
-                raise ValueError(f"{name!r} does not have the form {table.name}_*.csv")
-            files.move(entry.path, change_file_path(folder, name))
-
-    exports = (partial(write, table) for write in (export_log, export_snapshot) for table in tables)
-    together(deliveries.spark, *exports)
-    return folder

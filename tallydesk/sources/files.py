@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ class Entry(NamedTuple):
     path: str
     is_folder: bool
     size: int
+    modified: int
 
 
 def join(folder: str, *names: str) -> str:
@@ -27,6 +29,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name."""
+    return name.startswith(("_", "."))
+
+
 def literal_path(path: str) -> str:
     """Escape ``path`` for Spark's readers, which take it as a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -43,10 +50,10 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
-    def entries(self, path: str) -> list[Entry]:
+    def entries(self, path: str, hidden: bool = False) -> list[Entry]:
         """What a folder holds, by name; a file lists itself, and an absent path lists nothing.
 
-        Names that start with ``_`` or ``.`` are left out, as Spark's readers leave them out.
+        Names that `is_hidden` are listed only on request.
         """
         if not self.exists(path):
             return []
@@ -54,10 +61,16 @@ class Files:
         for status in self._system.listStatus(self._path(path)):
             location = status.getPath().toString()
             name = location.rpartition("/")[2]
-            if not name.startswith(("_", ".")):
-                found.append(Entry(name, location, status.isDirectory(), status.getLen()))
+            if hidden or not is_hidden(name):
+                facts = status.isDirectory(), status.getLen(), status.getModificationTime()
+                found.append(Entry(name, location, *facts))
         return sorted(found)
 
+    def signature(self, path: str) -> str:
+        """A digest of sizes and times that changes when a file, or a folder's part, is rewritten."""
+        parts = [(entry.name, entry.size, entry.modified) for entry in self.entries(path)]
+        return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+
     def size(self, path: str) -> int:
         """The bytes stored at or under ``path``."""
         return self._system.getContentSummary(self._path(path)).getLength()
@@ -100,6 +113,10 @@ class Files:
     def write_text(self, path: str, text: str) -> None:
         """Create a small file, which must not exist. It appears complete or not at all."""
         draft = join(path.rpartition("/")[0], f"_draft-{uuid.uuid4().hex}")
-        with closing(self._system.create(self._path(draft), False)) as stream:
-            stream.write(bytearray(text.encode()))
+        self.set_text(draft, text)
         self.move(draft, path)
+
+    def set_text(self, path: str, text: str) -> None:
+        """Give a small file this text, whether or not it exists."""
+        with closing(self._system.create(self._path(path), True)) as stream:
+            stream.write(bytearray(text.encode()))

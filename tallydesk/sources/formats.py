@@ -6,19 +6,28 @@ with their offset; Parquet keeps the instants.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydesk.functions.cells import json_types, plain_decimal, read_cells, read_json_cells
+from tallydesk.functions.cells import (
+    PUBLISHED_TIME,
+    json_types,
+    plain_decimal,
+    read_cells,
+    read_json_cells,
+)
 from tallydesk.functions.expressions import identifier
 from tallydesk.functions.times import LOCAL_ZONE, local_text_options, printable
-from tallydesk.schema import NUMBER, TIME, ddl, require_columns
+from tallydesk.schema import NUMBER, TEXT, TIME, ddl, require_columns
 from tallydesk.session import empty_frame
 from tallydesk.sources.csv_files import csv_writer, read_csv
 from tallydesk.sources.files import Files, literal_path
 
+log = logging.getLogger(__name__)
+
 FORMATS = ("csv", "json", "parquet")
 
 
@@ -59,19 +68,25 @@ def write_table(frame: DataFrame, path: str, zone: str = LOCAL_ZONE, blank: str
 
 
 def read_table(
-    spark: SparkSession, path: str, kinds: Mapping[str, str], required: Iterable[str] = ()
+    spark: SparkSession,
+    path: str,
+    kinds: Mapping[str, str],
+    required: Iterable[str] = (),
+    search: bool = True,
 ) -> DataFrame:
     """Read the file or folder at ``path`` with its columns typed as ``kinds`` declares.
 
-    JSON may hold one record per line or one array of records per file; only its declared fields
-    are read. Raises if a required column is absent.
+    JSON may hold one record per line or one array of records per file. Undeclared columns are kept,
+    as text unless Parquet types them. To ``search`` for those that only some JSON records or Parquet
+    parts have costs a pass over them. Raises if a required column is absent.
     """
     file_format = format_of(path)
+    kinds = {name: PUBLISHED_TIME if kind == TIME else kind for name, kind in kinds.items()}
     if file_format == "csv":
         return read_cells(read_csv(spark, path, required), kinds)
     if file_format == "json":
-        return _read_json(spark, path, kinds, list(required))
-    frame = spark.read.parquet(literal_path(path))
+        return _read_json(spark, path, kinds, list(required), search)
+    frame = spark.read.parquet(literal_path(path), mergeSchema=search)
     require_columns(frame.columns, required, path)
     return read_cells(frame, kinds)
 
@@ -85,7 +100,7 @@ def read_parquet_or_empty(spark: SparkSession, path: str, columns: Mapping[str,
 
 
 def _read_json(
-    spark: SparkSession, path: str, kinds: Mapping[str, str], required: list[str]
+    spark: SparkSession, path: str, kinds: Mapping[str, str], required: list[str], search: bool
 ) -> DataFrame:
     options = {"multiLine": _holds_arrays(spark, path), "mode": "FAILFAST"}
 
@@ -94,9 +109,24 @@ def _read_json(
 
     if required:
         require_columns(_fields_in_use(scan(dict.fromkeys(required, "variant"))), required, path)
+    if search:
+        kinds = {**kinds, **dict.fromkeys(_undeclared_fields(spark, path, kinds, options), TEXT)}
     return read_json_cells(scan(json_types(kinds)), kinds)
 
 
+def _undeclared_fields(
+    spark: SparkSession, path: str, declared: Iterable[str], options: Mapping[str, object]
+) -> list[str]:
+    """The other fields of any record. Of names that differ only in case, a table can hold one."""
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    fields = exact.read.options(**options).json(literal_path(path), primitivesAsString=True).columns
+    spellings = {name.lower(): name for name in [*fields, *declared]}
+    if lost := sorted(set(fields) - set(spellings.values())):
+        log.warning("%s: %s ignored, as other fields differ only in case", path, ", ".join(lost))
+    return [name for name in spellings.values() if name and name not in declared]
+
+
 def _fields_in_use(records: DataFrame) -> list[str]:
     """The variant columns that some record has, if only as a JSON null; all, without records.
 

@@ -7,8 +7,7 @@ the task that reads it. Nothing is shuffled and no Python runs.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +15,16 @@ from tallydesk.functions.cells import json_types, read_cells, read_json_cells
 from tallydesk.functions.expressions import literal, literals, named, select_once
 from tallydesk.operators.joins import union_all
 from tallydesk.schema import INTERACTIONS, TEXT, text_ddl
-from tallydesk.sources.files import Files, join, literal_path
+from tallydesk.sources.csv_records import cells_of
+from tallydesk.sources.files import Files, is_hidden, join, literal_path
 
+INBOX_COLUMNS = ("file_name", "content")
 UPLOAD_COLUMNS = {**INTERACTIONS.columns, "action": TEXT}
 
+# SQL on an upload's ``columns``: whether its rows can be applied, and the names that none declares.
+IS_MERGEABLE = "array_contains(columns, 'interaction_id') AND array_contains(columns, 'action')"
+UNDECLARED = f"array_except(columns, array({literals(UPLOAD_COLUMNS)}))"
+
 # What a file is called that lacks one of these columns; the first one lacking counts.
 _STATUS_WITHOUT = {
     "interaction_id": "missing_key",
@@ -27,37 +32,39 @@ _STATUS_WITHOUT = {
     "interaction_end": "missing_end",
 }
 
-# A comma and the cell after it: quoted with inner quotes doubled, or else up to the next comma.
-_CELL = ',("(?:[^"]++|"")*+"(?![^,])|[^,]*+)'
 _LINE_END = r"\r?\n"
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def read_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's uploads: the files in ``inbox/``, or else ``inbox_files.parquet``."""
-    folder = join(data_dir, "inbox")
-    if Files(spark, folder).exists(folder):
-        uploads = spark.read.format("binaryFile").load(literal_path(folder))
-        return uploads.selectExpr(
-            "substring_index(path, '/', -1) AS file_name", "CAST(content AS string) AS content"
-        )
-    table = literal_path(join(data_dir, "inbox_files.parquet"))
-    return spark.read.schema(text_ddl(["file_name", "content"])).parquet(table)
-
-
-def _cells(line: str) -> str:
-    """SQL that cuts one CSV line into an array of unquoted cells."""
-    inner = "substr(cell, 2, length(cell) - 2)"
-    unquoted = f"""IF(cell LIKE '"%"', replace({inner}, '""', '"'), cell)"""
-    return f"""IF(
-        contains({line}, '"'),
-        transform(regexp_extract_all(',' || {line}, {literal(_CELL)}, 1), cell -> {unquoted}),
-        split({line}, ','))"""
+    """A data folder's uploads: the files in ``inbox/``, or else ``inbox_files.parquet``.
+
+    Spark's readers pass over empty files and names that start with ``_`` or ``.``. Those are added
+    from the folder's listing, and the application itself reads them.
+    """
+    folder, schema = join(data_dir, "inbox"), text_ddl(INBOX_COLUMNS)
+    files = Files(spark, folder)
+    if not files.exists(folder):
+        return spark.read.schema(schema).parquet(literal_path(join(data_dir, "inbox_files.parquet")))
+    uploads = spark.read.format("binaryFile").load(literal_path(folder))
+    passed_over = [
+        {"file_name": entry.name, "content": b"".join(files.chunks(entry.path))}
+        for entry in files.entries(folder, hidden=True)
+        if not entry.is_folder and (is_hidden(entry.name) or not entry.size)
+    ]
+    layout = pa.schema({"file_name": pa.string(), "content": pa.binary()})
+    return (
+        uploads.where("length > 0")
+        .selectExpr("substring_index(path, '/', -1) AS file_name", "content")
+        .union(spark.createDataFrame(pa.Table.from_pylist(passed_over, layout)))
+        .withColumn("content", F.col("content").cast(TEXT))
+    )
 
 
 def csv_uploads(inbox: DataFrame) -> DataFrame:
     """Per CSV upload: its header's ``columns`` (null without a header) and its data ``lines``."""
     lines = f"array_remove(split(content, {literal(_LINE_END)}), '')"
-    parts = named(columns=_cells("get(all_lines, 0)"), lines="slice(all_lines, 2, size(all_lines))")
+    parts = named(columns=cells_of("get(all_lines, 0)"), lines="slice(all_lines, 2, size(all_lines))")
     return (
         inbox.where("endswith(file_name, '.csv')")
         .selectExpr("file_name", f"{lines} AS all_lines")
@@ -70,23 +77,25 @@ def _data_lines(uploads: DataFrame, *carried: str) -> DataFrame:
     kept = ("file_name", "width", *carried)
     sized = uploads.withColumn("width", F.size("columns"))
     lines = sized.selectExpr(*kept, "explode(lines) AS line")
-    return select_once(lines, *kept, "line", *named(cells=_cells("line")))
+    return select_once(lines, *kept, "line", *named(cells=cells_of("line")))
 
 
-def csv_rows(uploads: DataFrame, extra_columns: Mapping[str, str] | None = None) -> DataFrame:
+def csv_rows(uploads: DataFrame, with_extras: bool = False) -> DataFrame:
     """The typed rows of `csv_uploads`, without `overlong_lines`.
 
-    Cells bind by exact header name; absent ones are null. ``extra_columns`` maps further header
-    names to the text columns that receive them.
+    Cells bind by exact header name; absent ones are null. ``with_extras`` adds ``_extras``, a map
+    from each undeclared name of a row's header to its cell as delivered.
     """
-    targets = {name: name for name in UPLOAD_COLUMNS} | dict(extra_columns or {})
-    places = "transform(wanted, name -> CAST(array_position(columns, name) AS int) - 1)"
-    placed = uploads.withColumn("wanted", F.lit(list(targets))).withColumn("places", F.expr(places))
-    cells = {f"cell_{index}": f"get(cells, places[{index}])" for index in range(len(targets))}
-    rows = _data_lines(placed, "places").where("size(cells) <= width")
-    kinds = dict(zip(cells, UPLOAD_COLUMNS.values()))
-    bound = select_once(rows, "file_name", *named(**cells))
-    return read_cells(bound, kinds).toDF("file_name", *targets.values())
+    names = {"places": f"array({literals(UPLOAD_COLUMNS)})", "extra_places": UNDECLARED}
+    find = "transform({}, name -> CAST(array_position(columns, name) AS int) - 1)"
+    per_file = {"extra_names": UNDECLARED, **{key: find.format(sql) for key, sql in names.items()}}
+    cells = {name: f"get(cells, places[{index}])" for index, name in enumerate(UPLOAD_COLUMNS)}
+    if with_extras:
+        extra_cells = "transform(extra_places, place -> get(cells, place))"
+        cells["_extras"] = f"map_from_arrays(extra_names, {extra_cells})"
+    rows = _data_lines(uploads.select("*", *named(**per_file)), *per_file)
+    bound = select_once(rows.where("size(cells) <= width"), "file_name", *named(**cells))
+    return read_cells(bound, UPLOAD_COLUMNS)
 
 
 def overlong_lines(uploads: DataFrame) -> DataFrame:
@@ -95,29 +104,42 @@ def overlong_lines(uploads: DataFrame) -> DataFrame:
 
 
 def json_uploads(inbox: DataFrame) -> DataFrame:
-    """Per JSON upload: its ``records``, or null unless it is one complete array of objects.
+    """Per JSON upload: its ``records`` and their ``columns``; null unless it is an array of objects.
 
-    Spark stops parsing after the first JSON value. The content is therefore parsed as the first
-    of two array elements, which fails if anything follows it.
+    Each field is parsed as a value of its own, so no limit on such a value bounds the file. Spark
+    stops after the first JSON value. The content is therefore parsed as the first of two array
+    elements, which fails if anything follows it.
     """
-    parsed = """try_cast(try_parse_json('[' || content || ',"end"]') AS array<variant>)"""
-    whole = "size(parsed) = 2 AND try_cast(get(parsed, 1) AS string) = 'end'"
-    objects = f"IF({whole}, try_cast(get(parsed, 0) AS array<map<string, variant>>), NULL)"
-    records = "IF(exists(objects, o -> o IS NULL), NULL, objects)"
+    wrapped = """'{"parts": [' || content || ', [{"end": 0}]]}'"""
+    layout = "parts array<array<map<string, variant>>>, _corrupt_record string"
+    whole = """
+        parsed._corrupt_record IS NULL AND size(parsed.parts) = 2
+        AND map_contains_key(get(get(parsed.parts, 1), 0), 'end')
+        AND forall(get(parsed.parts, 0), record -> record IS NOT NULL)"""
     uploads = inbox.where("endswith(file_name, '.json')")
-    for column in named(parsed=parsed, objects=objects, records=records):
+    for column in named(
+        parsed=f"from_json({wrapped}, '{layout}', {_STRICT_JSON})",
+        records=f"IF({whole}, parsed.parts[0], NULL)",
+    ):
         uploads = select_once(uploads, "file_name", column)
-    return uploads
+    fields = "array_distinct(flatten(transform(records, record -> map_keys(record))))"
+    return uploads.withColumn("columns", F.expr(fields))
 
 
 def json_rows(uploads: DataFrame) -> DataFrame:
-    """The typed rows of `json_uploads`. Fields bind by exact name; undeclared ones are ignored."""
+    """The typed rows of `json_uploads`.
+
+    Fields bind by exact name, and undeclared ones are ignored. Of repeated fields the last counts.
+    """
+    last = "get(fields, CAST(array_position(names, {}) AS int) - 1)"
     fields = {
-        name: f"try_cast(record[{literal(name)}] AS {held})"
+        name: f"try_cast({last.format(literal(name))} AS {held})"
         for name, held in json_types(UPLOAD_COLUMNS).items()
     }
     records = uploads.selectExpr("file_name", "explode(records) AS record")
-    return read_json_cells(records.select("file_name", *named(**fields)), UPLOAD_COLUMNS)
+    backwards = named(names="reverse(map_keys(record))", fields="reverse(map_values(record))")
+    bound = select_once(records, "file_name", *backwards).select("file_name", *named(**fields))
+    return read_json_cells(bound, UPLOAD_COLUMNS)
 
 
 def unreadable_json(uploads: DataFrame) -> DataFrame:
@@ -127,12 +149,11 @@ def unreadable_json(uploads: DataFrame) -> DataFrame:
 
 def check_uploads(inbox: DataFrame) -> DataFrame:
     """Per upload: whether it can be loaded, how many records it has, and its undeclared columns."""
-    fields = "flatten(transform(records, record -> map_keys(record))) AS columns"
     others = inbox.where("NOT endswith(file_name, '.csv') AND NOT endswith(file_name, '.json')")
     shapes = union_all(
         [
             csv_uploads(inbox).selectExpr("file_name", "columns", "size(lines) AS found"),
-            json_uploads(inbox).selectExpr("file_name", fields, "size(records) AS found"),
+            json_uploads(inbox).selectExpr("file_name", "columns", "size(records) AS found"),
             others.selectExpr("file_name", "true AS unsupported"),
         ]
     )
@@ -140,7 +161,6 @@ def check_uploads(inbox: DataFrame) -> DataFrame:
         f"WHEN NOT array_contains(columns, '{column}') THEN '{status}'"
         for column, status in _STATUS_WITHOUT.items()
     )
-    undeclared = f"array_except(columns, array({literals(UPLOAD_COLUMNS)}))"
     return shapes.select(
         "file_name",
         *named(
@@ -152,6 +172,6 @@ def check_uploads(inbox: DataFrame) -> DataFrame:
                     ELSE 'ok'
                 END""",
             records="IF(columns IS NULL, NULL, CAST(found AS bigint))",
-            extra_columns=f"array_join(sort_array({undeclared}), ',')",
+            extra_columns=f"array_join(sort_array({UNDECLARED}), ',')",
         ),
     )

@@ -5,6 +5,9 @@ to the table's content. An update writes only its own rows as a new layer, so it
 size of the update, not of the table. It takes effect when a numbered manifest that lists the layer
 appears. A job that stops before then leaves the previous version intact.
 
+The layers of a table with a key are sorted by a hash of it, so that Parquet's statistics lead a
+search for a few keys past nearly all other rows.
+
 A store has one writer at a time and deletes nothing; see `Store.unused_layers`.
 """
 
@@ -14,12 +17,15 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain, pairwise
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallydesk.functions.expressions import named
+from tallydesk.functions.expressions import identifier, named
+from tallydesk.operators.joins import keep_keys
 from tallydesk.schema import ddl
 from tallydesk.session import empty_frame
 from tallydesk.sources.files import Files, join, literal_path
@@ -27,8 +33,9 @@ from tallydesk.sources.files import Files, join, literal_path
 # With more layers than this, the newest are folded into one.
 MAX_LAYERS = 6
 
-# A table of at most this many bytes has a few hundred thousand rows.
-SMALL_BYTES = 16 << 20
+_BUCKETS = 4096
+_ROWS_PER_PAGE = 1024
+_MOST_RANGES = 64
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -39,6 +46,60 @@ class Layered:
 
     columns: Mapping[str, str]
     fold: Fold = lambda rows: rows
+    key: Sequence[str] = ()
+
+    def keyed_by(self, *key: str) -> Layered:
+        """The same table, stored so that `Layers.matching` can search it by these columns."""
+        return replace(self, key=key)
+
+
+@dataclass(frozen=True)
+class Layers:
+    """Some layers of a table, oldest first, as they are when asked for. Slicing picks from them."""
+
+    spark: SparkSession
+    table: Layered
+    paths: Sequence[str]
+
+    def __len__(self) -> int:
+        return len(self.paths)
+
+    def __getitem__(self, part: slice) -> Layers:
+        return replace(self, paths=self.paths[part])
+
+    def rows(self) -> DataFrame:
+        """All their rows, unfolded."""
+        return self._scan(self.table.columns)
+
+    def matching(self, keyed: DataFrame) -> DataFrame:
+        """The unfolded rows whose key occurs in ``keyed``. Only their buckets are read."""
+        buckets = keyed.select(_bucket(self.table.key).alias("bucket")).distinct()
+        wanted = json.loads(buckets.selectExpr("to_json(collect_list(bucket))").first()[0])
+        rows = self._scan({**self.table.columns, "_bucket": "int"}).where(_covering(sorted(wanted)))
+        return keep_keys(rows.drop("_bucket"), keyed, self.table.key)
+
+    def _scan(self, columns: Mapping[str, str]) -> DataFrame:
+        if not self.paths:
+            return empty_frame(self.spark, ddl(columns))
+        return self.spark.read.schema(ddl(columns)).parquet(*map(literal_path, self.paths))
+
+
+def _bucket(key: Sequence[str]) -> Column:
+    return F.expr(f"int(pmod(xxhash64({', '.join(map(identifier, key))}), {_BUCKETS}))")
+
+
+def _covering(buckets: Sequence[int]) -> str:
+    """SQL for ranges that hold the sorted buckets and leave out the widest gaps between them.
+
+    Parquet skips pages by ranges, whereas of a long ``IN`` list it uses only the extremes.
+    """
+    if not buckets:
+        return "false"
+    gaps = [(low, high) for low, high in pairwise(buckets) if high > low + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
+    bounds = [buckets[0], *chain(*sorted(widest)), buckets[-1]]
+    ranges = zip(bounds[0::2], bounds[1::2])
+    return " OR ".join(f"(_bucket >= {low} AND _bucket <= {high})" for low, high in ranges)
 
 
 def summed(keys: Mapping[str, str], measures: Mapping[str, str]) -> Layered:
@@ -86,19 +147,17 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """A table's content."""
-        return self._tables[name].fold(self.unfolded(name))
-
-    def unfolded(self, name: str) -> DataFrame:
-        """The rows of all layers, for callers that narrow them to a few keys before folding."""
-        return self._scan(name, self._layers[name])
+        return self._tables[name].fold(self.layers(name).rows())
 
-    def is_unwritten(self, name: str) -> bool:
-        """Whether nothing was ever staged for a table."""
-        return not self._layers[name]
+    def layers(self, name: str) -> Layers:
+        """A table's layers, for callers that narrow them to a few keys before folding."""
+        table = replace(self._tables[name], columns=dict(self._columns[name]))
+        return Layers(self._spark, table, [self._path(layer) for layer in self._layers[name]])
 
-    def is_small(self, name: str) -> bool:
-        """Whether one task could sort all layers of a table."""
-        return sum(self._sizes(name)) <= SMALL_BYTES
+    def clear(self) -> None:
+        """Stage all tables as empty. Their layers stay where they are, unused."""
+        for name, table in self._tables.items():
+            self._layers[name], self._columns[name] = [], dict(table.columns)
 
     def stage(self, name: str, rows: DataFrame, replace: bool = False) -> DataFrame:
         """Write ``rows`` as a new layer, or as the only one, and return them as written.
@@ -109,7 +168,7 @@ class Store:
         known = set(map(str.lower, self._columns[name]))
         self._columns[name].update(pair for pair in rows.dtypes if pair[0].lower() not in known)
         self._layers[name] = [layer] if replace else [*self._layers[name], layer]
-        return self._scan(name, [layer])
+        return self.layers(name)[-1:].rows()
 
     def commit(self) -> None:
         """Publish the staged layers and the notes as the next version.
@@ -145,27 +204,20 @@ class Store:
 
     def _compact(self, name: str) -> None:
         """Fold the newest layers into one. An older layer joins only once they outweigh it."""
-        layers, sizes = self._layers[name], self._sizes(name)
+        layers, sizes = self._layers[name], list(map(self._files.size, self.layers(name).paths))
         kept = 0
         while kept < MAX_LAYERS - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
             kept += 1
-        folded = self._tables[name].fold(self._scan(name, layers[kept:]))
+        folded = self._tables[name].fold(self.layers(name)[kept:].rows())
         self._layers[name] = [*layers[:kept], self._write(name, folded)]
 
-    def _sizes(self, name: str) -> list[int]:
-        return [self._files.size(self._path(layer)) for layer in self._layers[name]]
-
     def _write(self, name: str, rows: DataFrame) -> str:
         layer = f"{name}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._path(layer))
+        if key := self._tables[name].key:
+            bucketed = rows.withColumn("_bucket", _bucket(key))
+            rows = bucketed.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
+        rows.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(self._path(layer))
         return layer
 
-    def _scan(self, name: str, layers: Sequence[str]) -> DataFrame:
-        schema = ddl(self._columns[name])
-        if not layers:
-            return empty_frame(self._spark, schema)
-        paths = [literal_path(self._path(layer)) for layer in layers]
-        return self._spark.read.schema(schema).parquet(*paths)
-
     def _path(self, layer: str) -> str:
         return join(self._folder, "layers", layer)

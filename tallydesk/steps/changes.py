@@ -83,5 +83,5 @@ def replay_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def _apply_only(spark: SparkSession, data_dir: str, action: str) -> DataFrame:
     star = open_star(spark, data_dir)
     changes = star.changes(INTERACTIONS).where(f"action = '{action}'")
-    rows = replay(star.snapshot(INTERACTIONS), changes, INTERACTIONS.key, star.extent(INTERACTIONS))
+    rows = replay(star.snapshot(INTERACTIONS), changes, INTERACTIONS.key)
     return rows.drop(*CHANGE_COLUMNS)

@@ -10,7 +10,6 @@ from tallydesk.functions.measures import is_call
 from tallydesk.functions.times import hour_start
 from tallydesk.operators.intervals import with_chain, with_slot
 from tallydesk.operators.joins import union_all
-from tallydesk.operators.replay import keep_keys
 from tallydesk.schema import COUNT, TEXT, TIME
 from tallydesk.sources.store import Store, latest, summed
 from tallydesk.sources.workspace import materialize
@@ -61,7 +60,7 @@ class AgentSessions(StoreJob):
     and the addition of the new.
     """
 
-    tables = {"sessions": _SESSIONS}
+    tables = {"sessions": _SESSIONS.keyed_by("agent_id")}
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30) -> None:
         super().__init__(spark, folder)
@@ -85,7 +84,7 @@ class AgentSessions(StoreJob):
             )
             .drop("slot")
         )
-        before = _SESSIONS.fold(keep_keys(store.unfolded("sessions"), arrived, "agent_id"))
+        before = _SESSIONS.fold(store.layers("sessions").matching(arrived))
         spans = union_all([before, arrived])
         after = (
             with_chain(spans, ["agent_id"], "first_start", "last_start", self._gap_seconds)

@@ -10,12 +10,13 @@ from tallydesk.plans.star import DeliveredStar
 from tallydesk.schema import CATEGORIES, CENTERS, INTERACTIONS, Table
 from tallydesk.session import in_parallel
 from tallydesk.sources.deliveries import CsvDeliveries
+from tallydesk.sources.files import join
 from tallydesk.sources.workspace import materialize
 from tallydesk.streaming.activity import AgentSessions, HourlyVolume
 from tallydesk.streaming.job import StreamJob
 from tallydesk.streaming.logs import ChangeIngest, DistinctChanges, LabeledChanges
 from tallydesk.streaming.open_calls import CallCompletion, OverdueCallAlerts
-from tallydesk.streaming.sources import read_change_stream, read_csv_change_stream
+from tallydesk.streaming.sources import CsvIntake, read_change_stream
 from tallydesk.streaming.tables import CurrentReport, CurrentTable
 
 
@@ -51,12 +52,26 @@ JOBS: dict[str, Callable[[DeliveredStar, str], StreamJob]] = {
 }
 
 
-def arriving_interactions(star: DeliveredStar) -> DataFrame:
-    """The interaction changes as they reach the data folder. A Parquet log must be a folder."""
+def follow(star: DeliveredStar, job: StreamJob, every: str | None = None) -> None:
+    """Feed a job the interaction changes that have reached the data folder since its last run.
+
+    Given ``every``, it is left running at that interval instead. A Parquet log must be a folder.
+    """
+
+    def run(consumer: StreamJob, stream: DataFrame) -> None:
+        if every:
+            consumer.start(stream, every)
+        else:
+            consumer.catch_up(stream)
+
+    data_dir = star.deliveries.folder
     if isinstance(star.deliveries, CsvDeliveries):
-        return read_csv_change_stream(star.spark, star.deliveries.folder, INTERACTIONS)
-    _, log_path = star.deliveries.paths(INTERACTIONS)
-    return read_change_stream(star.spark, log_path, INTERACTIONS)
+        intake = CsvIntake(star.spark, join(job.folder, "intake"), INTERACTIONS)
+        run(intake, intake.arriving_files(data_dir))
+        run(job, intake.changes())
+    else:
+        log = join(data_dir, f"{INTERACTIONS.name}_delta.parquet")
+        run(job, read_change_stream(star.spark, log, INTERACTIONS))
 
 
 def _lookups(spark: SparkSession, rows_of: Callable[[Table], DataFrame]) -> list[DataFrame]:

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.schema import Table
 from tallydesk.session import together
 from tallydesk.sources.files import Files, join
 from tallydesk.sources.workspace import new_folder
 from tallydesk.streaming.job import StreamJob
-from tallydesk.streaming.sources import read_change_stream
+from tallydesk.streaming.sources import read_text_stream
 
 Job = TypeVar("Job", bound=StreamJob)
 
@@ -23,22 +22,14 @@ def scattered(batches: int = 3) -> Column:
     return F.expr(f"pmod(xxhash64(*), {batches:d})")
 
 
-def in_name_order(file_names: Sequence[str], batches: int = 3) -> Column:
-    """A batch number that sends whole files in name order, about equally many per batch."""
-    place = F.array_position(F.lit(sorted(file_names)).cast("array<string>"), F.col("file_name"))
-    return F.floor((place - 1) * batches / max(len(file_names), 1))
-
-
-def play_log(
-    log: DataFrame, table: Table, set_up: Callable[[str], Job], batch_number: Column
-) -> Job:
+def play_log(log: DataFrame, set_up: Callable[[str], Job], batch_number: Column) -> Job:
     """Send ``log`` batch by batch to the job that ``set_up`` makes in a new folder; return the job.
 
     The job stops after each batch and resumes from its saved progress for the next, as it would on
     a schedule. Later changes can be dropped into the same ``inbox`` in the job's folder.
     """
     spark = log.sparkSession
-    folder = new_folder(spark, f"{table.name}-stream")
+    folder = new_folder(spark, "stream")
     files, waiting, inbox = Files(spark, folder), join(folder, "waiting"), join(folder, "inbox")
     numbered = log.withColumn("batch", F.lpad(batch_number.cast("string"), 6, "0"))
     job, _ = together(
@@ -46,5 +37,5 @@ def play_log(
     )
     for batch in files.entries(waiting):
         files.move(batch.path, join(inbox, batch.name.removeprefix("batch=")))
-        job.catch_up(read_change_stream(spark, inbox, table))
+        job.catch_up(read_text_stream(spark, inbox, log.columns))
     return job

@@ -10,13 +10,15 @@ from tallydesk.functions.cells import read_cells
 from tallydesk.functions.changes import month_code
 from tallydesk.functions.expressions import named
 from tallydesk.functions.times import LOCAL_ZONE
-from tallydesk.operators.joins import union_all
+from tallydesk.operators.joins import join_on, union_all
 from tallydesk.operators.replay import invalid_changes, valid_changes, without_deletes
 from tallydesk.plans.exports import labeled_rows
 from tallydesk.schema import INTERACTIONS, NUMBER, TEXT, Table
 from tallydesk.sources.files import join
 from tallydesk.sources.formats import read_parquet_or_empty
-from tallydesk.streaming.job import StreamJob
+from tallydesk.sources.store import Layered, Store
+from tallydesk.sources.workspace import materialize
+from tallydesk.streaming.job import StoreJob, StreamJob
 
 _DISTINCT_COLUMNS = {**INTERACTIONS.columns, "action": TEXT}
 _LABELED_COLUMNS = {
@@ -71,30 +73,25 @@ class ChangeIngest(StreamJob):
         )
 
 
-class DistinctChanges(StreamJob):
+class DistinctChanges(StoreJob):
     """Appends each valid interaction change when it is first seen, whichever file repeats it.
 
-    ``dropDuplicates`` would shuffle all copies of a change to one task. An aggregate merges copies
-    before the shuffle instead. It remembers the first and last batch that held each change, by the
-    batch's timestamp, and a change is new while the two are the same.
+    The output is the job's only memory: a batch is compared with the part of it that could hold the
+    same changes. Copies within a batch merge before the shuffle.
     """
 
-    def sinks(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
-        sightings = (
-            typed_changes(changes)
-            .withColumn("seen", F.current_timestamp())
-            .groupBy(*_DISTINCT_COLUMNS)
-            .agg(*named(is_new="min(seen) = max(seen)"))
-        )
-        return {"distinct": sightings.writeStream.outputMode("update").foreachBatch(self._append)}
+    tables = {"distinct": Layered(_DISTINCT_COLUMNS).keyed_by(*_DISTINCT_COLUMNS)}
 
-    def read(self) -> DataFrame:
-        return read_parquet_or_empty(self.spark, join(self.folder, "distinct"), _DISTINCT_COLUMNS)
+    def prepare(self, changes: DataFrame) -> DataFrame:
+        return typed_changes(changes).select(*_DISTINCT_COLUMNS)
 
-    def _append(self, sightings: DataFrame, batch_id: int) -> None:
-        """Each batch has its own folder, so one that is sent again replaces its own rows."""
-        path = join(self.folder, "distinct", f"batch_id={batch_id}")
-        sightings.where("is_new").drop("is_new").write.parquet(path, mode="overwrite")
+    def update(self, store: Store, batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(batch.distinct())
+        seen = store.layers("distinct").matching(arrived)
+        store.stage("distinct", join_on(arrived, seen, arrived.columns, "left_anti"))
+
+    def read(self) -> DataFrame:
+        return self.open_store().read("distinct")
 
 
 class LabeledChanges(StreamJob):

@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tallydesk.functions.expressions import named, select_once
 from tallydesk.functions.measures import is_call
 from tallydesk.functions.times import elapsed_seconds
-from tallydesk.operators.joins import join_on
-from tallydesk.operators.replay import keep_keys, without_deletes
+from tallydesk.operators.joins import join_back
+from tallydesk.operators.replay import without_deletes
 from tallydesk.schema import INTERACTIONS, TEXT, TIME
 from tallydesk.sources.store import Layered, Store, latest
+from tallydesk.sources.workspace import materialize
 from tallydesk.streaming.job import StoreJob
 from tallydesk.streaming.logs import typed_changes
 
 _ID = INTERACTIONS.key
 _EVENTS = Layered({_ID: TEXT, "sent_at": TIME, "opens": "boolean"}, lambda rows: rows.distinct())
 _MATCHES = latest({_ID: TEXT}, {"opened_at": TIME, "closed_at": TIME})
-_ALERTS = latest({_ID: TEXT}, {"raised_at": TIME, "withdrawn_at": TIME})
 
 
 def _events(changes: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ class CallCompletion(StoreJob):
     because an earlier opening may arrive at any time and make any of them the match.
     """
 
-    tables = {"events": _EVENTS, "matches": _MATCHES}
+    tables = {"events": _EVENTS.keyed_by(_ID), "matches": _MATCHES}
 
     def prepare(self, changes: DataFrame) -> DataFrame:
         return _events(without_deletes(typed_changes(changes)))
@@ -54,12 +54,12 @@ class CallCompletion(StoreJob):
 
     def _match(self, store: Store, arrived: DataFrame, batch_id: int) -> None:
         """Match again those calls that have an opening and were touched by ``arrived``."""
-        events = store.unfolded("events")
-        openings = keep_keys(events.where("opens"), arrived, _ID)
-        opened = openings.groupBy(_ID).agg(*named(opened_at="min(sent_at)"))
+        events = materialize(store.layers("events").matching(arrived))
+        earliest = named(_rows="count(*)", opened_at="min(sent_at) FILTER (WHERE opens)")
+        opened = events.groupBy(_ID).agg(*earliest).where("opened_at IS NOT NULL")
         closed_at = "min(sent_at) FILTER (WHERE NOT opens AND sent_at >= opened_at)"
         matches = (
-            join_on(events, opened, [_ID])
+            join_back(events, opened, [_ID])
             .groupBy(_ID, "opened_at")
             .agg(*named(closed_at=closed_at, batch_id=f"{batch_id}L"))
         )
@@ -71,14 +71,12 @@ class OverdueCallAlerts(CallCompletion):
 
     A delete counts as a closing here, because a deleted call will never be completed.
 
-    Time is the stream's own: the latest ``timestamp`` seen so far, not counting any that lie in the
-    future. Catching up on old files therefore raises no alerts just because they are old. The
-    output has one row per alert ever raised, with the stream times at which it was raised and
-    withdrawn and the ``wait_seconds`` until the closing, or until now while it is ``active``.
+    Alerts are dated by the changes' own ``timestamp``, so they are the same however the changes
+    are batched or ordered: ``raised_at`` the opening plus the patience, and ``withdrawn_at`` the
+    closing. A call without a closing has waited until the latest timestamp seen so far, and its
+    alert is ``active``. If a closing then arrives that is dated in time, the alert disappears.
     """
 
-    tables = {**CallCompletion.tables, "alerts": _ALERTS}
-
     def __init__(
         self, spark: SparkSession, folder: str, patience: timedelta = timedelta(hours=24)
     ) -> None:
@@ -91,36 +89,18 @@ class OverdueCallAlerts(CallCompletion):
     def update(self, store: Store, batch: DataFrame, batch_id: int) -> None:
         arrived = store.stage("events", batch.distinct())
         self._match(store, arrived, batch_id)
-        newest = "unix_seconds(max(sent_at) FILTER (WHERE sent_at <= current_timestamp()))"
-        times = {store.notes.get("clock"), arrived.selectExpr(newest).first()[0]} - {None}
-        if not times:
-            return
-        clock = store.notes["clock"] = max(times)
-
-        overdue = f"unix_seconds(opened_at) < {clock - self._patience_seconds}L"
-        raises = f"raised_at IS NULL AND closed_at IS NULL AND {overdue}"
-        withdraws = "raised_at IS NOT NULL AND withdrawn_at IS NULL AND closed_at IS NOT NULL"
-        moments = named(
-            raised_at=f"coalesce(raised_at, timestamp_seconds({clock}L))",
-            withdrawn_at=f"IF(closed_at IS NULL, NULL, timestamp_seconds({clock}L))",
-            batch_id=f"{batch_id}L",
-        )
-        changed = self._with_alerts(store, "left").where(f"({raises}) OR ({withdraws})")
-        store.stage("alerts", changed.select(_ID, *moments))
+        (newest,) = arrived.selectExpr("unix_seconds(max(sent_at))").first()
+        store.notes["clock"] = max({store.notes.get("clock"), newest} - {None}, default=None)
 
     def read(self) -> DataFrame:
         store = self.open_store()
-        until = f"coalesce(unix_seconds(closed_at), {store.notes.get('clock', 0)}L)"
-        return self._with_alerts(store, "inner").selectExpr(
+        until = f"coalesce(unix_seconds(closed_at), {store.notes.get('clock') or 0}L)"
+        calls = store.read("matches").selectExpr(
             _ID,
-            "IF(withdrawn_at IS NULL, 'active', 'withdrawn') AS status",
+            "IF(closed_at IS NULL, 'active', 'withdrawn') AS status",
             "opened_at",
-            "raised_at",
-            "closed_at",
-            "withdrawn_at",
+            f"timestamp_seconds(unix_seconds(opened_at) + {self._patience_seconds}L) AS raised_at",
+            "closed_at AS withdrawn_at",
             f"{until} - unix_seconds(opened_at) AS wait_seconds",
         )
-
-    def _with_alerts(self, store: Store, how: str) -> DataFrame:
-        matches, alerts = (store.read(name).drop("batch_id") for name in ("matches", "alerts"))
-        return join_on(matches, alerts, [_ID], how)
+        return calls.where(f"wait_seconds > {self._patience_seconds}L")

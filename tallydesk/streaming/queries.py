@@ -15,9 +15,11 @@ from tallydesk.plans.star import open_star
 from tallydesk.schema import INTERACTIONS, TABLES, Table
 from tallydesk.session import in_parallel
 from tallydesk.sources.deliveries import open_deliveries
+from tallydesk.sources.inbox import read_inbox
 from tallydesk.streaming.catalog import JOBS
-from tallydesk.streaming.feed import in_name_order, play_log, scattered
+from tallydesk.streaming.feed import play_log, scattered
 from tallydesk.streaming.logs import ChangeIngest
+from tallydesk.streaming.uploads import UploadedInteractions
 
 
 def stream_current_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +38,8 @@ def stream_ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def ingest(table: Table) -> DataFrame:
         set_up = partial(ChangeIngest, spark, table=table)
-        return play_log(deliveries.change_log(table), table, set_up, scattered()).row_counts()
+        log = deliveries.change_log(table).select(*table.log_columns)
+        return play_log(log, set_up, scattered()).row_counts()
 
     return union_all(in_parallel(spark, ingest, TABLES))
 
@@ -67,15 +70,22 @@ def stream_open_call_completion(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_overdue_call_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts raised, and perhaps withdrawn, for calls left open for more than a day.
+    """The alerts raised, and perhaps withdrawn, for calls left open for more than a day."""
+    return _play(spark, data_dir, "overdue-calls")
 
-    Which alerts are raised depends on what arrives when, so the files are sent in name order.
-    """
-    return _play(spark, data_dir, "overdue-calls", in_order=True)
 
+def stream_inbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current interactions, kept up to date from a stream of uploaded CSV and JSON files."""
 
-def _play(spark: SparkSession, data_dir: str, job: str, in_order: bool = False) -> DataFrame:
+    def set_up(folder: str) -> UploadedInteractions:
+        job = UploadedInteractions(spark, folder)
+        job.load_snapshot(open_star(spark, data_dir).current(INTERACTIONS))
+        return job
+
+    return play_log(read_inbox(spark, data_dir), set_up, scattered()).read()
+
+
+def _play(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     star = open_star(spark, data_dir)
-    log = star.deliveries.change_log(INTERACTIONS)
-    batches = in_name_order(star.deliveries.file_names(INTERACTIONS)) if in_order else scattered()
-    return play_log(log, INTERACTIONS, partial(JOBS[job], star), batches).read()
+    log = star.deliveries.change_log(INTERACTIONS).select(*INTERACTIONS.log_columns)
+    return play_log(log, partial(JOBS[job], star), scattered()).read()

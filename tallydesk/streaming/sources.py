@@ -2,32 +2,74 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
-from tallydesk.schema import Table, text_ddl
-from tallydesk.sources.csv_files import CSV_DIALECT, table_name
-from tallydesk.sources.files import join, literal_path
+from tallydesk.schema import TEXT, Table, text_ddl
+from tallydesk.sources.csv_files import read_named_csvs
+from tallydesk.sources.files import Files, join, literal_path
+from tallydesk.sources.formats import read_parquet_or_empty
+from tallydesk.sources.workspace import short_lived_results
+from tallydesk.streaming.job import StreamJob
 
 # A backlog is worked off in batches of this size, so that a failure never repeats more.
 _BATCH_LIMIT = {"maxBytesPerTrigger": 256 << 30}
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
+def read_text_stream(spark: SparkSession, folder: str, columns: Iterable[str]) -> DataFrame:
+    """These text columns of the Parquet files that arrive under ``folder``."""
+    reader = spark.readStream.schema(text_ddl(columns)).options(**_BATCH_LIMIT)
+    return reader.parquet(literal_path(folder), recursiveFileLookup=True)
 
 
 def read_change_stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The rows of the Parquet files that arrive under ``folder``, as parts of a change log."""
-    reader = spark.readStream.schema(text_ddl(table.log_columns)).options(**_BATCH_LIMIT)
-    return reader.parquet(literal_path(folder), recursiveFileLookup=True)
+    return read_text_stream(spark, folder, table.log_columns)
 
 
-def read_csv_change_stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """The rows of the change files that arrive in a data folder of the CSV layout.
+class CsvIntake(StreamJob):
+    """Lands the CSV change files that reach a data folder as a Parquet log that jobs can follow.
 
-    A file must have the table's declared columns in their order, and then ``action``. Any other
-    header stops the stream, which would otherwise swap the columns silently. One task reads a
-    file, so deliver a large one as a folder of parts under the file's name.
+    Spark's CSV stream binds all files by position and gives each to one task. This job streams only
+    the files' paths and hands them to the batch reader, so each is bound by its own header and a
+    large one is shared between tasks. As in a batch, one without the key or ``action`` is refused.
     """
-    reader = spark.readStream.schema(text_ddl([*table.columns, "action"])).options(
-        **CSV_DIALECT, **_BATCH_LIMIT, multiLine=True, enforceSchema=False
-    )
-    rows = reader.csv(join(literal_path(data_dir), "delta", f"{table.name}_*.csv"))
-    in_delta = "substring_index(substring_index(_metadata.file_path, '/delta/', -1), '/', 1)"
-    return rows.withColumn("file_name", table_name(in_delta, is_folder=False))
+
+    def __init__(self, spark: SparkSession, folder: str, table: Table) -> None:
+        super().__init__(spark, folder)
+        self.table = table
+        self._landed = join(folder, "landed")
+
+    def arriving_files(self, data_dir: str) -> DataFrame:
+        """The stream that this job consumes."""
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+        pattern = join(literal_path(data_dir), "delta", f"{self.table.name}_*.csv")
+        return reader.options(**_BATCH_LIMIT).load(pattern).select("path")
+
+    def changes(self) -> DataFrame:
+        """The stream of what it has landed."""
+        Files(self.spark, self.folder).make_folder(self._landed)
+        return read_change_stream(self.spark, self._landed, self.table)
+
+    def sinks(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"land": changes.writeStream.foreachBatch(self._land)}
+
+    def read(self) -> DataFrame:
+        columns = dict.fromkeys(self.table.log_columns, TEXT)
+        return read_parquet_or_empty(self.spark, self._landed, columns)
+
+    def _land(self, arrived: DataFrame, batch_id: int) -> None:
+        """A batch is drafted once and then moved part by part, so sending it again adds nothing."""
+        files, draft = Files(self.spark, self.folder), join(self.folder, "drafts", str(batch_id))
+        paths = [path for (path,) in arrived.collect()]
+        if paths and not files.exists(join(draft, "_complete")):
+            with short_lived_results():
+                required = [self.table.key, "action"]
+                rows = read_named_csvs(self.spark, paths, required, named_within="delta")
+                rows.write.parquet(draft, mode="overwrite")
+            files.write_text(join(draft, "_complete"), "")
+        for part in files.entries(draft):
+            files.move(part.path, join(self._landed, part.name))

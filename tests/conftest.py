@@ -16,11 +16,12 @@ from tests.sizes import as_if_large
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A local session. Its time zone is an unusual one, on which no result may depend."""
     return build_session(
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.driver.memory": "8g",
             "spark.log.level": "ERROR",
@@ -35,6 +36,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample data folders ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -58,6 +61,6 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def large_plans() -> Iterator[None]:
-    """Have every job pick the plan that it would pick for large tables."""
+    """Have small files split, and small groups salted, like large ones."""
     with as_if_large():
         yield

@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType
 
 from tallydesk.functions.cells import read_cells
 from tallydesk.functions.measures import with_measures
-from tallydesk.schema import INTERACTIONS, TABLES
+from tallydesk.schema import CONTACT_LOG, COUNT, INTERACTIONS, TABLES
 
 Record = Mapping[str, str | None]
 
@@ -86,6 +86,10 @@ def write_parquet_layout(folder: Path, **tables: Iterable[Record]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, columns in layout.items():
         pq.write_table(text_table(tables.get(name, ()), columns), folder / f"{name}.parquet")
+    types = dict.fromkeys(CONTACT_LOG.columns, pa.string())
+    types |= dict.fromkeys(CONTACT_LOG.columns_of(COUNT), pa.int64())
+    contacts = pa.Table.from_pylist(list(tables.get(CONTACT_LOG.name, ())), pa.schema(types))
+    pq.write_table(contacts, folder / f"{CONTACT_LOG.name}.parquet")
     return str(folder)
 
 

@@ -35,7 +35,7 @@ _UNREADABLE_TIMES = ("2025-02-30T10:00:00Z", "2025-03-01", "2025-03-01T24:00:00Z
 
 
 def messy_tables(seed: int = 7) -> dict[str, list[Record]]:
-    """The four snapshots and their change logs, by table name."""
+    """The four snapshots, their change logs and the contact log, by table name."""
     random = Random(seed)
     tables = {}
     for name, make_row, size, log_size in (
@@ -46,6 +46,7 @@ def messy_tables(seed: int = 7) -> dict[str, list[Record]]:
     ):
         tables[name] = _with_repeats(random, [make_row(random) for _ in range(size)])
         tables[f"{name}_delta"] = _log(random, name, make_row, tables[name], log_size)
+    tables["contact_log"] = [_contact(random, number) for number in range(1500)]
     return tables
 
 
@@ -132,3 +133,17 @@ def _category(random: Random) -> Record:
         "category_name": _cell(random, _LABELS),
         "department": _cell(random, _LABELS, 0.15),
     }
+
+
+def _contact(random: Random, number: int) -> Record:
+    queued = random.choice(_BUSY_MOMENTS) + timedelta(seconds=30 * random.randrange(120))
+    left = queued + timedelta(seconds=random.choice((-5, 0, 1, 19, 20, 21, 60, 9000)))
+    return {
+        "contact_id": number,
+        "interaction_id": _cell(random, ("I-HOT", *[f"I{random.randrange(700)}"] * 9)),
+        "customer_id": random.choice((None, 0, *random.sample(range(1, 200), 3))),
+        "contact_center_id": _cell(random, _CENTERS),
+        "queued_at": _time(random, queued),
+        "left_queue_at": _time(random, left),
+        "outcome": _cell(random, ("answered", "Answered", "abandoned", "abandoned ", "busy")),
+    }

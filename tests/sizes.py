@@ -1,4 +1,4 @@
-"""Running the plans for large tables on small ones."""
+"""Making small tables exercise what only large files and hot keys would."""
 
 from __future__ import annotations
 
@@ -7,20 +7,11 @@ from contextlib import contextmanager
 
 import pytest
 
-_SIZE_LIMITS = (
-    "tallydesk.operators.alternation.MAX_CELLS_WITHOUT_SHUFFLE",
-    "tallydesk.sources.csv_files.LARGE_FILE_BYTES",
-    "tallydesk.sources.deliveries.CsvDeliveries.small_bytes",
-    "tallydesk.sources.deliveries.ParquetDeliveries.small_bytes",
-    "tallydesk.sources.store.SMALL_BYTES",
-)
-
 
 @contextmanager
 def as_if_large() -> Iterator[None]:
-    """Within this block, no table or file counts as small, and a few dozen rows make a key hot."""
+    """Within this block, every CSV file is read in splits, and a few dozen rows make a key hot."""
     with pytest.MonkeyPatch.context() as patch:
-        for limit in _SIZE_LIMITS:
-            patch.setattr(limit, -1)
+        patch.setattr("tallydesk.sources.csv_files.WHOLE_FILE_BYTES", -1)
         patch.setattr("tallydesk.operators.joins.HOT_KEY_ROWS", 50)
         yield

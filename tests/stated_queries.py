@@ -22,6 +22,7 @@ STATED_QUERIES = {
     jobs.incremental_report_refresh: ("plans", "incremental_report_refresh"),
     jobs.backfill_skipped_month: ("plans", "backfill_skipped_month"),
     jobs.net_change_file: ("plans", "net_change_file"),
+    jobs.purge_expired_interactions: ("plans", "purged_row_counts"),
     jobs.strict_run_gate: ("plans", "strict_run_gate"),
     jobs.enriched_interactions: ("plans", "enriched_interactions"),
     jobs.unknown_text_export: ("plans", "unknown_text_export"),
@@ -68,6 +69,8 @@ STATED_QUERIES = {
     analytics.hourly_load_profile: ("analytics", "hourly_load_profile"),
     analytics.peak_concurrent_calls: ("analytics", "peak_concurrent_calls"),
     analytics.daily_volume_spikes: ("analytics", "daily_volume_spikes"),
+    analytics.caller_patience: ("analytics", "caller_patience"),
+    analytics.repeat_contacts: ("analytics", "repeat_contacts"),
     streams.stream_current_interactions: ("streaming", "current_interactions_with_source"),
     streams.stream_support_report: ("plans", "support_report"),
     streams.stream_ingest_changes: ("streaming", "landed_changes"),
@@ -75,6 +78,7 @@ STATED_QUERIES = {
     streams.stream_labeled_changes: ("streaming", "labeled_changes"),
     streams.stream_hourly_volume: ("streaming", "hourly_volume"),
     streams.stream_agent_sessions: ("streaming", "agent_sessions"),
+    streams.stream_overdue_call_alerts: ("streaming", "overdue_call_alerts"),
     streams.stream_open_call_completion: ("streaming", "open_call_completion"),
     storage.load_snapshot: ("steps", "snapshot_key_counts"),
     storage.require_columns: ("steps", "change_key_counts"),

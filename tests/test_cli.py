@@ -5,11 +5,16 @@ from __future__ import annotations
 import pytest
 
 from tallydesk.cli import all_queries, main
-from tallydesk.schema import INTERACTIONS
+from tallydesk.schema import CONTACT_LOG, INTERACTIONS
 from tests.comparison import assert_same_rows
 from tests.folders import DIMENSION_ROWS, change, interaction, write_csv, write_csv_layout
 from tests.stated_queries import STATED_QUERIES
 
+MERGED = [
+    "merged interactions_delta_202502.csv: 0 invalid changes quarantined",
+    "merged interactions_delta_202503.csv: 1 invalid changes quarantined",
+]
+
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
@@ -53,18 +58,28 @@ def test_a_refused_run_says_why(run):
     assert status == 1 and "support_report.parquet" in lines[-1]
 
 
-def test_a_merge_takes_each_file_once(run):
+def test_a_merge_takes_each_file_once_and_tells_of_invalid_changes(spark, run, tmp_path):
     command = "merge --data-dir @/data --state-dir @/state --final-dir @/final --format parquet"
-    assert run(f"{command} --months 202502") == (0, ["merged interactions_delta_202502.csv"])
-    assert run(command) == (0, ["merged interactions_delta_202503.csv"])
+    assert run(f"{command} --months 202502") == (0, MERGED[:1])
+    assert run(command) == (0, MERGED[1:])
+    quarantine = spark.read.parquet(str(tmp_path / "final/quarantine/interactions.parquet"))
+    assert_same_rows(quarantine.select("action"), [("void",)])
 
 
-def test_a_refresh_names_the_months_it_rewrote(run):
+def test_a_refresh_names_the_files_it_took_and_the_months_it_rewrote(run):
     command = "refresh-report --data-dir @/data --report-dir @/report"
-    assert run(command) == (0, ["rewrote 2025-02"])
+    assert run(command) == (0, [*MERGED, "rewrote 2025-02"])
     assert run(command) == (0, [])
 
 
+def test_a_purge_takes_its_cutoff_in_local_time(spark, run, tmp_path):
+    write_csv(tmp_path / "data/contact_log.csv", [{"interaction_id": "1"}], CONTACT_LOG.columns)
+    command = "purge --data-dir @/data --purged-dir @/purged --cutoff 2025-02-10T10:11"
+    assert run(f"{command} --output @/counts.parquet") == (0, [])
+    counts = spark.read.parquet(str(tmp_path / "counts.parquet"))
+    assert_same_rows(counts.selectExpr("sum(rows_before)", "sum(rows_after)"), [(5, 0)])
+
+
 def test_a_streaming_job_picks_up_new_csv_files(spark, run, tmp_path):
     command = "stream current-interactions --data-dir @/data --state-dir @/live"
     assert run(command)[0] == 0

@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
+from tallydesk.plans import final_tables, queries
 from tallydesk.plans.final_tables import (
+    HalfPublishedError,
     build_final_tables,
     final_path,
     quarantine_path,
     read_final_table,
 )
-from tallydesk.plans.gate import MAX_FINDINGS_NAMED, InvalidActionsError
+from tallydesk.plans.gate import ACTIONS_IN_MESSAGE, InvalidActionsError
 from tallydesk.plans.net_changes import write_net_change_file
+from tallydesk.plans.report import build_report
 from tallydesk.plans.star import open_star
 from tallydesk.schema import AGENTS, INTERACTIONS, TABLES, MissingColumnError
 from tallydesk.sources.csv_files import read_csv
 from tallydesk.sources.formats import UnsupportedFormatError
 from tests.comparison import assert_same_rows
-from tests.folders import DIMENSION_ROWS, change, contents, interaction, write_csv, write_csv_layout
+from tests.folders import (
+    DIMENSION_ROWS,
+    change,
+    contents,
+    interaction,
+    text_table,
+    write_csv,
+    write_csv_layout,
+    write_parquet_layout,
+)
 from tests.messy import messy_tables
 
 
@@ -110,10 +123,47 @@ def test_an_invalid_action_refuses_the_run_before_any_write(spark, deliver, out_
 
 
 def test_a_refusal_counts_all_rows_even_if_it_cannot_name_every_action(spark, deliver, out_dir):
-    log = [change(f"shifted {n}", "202502", "1") for n in range(MAX_FINDINGS_NAMED + 50)]
-    with pytest.raises(InvalidActionsError) as refusal:
+    log = [change(f"shifted {n}", "202502", "1") for n in range(ACTIONS_IN_MESSAGE + 50)]
+    with pytest.raises(InvalidActionsError, match="250 distinct .* and 50 more") as refusal:
         build_final_tables(spark, deliver(interactions_delta=log), out_dir)
-    assert refusal.value.invalid_rows == len(log)
+    assert refusal.value.invalid_rows == refusal.value.findings.count() == len(log)
+
+
+def test_a_refusal_names_an_action_that_follows_hundreds_of_bad_files(spark, tmp_path, out_dir):
+    log = [change("upsert", f"{n:06d}", "1") for n in range(300)] + [change("purge", "999999", "1")]
+    with pytest.raises(InvalidActionsError, match="2 distinct .*: 'upsert', 'purge'$"):
+        build_final_tables(spark, write_parquet_layout(tmp_path, interactions_delta=log), out_dir)
+
+
+def test_the_report_refuses_half_published_tables(spark, deliver, out_dir, tmp_path, monkeypatch):
+    def fail_on_agents(rows, path, *options, write=final_tables.write_table):
+        if "agents_final" in path:
+            raise OSError("made-up outage")
+        write(rows, path, *options)
+
+    data_dir, report_dir = deliver(interactions=[interaction("1")]), str(tmp_path / "report")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(final_tables, "write_table", fail_on_agents)
+        build_final_tables(spark, data_dir, out_dir)
+    with pytest.raises(HalfPublishedError):
+        build_report(spark, out_dir, report_dir)
+    build_final_tables(spark, data_dir, out_dir)
+    assert build_report(spark, out_dir, report_dir).count() == 1
+
+
+def test_an_oddly_named_file_does_not_stop_the_csv_export(spark, tmp_path):
+    odd = [{**change("add", "", "2"), "file_name": name} for name in ("../up.txt", "_x", "a:b")]
+    data_dir = write_parquet_layout(tmp_path, interactions_delta=[change("add", "202502", "1"), *odd])
+    rows = queries.build_final_tables_for_months(spark, data_dir)
+    assert_same_rows(rows.select("interaction_id"), [("1",)])
+
+
+def test_undeclared_columns_of_parquet_deliveries_are_published(spark, tmp_path, out_dir):
+    data_dir = write_parquet_layout(tmp_path / "data")
+    wide = interaction("1", queue="night")
+    pq.write_table(text_table([wide], wide), tmp_path / "data/interactions.parquet")
+    build_final_tables(spark, data_dir, out_dir, tables=[INTERACTIONS])
+    assert_same_rows(published(spark, out_dir, "queue"), [("night",)])
 
 
 def test_quarantine_keeps_invalid_changes_as_delivered(spark, deliver, out_dir):

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import csv
+import io
 import json
 from datetime import date, datetime
+from random import Random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tallydesk.schema import DATE, NUMBER, TEXT, TIME, MissingColumnError, ddl
 from tallydesk.sources.csv_files import read_csv, read_named_csvs
@@ -42,6 +45,7 @@ AWKWARD_ROWS = [
     ("first 01:30", 1e-7, date(2024, 2, 29), datetime(2024, 11, 3, 5, 30)),
     ("second 01:30", -123456789.25, None, datetime(2024, 11, 3, 6, 30)),
     ("before standard time", 14.0, date(1500, 1, 1), datetime(1800, 1, 1)),
+    ("placeholder", None, date(1, 1, 1), datetime(1, 1, 1)),
     (None, None, None, None),
 ]
 
@@ -73,7 +77,7 @@ def test_a_json_file_may_hold_one_array_of_records(spark, tmp_path):
     path = tmp_path / "table.json"
     records = [{"number": 1e30, "text": "NA", "other": 1}, {"number": " 2.5", "day": "2025-01-05"}]
     path.write_text("\n" + json.dumps(records, indent=2))
-    expected = [(None, 1e30, None, None), (None, 2.5, date(2025, 1, 5), None)]
+    expected = [(None, 1e30, None, None, "1"), (None, 2.5, date(2025, 1, 5), None, None)]
     assert_same_rows(read_table(spark, str(path), KINDS, required=["day"]), expected)
 
 
@@ -115,6 +119,23 @@ def test_each_csv_file_is_bound_by_its_own_header(spark, tmp_path):
     )
 
 
+def test_parts_of_one_table_must_have_the_same_header(spark, tmp_path):
+    (tmp_path / "part-1.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "part-2.csv").write_text("b,a\n3,4\n")
+    with pytest.raises(PySparkException, match="another header"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("file_format", ["json", "parquet"])
+def test_a_column_that_only_one_record_has_is_kept(spark, tmp_path, file_format):
+    path = str(tmp_path / f"table.{file_format}")
+    for extra in ("`queue.name`", "note"):
+        rows = frame(spark, [("a", None), ("b", " 07 ")], f"text string, {extra} string")
+        rows.write.save(path, format=file_format, mode="append")
+    rows = read_table(spark, path, {"text": TEXT}).where("text = 'b'")
+    assert_same_rows(rows.select("`queue.name`", "note"), [(" 07 ", None), (None, " 07 ")])
+
+
 def test_repeated_header_names_are_refused(spark, tmp_path):
     (tmp_path / "table.csv").write_text("a,A\n1,2\n")
     with pytest.raises(ValueError, match="same name"):
@@ -146,3 +167,20 @@ def test_stray_quotes_in_a_large_csv_file_join_no_lines(tiny_splits, tmp_path, s
     (tmp_path / "table.csv").write_text(f'a,b\n1,{stray}\n2,"x\ny"\n3,{stray}\n')
     rows = read_csv(tiny_splits, str(tmp_path / "table.csv"))
     assert_same_rows(rows, [("1", stray), ("2", "x\ny"), ("3", stray)])
+
+
+@pytest.mark.parametrize("split_bytes", [None, 90, 700, 100_000])
+def test_csv_rows_equal_pythons_at_every_split_size(request, spark, tmp_path, split_bytes):
+    session, random, expected = spark.newSession(), Random(11), []
+    if split_bytes:
+        request.getfixturevalue("large_plans")
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    # Deliberately damaged text: quotes, commas and line breaks of all kinds, in any place.
+    cells = ["x", "é", " ", "", '5"', '"a\rb"', '"a\r\nb"', '"a\n\nb"', '"a""b"c"', '","', '"', "\r"]
+    for name, line_end in {"lf.csv": "\n", "crlf.csv": "\r\n"}.items():
+        lines = [",".join(random.choices(cells, k=random.randint(1, 4))) for _ in range(300)]
+        text = line_end.join(["", "a,b,c", *lines, '"' + "long\n" * 60 + 'end"', ""])
+        (tmp_path / name).write_bytes(text.encode())
+        _, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
+        expected += [(*(cell or None for cell in [*row, "", ""][:3]), name) for row in records]
+    assert_same_rows(read_named_csvs(session, list(map(str, tmp_path.glob("*.csv")))), expected)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tallydesk.plans.incremental import StoredStar, StoredTable, backfill
+from tallydesk.plans.incremental import RedeliveryError, StoredStar, StoredTable, backfill
 from tallydesk.plans.report import report_of
 from tallydesk.plans.report_refresh import MonthlyReport
 from tallydesk.plans.star import open_star
@@ -19,6 +20,7 @@ from tests.folders import (
     contents,
     frame,
     interaction,
+    text_table,
     write_csv,
     write_csv_layout,
     write_parquet_layout,
@@ -59,7 +61,7 @@ def test_folding_layers_together_keeps_the_content(spark, tmp_path):
         store.stage("totals", amounts(spark, growing=1, cancelled=(-1) ** step).coalesce(1))
         store.commit()
         assert Store(spark, str(tmp_path), TOTALS).version == step + 1
-    assert len(store.unfolded("totals").inputFiles()) <= MAX_LAYERS
+    assert len(store.layers("totals").rows().inputFiles()) <= MAX_LAYERS
     assert_same_rows(store.read("totals"), [("growing", 2 * MAX_LAYERS)])
 
 
@@ -69,14 +71,14 @@ def test_a_stopped_merge_leaves_the_last_version_and_resumes(spark, tmp_path):
     source = open_star(spark, write_csv_layout(tmp_path / "data", interactions_delta=log))
     stored = StoredStar(spark, str(tmp_path / "state"))
 
-    assert stored.merge_new_files(source, should_stop=lambda name: name == second) == [first]
+    assert stored.merge_new_files(source, should_stop=lambda name: name == second) == {first: 0}
     assert_same_rows(stored.current(INTERACTIONS).select("interaction_id"), [("from 202502",)])
 
-    assert stored.merge_new_files(source) == [second, third]
+    assert stored.merge_new_files(source) == {second: 0, third: 0}
     assert_same_rows(stored.current(INTERACTIONS), source.current(INTERACTIONS))
 
     finished = contents(tmp_path / "state")
-    assert stored.merge_new_files(source) == []
+    assert stored.merge_new_files(source) == {}
     assert contents(tmp_path / "state") == finished
 
 
@@ -144,15 +146,16 @@ def test_a_refresh_rewrites_only_the_months_that_changed(spark, tmp_path):
         interactions_delta=[change("update", "202504", key, **MARCH) for key in ("moves", "open")],
     )
     stored, source = MonthlyReport(spark, str(tmp_path / "report")), open_star(spark, data_dir)
-    assert stored.refresh(open_star(spark, data_dir, "202502")) == {"2025-01", "2025-02", None}
+    first = stored.refresh(open_star(spark, data_dir, "202502"))
+    assert first.months == {"2025-01", "2025-02", None}
     february = contents(Path(stored.path, "month=2025-02"))
 
-    assert stored.refresh(source) == {"2025-01", "2025-03", None}
+    assert stored.refresh(source).months == {"2025-01", "2025-03", None}
     assert_same_rows(stored.read(), report_of(source))
     assert contents(Path(stored.path, "month=2025-02")) == february
 
     refreshed = contents(tmp_path / "report")
-    assert stored.refresh(source) == set()
+    assert stored.refresh(source) == (set(), {})
     assert contents(tmp_path / "report") == refreshed
 
 
@@ -166,7 +169,49 @@ def test_a_renamed_center_restates_old_months(spark, tmp_path):
     )
     stored = MonthlyReport(spark, str(tmp_path / "report"))
     stored.refresh(open_star(spark, data_dir, "202502"))
-    assert stored.refresh(open_star(spark, data_dir)) == {"2025-01"}
+    assert stored.refresh(open_star(spark, data_dir)).months == {"2025-01"}
     assert_same_rows(stored.read().select("contact_center_name"), [("Harbor",), ("South",)])
     with pytest.raises(ValueError, match="America/New_York"):
         MonthlyReport(spark, str(tmp_path / "report"), "UTC").refresh(open_star(spark, data_dir))
+
+
+@pytest.mark.parametrize("layout", ["csv", "parquet"])
+def test_a_corrected_file_undoes_the_wrong_one(spark, tmp_path, layout):
+    data_dir, stored = tmp_path / "data", MonthlyReport(spark, str(tmp_path / "report"))
+    later = change("update", "202504", "newer", channel="web")
+    wrong = [change("delete", "202503", "kept"), change("add", "202503", "withdrawn", **MARCH)]
+    right = [change("update", "202503", "newer"), *[change("purge", "202503", "kept")] * 2]
+    march, april = wrong[0]["file_name"], later["file_name"]
+    write = write_csv_layout if layout == "csv" else write_parquet_layout
+    log = [*wrong, change("void", "202503", "1"), later]
+    write(data_dir, **DIMENSION_ROWS, interactions=[interaction("kept")], interactions_delta=log)
+    assert stored.refresh(open_star(spark, data_dir)).files == {march: 1, april: 0}
+
+    if layout == "csv":
+        write_csv(data_dir / "delta" / march, right, [*INTERACTIONS.columns, "action"])
+    else:
+        log = text_table([*right, later], INTERACTIONS.log_columns)
+        pq.write_table(log, data_dir / "interactions_delta.parquet")
+    source = open_star(spark, data_dir)
+    assert stored.refresh(source) == ({"2025-02", "2025-03"}, {march: 2})
+    assert_same_rows(stored.current(INTERACTIONS), source.current(INTERACTIONS))
+    assert_same_rows(stored.read(), [("2025-02", "North", "Billing", 2, 1, 20.0)])
+    quarantine = stored.table(INTERACTIONS).quarantine()
+    assert_same_rows(quarantine.select("action", "file_name"), [("purge", march)] * 2)
+
+    corrected = contents(tmp_path / "report")
+    assert stored.refresh(open_star(spark, data_dir)) == (set(), {})
+    assert contents(tmp_path / "report") == corrected
+
+
+def test_a_correction_is_refused_by_name_once_other_files_are_gone(spark, tmp_path):
+    log = [change("add", code, "1") for code in ("202502", "202503")]
+    data_dir = write_csv_layout(tmp_path / "data", interactions_delta=log)
+    stored = StoredTable(spark, str(tmp_path / "state"), INTERACTIONS)
+    stored.catch_up(open_star(spark, data_dir))
+    february, march = (tmp_path / "data/delta" / row["file_name"] for row in log)
+    february.unlink()
+    assert stored.catch_up(open_star(spark, data_dir)) == {}
+    write_csv(march, [], [*INTERACTIONS.columns, "action"])
+    with pytest.raises(RedeliveryError, match=f"{march.name} changed.*{february.name}"):
+        stored.catch_up(open_star(spark, data_dir))

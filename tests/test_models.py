@@ -68,14 +68,26 @@ def test_raked_weights_equal_ten_passes_over_the_respondents(spark, data_dir):
     assert_same_rows(queries.raked_satisfaction(spark, data_dir), expected)
 
 
-def test_the_distributed_fit_gives_the_same_effects(spark, request):
+def test_a_shrunken_fit_of_three_factors_equals_passes_over_the_rows(spark):
     rows = spark.range(500).selectExpr(
-        "nullif(id % 7, 0) AS a", "string(id * id % 11) AS b", "id < 90 AS c", "sqrt(id) AS target"
+        "string(nullif(id % 7, 0)) AS a",
+        "string(id * id % 11) AS b",
+        "string(id < 90) AS c",
+        "sqrt(id) AS target",
     )
-    swept = backfit(rows, "target", ["a", "b", "c"], passes=2, shrinkage=3).effects()
-    request.getfixturevalue("large_plans")
-    joined = backfit(rows, "target", ["a", "b", "c"], passes=2, shrinkage=3).effects()
-    assert_same_rows(joined, swept)
+    plain = rows.toArrow().to_pandas().fillna("")
+    effects = pd.DataFrame(0.0, plain.index, list("abc"))
+    for factor in "abc" * 2:
+        residuals = plain.target - plain.target.mean() - effects.drop(columns=factor).sum(axis=1)
+        levels = residuals.groupby(plain[factor])
+        effects[factor] = levels.transform("sum") / (levels.transform("size") + 3)
+    expected = {
+        (factor, level or None, effect)
+        for factor in "abc"
+        for level, effect in zip(plain[factor], effects[factor])
+    }
+    fit = backfit(rows, "target", ["a", "b", "c"], passes=2, shrinkage=3)
+    assert_same_rows(fit.effects().select("factor", "level", "effect"), expected)
 
 
 def test_call_duration_is_predicted_better_than_by_the_median(spark, training_dir):

@@ -116,3 +116,14 @@ def test_staffing_is_right_from_tiny_loads_to_many_thousands(spark):
     for load, seconds, (agents, level) in staffed.collect():
         expected_agents, expected_level = fewest_agents(load, seconds)
         assert agents == expected_agents and math.isclose(level, expected_level, rel_tol=1e-9)
+
+
+def test_staffing_for_huge_loads_approaches_the_square_root_rule(spark):
+    # Halfin and Whitt: with this many times the load's root to spare, one call in five waits.
+    spare, load = 1.0615162, 4e12
+    staffed = frame(spark, [(load, 1e30), (1e300, 60.0)], "load double, seconds double").select(
+        erlang_staffing("load", "seconds", target=0.8, answer_seconds=20.0)
+    )
+    ((agents, level),), ((too_many, _),) = staffed.collect()
+    assert (agents - load) / math.sqrt(load) == pytest.approx(spare, abs=1e-5)
+    assert 0.8 <= level < 0.80001 and too_many is None

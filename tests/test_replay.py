@@ -8,8 +8,7 @@ from random import Random
 import pytest
 
 from tallydesk.functions.changes import month_code_of
-from tallydesk.operators.joins import union_all
-from tallydesk.operators.replay import Extent, current_rows, deciding_rows, replay, revisions
+from tallydesk.operators.replay import deciding_rows, overlay, replay, revisions, without_deletes
 from tallydesk.operators.versions import at_each, lifetimes_by_file, lifetimes_by_month, versions
 from tallydesk.plans.net_changes import net_changes
 from tests.comparison import assert_same_rows, rows_of
@@ -19,11 +18,6 @@ HISTORY = "key string, value int, action string, file_name string"
 
 # In name order, which is not the order of the month codes. One name begins with another.
 FILES = ("B_202504.csv", "a_202502.csv", "a_202502.csv.csv", "a_202503.csv", "é_202502.csv")
-EXTENTS = {
-    "small": Extent(is_small=True),
-    "known files": Extent(file_names=FILES),
-    "unknown": Extent(),
-}
 
 
 def random_rows(seed, count, *more_choices):
@@ -38,9 +32,14 @@ EARLY, LATE = (random_rows(seed, 700, ["add", "update", "delete"], FILES) for se
 LOG = EARLY + LATE
 
 
-@pytest.fixture(params=EXTENTS)
-def extent(request):
-    return EXTENTS[request.param]
+@pytest.fixture(params=["no hot keys", "hot keys"])
+def skew(request, monkeypatch):
+    if request.param == "hot keys":
+        monkeypatch.setattr("tallydesk.operators.joins.HOT_KEY_ROWS", 5)
+
+
+def replayed(spark, snapshot, log):
+    return replay(frame(spark, snapshot, "key string, value int"), frame(spark, log, HISTORY), "key")
 
 
 def stepwise(snapshot, log):
@@ -60,7 +59,7 @@ def history_of(spark, snapshot, log):
     return frame(spark, [*snapshot, *log], HISTORY)
 
 
-def test_the_last_file_and_then_the_action_decide(spark, extent):
+def test_the_last_file_and_then_the_action_decide(spark, skew):
     first, second = FILES[:2]
     snapshot = [("kept", 0), ("kept", 0), ("blanked", 0), ("gone", 0), (None, 0), ("back", 0)]
     log = [
@@ -78,7 +77,7 @@ def test_the_last_file_and_then_the_action_decide(spark, extent):
         (None, 5, "update", second),
     ]
     assert_same_rows(
-        current_rows(history_of(spark, snapshot, log), "key", extent),
+        replayed(spark, snapshot, log),
         [
             ("kept", 0, None, None),
             ("kept", 0, None, None),
@@ -100,27 +99,27 @@ def test_columns_align_by_name_and_new_ones_widen_the_table(spark):
     assert_same_rows(rows, [("a", 1, None), ("b", None, 3)])
 
 
-def test_one_plan_equals_applying_file_after_file(spark, extent):
-    rows = current_rows(history_of(spark, SNAPSHOT, LOG), "key", extent)
+def test_one_plan_equals_applying_file_after_file(spark, skew):
+    rows = replayed(spark, SNAPSHOT, LOG)
     assert_same_rows(rows.select("key", "value"), stepwise(SNAPSHOT, LOG))
 
 
-def test_a_folded_history_takes_further_changes_in_any_order(spark, extent):
-    folded = deciding_rows(history_of(spark, SNAPSHOT, EARLY), "key", extent)
-    rows = current_rows(union_all([folded, history_of(spark, [], LATE)]), "key", extent)
+def test_a_folded_history_takes_further_changes_in_any_order(spark, skew):
+    folded = deciding_rows(history_of(spark, SNAPSHOT, EARLY), "key")
+    rows = without_deletes(overlay(folded, history_of(spark, [], LATE), "key"))
     assert_same_rows(rows.select("key", "value"), stepwise(SNAPSHOT, LOG))
 
 
-def test_revisions_lead_from_the_old_rows_to_the_new(spark, extent):
+def test_revisions_lead_from_the_old_rows_to_the_new(spark, skew):
     stored, arrived = history_of(spark, SNAPSHOT, EARLY), history_of(spark, [], LATE)
     held = Counter(stepwise(SNAPSHOT, EARLY))
-    for row in revisions(stored, arrived, "key", extent).collect():
+    for row in revisions(stored, arrived, "key").collect():
         held[row.key, row.value] += row.weight
     assert held == Counter(stepwise(SNAPSHOT, LOG))
 
 
-def test_net_changes_have_the_same_effect_and_spare_unchanged_keys(spark, extent):
-    net = rows_of(net_changes(history_of(spark, SNAPSHOT, LOG), "key", extent))
+def test_net_changes_have_the_same_effect_and_spare_unchanged_keys(spark, skew):
+    net = rows_of(net_changes(history_of(spark, SNAPSHOT, LOG), "key"))
     before, after = Counter(SNAPSHOT), Counter(stepwise(SNAPSHOT, LOG))
     assert Counter(stepwise(SNAPSHOT, [(*change, "net.csv") for change in net])) == after
     assert {key for key, *_ in net} == {key for key, _ in (before - after) + (after - before)}

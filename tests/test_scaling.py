@@ -3,28 +3,31 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 
 from tallydesk.analytics.queries import channel_mix
+from tallydesk.operators.joins import keep_keys
 from tallydesk.operators.repair import repair_ids
-from tallydesk.operators.replay import Extent, current_rows, keep_keys, with_key_values
+from tallydesk.operators.replay import replay, with_key_values
 from tallydesk.operators.versions import lifetimes_by_file, versions
+from tallydesk.plans.incremental import StoredTable
 from tallydesk.plans.report import report_of
 from tallydesk.plans.star import open_star
 from tallydesk.schema import INTERACTIONS
 from tallydesk.sources.files import Files
 from tallydesk.sources.workspace import materialize, shared_folder, short_lived_results
-from tests.folders import change, interaction, write_csv_layout
+from tests.folders import change, interaction, write_csv_layout, write_parquet_layout
 
 ROWS = 120_000
 
 # Row-level operators, as functions of a history whose key ``key`` is hot.
 OPERATORS = {
-    "replay": lambda history: current_rows(history, "key"),
+    "replay": lambda history: replay(history.limit(0), history, "key"),
     "versions": lambda history: versions(history, "key", lifetimes_by_file),
-    "key values": lambda history: with_key_values(history, "key", Extent(), size="count(*)"),
-    "keep keys": lambda history: keep_keys(history, history, "key"),
+    "key values": lambda history: with_key_values(history, "key", size="count(*)"),
+    "keep keys": lambda history: keep_keys(history, history, ["key"]),
     "repair": lambda history: repair_ids(history, history, "key"),
 }
 
@@ -82,7 +85,71 @@ def test_a_replay_spreads_copies_without_adaptive_execution(spark, hot_key, larg
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
-    assert_balanced(current_rows(skewed_history(session, hot_key, "'same'"), "key"))
+    assert_balanced(OPERATORS["replay"](skewed_history(session, hot_key, "'same'")))
+
+
+def test_millions_of_copies_of_one_key_are_shared_between_tasks(spark, tmp_path):
+    session, copies = spark.newSession(), 2_000_000
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.files.minPartitionNum", "32")
+    data_dir, log = write_parquet_layout(tmp_path), tmp_path / "interactions_delta.parquet"
+    session.range(0, copies, numPartitions=32).selectExpr(
+        "'hot' AS interaction_id", "'add' AS action", "'interactions_202502.csv' AS file_name"
+    ).write.parquet(str(log), mode="overwrite")
+    current = open_star(session, data_dir).current(INTERACTIONS)
+    tasks = current.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(rows for _, rows in tasks) == copies
+    assert max(rows for _, rows in tasks) <= copies / 4
+
+
+@pytest.fixture(scope="module")
+def large_store(spark, tmp_path_factory):
+    """A stored table of a million rows, and a batch of ten changes that has been merged into it."""
+    stored = StoredTable(spark, str(tmp_path_factory.mktemp("store")), INTERACTIONS)
+    stored.stage(spark.range(1_000_000).selectExpr("string(id) AS interaction_id"))
+    batch = spark.range(0, 1_000_000, 100_000).selectExpr(
+        "string(id) AS interaction_id", "'delete' AS action", "'a.csv' AS file_name"
+    )
+    stored.stage(batch)
+    return stored, batch
+
+
+def executed_metrics(result, name):
+    """Run ``result``, and add up one metric over each kind of operator in its final plan."""
+    execution, totals = result._jdf.queryExecution(), Counter()
+    execution.toRdd().count()
+    pending = [execution.executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        children = node.children()
+        pending += [children.apply(index) for index in range(children.size())]
+        pending += [node.plan()] if node.nodeName().endswith("QueryStage") else []
+        if node.metrics().contains(name):
+            totals[node.nodeName().strip()] += node.metrics().apply(name).value()
+    return totals
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_store(large_store):
+    stored, batch = large_store
+    touched = stored.store.layers("rows").matching(batch)
+    assert touched.count() == 20
+    assert 0 < executed_metrics(touched, "numOutputRows")["Scan parquet"] < 100_000
+
+
+def test_reading_a_stored_table_does_not_shuffle_its_base(large_store):
+    current = large_store[0].current()
+    assert current.count() == 1_000_000 - 10
+    assert executed_metrics(current, "shuffleRecordsWritten")["Exchange"] <= 20
+
+
+def test_a_replay_scans_the_snapshot_once_and_shuffles_only_the_log(spark, tmp_path):
+    snapshot = [interaction(str(number)) for number in range(5_000)]
+    log = [change("update", code, "1") for code in ("202502", "202503")]
+    data_dir = write_parquet_layout(tmp_path, interactions=snapshot, interactions_delta=log)
+    star = open_star(spark, data_dir)
+    assert executed_metrics(star.final(INTERACTIONS), "numOutputRows")["Scan parquet"] < 5_100
+    assert executed_metrics(star.final(INTERACTIONS), "shuffleRecordsWritten")["Exchange"] <= 3
 
 
 def test_more_change_files_add_no_scans_or_shuffles(spark, tmp_path, plan_of, large_plans):
@@ -91,7 +158,7 @@ def test_more_change_files_add_no_scans_or_shuffles(spark, tmp_path, plan_of, la
         folder = tmp_path / str(files)
         write_csv_layout(folder, interactions=[interaction("1")], interactions_delta=log)
         plan = plan_of(open_star(spark, str(folder)).current(INTERACTIONS))
-        return re.findall(r"^\(\d+\) (Scan csv|\w*Exchange)", plan, re.MULTILINE)
+        return re.findall(r"^\(\d+\) (Scan text|\w*Exchange)", plan, re.MULTILINE)
 
     assert operators(12) == operators(2) != []
 
@@ -105,6 +172,7 @@ def test_an_analysis_reads_only_the_columns_it_needs(spark, sample_dir, plan_of,
         "interaction_end",
         "action",
         "file_name",
+        "_last",
     }
 
 

@@ -11,11 +11,11 @@ from pyspark.errors import StreamingQueryException
 
 from tallydesk.functions.cells import read_cells
 from tallydesk.schema import CATEGORIES, CENTERS, INTERACTIONS
-from tallydesk.sources.store import Store
+from tallydesk.sources.store import MAX_LAYERS, Store
 from tallydesk.streaming.activity import AgentSessions, HourlyVolume
 from tallydesk.streaming.logs import ChangeIngest, DistinctChanges, LabeledChanges, read_quarantine
 from tallydesk.streaming.open_calls import CallCompletion, OverdueCallAlerts
-from tallydesk.streaming.sources import read_change_stream, read_csv_change_stream
+from tallydesk.streaming.sources import CsvIntake, read_change_stream
 from tallydesk.streaming.tables import CurrentReport, CurrentTable
 from tests.comparison import assert_same_rows
 from tests.folders import DIMENSION_ROWS, change, interaction, text_table, write_csv
@@ -41,11 +41,15 @@ def send(job, *changes):
 def send_twice(job, *changes):
     """Like `send`, but the job dies after writing its output and before saving its progress."""
     send(job, *changes)
+    forget_last_commit(job)
+    return send(job)
+
+
+def forget_last_commit(job):
     for commits in Path(job.folder).glob("progress/*/commits"):
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         for path in [commits / str(last), *commits.glob(f".{last}.*")]:
             path.unlink()
-    return send(job)
 
 
 def typed(spark, table, records):
@@ -149,13 +153,38 @@ def test_a_job_can_keep_running_between_batches(spark, tmp_path):
         query.stop()
 
 
-def test_a_csv_file_with_reordered_columns_stops_the_stream(spark, tmp_path):
-    columns = ["action", *INTERACTIONS.columns]
-    write_csv(tmp_path / "delta/interactions_202502.csv", [change("add", "202502", "1")], columns)
-    job = DistinctChanges(spark, str(tmp_path / "job"))
-    with pytest.raises(StreamingQueryException):
-        job.catch_up(read_csv_change_stream(spark, str(tmp_path), INTERACTIONS))
-    assert_same_rows(job.read(), [])
+def test_a_stream_binds_each_csv_file_by_its_own_header(spark, tmp_path):
+    headers = {"202502": ["action", "extra", *INTERACTIONS.columns], "202503": ["action", "channel"]}
+    intake = CsvIntake(spark, str(tmp_path / "intake"), INTERACTIONS)
+    for code, columns in headers.items():
+        row = change("add", code, code, channel="two\nlines")
+        write_csv(tmp_path / "delta" / row["file_name"], [row], {*columns, "interaction_id"})
+        intake.catch_up(intake.arriving_files(str(tmp_path)))
+    forget_last_commit(intake)
+    intake.catch_up(intake.arriving_files(str(tmp_path)))
+    job = CurrentTable(spark, str(tmp_path / "job"))
+    job.catch_up(intake.changes())
+    assert_same_rows(
+        job.read().select("interaction_id", "channel", "agent_id", "source_file"),
+        [
+            ("202502", "two\nlines", "A1", "interactions_delta_202502.csv"),
+            ("202503", "two\nlines", None, "interactions_delta_202503.csv"),
+        ],
+    )
+
+
+def test_a_table_stays_right_through_compaction(spark, tmp_path):
+    job = CurrentTable(spark, str(tmp_path))
+    job.load_snapshot(typed(spark, INTERACTIONS, [interaction("kept"), interaction("gone")]))
+    job.catch_up(drop(job, change("delete", "202599", "gone")))
+    codes = [f"20250{month}" for month in reversed(range(MAX_LAYERS))]
+    for code in codes:
+        job.catch_up(drop(job, *(change("add", code, key) for key in ("gone", "shared", code))))
+    assert job._open().store.unused_layers()
+    assert_same_rows(
+        job.read().selectExpr("interaction_id", "substr(source_file, -10, 6)"),
+        [("kept", None), ("shared", codes[0]), *zip(codes, codes)],
+    )
 
 
 def test_a_late_row_merges_two_sessions(spark, tmp_path):
@@ -183,20 +212,36 @@ def test_an_earlier_opening_is_matched_with_a_closing_that_came_before_it(spark,
     )
 
 
-def test_an_alert_is_raised_when_overdue_and_withdrawn_when_closed(spark, tmp_path):
-    job = OverdueCallAlerts(spark, str(tmp_path))
-    from_the_future = change("add", "202502", "typo", timestamp="2925-01-01T00:00:00Z")
-    opened = [opening(key, 1) for key in ("prompt", "late", "never", "deleted")]
-    assert_same_rows(send(job, *opened, from_the_future), [])
+OPENED = [opening(key, 1) for key in ("just in time", "late", "never", "deleted", "soon over")]
+CLOSED = [
+    closing("just in time", 2),
+    {**opening("deleted", 2), "action": "delete"},
+    closing("soon over", 3),
+]
+ALERTS = [
+    ("soon over", "withdrawn", on_day(1), on_day(2), on_day(3), 2 * 86400),
+    ("late", "withdrawn", on_day(1), on_day(2), on_day(6), 5 * 86400),
+    ("never", "active", on_day(1), on_day(2), None, 5 * 86400),
+]
 
-    deletion = {**opening("deleted", 2), "action": "delete"}
-    alerts = send(job, closing("prompt", 2), deletion, closing("other", 3))
-    assert_same_rows(alerts.select("interaction_id"), [("late",), ("never",)])
 
+def test_an_alert_is_raised_when_overdue_and_withdrawn_when_closed(spark, tmp_path):
+    job = OverdueCallAlerts(spark, str(tmp_path))
+    assert_same_rows(send(job, *OPENED), [])
     assert_same_rows(
-        send_twice(job, closing("late", 6)),
-        [
-            ("late", "withdrawn", on_day(1), on_day(3), on_day(6), on_day(6), 5 * 86400),
-            ("never", "active", on_day(1), on_day(3), None, None, 5 * 86400),
-        ],
+        send(job, *CLOSED).select("interaction_id", "status"),
+        [("soon over", "withdrawn"), ("late", "active"), ("never", "active")],
     )
+    assert_same_rows(send_twice(job, closing("late", 6)), ALERTS)
+
+
+@pytest.mark.parametrize(
+    "batches",
+    [[[*OPENED, *CLOSED, closing("late", 6)]], [[closing("late", 6)], OPENED, CLOSED]],
+    ids=["at once", "out of order"],
+)
+def test_alerts_do_not_depend_on_the_batching(spark, tmp_path, batches):
+    job = OverdueCallAlerts(spark, str(tmp_path))
+    for batch in batches:
+        send(job, *batch)
+    assert_same_rows(job.read(), ALERTS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import json
 import re
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,10 @@ from tallydesk.operators.replay import valid_changes
 from tallydesk.plans import queries, uploads
 from tallydesk.plans.star import open_star
 from tallydesk.schema import INTERACTIONS, TEXT
-from tallydesk.sources.inbox import UPLOAD_COLUMNS, read_inbox
+from tallydesk.sources.inbox import UPLOAD_COLUMNS, json_rows, json_uploads, read_inbox
+from tallydesk.streaming.feed import play_log, scattered
+from tallydesk.streaming.queries import stream_inbox_files
+from tallydesk.streaming.uploads import UploadedInteractions
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.folders import interaction, write_parquet_layout
 from tests.plain_cells import value_of
@@ -46,6 +50,10 @@ ODD_UPLOADS = {
     "s_null.json": '[{"interaction_id": "15"}, null]',
     "t_quotes.json": "[{'interaction_id': '16'}]",
     "u_empty.json": "",
+    "v_repeated.json": '[{"interaction_id": "0", "action": "add", "interaction_id": "5",'
+    ' "x": 1, "x": [{"y": "]}"}]}, {"interaction_id": "untouched"}]',
+    "w_text_inside.json": '[{"interaction_id": "17"}, "{}"]',
+    "x_closed_early.json": '[{"interaction_id": "18"}]]}',
 }
 
 
@@ -119,25 +127,61 @@ def test_each_upload_gets_the_first_status_that_applies(spark, data_dir):
     assert_same_rows(check_inbox_files(spark, data_dir), expected)
 
 
-def test_uploads_apply_on_top_of_the_current_rows(spark, data_dir):
+def merged_rows(data_dir, extensions, extra_columns=()):
+    """The current interactions after the uploads, each applying its deletes, updates and adds."""
     current = run_sql(data_dir, with_definitions("SELECT * FROM interactions_current"))
-    rows = [(*row, None, None, None) for row in rows_of(current)]
-    kinds = {"action": TEXT, **INTERACTIONS.columns, "queue_name": TEXT, "notes": TEXT}
+    rows = [(*row, *(None for _ in extra_columns), None) for row in rows_of(current)]
+    kinds = {"action": TEXT, **INTERACTIONS.columns, **dict.fromkeys(extra_columns, TEXT)}
     order = ["delete", "update", "add"]
     steps = {}
-    mergeable = uploaded_rows(data_dir, ".csv", kinds, required=["interaction_id", "action"])
+    mergeable = uploaded_rows(data_dir, extensions, kinds, required=["interaction_id", "action"])
     for name, action, *cells in mergeable:
         if (action := (action or "").strip().lower()) in order:
             steps.setdefault((name, order.index(action), action), []).append((*cells, name))
     for (*_, action), changed in sorted(steps.items()):
         keys = {row[0] for row in changed}
         rows = [row for row in rows if row[0] not in keys] + (changed if action != "delete" else [])
-    assert_same_rows(queries.merge_inbox_files(spark, data_dir), rows)
+    return rows
+
+
+def test_uploads_apply_on_top_of_the_current_rows(spark, data_dir):
+    expected = merged_rows(data_dir, ".csv", ["queue_name", "notes"])
+    assert_same_rows(queries.merge_inbox_files(spark, data_dir), expected)
+
+
+def test_a_stream_of_uploads_gives_the_same_as_applying_them_in_order(spark, data_dir):
+    assert_same_rows(stream_inbox_files(spark, data_dir), merged_rows(data_dir, (".csv", ".json")))
+
+
+def test_a_stream_of_uploads_sets_aside_what_it_cannot_use(spark, odd_dir):
+    job = play_log(read_inbox(spark, odd_dir), partial(UploadedInteractions, spark), scattered(2))
+    refused = {row.file_name[0]: row.status for row in job.set_aside("refused_files").collect()}
+    assert "".join(sorted(refused)) == "deghijlmnopqrstuwx"
+    assert (refused["d"], refused["g"]) == ("missing_action", "unreadable")
+    assert_same_rows(job.set_aside("overlong_lines").select("file_name"), [("b_uneven.csv",)])
+    invalid = job.set_aside("invalid_changes").selectExpr("left(file_name, 1)", "action")
+    assert_same_rows(invalid, [*((initial, None) for initial in "bbkkv"), ("c", "void")])
+
+
+def test_a_json_upload_of_140_megabytes_is_read(spark):
+    record = """'{"interaction_id": "1", "action": "add", "notes": "' || repeat('x', 7000) || '"}'"""
+    content = f"'[' || repeat({record} || ',', int(20000 + id)) || '{{}}]' AS content"
+    inbox = spark.range(1, numPartitions=1).selectExpr("'large.json' AS file_name", content)
+    assert json_rows(json_uploads(inbox)).where("action = 'add'").count() == 20_000
+
+
+def test_an_upload_may_bring_over_a_thousand_new_columns(spark, tmp_path):
+    names = ",".join(f"extra{number}" for number in range(1001))
+    data_dir = write_inbox(tmp_path, {"a.csv": f"interaction_id,action,{names}\nnew,add,{names}"})
+    current = open_star(spark, data_dir).current(INTERACTIONS)
+    path = uploads.merge_uploads(current, read_inbox(spark, data_dir), str(tmp_path / "out"))
+    (row,) = pq.read_table(path, filters=[("interaction_id", "=", "new")]).to_pylist()
+    assert all(row[name] == name for name in names.split(","))
 
 
 def test_what_cannot_be_used_is_set_aside_with_its_file(spark, odd_dir, tmp_path):
     inbox, out_dir = read_inbox(spark, odd_dir), str(tmp_path)
-    path = uploads.merge_uploads(open_star(spark, odd_dir).history(INTERACTIONS), inbox, out_dir)
+    path = uploads.merge_uploads(open_star(spark, odd_dir).current(INTERACTIONS), inbox, out_dir)
     uploads.load_json_uploads(inbox, out_dir)
 
     def set_aside(what):
@@ -150,7 +194,7 @@ def test_what_cannot_be_used_is_set_aside_with_its_file(spark, odd_dir, tmp_path
     assert_same_rows(set_aside("overlong_lines"), [overlong])
     assert_same_rows(set_aside("invalid_changes").select("action"), [("void",), (None,), (None,)])
     assert initials("files") == "degh"
-    assert initials("unreadable_files") == "nopqrstu"
+    assert initials("unreadable_files") == "nopqrstuwx"
     added = set(spark.read.parquet(path).columns) - set(INTERACTIONS.columns)
     assert added == {"notes", "queue_name", "unused", "source_file"}
 
@@ -158,8 +202,8 @@ def test_what_cannot_be_used_is_set_aside_with_its_file(spark, odd_dir, tmp_path
 def test_header_names_that_collide_get_columns_of_their_own(spark, tmp_path):
     header = "interaction_id,action,Channel,file_name,a.b,_position,"
     data_dir = write_inbox(tmp_path / "data", {"wide.csv": f"{header}\nnew,add,1,2,3,4,5\n"})
-    history = open_star(spark, data_dir).history(INTERACTIONS)
-    path = uploads.merge_uploads(history, read_inbox(spark, data_dir), str(tmp_path / "out"))
+    current = open_star(spark, data_dir).current(INTERACTIONS)
+    path = uploads.merge_uploads(current, read_inbox(spark, data_dir), str(tmp_path / "out"))
     row = spark.read.parquet(path).where("interaction_id = 'new'").first()
     assert {name: cell for name, cell in row.asDict().items() if cell} == {
         "interaction_id": "new",
@@ -183,3 +227,13 @@ def test_uploads_may_lie_in_a_folder(spark, tmp_path):
     (tmp_path / "inbox" / "late shift 100%.csv").write_text(f"{HEADER}\n1,add,\n")
     rows = valid_changes(queries.scan_csv_by_header(spark, str(tmp_path)))
     assert_same_rows(rows.select("file_name", "interaction_id"), [("late shift 100%.csv", "1")])
+
+
+def test_every_file_of_an_inbox_folder_is_checked(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name, content in {"a.csv": HEADER, "empty.csv": "", "_b.csv": f"{HEADER}\n1"}.items():
+        (tmp_path / "inbox" / name).write_text(content)
+    assert_same_rows(
+        check_inbox_files(spark, str(tmp_path)).select("file_name", "status", "records"),
+        [("a.csv", "ok", 0), ("empty.csv", "unreadable", None), ("_b.csv", "ok", 1)],
+    )
