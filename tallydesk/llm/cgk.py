@@ -14,7 +14,6 @@ import numpy as np
 SYMBOLS = 32
 
 _PAIRS = SYMBOLS**2
-_STEP_BITS = 18
 
 
 def symbol_pairs(codes: np.ndarray, starts: np.ndarray, reach: int) -> np.ndarray:
@@ -34,6 +33,7 @@ class SampledWalk:
         self.advances = random.integers(0, 2, (2 * reach, SYMBOLS), dtype=bool)
         strata = np.array_split(np.arange(2 * reach), min(samples, 2 * reach))
         self.sampled = np.array([random.choice(stratum) for stratum in strata])
+        self._step_bits = ((2 * reach + 1) * _PAIRS).bit_length()
         self._moves = self._tabulate(random)
 
     def embed(self, codes: np.ndarray) -> np.ndarray:
@@ -50,10 +50,10 @@ class SampledWalk:
         states = self._moves.take(pairs[0])
         index = np.empty_like(states)
         for pair in pairs[1:]:
-            np.bitwise_and(states, (1 << _STEP_BITS) - 1, out=index)
+            np.bitwise_and(states, (1 << self._step_bits) - 1, out=index)
             index += pair
             states += self._moves.take(index, mode="clip")
-        return states >> _STEP_BITS
+        return states >> self._step_bits
 
     def _tabulate(self, random: np.random.Generator) -> np.ndarray:
         """What reading two symbols adds to a state, which holds the key above the current step."""
@@ -66,4 +66,4 @@ class SampledWalk:
             after[step] = np.where(self.advances[step], step + 1, after[step + 1])
             gain[step] = weights[step] + np.where(self.advances[step], 0, gain[step + 1])
         moved = after[after] - np.arange(steps + 1)[:, None, None]
-        return (((gain[:, :, None] + gain[after]) << _STEP_BITS) + moved * _PAIRS).ravel()
+        return (((gain[:, :, None] + gain[after]) << self._step_bits) + moved * _PAIRS).ravel()

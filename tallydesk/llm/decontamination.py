@@ -37,8 +37,6 @@ log = logging.getLogger(__name__)
 # A benchmark is indexed and broadcast in blocks of about this size, each one scan of the documents.
 BLOCK_BYTES = 4 << 20
 
-# How many characters the walks read: the most of these that is at most half an item's length.
-_REACHES = np.array([2, 4, 8, 16, 32])
 _SAMPLED_POSITIONS = 18
 _TRIAL_COPIES = 1000
 _MOST_WALKS = 64
@@ -54,16 +52,22 @@ class Matching:
     Texts are compared as their lower-cased runs of letters and digits, joined by single spaces. A
     copy may differ from its item by ``edit_rate`` times the item's length, rounded down. An item
     of under ``min_chars`` characters is no evidence of a leak, and matches nothing.
+
+    Walks read a power of two of characters: up to half an item, and up to ``max_reach``. Longer
+    walks propose fewer false windows, but far more of them are needed for the same recall.
     """
 
     edit_rate: float = 0.1
-    target_recall: float = 0.95
+    target_recall: float = 0.99
     min_chars: int = 16
+    max_reach: int = 32
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_rate < 0.5 and 0 < self.target_recall <= 1 and self.min_chars >= 4):
             raise ValueError("need 0 <= edit_rate < 0.5, 0 < target_recall <= 1 and min_chars >= 4")
+        if self.max_reach < 2:
+            raise ValueError("a walk reads at least two characters")
 
 
 def find_leaks(
@@ -214,7 +218,7 @@ class ItemIndex:
         self._edit_rate = matching.edit_rate
         lengths = np.array([len(text) for text in self._texts], np.int64)
         usable = np.flatnonzero(lengths >= matching.min_chars)
-        reaches = _REACHES[np.searchsorted(_REACHES, lengths[usable] // 2, "right") - 1]
+        reaches = 1 << np.log2(np.minimum(lengths[usable] // 2, matching.max_reach)).astype(int)
         self._classes = [
             _SizeClass(items, usable[reaches == reach], reach, matching)
             for reach in np.unique(reaches).tolist()

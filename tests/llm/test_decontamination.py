@@ -68,7 +68,7 @@ def test_edited_copies_are_found_with_the_target_recall_and_their_exact_distance
         texts.append(f"{prose(1000 + number, 8)} {copy} {prose(2000 + number, 8)}")
     index = ItemIndex([item.encode() for item in items], Matching())
     found = list(index.search([text.encode() for text in texts]))
-    assert index.recall >= 0.95 and len(found) >= 0.95 * len(texts)
+    assert index.recall >= 0.99 and len(found) >= 0.98 * len(texts)
     assert all(item == row % 60 for row, item, _, _ in found)
     for row, item, edits, _ in found[:20]:
         assert edits == plain_distance(items[item], texts[row])
