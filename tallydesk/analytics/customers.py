@@ -108,15 +108,15 @@ def _return_candidates(rows: DataFrame, span: int) -> DataFrame:
     in case the first is the interaction's own. A busy customer's rows are never paired up.
     """
     slot = f"floor(started / {span})"
-    sides = f"stack(2, {slot}, false, -started, {slot} - 1, true, started) AS (slot, next, distance)"
-    best_first = Window.partitionBy("customer_id", "slot", "next").orderBy("distance")
+    sides = f"stack(2, {slot}, false, -started, {slot} - 1, true, started) AS (slot, next, gap)"
+    best_first = Window.partitionBy("customer_id", "slot", "next").orderBy("gap")
     return (
         rows.where("customer_id IS NOT NULL AND started IS NOT NULL")
         .selectExpr("customer_id", "interaction_id AS id", sides)
         .groupBy("customer_id", "slot", "next", "id")
-        .agg(*named(distance="min(distance)"))
+        .agg(*named(gap="min(gap)"))
         .withColumn("place", F.row_number().over(best_first))
         .where("place <= 2")
         .groupBy("customer_id", "slot")
-        .agg(*named(candidates="collect_list(struct(id, IF(next, 1, -1) * distance AS started))"))
+        .agg(*named(candidates="collect_list(struct(id, IF(next, 1, -1) * gap AS started))"))
     )

@@ -42,5 +42,5 @@ def erlang_staffing(load: str, handle_seconds: str, target: float, answer_second
             sequence(1, ceil(log2(least({spread}, 1e18D)))),
             struct({too_few} AS too_few, {too_few} + {spread} AS enough, 1D AS level),
             (bounds, step) -> transform(array({middle}), n -> {narrowed})[0],
-            found -> struct(try_cast(found.enough AS bigint) AS agents, found.level AS service_level)
+            best -> struct(try_cast(best.enough AS bigint) AS agents, best.level AS service_level)
         )""")

@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.functions.expressions import identifier, literal
+from tallydesk.functions.changes import APPLY_POSITION
+from tallydesk.functions.expressions import identifier, literal, named
 from tallydesk.operators.joins import lookup, union_all
 from tallydesk.schema import UNKNOWN
 from tallydesk.sources.workspace import materialize
@@ -25,24 +26,25 @@ def repair_ids(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     return lookup(rows, known, [key]).withColumn(key, repaired).drop("_known")
 
 
-def find_orphans(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Each ``id`` that ``rows`` hold in a ``key`` column and that the key's dimension lacks.
+def find_orphans(rows: DataFrame, histories: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``id`` that ``rows`` hold in a ``key`` column and that is not current in its history.
 
     Orphans are few however large the dimensions are. They are stored, so that Spark knows that, and
     `replace_orphans` then need not shuffle a large table by its skewed ids.
     """
-    pairs = ", ".join(f"{literal(key)}, {identifier(key)}" for key in dimensions)
-    used = rows.selectExpr(f"stack({len(dimensions)}, {pairs}) AS (key, id)").dropna().distinct()
-    known = union_all(
-        dimension.selectExpr(f"{literal(key)} AS key", f"{identifier(key)} AS id", "true AS known")
-        for key, dimension in dimensions.items()
+    pairs = ", ".join(f"{literal(key)}, {identifier(key)}" for key in histories)
+    used = rows.selectExpr(f"stack({len(histories)}, {pairs}) AS (key, id)").dropna().distinct()
+    steps = (
+        history.select(*named(key=literal(key), id=identifier(key), at=APPLY_POSITION), "action")
+        for key, history in histories.items()
     )
-    both = union_all([used, known]).groupBy("key", "id").agg(F.count("known").alias("known"))
-    return materialize(both.where("known = 0").drop("known"))
+    facts = named(is_used="bool_or(at IS NULL)", is_gone="max_by(action <=> 'delete', at)")
+    ids = union_all([used, *steps]).groupBy("key", "id").agg(*facts)
+    return materialize(ids.where("is_used AND is_gone IS NOT FALSE").select("key", "id"))
 
 
 def replace_orphans(rows: DataFrame, orphans: DataFrame, key: str) -> DataFrame:
     """`repair_ids`, given the result of `find_orphans` for these rows or more."""
-    lost = orphans.where(F.col("key") == key).selectExpr(f"id AS {identifier(key)}", "true AS _lost")
+    lost = orphans.where(F.col("key") == key).selectExpr("id", "true").toDF(key, "_lost")
     repaired = F.expr(f"coalesce(IF(_lost, NULL, {identifier(key)}), {literal(UNKNOWN)})")
     return lookup(rows, lost, [key]).withColumn(key, repaired).drop("_lost")

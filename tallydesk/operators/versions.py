@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.changes import action_order, month_code
 from tallydesk.functions.expressions import identifier, named
-from tallydesk.operators.joins import join_on
+from tallydesk.operators.joins import join_back
 from tallydesk.operators.replay import without_deletes
 
 ACTION_COUNTS = {
@@ -93,7 +93,8 @@ def versions(
 ) -> DataFrame:
     """Every single row that the table ever held, with its ``lifetimes`` by file or by month."""
     step = [key, "file_name", "action"]
-    return join_on(history, lifetimes(history.select(*step).distinct(), key), step)
+    counted = history.groupBy(*step).agg(*named(_rows="count(*)"))
+    return join_back(history, lifetimes(counted, key), step)
 
 
 def valid_at(point: str, start: str, end: str) -> str:

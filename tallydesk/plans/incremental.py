@@ -100,7 +100,7 @@ class StoredTable:
         return sorted(source.deliveries.signatures(self.table).keys() - self.applied_files.keys())
 
     def catch_up(self, source: DeliveredStar) -> Intake:
-        """`correct` the table, and merge all `new_files` at once, on first use with the snapshot."""
+        """`correct` the table and merge all `new_files` at once, at first with the snapshot."""
         corrected, names = self.correct(source), self.new_files(source)
         if not names and not self.is_new:
             return corrected

@@ -18,8 +18,9 @@ from tallydesk.operators.joins import union_all
 from tallydesk.operators.repair import fill_unknown, find_orphans, replace_orphans
 from tallydesk.operators.replay import has_upserts, replay, valid_changes
 from tallydesk.schema import CHANGE_COLUMNS, CONTACT_LOG, DIMENSIONS, INTERACTIONS, Table, text_ddl
-from tallydesk.session import empty_frame, in_parallel, once, together
+from tallydesk.session import empty_frame, once, together
 from tallydesk.sources.deliveries import Deliveries, open_deliveries
+from tallydesk.sources.workspace import materialize
 
 
 class StarSchema(ABC):
@@ -71,8 +72,7 @@ class StarSchema(ABC):
 
     def orphans(self) -> DataFrame:
         """The ids that interactions ever had and that their dimension lacks now."""
-        current = in_parallel(self.spark, self.current, DIMENSIONS)
-        dimensions = {table.key: rows for table, rows in zip(DIMENSIONS, current)}
+        dimensions = {table.key: self.history(table) for table in DIMENSIONS}
         all_keys = empty_frame(self.spark, text_ddl(dimensions))
         return find_orphans(union_all([self.history(INTERACTIONS), all_keys]), dimensions)
 
@@ -113,8 +113,12 @@ class DeliveredStar(StarSchema):
 
     @once
     def surviving_as_delivered(self, table: Table) -> DataFrame:
-        """The `surviving` rows with only their key read. Superseded rows are never read further."""
-        return replay(*self._keyed(table), table.key)
+        """The `surviving` rows with only their key read. Superseded rows are never read further.
+
+        A dimension is stored, as plans join it repeatedly and pick their joins by its exact size.
+        """
+        rows = replay(*self._keyed(table), table.key)
+        return materialize(rows) if table in DIMENSIONS else rows
 
     def surviving(self, table: Table) -> DataFrame:
         return read_other_cells(self.surviving_as_delivered(table), table)

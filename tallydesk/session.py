@@ -46,7 +46,7 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def once(method: Callable[..., Result]) -> Callable[..., Result]:
-    """Have a method compute its result once per object and arguments, even if threads ask at once."""
+    """Have a method run once per object and arguments, however many threads ask for its result."""
 
     @wraps(method)
     def remembered(owner: Any, *arguments: Any) -> Result:

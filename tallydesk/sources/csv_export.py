@@ -35,7 +35,7 @@ def export_as_csv(deliveries: Deliveries, folder: str, tables: Sequence[Table] =
 
 @dataclass(frozen=True)
 class CsvExport:
-    """A data folder being written. Each file appears complete, and one that exists is left alone."""
+    """A data folder being written. Each file appears complete; one that exists is left alone."""
 
     spark: SparkSession
     folder: str

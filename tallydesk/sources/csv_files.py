@@ -88,7 +88,9 @@ def _table_name(layout: _Layout, folder: str | None) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def _scan(spark: SparkSession, paths: Sequence[str], layout: _Layout, *of_file: Column) -> DataFrame:
+def _scan(
+    spark: SparkSession, paths: Sequence[str], layout: _Layout, *of_file: Column
+) -> DataFrame:
     """The cells of tables of one layout. A part with another header fails the scan."""
     pieces = (split_files if layout.has_large_file else whole_files)(spark, paths)
     cut = select_once(pieces, "file", "has_header", *named(records=records_of("text")), *of_file)

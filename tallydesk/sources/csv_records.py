@@ -85,22 +85,15 @@ def split_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         return lines.select("file", "text", "has_header")
 
     held = materialize(_lines_in_quotes(blocks))
-    rejoined = (
-        lines.join(held, "line")
-        .groupBy("file", "record")
-        .agg(
-            *named(
-                text="array_join(sort_array(collect_list(struct(block, line, text))).text, chr(10))",
-                has_header="bool_or(has_header)",
-            )
-        )
-    )
+    in_order = "sort_array(collect_list(struct(block, line, text))).text"
+    joined = named(text=f"array_join({in_order}, chr(10))", has_header="bool_or(has_header)")
+    rejoined = lines.join(held, "line").groupBy("file", "record").agg(*joined)
     pieces = union_all([lines.join(held, "line", "left_anti"), rejoined])
     return pieces.select("file", "text", "has_header")
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
-    """Per block: its range of lines, and whether each line with quotes ends inside a quoted cell."""
+    """Per block: its range of lines, and whether each one with quotes ends in a quoted cell."""
     mark = f"""
         struct(
             line,
@@ -121,7 +114,8 @@ def _with_states(steps: DataFrame, window: str) -> DataFrame:
 
     A step sets the state, flips it or keeps it. So the state is the last one set, flipped since.
     """
-    last_set = f"last(IF(from_outside = from_inside, int(from_inside) - flips, NULL), true) {window}"
+    sets = "IF(from_outside = from_inside, int(from_inside) - flips, NULL)"
+    last_set = f"last({sets}) IGNORE NULLS {window}"
     return (
         steps.withColumn("flips", F.expr(f"count_if(from_outside AND NOT from_inside) {window}"))
         .withColumn("after", F.expr(f"pmod(coalesce({last_set}, 0) + flips, 2) = 1"))

@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.functions.changes import has_month_code, month_code_of, parse_months
 from tallydesk.functions.expressions import identifier, literals, named
-from tallydesk.schema import CHANGE_COLUMNS, CONTACT_LOG, TEXT, Table, ddl, require_columns, text_ddl
+from tallydesk.schema import (
+    CHANGE_COLUMNS,
+    CONTACT_LOG,
+    TEXT,
+    Table,
+    ddl,
+    require_columns,
+    text_ddl,
+)
 from tallydesk.session import empty_frame, once
 from tallydesk.sources.csv_files import read_csv, read_named_csvs
 from tallydesk.sources.files import Files, join, literal_path
@@ -129,7 +137,8 @@ class ParquetDeliveries(Deliveries):
 
     @once
     def snapshot(self, table: Table) -> DataFrame:
-        return _without_reserved_names(self._scan(table.name, table.columns), self._path(table.name))
+        rows = self._scan(table.name, table.columns)
+        return _without_reserved_names(rows, self._path(table.name))
 
     @once
     def change_log(self, table: Table) -> DataFrame:
@@ -173,7 +182,8 @@ class ParquetDeliveries(Deliveries):
 
     @once
     def _columns(self, name: str) -> dict[str, str]:
-        return dict(self.spark.read.parquet(literal_path(self._path(name)), mergeSchema=True).dtypes)
+        path = literal_path(self._path(name))
+        return dict(self.spark.read.parquet(path, mergeSchema=True).dtypes)
 
     def _scan(self, name: str, declared: Iterable[str]) -> DataFrame:
         held = {column: kind for column, kind in self._columns(name).items() if kind != "void"}

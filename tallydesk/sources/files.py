@@ -67,7 +67,7 @@ class Files:
         return sorted(found)
 
     def signature(self, path: str) -> str:
-        """A digest of sizes and times that changes when a file, or a folder's part, is rewritten."""
+        """A digest of sizes and times, which changes when a file or any part is rewritten."""
         parts = [(entry.name, entry.size, entry.modified) for entry in self.entries(path)]
         return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
 

@@ -77,8 +77,8 @@ def read_table(
     """Read the file or folder at ``path`` with its columns typed as ``kinds`` declares.
 
     JSON may hold one record per line or one array of records per file. Undeclared columns are kept,
-    as text unless Parquet types them. To ``search`` for those that only some JSON records or Parquet
-    parts have costs a pass over them. Raises if a required column is absent.
+    as text unless Parquet types them. To ``search`` for those that only some JSON records or
+    Parquet parts have costs a pass over them. Raises if a required column is absent.
     """
     file_format = format_of(path)
     kinds = {name: PUBLISHED_TIME if kind == TIME else kind for name, kind in kinds.items()}

@@ -42,10 +42,11 @@ def read_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     Spark's readers pass over empty files and names that start with ``_`` or ``.``. Those are added
     from the folder's listing, and the application itself reads them.
     """
-    folder, schema = join(data_dir, "inbox"), text_ddl(INBOX_COLUMNS)
+    folder = join(data_dir, "inbox")
     files = Files(spark, folder)
     if not files.exists(folder):
-        return spark.read.schema(schema).parquet(literal_path(join(data_dir, "inbox_files.parquet")))
+        table = literal_path(join(data_dir, "inbox_files.parquet"))
+        return spark.read.schema(text_ddl(INBOX_COLUMNS)).parquet(table)
     uploads = spark.read.format("binaryFile").load(literal_path(folder))
     passed_over = [
         {"file_name": entry.name, "content": b"".join(files.chunks(entry.path))}
@@ -64,7 +65,8 @@ def read_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_uploads(inbox: DataFrame) -> DataFrame:
     """Per CSV upload: its header's ``columns`` (null without a header) and its data ``lines``."""
     lines = f"array_remove(split(content, {literal(_LINE_END)}), '')"
-    parts = named(columns=cells_of("get(all_lines, 0)"), lines="slice(all_lines, 2, size(all_lines))")
+    header = cells_of("get(all_lines, 0)")
+    parts = named(columns=header, lines="slice(all_lines, 2, size(all_lines))")
     return (
         inbox.where("endswith(file_name, '.csv')")
         .selectExpr("file_name", f"{lines} AS all_lines")
@@ -104,7 +106,7 @@ def overlong_lines(uploads: DataFrame) -> DataFrame:
 
 
 def json_uploads(inbox: DataFrame) -> DataFrame:
-    """Per JSON upload: its ``records`` and their ``columns``; null unless it is an array of objects.
+    """Per JSON upload: its ``records`` and ``columns``; null unless it is one array of objects.
 
     Each field is parsed as a value of its own, so no limit on such a value bounds the file. Spark
     stops after the first JSON value. The content is therefore parsed as the first of two array

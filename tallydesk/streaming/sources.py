@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,13 +64,16 @@ class CsvIntake(StreamJob):
 
     def _land(self, arrived: DataFrame, batch_id: int) -> None:
         """A batch is drafted once and then moved part by part, so sending it again adds nothing."""
-        files, draft = Files(self.spark, self.folder), join(self.folder, "drafts", str(batch_id))
+        files, drafts = Files(self.spark, self.folder), join(self.folder, "drafts", str(batch_id))
         paths = [path for (path,) in arrived.collect()]
-        if paths and not files.exists(join(draft, "_complete")):
+        if not paths:
+            return
+        if not files.exists(chosen := join(drafts, "_complete")):
+            attempt = uuid.uuid4().hex
             with short_lived_results():
                 required = [self.table.key, "action"]
                 rows = read_named_csvs(self.spark, paths, required, named_within="delta")
-                rows.write.parquet(draft, mode="overwrite")
-            files.write_text(join(draft, "_complete"), "")
-        for part in files.entries(draft):
+                rows.write.parquet(join(drafts, attempt))
+            files.write_text(chosen, attempt)
+        for part in files.entries(join(drafts, files.read_text(chosen))):
             files.move(part.path, join(self._landed, part.name))

@@ -35,7 +35,7 @@ class UploadedInteractions(CurrentTable):
         return {"merge": changes.writeStream.foreachBatch(self._merge)}
 
     def set_aside(self, what: str) -> DataFrame:
-        """The ``refused_files`` with their status, the ``overlong_lines`` or ``invalid_changes``."""
+        """The ``refused_files`` with their status, ``overlong_lines`` or ``invalid_changes``."""
         return self._open().store.read(what)
 
     def _open(self) -> StoredTable:

@@ -153,7 +153,8 @@ def test_the_report_refuses_half_published_tables(spark, deliver, out_dir, tmp_p
 
 def test_an_oddly_named_file_does_not_stop_the_csv_export(spark, tmp_path):
     odd = [{**change("add", "", "2"), "file_name": name} for name in ("../up.txt", "_x", "a:b")]
-    data_dir = write_parquet_layout(tmp_path, interactions_delta=[change("add", "202502", "1"), *odd])
+    log = [change("add", "202502", "1"), *odd]
+    data_dir = write_parquet_layout(tmp_path, interactions_delta=log)
     rows = queries.build_final_tables_for_months(spark, data_dir)
     assert_same_rows(rows.select("interaction_id"), [("1",)])
 

@@ -176,7 +176,8 @@ def test_csv_rows_equal_pythons_at_every_split_size(request, spark, tmp_path, sp
         request.getfixturevalue("large_plans")
         session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     # Deliberately damaged text: quotes, commas and line breaks of all kinds, in any place.
-    cells = ["x", "é", " ", "", '5"', '"a\rb"', '"a\r\nb"', '"a\n\nb"', '"a""b"c"', '","', '"', "\r"]
+    cells = ["x", "é", " ", "", '5"', '"a\rb"', '"a\r\nb"', '"a\n\nb"']
+    cells += ['"a""b"c"', '","', '"', "\r"]
     for name, line_end in {"lf.csv": "\n", "crlf.csv": "\r\n"}.items():
         lines = [",".join(random.choices(cells, k=random.randint(1, 4))) for _ in range(300)]
         text = line_end.join(["", "a,b,c", *lines, '"' + "long\n" * 60 + 'end"', ""])

@@ -39,7 +39,8 @@ def skew(request, monkeypatch):
 
 
 def replayed(spark, snapshot, log):
-    return replay(frame(spark, snapshot, "key string, value int"), frame(spark, log, HISTORY), "key")
+    initial = frame(spark, snapshot, "key string, value int")
+    return replay(initial, frame(spark, log, HISTORY), "key")
 
 
 def stepwise(snapshot, log):

@@ -154,11 +154,12 @@ def test_a_job_can_keep_running_between_batches(spark, tmp_path):
 
 
 def test_a_stream_binds_each_csv_file_by_its_own_header(spark, tmp_path):
-    headers = {"202502": ["action", "extra", *INTERACTIONS.columns], "202503": ["action", "channel"]}
+    headers = {"202502": ["action", "x", *INTERACTIONS.columns], "202503": ["action", "channel"]}
     intake = CsvIntake(spark, str(tmp_path / "intake"), INTERACTIONS)
     for code, columns in headers.items():
         row = change("add", code, code, channel="two\nlines")
-        write_csv(tmp_path / "delta" / row["file_name"], [row], {*columns, "interaction_id"})
+        header = [*columns, "interaction_id"]
+        write_csv(tmp_path / "delta" / row["file_name"], [row], dict.fromkeys(header))
         intake.catch_up(intake.arriving_files(str(tmp_path)))
     forget_last_commit(intake)
     intake.catch_up(intake.arriving_files(str(tmp_path)))

@@ -164,7 +164,7 @@ def test_a_stream_of_uploads_sets_aside_what_it_cannot_use(spark, odd_dir):
 
 
 def test_a_json_upload_of_140_megabytes_is_read(spark):
-    record = """'{"interaction_id": "1", "action": "add", "notes": "' || repeat('x', 7000) || '"}'"""
+    record = """'{"action": "add", "notes": "' || repeat('x', 7000) || '"}'"""
     content = f"'[' || repeat({record} || ',', int(20000 + id)) || '{{}}]' AS content"
     inbox = spark.range(1, numPartitions=1).selectExpr("'large.json' AS file_name", content)
     assert json_rows(json_uploads(inbox)).where("action = 'add'").count() == 20_000

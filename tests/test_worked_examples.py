@@ -41,8 +41,8 @@ def call(resolved, ended, logged="10", **cells):
 
 
 def queued(outcome, wait, center="C1", hour=0):
-    times = {"queued_at": after(hours=hour), "left_queue_at": after(hours=hour, seconds=wait)}
-    return {"outcome": outcome, "contact_center_id": center, **{k: str(t) for k, t in times.items()}}
+    joined, left = str(after(hours=hour)), str(after(hours=hour, seconds=wait))
+    return dict(outcome=outcome, contact_center_id=center, queued_at=joined, left_queue_at=left)
 
 
 def test_a_call_exactly_at_the_upper_quartile_is_not_long(run):
@@ -66,7 +66,11 @@ def test_centers_with_equal_work_time_share_a_rank(run):
     rows = [call(4, 9, "9"), call(8, 9, None), call(6, 20, "20", **SOUTH)]
     assert_same_rows(
         run(analytics.agent_work_time, interactions=[*rows, call(None, 1, "1", **NOWHERE)]),
-        [("North", 2, 6.0, 9.0, 1, 2), ("South", 1, 6.0, 20.0, 1, 1), (None, 1, None, 1.0, None, 3)],
+        [
+            ("North", 2, 6.0, 9.0, 1, 2),
+            ("South", 1, 6.0, 20.0, 1, 1),
+            (None, 1, None, 1.0, None, 3),
+        ],
     )
 
 
@@ -104,7 +108,8 @@ def test_a_resent_change_is_recognized_by_its_values(run):
     log = [change("add", "202502", "1"), change("update", "202503", "1")]
     log += [change(" ADD", "202504", "1", call_duration_minutes="10.0")] * 2
     log += [change("add", "202504", "2")]
-    assert_same_rows(run(audits.resent_changes, interactions_delta=log), [(APRIL, FEBRUARY, 1, 0.5)])
+    found = run(audits.resent_changes, interactions_delta=log)
+    assert_same_rows(found, [(APRIL, FEBRUARY, 1, 0.5)])
 
 
 def test_stale_overwrites_include_revived_and_wrongly_deleted_rows(run):
