@@ -3,14 +3,19 @@
 A stage takes the session, the documents that the stage before it kept, and the data folder, which
 holds ``labels`` and ``benchmark``. All stages but the last return the columns that they were given,
 extra ones included, and an empty table stays empty.
+
+To run it: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.llm import decontamination, mixing, privacy, queries, simhash, toxicity
+from tallydesk.session import build_session
 from tallydesk.sources.workspace import materialize
 
 
@@ -20,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the least id, of each SimHash group. Texts without words are a group."""
+    """Keep the row of the least id in each SimHash group. Texts without words are one group."""
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
@@ -62,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Write the training mix of a data folder as a new Parquet table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="where to write the mix; it must not exist yet")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
