@@ -53,7 +53,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iter
         yield pa.Table.from_batches(held)
 
 
-def summed(tables: Iterable[pa.Table], key: str, rows: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+def summed(tables: Iterable[pa.Table], key: str, rows: int = 500_000) -> Iterator[pa.RecordBatch]:
     """The tables' rows, with the other columns added up per ``key`` for ``rows`` rows at a time."""
     held: list[pa.Table] = []
     for table in chain(tables, [None]):

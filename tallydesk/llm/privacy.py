@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tallydesk.llm.batches import Terms, as_bytes, slices, summed, text_of, texts_holding
 from tallydesk.llm.columns import text_or_empty, unused_name
 from tallydesk.llm.identifiers import DETECTORS, Detector, Span, find_identifiers
+from tallydesk.llm.sharing import limit_batches
 from tallydesk.operators.joins import join_on
 from tallydesk.sources.workspace import materialize
 
@@ -106,6 +107,7 @@ def _document() -> Column:
 
 def _contexts(documents: DataFrame, policy: Policy) -> DataFrame:
     """A row for each entity of each document, with a null term, and one for each term near it."""
+    limit_batches(documents.sparkSession)
     rows = documents.select(
         _document().alias("document"),
         F.xxhash64("text").alias("wording"),

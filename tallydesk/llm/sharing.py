@@ -1,4 +1,4 @@
-"""Sending a model of bounded size to executors on which the library is not installed."""
+"""What Python workers are sent: models together with their code, and texts in small batches."""
 
 from __future__ import annotations
 
@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 Value = TypeVar("Value")
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 
 class _WithItsCode:
     """Unpickles as the value. A plain broadcast would name its classes instead of holding them."""
@@ -24,3 +27,13 @@ class _WithItsCode:
 def share(spark: SparkSession, value: Value) -> Broadcast[Value]:
     """Broadcast ``value`` together with the code of its classes."""
     return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few megabytes at a time, unless the session has chosen a size.
+
+    A default batch of documents is tens of megabytes, and each task holds several copies of it
+    outside the heap. No result depends on the setting.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
