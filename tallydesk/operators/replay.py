@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.changes import ACTIONS, APPLY_POSITION, IS_VALID_ACTION, normalized_action
 from tallydesk.functions.expressions import named
-from tallydesk.operators.joins import KeySummary, join_back, join_on, keep_keys, union_all
+from tallydesk.operators.joins import KeySummary, join_back, keep_keys, union_all
 from tallydesk.sources.workspace import materialize
 
 _IS_SUPERSEDED = f"{APPLY_POSITION} < _last"
@@ -64,8 +64,7 @@ def settle(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     one side has widen the table.
     """
     steps = _last_steps(changes, key)
-    untouched = join_on(snapshot, steps.rows.select(key), [key], "left_anti")
-    return union_all([untouched, _not_superseded(changes, steps)])
+    return union_all([steps.join(snapshot, "left_anti"), _not_superseded(changes, steps)])
 
 
 def replay(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial, wraps
 from threading import Lock
 from typing import Any, TypeVar
@@ -66,7 +67,8 @@ def together(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
     Results keep the order of the tasks. A failure is raised once every task has ended.
     """
     with ThreadPoolExecutor() as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        in_session = inheritable_thread_target(spark)
+        calls = [pool.submit(copy_context().run, in_session(task)) for task in tasks]
     return [call.result() for call in calls]
 
 

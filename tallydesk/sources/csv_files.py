@@ -7,10 +7,11 @@ Each table's header is therefore read first, and only tables of equal layout sha
 from __future__ import annotations
 
 import csv
-import re
+import io
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from contextlib import closing
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -36,7 +37,6 @@ _WRITER_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "maxRecordsPerFile": "250000",
 }
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 
 class _Layout(NamedTuple):
@@ -123,11 +123,11 @@ def _inspect(spark: SparkSession, path: str, required: Iterable[str]) -> _Layout
 
 
 def _header(files: Files, path: str) -> tuple[str, ...]:
-    """The names in a file's first non-empty line."""
-    head = b""
+    """The cells of a file's first record. The file is read only until a second one begins."""
+    head, records = b"", []
     with closing(files.chunks(path)) as chunks:
-        for chunk in chunks:
-            head = (head + chunk).removeprefix(_BYTE_ORDER_MARK).lstrip(b"\r\n")
-            if re.search(b"[\r\n]", head):
-                break
-    return tuple(next(csv.reader(line.decode() for line in head.splitlines()[:1]), []))
+        while len(records) < 2 and (chunk := next(chunks, b"")):
+            head += chunk
+            text = io.StringIO(head.decode("utf-8-sig", "replace"), newline="")
+            records = list(islice(filter(None, csv.reader(text)), 2))
+    return tuple(records[0] if records else ())

@@ -25,7 +25,8 @@ _RECORD = literal(rf'(?:[^"\r\n]++|(?<![^,\r\n])"{_INSIDE}"?+|")++')
 _CELL = literal(f',(?:"({_INSIDE})"?+)?+([^,]*+)')
 _ENDS_INSIDE = literal(rf'\A(?:[^"]++|(?<![^,\r])"{_INSIDE}"|(?<=[^,\r])")*+"')
 
-_BYTE_ORDER_MARK = literal("\ufeff")
+# The byte order mark, which Spark leaves out of a file's first line.
+_MARK = literal("\ufeff")
 
 
 def records_of(text: str) -> str:
@@ -44,7 +45,7 @@ def cells_of(record: str) -> str:
 
 def whole_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Each file as one piece, less a byte order mark. It must fit in one task."""
-    unmarked = f"IF(startswith(value, {_BYTE_ORDER_MARK}), substr(value, 2), value)"
+    unmarked = f"IF(startswith(value, {_MARK}), substr(value, 2), value)"
     files = spark.read.text(list(map(literal_path, paths)), wholetext=True)
     return files.select(*named(file="_metadata.file_path", text=unmarked, has_header="true"))
 
@@ -71,6 +72,7 @@ def split_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             header="min_by(first_filled, IF(first_filled IS NULL, NULL, block))",
             block_bytes="max(block_bytes)",
             opens="bool_or(exists(marks, mark -> mark.from_outside))",
+            ends_in_break=f"max(file_bytes) - sum(line_bytes) IN (0, octet_length({_MARK}))",
         )
     )
     found = firsts.collect()
@@ -88,6 +90,9 @@ def split_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     in_order = "sort_array(collect_list(struct(block, line, text))).text"
     joined = named(text=f"array_join({in_order}, chr(10))", has_header="bool_or(has_header)")
     rejoined = lines.join(held, "line").groupBy("file", "record").agg(*joined)
+    # A quote that is never closed takes in the file's last line break too.
+    ended = F.col("file").isin([file.file for file in found if file.ends_in_break])
+    rejoined = rejoined.withColumn("text", F.concat_ws("", "text", F.when(ended, "\n")))
     pieces = union_all([lines.join(held, "line", "left_anti"), rejoined])
     return pieces.select("file", "text", "has_header")
 
@@ -99,8 +104,9 @@ def _blocks(lines: DataFrame) -> DataFrame:
             line,
             text RLIKE {_ENDS_INSIDE} AS from_outside,
             '"' || text RLIKE {_ENDS_INSIDE} AS from_inside)"""
-    return lines.groupBy("file", "block", "block_bytes").agg(
+    return lines.groupBy("file", "block", "block_bytes", "file_bytes").agg(
         *named(
+            line_bytes="sum(octet_length(text) + 1L)",
             first_line="min(line)",
             last_line="max(line)",
             first_filled="min(IF(btrim(text, chr(13)) = '', NULL, line))",

@@ -185,3 +185,14 @@ def test_csv_rows_equal_pythons_at_every_split_size(request, spark, tmp_path, sp
         _, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
         expected += [(*(cell or None for cell in [*row, "", ""][:3]), name) for row in records]
     assert_same_rows(read_named_csvs(session, list(map(str, tmp_path.glob("*.csv")))), expected)
+
+
+@pytest.mark.parametrize("in_splits", [False, True])
+def test_odd_headers_and_unclosed_quotes_are_read_alike(request, spark, tmp_path, in_splits):
+    session = request.getfixturevalue("tiny_splits") if in_splits else spark
+    endings = {"a.csv": "", "b.csv": "\n", "c.csv": "\r\n\n"}
+    for name, ending in endings.items():
+        (tmp_path / name).write_bytes(f'\ufeff"two\nlines",b\r1,2\r3,"cut{ending}'.encode())
+    rows = read_named_csvs(session, [str(tmp_path / name) for name in endings], ["two\nlines"])
+    unclosed = [("3", f"cut{ending}", name) for name, ending in endings.items()]
+    assert_same_rows(rows, [*(("1", "2", name) for name in endings), *unclosed])
