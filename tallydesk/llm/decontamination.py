@@ -38,7 +38,8 @@ log = logging.getLogger(__name__)
 BLOCK_BYTES = 4 << 20
 
 _SAMPLED_POSITIONS = 18
-_TRIAL_COPIES = 1000
+# Recall is measured on this many copies. Of a long item only a part is tried, which is harder.
+_TRIAL_COPIES, _TRIAL_CHARS = 1000, 2000
 _MOST_WALKS = 64
 _WINDOWS_AT_ONCE = 4096
 # From this code point on lie the scripts without spaces, where a window starts at every letter.
@@ -150,12 +151,18 @@ class _Stream:
 
 
 class _Table:
-    """The LSH table of one walk: the keys of item windows, sorted, behind a filter of flags."""
+    """The LSH table of one walk: the keys of item windows, sorted, behind a filter of flags.
 
-    def __init__(self, walk: SampledWalk, pairs: np.ndarray) -> None:
+    Of an item's windows with one key, only the first and the last are kept. The places that they
+    propose span all others, so a repetitive item costs no more than any.
+    """
+
+    def __init__(self, walk: SampledWalk, pairs: np.ndarray, items: np.ndarray) -> None:
         keys = walk.keys(pairs)
+        order = np.argsort(keys, kind="stable").astype(np.int32)
+        differs = (np.diff(keys[order]) != 0) | (np.diff(items[order]) != 0)
         self._walk = walk
-        self._windows = np.argsort(keys).astype(np.int32)
+        self._windows = order[np.append(True, differs) | np.append(differs, True)]
         self._keys = keys[self._windows]
         self._flags = np.zeros(8 << len(keys).bit_length(), bool)
         self._flags[keys & (len(self._flags) - 1)] = True
@@ -185,11 +192,13 @@ class _SizeClass:
 
         random = np.random.default_rng([matching.seed, reach])
         missed = random.choice(members, _TRIAL_COPIES)
-        copies = [_edited(items.text(item), matching.edit_rate, random) for item in missed]
+        tried = {item: items.text(item)[:_TRIAL_CHARS] for item in set(missed.tolist())}
+        copies = [_edited(tried[item], matching.edit_rate, random) for item in missed]
         self.tables: list[_Table] = []
         self.recall = 0.0
         while self.recall < matching.target_recall and len(self.tables) < _MOST_WALKS:
-            self.tables.append(_Table(SampledWalk(reach, _SAMPLED_POSITIONS, random), pairs))
+            walk = SampledWalk(reach, _SAMPLED_POSITIONS, random)
+            self.tables.append(_Table(walk, pairs, self._items))
             unseen = np.ones(len(copies), bool)
             for copy, item, _ in self.proposals(_Stream(copies), self.tables[-1:]):
                 unseen[copy[missed[copy] == item]] = False

@@ -74,6 +74,13 @@ def test_edited_copies_are_found_with_the_target_recall_and_their_exact_distance
         assert edits == plain_distance(items[item], texts[row])
 
 
+def test_very_long_and_repetitive_items_are_found():
+    items = [prose(1, 30_000), "la " * 5_000 + "end"]
+    index = ItemIndex([item.encode() for item in items], Matching())
+    found = index.search([f"a {items[0]} z".encode(), b"la " * 50_000 + b"end la la"])
+    assert sorted(found) == [(0, 0, 0, 1.0), (1, 1, 0, 1.0)]
+
+
 def test_odd_rows_on_both_sides(spark):
     first, second, short = prose(1, 40), prose(2, 30), "what is two and two"
     unspaced = "".join(map(chr, random.Random(0).choices(range(0x4E00, 0x5E00), k=90)))
