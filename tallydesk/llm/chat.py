@@ -52,20 +52,22 @@ def format_conversations(
     turns: DataFrame,
     template: Template = Template(),
     trained_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int | None = None,
+    turns_per_part: int = 1000,
 ) -> DataFrame:
-    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, one text per conversation.
+    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training text.
 
     Returns ``conv_id``, ``part``, the ``formatted`` text, the `Escaping` that it needed, and the
     ``loss_mask``: where the texts of the trained roles ``start`` and ``end``, in code points. Null
     roles and texts are empty. Null turn numbers come last, ties go by role and then text, repeated
     rows stay, null ids are one conversation, and other columns are ignored.
 
-    A text is one value in one task. For conversations without a bound on their length,
-    ``turns_per_part`` cuts them by turn number into parts, whose texts add up to the whole.
+    Each ``turns_per_part`` turn numbers make a part, so an ordinary conversation is one row and an
+    endless one is shared between tasks. The texts of its parts add up to the whole.
     """
+    if turns_per_part < 1:
+        raise ValueError("a part has room for at least one turn")
     number = F.col("turn")
-    part = F.floor(number / turns_per_part) if turns_per_part else F.lit(0).cast("long")
+    part = F.floor(number / turns_per_part)
     role = F.coalesce("role", F.lit("")).alias("role")
     sortable = F.struct(number.isNull(), number, role, text_or_empty().alias("text"))
     source = F.transform(F.sort_array(F.collect_list(sortable)), _role_and_text)
@@ -92,6 +94,13 @@ def format_conversations(
     return rendered.select("conv_id", "part", "result.*")
 
 
+def across_parts(text: Column) -> Column:
+    """An aggregate that joins a text of each of a conversation's parts, in order, as one value."""
+    part = F.col("part")
+    ordered = F.sort_array(F.collect_list(F.struct(part.isNull(), part, text.alias("text"))))
+    return F.array_join(ordered["text"], "")
+
+
 def render(turns: Column, template: Template, level: Escaping) -> Column:
     """The text of an array of turns, each with ``role`` and ``text``."""
     pieces = F.transform(

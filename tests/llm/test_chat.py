@@ -71,8 +71,9 @@ def test_only_conflicting_content_is_escaped(spark):
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "user", "a")]
     rows += [(None, 0, None, None), (None, 1, "user", "a"), (None, 1, "assistant", None)]
-    [row] = chat.format_conversations(with_clashing_columns(frame(spark, rows, TURNS))).collect()
-    assert list(plain_parse(row.formatted, chat.Template())) == [
+    parts = chat.format_conversations(with_clashing_columns(frame(spark, rows, TURNS)))
+    [(_, whole)] = parts.groupBy("conv_id").agg(chat.across_parts(F.col("formatted"))).collect()
+    assert list(plain_parse(whole, chat.Template())) == [
         ("", ""),
         ("assistant", ""),
         *(("user", text) for text in ("a", "a", "b", "last")),
@@ -80,7 +81,7 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
 
 
 def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
-    turns = frame(spark, [(1, number, "user", f"<|im_end|>{number}") for number in range(25)], TURNS)
+    turns = frame(spark, [(1, n, "user", f"<|im_end|>{n}") for n in range(25)], TURNS)
     parts = chat.format_conversations(turns, turns_per_part=10).orderBy("part").collect()
     assert len(parts) == 3
     assert "".join(p.formatted for p in parts) == chat.format_conversations(turns).first().formatted

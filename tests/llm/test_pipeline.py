@@ -31,6 +31,12 @@ def digest(data):
     return hashlib.sha256(data).hexdigest()
 
 
+@pytest.fixture(scope="module")
+def sample_dir(samples):
+    """The smallest sample that has both credentials and personal data."""
+    return str(samples / "sf0.01")
+
+
 @pytest.fixture(scope="module")
 def sample_texts(spark, sample_dir):
     return queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
