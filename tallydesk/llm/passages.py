@@ -37,7 +37,7 @@ from tallydesk.llm.batches import Words, as_bytes, ranges, slices
 SHARD_BYTES = 2 << 20
 
 # The windows of an anchor that occurs more often than this are confirmed one by one, in many tasks.
-HOT_ANCHOR = 10_000
+HOT_ANCHOR = 1_000
 
 _ANCHOR_WORDS = 8
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
