@@ -163,7 +163,7 @@ def _count_anchors(shard: pa.Table, window: int) -> pa.Table:
 
 
 def _count_stretches(shard: pa.Table, wanted: pa.Table, window: int) -> pa.Table:
-    """The shard's distinct stretches around the wanted anchors, under the key by which they meet."""
+    """The shard's distinct stretches around wanted anchors, with the key by which they meet."""
     words = Words(as_bytes(shard["text"]))
     anchors, starts, ends = _anchored_stretches(words, window)
     hot = np.isin(anchors, wanted.filter(wanted["hot"])["anchor"].to_numpy())

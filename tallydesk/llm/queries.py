@@ -88,7 +88,7 @@ def embedding_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def toxicity_model(documents: DataFrame, sf_dir: str) -> toxicity.ToxicityModel:
-    """A model trained on the folder's labels, but for the fifth that is held out to judge it."""
+    """A model trained on the folder's labels, but for the fifth that is held out to test it."""
     labels = read_table(documents.sparkSession, sf_dir, "labels")
     return toxicity.train(documents, labels.where(~_is_held_out()))
 

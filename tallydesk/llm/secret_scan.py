@@ -94,7 +94,7 @@ def find_secrets(
 
 
 def _verified_spans(text: Column, rule: Rule, rank: int) -> Column:
-    """A rule's spans, or null. A match ends where it and all matches and gaps before it add up to."""
+    """A rule's spans, or null. Their ends are running totals of the gaps and the matches."""
     pattern = F.lit(rule.pattern)
 
     def located(matches: Column) -> Column:

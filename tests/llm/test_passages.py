@@ -50,7 +50,8 @@ def test_texts_of_two_words_equal_brute_force(spark, window):
 
 
 def test_what_stays_keeps_its_layout(spark):
-    rows = [(1, "Title\n\nsame old words  End.\n"), (2, "same old words"), (3, " as\tis "), (4, None)]
+    rows = [(1, "Title\n\nsame old words  End.\n"), (2, "same old words")]
+    rows += [(3, " as\tis "), (4, None)]
     result = remove_repeated_passages(documents(spark, rows), 3).orderBy("doc_id").collect()
     assert [row.text for row in result] == ["Title\n\nEnd.\n", "", " as\tis ", None]
     assert [tuple(span) for span in result[0].removed] == [(1, 4)]
