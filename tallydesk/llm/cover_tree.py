@@ -18,6 +18,8 @@ from tallydesk.llm.batches import ranges
 # More than rounding can add to a distance that is computed from a cosine.
 SLACK = 1e-6
 
+_NODES_AT_ONCE = 128
+
 
 def chord(cosines: np.ndarray | float) -> np.ndarray:
     """The Euclidean distance of unit vectors that have these cosines."""
@@ -47,7 +49,7 @@ class CoverTree:
         return ranges(self.firsts[nodes], self.fanouts[nodes])
 
     def _split(self, members: np.ndarray) -> tuple[float, list[np.ndarray]]:
-        """The covering radius around the first member, and the children, each with its center first.
+        """The covering radius around the first member, and the children, centers first.
 
         Levels at which the node would be its own only child are skipped.
         """
@@ -58,10 +60,13 @@ class CoverTree:
             return radius, list(members[:, None])
         halved = 2.0 ** (math.ceil(math.log2(radius) - SLACK) - 1)
         owners = np.zeros(len(members), np.int64)
-        while nearest[center := int(nearest.argmax())] > halved:
-            distances = chord(points @ points[center])
-            owners[distances < nearest] = center
-            np.minimum(nearest, distances, out=nearest)
+        while len(centers := np.flatnonzero(nearest > halved)[:_NODES_AT_ONCE]):
+            crowded = np.tril(chord(points[centers] @ points[centers].T) <= halved, -1).any(axis=1)
+            centers = centers[~crowded]
+            cosines = points @ points[centers].T
+            distances = chord(cosines.max(axis=1))
+            owners = np.where(distances < nearest, centers[cosines.argmax(axis=1)], owners)
+            nearest = np.minimum(nearest, distances)
         order = np.lexsort((owners != np.arange(len(members)), owners))
         return radius, np.split(members[order], np.flatnonzero(np.diff(owners[order])) + 1)
 
@@ -73,14 +78,17 @@ def close_pairs(
     reach = chord(min_cosine) + SLACK
     pending = [(np.array([0]), np.array([0]))]
     while pending:
-        node, partners = pending.pop()
-        ours, theirs = left.children(node), right.children(partners)
+        ours, theirs = pending.pop()
         own_points, their_points = left.centers[ours], right.centers[theirs]
         cosines = left.points[own_points] @ right.points[their_points].T
-        leaves = (left.fanouts[ours] == 1)[:, None] & (right.fanouts[theirs] == 1)
-        rows, columns = np.nonzero(leaves & (cosines >= min_cosine))
-        yield own_points[rows], their_points[columns], cosines[rows, columns]
-        gaps = chord(cosines) - left.radii[ours][:, None] - right.radii[theirs]
-        undecided = ~leaves & (gaps <= reach)
-        for row in np.flatnonzero(undecided.any(axis=1)):
-            pending.append((ours[row : row + 1], theirs[undecided[row]]))
+        bounds = reach + left.radii[ours][:, None] + right.radii[theirs]
+        rows, columns = np.nonzero(2 - 2 * cosines <= bounds**2)
+        leaves = (left.fanouts[ours] == 1)[rows] & (right.fanouts[theirs] == 1)[columns]
+        found = leaves & (cosines[rows, columns] >= min_cosine)
+        yield own_points[rows[found]], their_points[columns[found]], cosines[rows, columns][found]
+
+        undecided, firsts = np.unique(rows[~leaves], return_index=True)
+        for row, partners in zip(undecided, np.split(theirs[columns[~leaves]], firsts[1:])):
+            children, below = left.children(ours[row : row + 1]), right.children(partners)
+            for first in range(0, len(children), _NODES_AT_ONCE):
+                pending.append((children[first : first + _NODES_AT_ONCE], below))

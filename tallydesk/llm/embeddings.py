@@ -35,9 +35,9 @@ class Layout:
     broadcast. A task holds two blocks of about ``block_size`` vectors.
     """
 
-    cell_size: int = 512
+    cell_size: int = 4096
     max_pivots: int = 4096
-    block_size: int = 1024
+    block_size: int = 4096
 
 
 def near_duplicate_classes(
@@ -236,9 +236,11 @@ def _pairs_in(
 def _link_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     """Each linked vector of a tile, with the rows that it links to and a root that it reaches."""
     tile = tile.sort_by("node")
-    left, right, _ = map(np.concatenate, zip(*_pairs_in(tile, min_cosine)))
     copies, links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
-    np.add.at(links, left, copies[right])
-    np.add.at(links, right, copies[left])
-    roots = tile["node"].take(merge_links(np.arange(len(tile)), left, right))
-    return pa.table({"node": tile["node"], "links": links, "root": roots}).filter(links > 0)
+    roots = np.arange(len(tile))
+    for left, right, _ in _pairs_in(tile, min_cosine):
+        np.add.at(links, left, copies[right])
+        np.add.at(links, right, copies[left])
+        roots = merge_links(roots, left, right)
+    nodes = tile["node"]
+    return pa.table({"node": nodes, "links": links, "root": nodes.take(roots)}).filter(links > 0)
