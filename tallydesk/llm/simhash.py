@@ -16,12 +16,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallydesk.functions.expressions import named
 from tallydesk.llm.batches import Words, offsets_of, ranges, slices, whole_groups
 from tallydesk.llm.columns import row_identity, text_or_empty
 from tallydesk.llm.golay import MAX_DISTANCE, fuzzy_keys
 from tallydesk.llm.groups import merge_links, tiles_of
 from tallydesk.operators.components import connected_components
-from tallydesk.operators.joins import join_back, join_on
+from tallydesk.operators.joins import KeySummary, join_back, join_on
 from tallydesk.sources.workspace import materialize
 
 HASH_SEED = 42
@@ -69,12 +70,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, of each of the `near_duplicate_groups`: that of the least id.
 
-    If that row is repeated, one of the repeats stays.
+    If that row is repeated, one of the repeats stays. Texts are joined only with the rows to drop.
     """
-    _, groups = _groups(documents, shingle_words, max_distance)
-    keepers = groups.where("first.identity = keeper").select(F.col("keeper").alias("identity"))
+    prints, groups = _groups(documents, shingle_words, max_distance)
+    fates = (
+        join_back(prints, groups.drop("first"), ["fingerprint"])
+        .groupBy("identity")
+        .agg(*named(_rows="count(*)", leads="bool_and(identity = keeper)"))
+    )
+    surplus = KeySummary.of(fates.where("_rows > 1 OR NOT leads"), ["identity"])
     rows = documents.select(row_identity().alias("identity"), F.struct("*").alias("row"))
-    return rows.join(keepers, "identity", "semi").dropDuplicates(["identity"]).select("row.*")
+    kept = surplus.join(rows, "anti")
+    repeated = materialize(surplus.rows.where("leads"))
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(repeated, "identity", "semi").dropDuplicates(["identity"]))
+    return kept.select("row.*")
 
 
 def fingerprint_links(
