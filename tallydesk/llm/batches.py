@@ -37,6 +37,8 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
     cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1)).tolist()
     for first, last in pairwise([*cuts, len(texts)]):
         yield first, as_bytes(texts[first:last])
+    # Workers outlive their tasks, and would otherwise keep the most that any of them needed.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:

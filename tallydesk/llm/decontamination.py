@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tallydesk.llm.batches import SPACE, Terms, offsets_of, ranges, slices, text_of
 from tallydesk.llm.cgk import SampledWalk, symbol_pairs
 from tallydesk.llm.columns import row_identity, text_or_empty
-from tallydesk.llm.sharing import share
+from tallydesk.llm.sharing import limit_batches, share
 from tallydesk.operators.joins import union_all
 from tallydesk.sources.workspace import materialize
 
@@ -279,6 +279,7 @@ def _edited(text: str, edit_rate: float, random: np.random.Generator) -> bytes:
 def _leaks(
     documents: DataFrame, benchmark: DataFrame, matching: Matching, block_bytes: int
 ) -> DataFrame:
+    limit_batches(documents.sparkSession)
     items = benchmark.select("item_id", text_or_empty().cast("binary").alias("text")).distinct()
     blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_bytes)
     rows = documents.select(row_identity().alias("identity"), text_or_empty().alias("text"))

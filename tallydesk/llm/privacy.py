@@ -60,15 +60,6 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     without identifiers, null and empty ones included, is neither changed nor shuffled. Repeated
     rows stay. Underscores precede the name ``spans`` if it is taken.
     """
-    contexts = materialize(_contexts(documents, policy))
-    revealing = _disclosures(documents, contexts, policy).where(
-        F.col("disclosure") >= policy.max_disclosure
-    )
-    unsafe = materialize(
-        join_on(contexts, revealing, ["entity", "term"], "semi")
-        .groupBy("document")
-        .agg(F.collect_set("term").alias("unsafe"))
-    )
 
     def identifies(texts: pa.Array) -> pa.Array:
         marks = np.zeros(len(texts), bool)
@@ -84,8 +75,21 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     rows = documents.select(F.struct("*").alias("row"), _document().alias("document"))
     text = F.col("row.text").cast("string")
     personal = F.arrow_udf(identifies, "boolean")(text)
+    limit_batches(documents.sparkSession)
+    holders = materialize(rows.where(personal))
+
+    contexts = materialize(_contexts(holders.select("row.*"), policy))
+    revealing = _disclosures(documents, contexts, policy).where(
+        F.col("disclosure") >= policy.max_disclosure
+    )
+    unsafe = materialize(
+        join_on(contexts, revealing, ["entity", "term"], "semi")
+        .groupBy("document")
+        .agg(F.collect_set("term").alias("unsafe"))
+    )
+
     result = F.arrow_udf(rewrite, f"text string, spans {_SPANS_SQL}")(text, "unsafe")
-    changed = rows.where(personal).join(unsafe, "document", "left").withColumn("result", result)
+    changed = holders.join(unsafe, "document", "left").withColumn("result", result)
     changed = changed.withColumn("row", F.col("row").withField("text", F.col("result.text")))
     name = unused_name(documents, "spans")
     return changed.select("row.*", F.col("result.spans").alias(name)).union(

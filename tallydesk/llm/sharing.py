@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 
 Value = TypeVar("Value")
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
+_BATCH_SIZES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2 << 20,
+    "spark.sql.parquet.columnarReaderBatchSize": 256,
+}
 
 
 class _WithItsCode:
@@ -30,10 +32,11 @@ def share(spark: SparkSession, value: Value) -> Broadcast[Value]:
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Have Spark hand Python a few megabytes at a time, unless the session has chosen a size.
+    """Have Spark read texts, and hand them to Python, a megabyte or two at a time.
 
-    A default batch of documents is tens of megabytes, and each task holds several copies of it
-    outside the heap. No result depends on the setting.
+    A default batch of documents is tens of megabytes, of which each task holds several copies on
+    and off the heap. Sizes that the session has chosen stay, and no result depends on them.
     """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    for setting, size in _BATCH_SIZES.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, size)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallydesk.llm.batches import Terms, offsets_of, slices, summed, texts_holding
 from tallydesk.llm.columns import WORD, let, text_or_empty
 from tallydesk.llm.levenshtein import STEM_MARK, LexiconMatcher
-from tallydesk.llm.sharing import share
+from tallydesk.llm.sharing import limit_batches, share
 from tallydesk.sources.workspace import materialize
 
 THRESHOLD = 0.5
@@ -88,6 +88,7 @@ def train(
     Null labels are skipped, an id labelled both ways is toxic, and copies of a text count once.
     Without examples of both labels, the default model is returned.
     """
+    limit_batches(documents.sparkSession)
     examples = _examples(documents, labels, max_rows)
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     model = ToxicityModel()
@@ -161,6 +162,7 @@ def _on_features(
     spark: SparkSession, model: ToxicityModel, kind: str, finish: Callable[[np.ndarray], pa.Array]
 ) -> Column:
     """A column made from the features of ``text``. A worker keeps its automaton between tasks."""
+    limit_batches(spark)
     shared = share(spark, EvidenceReader(model))
 
     def read_evidence(texts: pa.Array) -> pa.Array:

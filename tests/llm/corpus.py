@@ -33,7 +33,8 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """``rows`` with extra columns that an operator must neither read nor lose."""
-    return rows.withColumns({name: F.lit(name) for name in [*CLASHING, "dotted.name"]})
+    extra = {name: F.lit(name) for name in [*CLASHING, "dotted.name"]}
+    return rows.withColumns({**extra, "untyped": F.lit(None)})
 
 
 def prose(seed: int, words: int) -> str:
