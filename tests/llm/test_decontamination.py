@@ -74,6 +74,26 @@ def test_edited_copies_are_found_with_the_target_recall_and_their_exact_distance
         assert edits == plain_distance(items[item], texts[row])
 
 
+def test_recall_of_reworded_copies_against_comparing_every_item_with_every_text():
+    rng = random.Random(7)
+    items, texts = [prose(seed, 35) for seed in range(12)], []
+    for number in range(120):
+        words = items[number % 12].split()
+        for place in rng.sample(range(35), rng.randint(1, 7)):
+            words[place] = rng.choice(["", "other", f"{words[place]} more"])
+        texts.append(" ".join([prose(500 + number, 4), *" ".join(words).split()]))
+    true = {
+        (row, number)
+        for row, text in enumerate(texts)
+        for number, item in enumerate(items)
+        if infix_distance(item, text) <= len(item) // 10
+    }
+    index = ItemIndex([item.encode() for item in items], Matching())
+    found = {match[:2] for match in index.search([text.encode() for text in texts])}
+    assert found <= true and 40 < len(true) < len(texts)
+    assert len(found) >= 0.98 * len(true)
+
+
 def test_very_long_and_repetitive_items_are_found():
     items = [prose(1, 30_000), "la " * 5_000 + "end"]
     index = ItemIndex([item.encode() for item in items], Matching())
