@@ -16,7 +16,7 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.llm.batches import Terms, offsets_of, slices, summed, texts_holding
@@ -46,6 +46,7 @@ PER_EDIT, QUOTED, DISTANCED, AIMED = 0.7, 0.1, 0.25, 1.5
 CONTEXT_WORDS = 4
 
 _PEAK_WORDS = 25
+_MIN_HASHES = 4
 _STEM_LENGTHS = (4, 5, 6, 7)
 _MIN_PRECISION, _MIN_SURPRISE = 0.6, 6.0
 _MASKING_CHARACTERS = "*!$@"
@@ -85,8 +86,8 @@ def train(
 ) -> ToxicityModel:
     """Fit a model to a seeded sample of at most ``max_rows`` labels (``doc_id``, ``toxic`` 0 or 1).
 
-    Null labels are skipped, an id labelled both ways is toxic, and copies of a text count once.
-    Without examples of both labels, the default model is returned.
+    Null labels and texts without words are skipped, an id labelled both ways is toxic, and copies
+    of a text count once. Without examples of both labels, the default model is returned.
     """
     limit_batches(documents.sparkSession)
     examples = _examples(documents, labels, max_rows)
@@ -220,14 +221,14 @@ def _examples(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
     signature = let(
         shingles,
         lambda hashes: F.transform(
-            F.lit([0, 1, 2, 3]),
+            F.lit(list(range(_MIN_HASHES))),
             lambda seed: F.array_min(F.transform(hashes, lambda value: F.xxhash64(seed, value))),
         ),
     )
-    hashed = labelled.select("rank", "toxic", F.explode_outer(signature).alias("least"))
-    leads = F.col("rank") == F.min("rank").over(Window.partitionBy("least", "toxic"))
-    originals = hashed.withColumn("leads", leads).groupBy("rank").agg(F.every("leads").alias("new"))
-    kept = originals.where("new").select("rank").orderBy("rank").limit(max_rows)
+    hashed = labelled.select("rank", "toxic", F.explode(signature).alias("least"))
+    leaders = hashed.groupBy("least", "toxic").agg(F.min("rank").alias("rank"))
+    originals = leaders.groupBy("rank").count().where(F.col("count") >= _MIN_HASHES)
+    kept = originals.select("rank").orderBy("rank").limit(max_rows)
     return materialize(labelled.join(F.broadcast(kept), "rank").drop("rank"))
 
 
@@ -278,7 +279,7 @@ def _precision() -> Column:
 
 
 def _harmless_words(counts: DataFrame, model: ToxicityModel) -> frozenset[str]:
-    """The commonest words that match the lexicon although it is mostly clean texts that use them."""
+    """The commonest words that match the lexicon although mostly clean texts use them."""
     matcher = LexiconMatcher(model.lexicon)
 
     def resembles(words: pa.Array) -> pa.Array:
