@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.expressions import select_once
 from tallydesk.llm.columns import let, running_totals, text_or_empty
+from tallydesk.operators.joins import join_on
+from tallydesk.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -56,10 +58,10 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training text.
 
-    Returns ``conv_id``, ``part``, the ``formatted`` text, the `Escaping` that it needed, and the
-    ``loss_mask``: where the texts of the trained roles ``start`` and ``end``, in code points. Null
-    roles and texts are empty. Null turn numbers come last, ties go by role and then text, repeated
-    rows stay, null ids are one conversation, and other columns are ignored.
+    Returns ``conv_id``, ``part``, ``n_parts``, the ``formatted`` text, the `Escaping` that it
+    needed, and the ``loss_mask``: where the texts of the trained roles ``start`` and ``end``, in
+    code points. Null roles and texts are empty. Null turn numbers come last, ties go by role and
+    then text, repeated rows stay, null ids are one conversation, and other columns are ignored.
 
     Each ``turns_per_part`` turn numbers make a part, so an ordinary conversation is one row and an
     endless one is shared between tasks. The texts of its parts add up to the whole.
@@ -91,7 +93,9 @@ def format_conversations(
     failure = F.raise_error("the template is ambiguous: no escaping makes it parse back")
     first_right = F.coalesce(*map(attempt, Escaping), failure).alias("result")
     rendered = select_once(gathered, "conv_id", "part", first_right)
-    return rendered.select("conv_id", "part", "result.*")
+    parts = turns.select("conv_id", part).distinct().groupBy("conv_id").count()
+    counted = join_on(rendered, materialize(parts.where("count > 1")), ["conv_id"], "left")
+    return counted.selectExpr("conv_id", "part", "coalesce(count, 1) AS n_parts", "result.*")
 
 
 def across_parts(text: Column) -> Column:

@@ -83,7 +83,7 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
 def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
     turns = frame(spark, [(1, n, "user", f"<|im_end|>{n}") for n in range(25)], TURNS)
     parts = chat.format_conversations(turns, turns_per_part=10).orderBy("part").collect()
-    assert len(parts) == 3
+    assert [part.n_parts for part in parts] == [3, 3, 3]
     assert "".join(p.formatted for p in parts) == chat.format_conversations(turns).first().formatted
 
 
