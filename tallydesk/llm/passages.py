@@ -12,7 +12,8 @@ megabytes, and then:
    through it to find every occurrence.
 
 A document meets one automaton only, so the work is linear in the corpus. A shard reports each
-anchor or stretch once, with a count, so a passage in every document costs one row per shard.
+anchor or stretch once, with a count, so a passage in every document costs one row per shard. The
+repeats of one row would all be dealt to the same shard, so one of a crowd stands in for the others.
 """
 
 from __future__ import annotations
@@ -28,11 +29,15 @@ from operator import itemgetter
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tallydesk.llm.batches import Words, as_bytes, ranges, slices
+from tallydesk.llm.columns import WORD, row_identity, text_or_empty
+from tallydesk.operators.joins import KeySummary
+from tallydesk.sources.workspace import materialize
 
 SHARD_BYTES = 2 << 20
 
@@ -41,6 +46,7 @@ HOT_ANCHOR = 1_000
 
 _ANCHOR_WORDS = 8
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_ROW_BYTES = 32
 _ROWS_AT_ONCE = 10_000
 _WORD_WITH_SPACE = re.compile(rb"\S+\s*")
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -63,9 +69,44 @@ def remove_repeated_passages(
     if window_words < 1:
         raise ValueError("a window has at least one word")
     rows = documents.select("doc_id", F.col("text").cast("string"))
-    shards = math.ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_bytes)
-    sharded = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
-    by_shard = sharded.groupBy("shard")
+    rows = rows.withColumns({"identity": row_identity(), "stands_in": F.lit(False)})
+    size, corpus = F.octet_length(text_or_empty()) + _ROW_BYTES, Observation()
+    repeats = rows.groupBy("identity").agg(F.count("*").alias("_rows"), F.sum(size).alias("bytes"))
+    repeats = repeats.observe(corpus, F.sum("bytes").alias("bytes"))
+    overflowing = repeats.where((F.col("_rows") > 1) & (F.col("bytes") > shard_bytes))
+    crowds = KeySummary.of(overflowing.drop("bytes"), ["identity"])
+    shards = math.ceil((corpus.get["bytes"] or 1) / shard_bytes)
+    if crowds.rows.isEmpty():
+        return _remove_in_shards(rows, shards, window_words, hot_anchor)
+
+    crowded = crowds.join(rows, "semi")
+    stand_ins = materialize(crowded.distinct()).withColumn("stands_in", F.lit(True))
+    dealt = crowds.join(rows, "anti").union(stand_ins)
+    cut = _remove_in_shards(dealt, shards, window_words, hot_anchor)
+    return cut.union(_remove_wholly(crowded, window_words))
+
+
+def _remove_wholly(repeated: DataFrame, window_words: int) -> DataFrame:
+    """The result for rows that are known to repeat, so that each of their windows does."""
+    words = F.col("n_words")
+    has_window = words >= window_words
+    everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), words.alias("end")))
+    counted = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
+    return repeated.withColumn("n_words", counted).select(
+        "doc_id",
+        F.when(has_window, "").otherwise(F.col("text")).alias("text"),
+        words,
+        F.when(has_window, words).otherwise(0).alias("n_removed"),
+        F.when(has_window, everything).otherwise(F.array()).alias("removed"),
+    )
+
+
+def _remove_in_shards(
+    rows: DataFrame, shards: int, window_words: int, hot_anchor: int
+) -> DataFrame:
+    """Nominate, confirm and locate. A row that ``stands_in`` counts, but is not returned."""
+    dealt_to = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards))
+    by_shard = rows.select("doc_id", "text", "stands_in", dealt_to.alias("shard")).groupBy("shard")
 
     anchors = by_shard.applyInArrow(
         lambda shard: _count_anchors(shard, window_words), "shard long, anchor long, n long"
@@ -242,4 +283,4 @@ def _cut_passages(shard: pa.Table, confirmed: pa.Table) -> pa.Table:
             "n_removed": removed,
             "removed": pa.array(spans, _SPANS),
         }
-    )
+    ).filter(pc.invert(shard["stands_in"]))

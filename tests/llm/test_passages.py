@@ -49,6 +49,14 @@ def test_texts_of_two_words_equal_brute_force(spark, window):
     assert Counter(summary(result)) == Counter(plain_removal(rows, window))
 
 
+def test_crowds_of_one_row_equal_brute_force(spark):
+    crowded = prose(1, 60)
+    rows = [(7, crowded)] * 40 + [(None, prose(2, 34))] * 40 + [(None, None)] * 100
+    rows += [(7, f"{prose(3, 20)} {' '.join(crowded.split()[5:45])}"), (8, prose(4, 900))]
+    result = remove_repeated_passages(documents(spark, rows), shard_bytes=2_000)
+    assert Counter(summary(result)) == Counter(plain_removal(rows, 35))
+
+
 def test_what_stays_keeps_its_layout(spark):
     rows = [(1, "Title\n\nsame old words  End.\n"), (2, "same old words")]
     rows += [(3, " as\tis "), (4, None)]
