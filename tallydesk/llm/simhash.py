@@ -93,24 +93,51 @@ def fingerprint_links(
 ) -> DataFrame:
     """Edges that connect the distinct values of ``fingerprint`` just as their close pairs do.
 
-    A bucket of over ``block_size`` fingerprints is cut into blocks, and each pair of its blocks
-    becomes a bucket of its own.
+    A bucket of over ``block_size`` fingerprints is divided by the pigeonhole principle. A part that
+    is still as crowded is cut into blocks, and each pair of its blocks becomes a bucket of its own.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
     keyed = prints.select("fingerprint").mapInArrow(_with_keys, "key long, fingerprint long")
-    crowded = keyed.groupBy("key").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    blocks = F.coalesce("blocks", F.lit(1))
     return (
-        keyed.join(materialize(crowded.where("blocks > 1")), "key", "left")
-        .withColumn("tile", tiles_of(F.pmod(F.xxhash64("fingerprint"), blocks), blocks))
-        .select(F.xxhash64("key", "tile").alias("bucket"), "fingerprint")
+        _bounded_buckets(keyed, max_distance, block_size)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_verified_forests, max_distance=max_distance), "one long, other long")
     )
 
 
+def _bounded_buckets(keyed: DataFrame, max_distance: int, block_size: int) -> DataFrame:
+    """Fingerprints by ``bucket``, of at most about two blocks. Close ones of a key share a bucket.
+
+    In billions of documents, unrelated fingerprints crowd every key, and tiles alone would repeat
+    each of them once per block. Stripes part those at a fixed price, leaving tiles to near copies.
+    """
+
+    def crowds(rows: DataFrame) -> KeySummary:
+        sizes = rows.groupBy("key").agg(F.count("*").alias("_rows"))
+        counted = sizes.withColumn("blocks", F.ceil(F.col("_rows") / block_size))
+        return KeySummary.of(counted.where("blocks > 1"), ["key"])
+
+    parts = F.when(F.col("blocks") > 1, _stripe_keys(max_distance)).otherwise(F.array("key"))
+    divided = crowds(keyed).join(keyed, "left").withColumn("key", F.explode(parts))
+    blocks = F.coalesce("blocks", F.lit(1))
+    return (
+        crowds(divided.where("blocks > 1"))
+        .join(divided.drop("blocks"), "left")
+        .withColumn("tile", tiles_of(F.pmod(F.xxhash64("fingerprint"), blocks), blocks))
+        .select(F.xxhash64("key", "tile").alias("bucket"), "fingerprint")
+    )
+
+
+def _stripe_keys(max_distance: int) -> Column:
+    """``key`` extended by each stripe of interleaved bits. There is one more stripe than errors."""
+    stripes = max_distance + 1
+    mask = sum(1 << bit for bit in range(0, 63, stripes))
+    bits = (F.shiftrightunsigned("fingerprint", first).bitwiseAND(mask) for first in range(stripes))
+    return F.array(*(F.xxhash64("key", F.lit(stripe), own) for stripe, own in enumerate(bits)))
+
+
 def _groups(
     documents: DataFrame, shingle_words: int, max_distance: int
 ) -> tuple[DataFrame, DataFrame]:

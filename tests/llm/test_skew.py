@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallydesk.llm import chat, embeddings, mixing, simhash
+from tallydesk.llm import chat, embeddings, mixing, passages, simhash
 from tests.llm.corpus import frame
 
 
@@ -42,6 +42,21 @@ def test_a_crowd_of_near_fingerprints_gives_edges_in_proportion_to_its_size(spar
     assert crowd - 1 <= simhash.fingerprint_links(prints).count() < close_pairs / 20
 
 
+def test_unrelated_fingerprints_of_one_key_are_parted_without_tiles(spark):
+    keyed = spark.range(20_000).selectExpr("0L AS key", "xxhash64(id) AS fingerprint")
+    sizes = simhash._bounded_buckets(keyed, 4, block_size=100).groupBy("bucket").count()
+    rows, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    assert rows == 5 * 20_000
+    assert largest < 30
+
+
+def test_the_repeats_of_one_row_lose_their_passages_in_many_tasks(wide, large_plans):
+    corpus = wide.range(0, 9_000, numPartitions=24).selectExpr(
+        "IF(id % 3 = 0, NULL, id) AS doc_id", "IF(id % 3 = 0, 'a b c', 'a b ' || id) AS text"
+    )
+    assert largest_share(passages.remove_repeated_passages(corpus, 3, shard_bytes=4_000)) < 0.15
+
+
 def test_a_crowd_of_near_vectors_is_cut_into_bounded_tiles(spark):
     points = 1 + 1e-3 * np.random.default_rng(0).normal(size=(1_500, 8))
     rows = [(number, point, 0) for number, point in enumerate(points.tolist())]
