@@ -81,14 +81,28 @@ def close_pairs(
         ours, theirs = pending.pop()
         own_points, their_points = left.centers[ours], right.centers[theirs]
         cosines = left.points[own_points] @ right.points[their_points].T
-        bounds = reach + left.radii[ours][:, None] + right.radii[theirs]
-        rows, columns = np.nonzero(2 - 2 * cosines <= bounds**2)
-        leaves = (left.fanouts[ours] == 1)[rows] & (right.fanouts[theirs] == 1)[columns]
-        found = leaves & (cosines[rows, columns] >= min_cosine)
-        yield own_points[rows[found]], their_points[columns[found]], cosines[rows, columns][found]
-
-        undecided, firsts = np.unique(rows[~leaves], return_index=True)
-        for row, partners in zip(undecided, np.split(theirs[columns[~leaves]], firsts[1:])):
+        rows, columns = _within_reach(cosines, left.radii[ours], reach + right.radii[theirs])
+        own_leaf = (left.fanouts[ours] == 1)[rows]
+        leaves = own_leaf & (right.fanouts[theirs] == 1)[columns]
+        cosines = cosines[rows, columns]
+        found = leaves & (cosines >= min_cosine)
+        yield own_points[rows[found]], their_points[columns[found]], cosines[found]
+
+        # Leaves descend together. One that has pruned a node finds nothing among its children.
+        if (waiting := own_leaf & ~leaves).any():
+            below = right.children(theirs[np.bincount(columns[waiting]).nonzero()])
+            pending.append((ours[np.bincount(rows[waiting]).nonzero()], below))
+        branching, firsts = np.unique(rows[~own_leaf], return_index=True)
+        for row, partners in zip(branching, np.split(theirs[columns[~own_leaf]], firsts[1:])):
             children, below = left.children(ours[row : row + 1]), right.children(partners)
+            children = children[np.argsort(left.radii[children])]
             for first in range(0, len(children), _NODES_AT_ONCE):
                 pending.append((children[first : first + _NODES_AT_ONCE], below))
+
+
+def _within_reach(
+    cosines: np.ndarray, row_radii: np.ndarray, column_radii: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns whose balls touch, given the cosines between their centers."""
+    bounds = row_radii[:, None] + column_radii if row_radii.any() else column_radii
+    return np.divmod(np.flatnonzero(cosines >= 1 - bounds**2 / 2), len(column_radii))
