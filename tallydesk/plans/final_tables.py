@@ -15,9 +15,10 @@ from tallydesk.functions.expressions import identifier, named
 from tallydesk.functions.times import LOCAL_ZONE
 from tallydesk.operators.replay import invalid_changes, replay
 from tallydesk.plans.gate import refuse_invalid_actions
-from tallydesk.plans.star import DeliveredStar, open_star, read_other_cells
+from tallydesk.plans.star import DeliveredStar, read_other_cells
 from tallydesk.schema import CHANGE_COLUMNS, TABLES, TIME, Table
 from tallydesk.session import in_parallel, together
+from tallydesk.sources.deliveries import open_deliveries
 from tallydesk.sources.files import Files, join
 from tallydesk.sources.formats import check_format, format_of, read_table, write_table
 
@@ -68,7 +69,7 @@ def build_final_tables(
     reported without failing the run.
     """
     check_format(file_format)
-    star = open_star(spark, data_dir, months)
+    star = DeliveredStar(open_deliveries(spark, data_dir, months).for_several_scans())
     in_parallel(spark, star.deliveries.check_columns, tables)
     if not quarantine:
         refuse_invalid_actions(star.deliveries, tables)

@@ -28,9 +28,10 @@ from tallydesk.schema import (
     require_columns,
     text_ddl,
 )
-from tallydesk.session import empty_frame, once
+from tallydesk.session import empty_frame, once, together
 from tallydesk.sources.csv_files import read_csv, read_named_csvs
 from tallydesk.sources.files import Files, join, literal_path
+from tallydesk.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -84,6 +85,10 @@ class Deliveries(ABC):
         chosen = self.months or self.skipped_months
         return replace(self, months=frozenset(), skipped_months=frozenset()) if chosen else self
 
+    def for_several_scans(self) -> Deliveries:
+        """The same deliveries, for a job that reads each table several times."""
+        return self
+
     def selects(self, file_name: str) -> bool:
         """Whether the choice of months takes a change file."""
         code = month_code_of(file_name)
@@ -116,8 +121,7 @@ class CsvDeliveries(Deliveries):
         return [name for name in names if is_change_file(name, table) and self.selects(name)]
 
     def check_columns(self, table: Table) -> None:
-        self.snapshot(table)
-        self.change_log(table)
+        together(self.spark, lambda: self.snapshot(table), lambda: self.change_log(table))
 
     @once
     def signatures(self, table: Table) -> Mapping[str, str]:
@@ -131,6 +135,22 @@ class CsvDeliveries(Deliveries):
     def contact_log(self) -> DataFrame:
         return read_csv(self.spark, contact_log_path(self.folder), CONTACT_LOG.columns)
 
+    def for_several_scans(self) -> Deliveries:
+        return _ParsedCsvDeliveries(self.spark, self.folder, self.months, self.skipped_months)
+
+
+class _ParsedCsvDeliveries(CsvDeliveries):
+    """CSV that is parsed once, into Parquet, so that each scan reads only the columns it needs."""
+
+    @once
+    def snapshot(self, table: Table) -> DataFrame:
+        return materialize(super().snapshot(table))
+
+    @once
+    def change_log(self, table: Table) -> DataFrame:
+        log = super().change_log(table)
+        return materialize(log) if self.file_names(table) else log
+
 
 class ParquetDeliveries(Deliveries):
     """The Parquet layout. Declared columns that it lacks are null, and undeclared ones are kept."""
