@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.expressions import named
 from tallydesk.operators.alternation import Ratio, alternate, parameter_of
-from tallydesk.operators.joins import join_on
+from tallydesk.operators.joins import join_back, join_on
 from tallydesk.schema import NUMBER, TEXT
 from tallydesk.sources.files import Files, join
 from tallydesk.sources.formats import read_parquet_or_empty
@@ -79,16 +79,24 @@ class AdditiveModel:
         Files(self.spark, self.folder).write_text(join(self.folder, "model.json"), summary)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``. Unseen levels have no effect; a model fitted on no rows scores null."""
+        """Add ``score``. Unseen levels have no effect; a model fitted on no rows scores null.
+
+        The levels are counted first, so that a busy one, such as an automated agent, is salted.
+        """
         files = Files(self.spark, self.folder)
         summary = json.loads(files.read_text(join(self.folder, "model.json")))
         scored = rows.withColumn("score", F.lit(summary["mean"]).cast(NUMBER))
+        levels = [f"'{name}', string({name})" for name in summary["factors"]]
+        used = rows.selectExpr(f"stack({len(levels)}, {', '.join(levels)}) AS (factor, level)")
+        sizes = materialize(used.groupBy("factor", "level").agg(*named(_rows="count(*)")))
         for factor in summary["factors"]:
             path = join(self.folder, "effects", f"factor={factor}")
             effects = read_parquet_or_empty(self.spark, path, {"level": TEXT, "effect": NUMBER})
+            own_sizes = sizes.where(F.col("factor") == factor).drop("factor")
+            sized_effects = join_on(own_sizes, effects, ["level"], "left")
             leveled = scored.withColumn("level", F.expr(f"string({factor})"))
             scored = (
-                join_on(leveled, effects, ["level"], "left")
+                join_back(leveled, sized_effects, ["level"], "left")
                 .withColumn("score", F.expr("score + coalesce(effect, 0)"))
                 .drop("level", "effect")
             )

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from tallydesk.analytics.queries import channel_mix
+from tallydesk.models.additive import AdditiveModel, backfit
 from tallydesk.operators.joins import keep_keys
 from tallydesk.operators.repair import repair_ids
 from tallydesk.operators.replay import replay, with_key_values
@@ -16,6 +17,7 @@ from tallydesk.plans.incremental import StoredTable
 from tallydesk.plans.report import report_of
 from tallydesk.plans.star import open_star
 from tallydesk.schema import INTERACTIONS
+from tallydesk.sources.deliveries import open_deliveries
 from tallydesk.sources.files import Files
 from tallydesk.sources.workspace import materialize, shared_folder, short_lived_results
 from tests.folders import change, interaction, write_csv_layout, write_parquet_layout
@@ -88,6 +90,28 @@ def test_a_replay_spreads_copies_without_adaptive_execution(spark, hot_key, larg
     assert_balanced(OPERATORS["replay"](skewed_history(session, hot_key, "'same'")))
 
 
+@pytest.mark.parametrize("hot_key", ["'hot'", "NULL"])
+def test_scoring_spreads_a_busy_level_seen_or_unseen(spark, tmp_path, hot_key, large_plans):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    model = AdditiveModel(session, str(tmp_path))
+    model.save(backfit(skewed_history(session, "'hot'", "id % 7"), "value", ["key"], passes=1))
+    assert_balanced(model.score(skewed_history(session, hot_key, "0")))
+
+
+def test_csv_for_several_scans_is_parsed_once_and_keeps_its_rows(spark, tmp_path, plan_of):
+    log = [change("update", "202502", "1"), change("purge", "202503", "2")]
+    write_csv_layout(tmp_path, interactions=[interaction("1")], interactions_delta=log)
+    delivered = open_deliveries(spark, str(tmp_path))
+    parsed = delivered.for_several_scans()
+    for part in ("snapshot", "change_log"):
+        rows = getattr(parsed, part)(INTERACTIONS)
+        assert "Scan text" not in plan_of(rows) and "Scan parquet" in plan_of(rows)
+        assert Counter(rows.collect()) == Counter(getattr(delivered, part)(INTERACTIONS).collect())
+
+
 def test_millions_of_copies_of_one_key_are_shared_between_tasks(spark, tmp_path):
     session, copies = spark.newSession(), 2_000_000
     session.conf.set("spark.sql.shuffle.partitions", "32")
