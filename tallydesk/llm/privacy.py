@@ -26,7 +26,7 @@ from tallydesk.llm.batches import Terms, as_bytes, slices, summed, text_of, text
 from tallydesk.llm.columns import text_or_empty, unused_name
 from tallydesk.llm.identifiers import DETECTORS, Detector, Span, find_identifiers
 from tallydesk.llm.sharing import limit_batches
-from tallydesk.operators.joins import join_on
+from tallydesk.operators.joins import join_on, keep_keys
 from tallydesk.sources.workspace import materialize
 
 GENERALISED, REMOVED = "generalised", "term"
@@ -41,21 +41,20 @@ _SANITISED = pa.struct([("text", pa.string()), ("spans", pa.list_(_SPAN))])
 class Policy:
     """What is protected, and how much a term may tell about it.
 
-    A term co-occurs with an entity within ``context_terms`` terms of it. Chance explains a pair
+    A term co-occurs with an entity anywhere in a text that names it. Chance explains a pair
     seen in fewer than ``min_texts`` different texts, so copies of a text prove nothing.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.9
-    context_terms: int = 10
     min_texts: int = 3
 
 
 def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Every row with all its columns, its ``text`` sanitised, and a last column ``spans``.
 
-    An identifier becomes its kind in brackets, such as ``[EMAIL]``. A term that stands near it and
-    discloses it is cut to ``abc*`` or becomes ``[TERM]``, throughout that text. The spans give the
+    An identifier becomes its kind in brackets, such as ``[EMAIL]``. A term that discloses it is
+    cut to ``abc*`` or becomes ``[TERM]``, throughout every text that names it. The spans give the
     ``kind``, ``start`` and exclusive ``end`` of each change in the original's code points. A text
     without identifiers, null and empty ones included, is neither changed nor shuffled. Repeated
     rows stay. Underscores precede the name ``spans`` if it is taken.
@@ -77,16 +76,7 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     personal = F.arrow_udf(identifies, "boolean")(text)
     limit_batches(documents.sparkSession)
     holders = materialize(rows.where(personal))
-
-    contexts = materialize(_contexts(holders.select("row.*"), policy))
-    revealing = _disclosures(documents, contexts, policy).where(
-        F.col("disclosure") >= policy.max_disclosure
-    )
-    unsafe = materialize(
-        join_on(contexts, revealing, ["entity", "term"], "semi")
-        .groupBy("document")
-        .agg(F.collect_set("term").alias("unsafe"))
-    )
+    unsafe = materialize(_unsafe_terms(documents, holders.select("row.*"), policy))
 
     result = F.arrow_udf(rewrite, f"text string, spans {_SPANS_SQL}")(text, "unsafe")
     changed = holders.join(unsafe, "document", "left").withColumn("result", result)
@@ -102,107 +92,164 @@ def disclosures(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     An entity that every document names is no secret, and has none.
     """
-    return _disclosures(documents, materialize(_contexts(documents, policy)), policy)
+    limit_batches(documents.sparkSession)
+    pairs = _pairs(documents, documents, _mentions(documents, policy), policy)
+    return _disclosures(pairs, policy)
 
 
 def _document() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _contexts(documents: DataFrame, policy: Policy) -> DataFrame:
-    """A row for each entity of each document, with a null term, and one for each term near it."""
-    limit_batches(documents.sparkSession)
-    rows = documents.select(
-        _document().alias("document"),
-        F.xxhash64("text").alias("wording"),
-        text_or_empty().alias("text"),
+def _wording() -> Column:
+    return F.xxhash64(text_or_empty()).alias("wording")
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(_wording(), text_or_empty().alias("text"))
+
+
+def _unsafe_terms(documents: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
+    """Per ``document`` of ``holders``, its terms that disclose any entity that it names."""
+    # Entities of the very same texts have the same disclosures, so a long list of them counts once.
+    mentions = _mentions(holders, policy).withColumn("entity", F.col("text_set")).distinct()
+    # A term is left out only if it would be safe even with a place in all texts of the entity.
+    possible = _disclosure(F.col("naming")) >= policy.max_disclosure
+    pairs = materialize(_pairs(documents, holders, mentions, policy).where(possible))
+    revealing = _disclosures(pairs, policy).where(F.col("disclosure") >= policy.max_disclosure)
+    unsafe = (
+        join_on(pairs, revealing, ["entity", "term"], "semi")
+        .groupBy("wording")
+        .agg(F.collect_set("term").alias("unsafe"))
     )
-    schema = "document long, wording long, entity long, term string"
-    return rows.mapInArrow(partial(_read_contexts, policy=policy), schema)
+    copies = holders.select(_document().alias("document"), _wording()).distinct()
+    return join_on(copies, unsafe, ["wording"]).drop("wording")
 
 
-def _disclosures(documents: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    pairs = materialize(
-        contexts.groupBy("entity", "term")
-        .agg(F.count("*").alias("together"), F.count_distinct("wording").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
+def _mentions(documents: DataFrame, policy: Policy) -> DataFrame:
+    """Each entity that has enough different texts, with each ``wording`` and its ``copies``.
+
+    ``naming`` counts the entity's documents, and ``text_set`` is a hash of all its wordings.
+    """
+    read = partial(_read_entities, policy=policy)
+    found = _texts(documents).mapInArrow(read, "wording long, entity long")
+    mentions = materialize(found.groupBy("wording", "entity").agg(F.count("*").alias("copies")))
+    entities = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("naming"),
+        F.count("*").alias("texts"),
+        F.bit_xor("wording").alias("text_set"),
+    )
+    recurring = entities.where(F.col("texts") >= policy.min_texts).drop("texts")
+    return join_on(mentions, recurring, ["entity"])
+
+
+def _pairs(
+    documents: DataFrame, holders: DataFrame, mentions: DataFrame, policy: Policy
+) -> DataFrame:
+    """Each of `_mentions` with each ``term`` of its text that enough of those texts share.
+
+    ``using`` counts the term's documents, and ``content`` is the entity's information content.
+    """
+    mentions = materialize(mentions.drop("text_set"))
+    texts = keep_keys(_texts(holders), mentions, ["wording"]).distinct()
+    terms = materialize(
+        texts.mapInArrow(partial(_read_terms, policy=policy), "wording long, term string")
     )
-    entities = pairs.where("term IS NULL").select("entity", F.col("together").alias("naming"))
-    terms = (
+    shared = terms.groupBy("term").count().where(F.col("count") >= policy.min_texts)
+    counts = (
         documents.select(text_or_empty().alias("text"))
-        .mapInArrow(_count_terms, "term string, using long")
-        .join(materialize(pairs.select("term").distinct()), "term", "semi")
+        .mapInArrow(partial(_count_terms, policy=policy), "term string, using long")
         .groupBy("term")
         .agg(F.sum("using").alias("using"))
+        .join(shared.select("term"), "term")
+    )
+    mentions = mentions.withColumn("content", F.log(documents.count() / F.col("naming")))
+    return join_on(join_on(terms, counts, ["term"]), mentions, ["wording"])
+
+
+def _disclosures(pairs: DataFrame, policy: Policy) -> DataFrame:
+    return (
+        pairs.groupBy("entity", "term", "content", "using")
+        .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= policy.min_texts)
+        .select("entity", "term", _disclosure(F.col("together")).alias("disclosure"))
     )
-    content = F.log(documents.count() / F.col("naming"))
-    mutual = content + F.log(F.col("together") / F.col("using"))
-    counted = join_on(join_on(pairs, terms, ["term"]), entities, ["entity"])
-    return counted.select("entity", "term", F.try_divide(mutual, content).alias("disclosure"))
+
+
+def _disclosure(together: Column) -> Column:
+    return F.try_divide(F.col("content") + F.log(together / F.col("using")), "content")
 
 
 def _general(term: str) -> str:
     return term[:_GENERAL_LETTERS] + "*"
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _forms(texts: pa.Array, policy: Policy) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+    """The terms of texts, then their general forms: as rows, distinct forms and indices to those.
+
+    A term that runs into an identifier counts both whole and as the part outside it.
+    """
+    found = find_identifiers(texts, policy.detectors)
+    for first, piece in slices(texts):
+        terms = Terms(
+            text + b" " + _blanked(text, found[row]) if row in found else text
+            for row, text in enumerate(piece, first)
+        )
+        vocabulary, ids = terms.encoded()
+        general = pc.utf8_replace_slice(vocabulary, _GENERAL_LETTERS, 2**31, "*")
+        general = general.dictionary_encode()
+        yield first + terms.rows, vocabulary, ids
+        yield first + terms.rows, general.dictionary, general.indices.to_numpy()[ids]
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
     """The number of documents that use each term, and each general form."""
 
     def tables() -> Iterator[pa.Table]:
         for batch in batches:
-            for _, texts in slices(batch["text"]):
-                terms = Terms(texts)
-                vocabulary, ids = terms.encoded()
-                general = pc.utf8_replace_slice(vocabulary, _GENERAL_LETTERS, 2**31, "*")
-                general = general.dictionary_encode()
-                both = (vocabulary, ids), (general.dictionary, general.indices.to_numpy()[ids])
-                for forms, numbers in both:
-                    using = texts_holding(terms.rows, numbers, len(forms))
-                    yield pa.table({"term": forms, "using": using})
+            for rows, forms, numbers in _forms(batch["text"], policy):
+                yield pa.table({"term": forms, "using": texts_holding(rows, numbers, len(forms))})
 
     return summed(tables(), "term")
 
 
-def _read_contexts(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
+def _read_terms(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
+    """A row for each distinct term, and each general form, of each text."""
     for batch in batches:
-        found = find_identifiers(batch["text"], policy.detectors)
-        holders = batch.take(pa.array(list(found), pa.int64()))
-        spans = list(found.values())
-        for first, texts in slices(holders["text"]):
-            rows, entities, terms = zip(
-                *(
-                    (row, *pair)
-                    for row, text in enumerate(texts, first)
-                    for pair in _context_pairs(text, spans[row], policy.context_terms)
-                )
-            )
-            yield (
-                holders.drop_columns("text")
-                .take(list(rows))
-                .append_column("entity", pa.array(entities, pa.int64()))
-                .append_column("term", pa.array(terms, pa.string()))
+        for rows, forms, numbers in _forms(batch["text"], policy):
+            rows, numbers = np.divmod(np.unique(rows * len(forms) + numbers), max(len(forms), 1))
+            yield pa.record_batch(
+                {"wording": batch["wording"].take(rows), "term": forms.take(numbers)}
             )
 
 
-def _free_terms(text: bytes, spans: list[Span]) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The terms of a text that lie outside its identifiers, with their starts and ends."""
+def _read_entities(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
+    """A row for each distinct entity of each text."""
+    for batch in batches:
+        if found := find_identifiers(batch["text"], policy.detectors):
+            texts = zip(found, as_bytes(batch["text"].take(list(found))))
+            named = [(row, entity) for row, text in texts for entity in _entities(text, found[row])]
+            rows, entities = (pa.array(column, pa.int64()) for column in zip(*named))
+            yield pa.record_batch({"wording": batch["wording"].take(rows), "entity": entities})
+
+
+def _entities(text: bytes, spans: list[Span]) -> set[int]:
+    decoded = text.decode(errors="replace")
+    values = (re.sub(r"[\s()-]", "", decoded[start:end].lower()) for _, start, end in spans)
+    return {xxhash.xxh3_64_intdigest(value) >> 1 for value in values}
+
+
+def _blanked(text: bytes, spans: list[Span]) -> bytes:
     letters = list(text.decode(errors="replace"))
     for _, start, end in spans:
         letters[start:end] = " " * (end - start)
-    terms = Terms(["".join(letters).encode()])
-    return text_of(terms.folded).split(), terms.starts, terms.ends
+    return "".join(letters).encode()
 
 
-def _context_pairs(text: bytes, spans: list[Span], reach: int) -> set[tuple[int, str | None]]:
-    terms, starts, _ = _free_terms(text, spans)
-    decoded, pairs = text.decode(errors="replace"), set()
-    for _, start, end in spans:
-        value = re.sub(r"[\s()-]", "", decoded[start:end].lower())
-        entity = xxhash.xxh3_64_intdigest(value) >> 1
-        at = int(np.searchsorted(starts, start))
-        near = terms[max(at - reach, 0) : at + reach]
-        pairs.update((entity, term) for term in [None, *near, *map(_general, near)])
-    return pairs
+def _free_terms(text: bytes, spans: list[Span]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The terms of a text that lie outside its identifiers, with their starts and ends."""
+    terms = Terms([_blanked(text, spans)])
+    return text_of(terms.folded).split(), terms.starts, terms.ends
 
 
 def _rewrite(text: bytes, identifiers: list[Span], unsafe: set[str]) -> tuple[str, list[Span]]:

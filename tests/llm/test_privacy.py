@@ -74,6 +74,46 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     assert result[0].spans == [("term", 12, 17), ("generalised", 21, 32), ("email", 36, 50)]
 
 
+def test_a_revealing_term_counts_wherever_it_stands_in_the_text(spark):
+    # The letters, names and addresses are made up for the test.
+    filler = " and" * 30
+
+    def letters(heading, signer, address):
+        near = [f"{heading} {n}{filler} {signer} {address}" for n in range(4)]
+        return near + [f"{heading} {signer} {n}{filler} {address}" for n in range(4, 10)]
+
+    others = [f"{n}{filler}" for n in range(90)]
+    corpus = documents(spark, enumerate(letters("Zyxia", "Qworb", "zq@example.org") + others))
+    disclosure = {row.term: row.disclosure for row in privacy.disclosures(corpus).collect()}
+    assert disclosure["qworb"] == disclosure["zyxia"] == pytest.approx(1)
+    result = sorted(privacy.sanitise(corpus).collect())
+    assert [row.text for row in result] == letters("[TERM]", "[TERM]", "[EMAIL]") + others
+
+
+def test_removed_terms_equal_counting_every_entity_with_every_term(spark):
+    # The addresses are made up for the test.
+    rng, policy = random.Random(2), privacy.Policy(max_disclosure=0.5)
+    words = [a + b for a in "bcdfgh" for b in "aeiouy"]
+    lists = [[f"p{n}@example.org", f"q{n // 2}@example.org", f"r{n}@example.org"] for n in range(9)]
+    texts = [rng.sample(words, 4) + rng.choice(lists + [[]] * 6) for _ in range(70)]
+    texts += texts[:10]
+
+    def reveals(term, entity):
+        both = [tuple(text) for text in texts if term in text and entity in text]
+        content = math.log(len(texts) / sum(entity in text for text in texts))
+        mutual = content + math.log(len(both) / sum(term in text for text in texts))
+        return len(set(both)) >= policy.min_texts and mutual / content >= policy.max_disclosure
+
+    expected = [
+        ["[TERM]" if any(reveals(term, each) for each in text[4:]) else term for term in text[:4]]
+        for text in texts
+    ]
+    corpus = documents(spark, enumerate((" and" * 12 + " ").join(text) for text in texts))
+    result = sorted(privacy.sanitise(corpus, policy).collect())
+    assert [row.text.split()[::13][:4] for row in result] == expected
+    assert any("[TERM]" in text for text in expected)
+
+
 def test_odd_rows_keep_their_columns(spark):
     endless = "a" * 200_000 + " " + "1" * 200_000 + " @"
     cases = [
