@@ -114,6 +114,15 @@ def test_removed_terms_equal_counting_every_entity_with_every_term(spark):
     assert any("[TERM]" in text for text in expected)
 
 
+def test_two_different_texts_are_enough_to_tie_a_term_to_an_entity(spark):
+    # The name and the address are made up for the test.
+    others = [f"ask or tell {n} at noon" for n in range(30)]
+    texts = ["ask Zyxia at zq@example.org", "tell Zyxia at zq@example.org", *others]
+    corpus = documents(spark, enumerate(texts))
+    result = [row.text for row in sorted(privacy.sanitise(corpus).collect())]
+    assert result == ["ask [TERM] at [EMAIL]", "tell [TERM] at [EMAIL]", *others]
+
+
 def test_odd_rows_keep_their_columns(spark):
     endless = "a" * 200_000 + " " + "1" * 200_000 + " @"
     cases = [
