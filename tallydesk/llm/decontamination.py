@@ -6,8 +6,9 @@ there, whose exact edit distance to the item then decides.
 
 The embedding's distortion grows with the square of the edits that a walk has passed, so late
 positions say little. As in EmbedJoin+ (Zhang and Zhang, 2017), walks are therefore cut short, and
-an item is also indexed under its suffixes. Walks are added until copies of the items, edited as
-heavily as allowed, are proposed with the target recall. Documents are never shuffled.
+an item is also indexed under its suffixes. Walks are added until, in each band of item sizes,
+copies of the shortest size, edited as heavily as allowed, are proposed with the target recall. A
+band that stays below it is searched exactly instead. Documents are never shuffled.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -38,7 +40,7 @@ log = logging.getLogger(__name__)
 BLOCK_BYTES = 4 << 20
 
 _SAMPLED_POSITIONS = 18
-# Recall is measured on this many copies. Of a long item only a part is tried, which is harder.
+# A band's recall is measured on this many copies. Of a long item a part is tried, which is harder.
 _TRIAL_COPIES, _TRIAL_CHARS = 1000, 2000
 _MOST_WALKS = 64
 _WINDOWS_AT_ONCE = 4096
@@ -180,8 +182,41 @@ class _Table:
         return np.repeat(flagged, counts), self._windows[ranges(firsts, counts)]
 
 
+class _Band:
+    """Items of like size, and those of their trial copies that no walk has proposed yet.
+
+    Short items are the hardest to find, so each copy is cut to the length of the shortest.
+    """
+
+    def __init__(
+        self, items: _Stream, members: np.ndarray, edit_rate: float, random: np.random.Generator
+    ) -> None:
+        self.members = members
+        length = min(np.diff(items.offsets)[members].min() - 1, _TRIAL_CHARS)
+        self._missed = random.choice(members, _TRIAL_COPIES)
+        tried = {item: items.text(item)[:length] for item in set(self._missed.tolist())}
+        self.copies = [_edited(tried[item], edit_rate, random) for item in self._missed]
+
+    @property
+    def recall(self) -> float:
+        """The share of the copies proposed so far."""
+        return 1 - len(self.copies) / _TRIAL_COPIES
+
+    def strike(self, proposals: Iterator[np.ndarray]) -> None:
+        """Forget the copies for which their own item is proposed."""
+        unseen = np.ones(len(self.copies), bool)
+        for copy, item, _ in proposals:
+            unseen[copy[self._missed[copy] == item]] = False
+        self._missed = self._missed[unseen]
+        self.copies = [self.copies[copy] for copy in np.flatnonzero(unseen)]
+
+
 class _SizeClass:
-    """The LSH tables of the items whose walks have the same reach."""
+    """The LSH tables of the items whose walks have the same reach.
+
+    Within a band, lengths and numbers of windows differ by less than a factor of two. ``unserved``
+    holds the items of the bands that miss the target, and ``recall`` is the least of the others.
+    """
 
     def __init__(self, items: _Stream, members: np.ndarray, reach: int, matching: Matching) -> None:
         rows, starts = items.windows(reach)
@@ -191,19 +226,24 @@ class _SizeClass:
         pairs = symbol_pairs(items.codes, starts[own], reach)
 
         random = np.random.default_rng([matching.seed, reach])
-        missed = random.choice(members, _TRIAL_COPIES)
-        tried = {item: items.text(item)[:_TRIAL_CHARS] for item in set(missed.tolist())}
-        copies = [_edited(tried[item], matching.edit_rate, random) for item in missed]
+        sizes = [np.diff(items.offsets)[members] - 1, np.bincount(self._items)[members]]
+        _, numbers = np.unique(np.log2(sizes).astype(int), axis=1, return_inverse=True)
+        bands = [
+            _Band(items, members[numbers.ravel() == number], matching.edit_rate, random)
+            for number in np.unique(numbers)
+        ]
         self.tables: list[_Table] = []
-        self.recall = 0.0
-        while self.recall < matching.target_recall and len(self.tables) < _MOST_WALKS:
+        self.recall, needed = 1.0, 0
+        while bands and len(self.tables) < _MOST_WALKS:
             walk = SampledWalk(reach, _SAMPLED_POSITIONS, random)
             self.tables.append(_Table(walk, pairs, self._items))
-            unseen = np.ones(len(copies), bool)
-            for copy, item, _ in self.proposals(_Stream(copies), self.tables[-1:]):
-                unseen[copy[missed[copy] == item]] = False
-            missed, copies = missed[unseen], [copies[copy] for copy in np.flatnonzero(unseen)]
-            self.recall = 1 - len(missed) / _TRIAL_COPIES
+            for band in list(bands):
+                band.strike(self.proposals(_Stream(band.copies), self.tables[-1:]))
+                if band.recall >= matching.target_recall:
+                    self.recall, needed = min(self.recall, band.recall), len(self.tables)
+                    bands.remove(band)
+        del self.tables[needed:]
+        self.unserved = [item for band in bands for item in band.members.tolist()]
 
     def proposals(self, texts: _Stream, tables: Sequence[_Table]) -> Iterator[np.ndarray]:
         """Columns of a text, an item, and the place in the text at which the item would start."""
@@ -218,8 +258,33 @@ class _SizeClass:
                     yield np.stack([row, self._items[indexed], place])
 
 
+class _Pieces:
+    """Items cut into one piece more than they may have edits, so that every copy holds one intact.
+
+    Of an item's equal pieces only the first and the last are kept, as in a `_Table`.
+    """
+
+    def __init__(self, items: dict[int, str], edit_rate: float) -> None:
+        shifts: dict[str, dict[int, list[int]]] = {}
+        for item, text in items.items():
+            count = int(edit_rate * len(text)) + 1
+            for start, end in pairwise(len(text) * cut // count for cut in range(count + 1)):
+                shifts.setdefault(text[start:end], {}).setdefault(item, []).append(end - 1)
+        self._automaton = ahocorasick.Automaton()
+        for piece, owners in shifts.items():
+            ends = [(item, shift) for item, own in owners.items() for shift in {own[0], own[-1]}]
+            self._automaton.add_word(piece, ends)
+        self._automaton.make_automaton()
+
+    def proposals(self, text: str) -> Iterator[tuple[int, int]]:
+        """An item, and the place in the normalized text at which it would start."""
+        for end, owners in self._automaton.iter(text):
+            for item, shift in owners:
+                yield item, end - shift
+
+
 class ItemIndex:
-    """Benchmark items, ready to be looked for. ``recall`` is the least measured for any size."""
+    """Benchmark items, ready to be looked for. ``recall`` is the least measured for any band."""
 
     def __init__(self, texts: Sequence[bytes], matching: Matching) -> None:
         items = _Stream(texts)
@@ -232,6 +297,8 @@ class ItemIndex:
             _SizeClass(items, usable[reaches == reach], reach, matching)
             for reach in np.unique(reaches).tolist()
         ]
+        exact = {item: self._texts[item] for sized in self._classes for item in sized.unserved}
+        self._pieces = _Pieces(exact, matching.edit_rate) if exact else None
         self.walks = sum(len(sized.tables) for sized in self._classes)
         self.recall = min((sized.recall for sized in self._classes), default=1.0)
 
@@ -243,6 +310,10 @@ class ItemIndex:
             for proposed in sized.proposals(stream, sized.tables):
                 for row, item, place in zip(*proposed.tolist()):
                     places.setdefault((row, item), set()).add(place)
+        if self._pieces:
+            for row in range(len(texts)):
+                for item, place in self._pieces.proposals(stream.text(row)):
+                    places.setdefault((row, item), set()).add(place)
         normalized = {row: stream.text(row) for row in {row for row, _ in places}}
         for (row, item), starts in places.items():
             wanted = self._texts[item]
@@ -292,8 +363,6 @@ def _leaks(
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         table = own.toArrow().sort_by("text")
         index = ItemIndex(table["text"].to_pylist(), matching)
-        if index.recall < matching.target_recall:
-            log.warning("only %.0f%% of the most distant copies are found", 100 * index.recall)
         shared = share(documents.sparkSession, (index, table["item_id"]))
         return rows.mapInArrow(partial(_search, shared=shared), schema)
 

@@ -94,6 +94,32 @@ def test_recall_of_reworded_copies_against_comparing_every_item_with_every_text(
     assert len(found) >= 0.98 * len(true)
 
 
+def corrupted(text, edits, rng):
+    # The corruption is made up for the test.
+    letters = list(text)
+    for place in rng.sample([at for at, letter in enumerate(text) if letter != " "], edits):
+        letters[place] = rng.choice(["", "0", "0" + letters[place]])
+    return "".join(letters)
+
+
+def test_short_items_among_many_long_ones_are_found_with_the_target_recall():
+    rng = random.Random(1)
+    short = [prose(seed, 30)[:79] + "x" for seed in range(3)]
+    items = short + [prose(seed, 300) for seed in range(3, 400)]
+    texts = [corrupted(short[number % 3], 8, rng) for number in range(600)]
+    index = ItemIndex([item.encode() for item in items], Matching())
+    assert len(list(index.search([text.encode() for text in texts]))) >= 0.97 * len(texts)
+
+
+def test_items_that_walks_cannot_find_surely_are_searched_exactly():
+    rng = random.Random(2)
+    items = [prose(seed, 40).replace(" ", "")[:100] for seed in range(5)]
+    texts = [f"{prose(n, 3)} {corrupted(items[n % 5], 25, rng)} end" for n in range(100, 200)]
+    index = ItemIndex([item.encode() for item in items], Matching(edit_rate=0.25))
+    found = sorted(match[:3] for match in index.search([text.encode() for text in texts]))
+    assert found == [(n, n % 5, plain_distance(items[n % 5], text)) for n, text in enumerate(texts)]
+
+
 def test_very_long_and_repetitive_items_are_found():
     items = [prose(1, 30_000), "la " * 5_000 + "end"]
     index = ItemIndex([item.encode() for item in items], Matching())
