@@ -54,7 +54,9 @@ class Matching:
 
     Texts are compared as their lower-cased runs of letters and digits, joined by single spaces. A
     copy may differ from its item by ``edit_rate`` times the item's length, rounded down. An item
-    of under ``min_chars`` characters is no evidence of a leak, and matches nothing.
+    of under ``min_chars`` characters is too short for walks, and is searched exactly. If it also
+    has under ``min_terms`` terms, each letter of a script without spaces being one, it is no
+    evidence of a leak: it matches nothing, and a warning counts such items.
 
     Walks read a power of two of characters: up to half an item, and up to ``max_reach``. Longer
     walks propose fewer false windows, but far more of them are needed for the same recall.
@@ -65,12 +67,15 @@ class Matching:
     min_chars: int = 16
     max_reach: int = 32
     seed: int = 0
+    min_terms: int = 4
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_rate < 0.5 and 0 < self.target_recall <= 1 and self.min_chars >= 4):
             raise ValueError("need 0 <= edit_rate < 0.5, 0 < target_recall <= 1 and min_chars >= 4")
         if self.max_reach < 2:
             raise ValueError("a walk reads at least two characters")
+        if self.min_terms < 1:
+            raise ValueError("an item needs at least one term")
 
 
 def find_leaks(
@@ -82,8 +87,9 @@ def find_leaks(
     """``doc_id``, ``item_id``, ``edits`` and ``similarity`` for each item that a document holds.
 
     ``benchmark`` has ``item_id`` and ``text``. Every row returned is a true copy, and an unedited
-    one is always found. Null and empty texts match nothing, on either side. A repeated document
-    is reported each time, a repeated item once. Other columns are ignored.
+    one is always found, unless `Matching` skips its item as too short. Null and empty texts match
+    nothing, on either side. A repeated document is reported each time, a repeated item once. Other
+    columns are ignored.
     """
     leaks = _leaks(documents, benchmark, matching, block_bytes)
     return leaks.select("identity.doc_id", "item_id", "edits", "similarity")
@@ -284,7 +290,10 @@ class _Pieces:
 
 
 class ItemIndex:
-    """Benchmark items, ready to be looked for. ``recall`` is the least measured for any band."""
+    """Benchmark items, ready to be looked for. ``recall`` is the least measured for any band.
+
+    ``skipped`` counts the items that are too short to match anything.
+    """
 
     def __init__(self, texts: Sequence[bytes], matching: Matching) -> None:
         items = _Stream(texts)
@@ -298,6 +307,10 @@ class ItemIndex:
             for reach in np.unique(reaches).tolist()
         ]
         exact = {item: self._texts[item] for sized in self._classes for item in sized.unserved}
+        terms = np.bincount(items.rows, minlength=len(texts))
+        short = np.flatnonzero((lengths < matching.min_chars) & (terms >= matching.min_terms))
+        exact.update((item, self._texts[item]) for item in short.tolist())
+        self.skipped = len(texts) - len(usable) - len(short)
         self._pieces = _Pieces(exact, matching.edit_rate) if exact else None
         self.walks = sum(len(sized.tables) for sized in self._classes)
         self.recall = min((sized.recall for sized in self._classes), default=1.0)
@@ -363,6 +376,8 @@ def _leaks(
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         table = own.toArrow().sort_by("text")
         index = ItemIndex(table["text"].to_pylist(), matching)
+        if index.skipped:
+            log.warning("%d of %d items are too short to be looked for", index.skipped, len(table))
         shared = share(documents.sparkSession, (index, table["item_id"]))
         return rows.mapInArrow(partial(_search, shared=shared), schema)
 

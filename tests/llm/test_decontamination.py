@@ -151,6 +151,17 @@ def test_odd_rows_on_both_sides(spark):
     assert Counter(row[:2] for row in kept.collect()) == Counter(clean)
 
 
+def test_short_items_of_enough_terms_are_found_and_the_others_counted(spark, caplog):
+    # The questions are made up for the test.
+    benchmark = frame(spark, [(1, "中国的首都是哪里？"), (2, "Is 7 a prime?"), (3, "yes")], ITEMS)
+    corpus = documents(spark, enumerate(["请问中国的首都是哪里呢", "So: is 7 a PRIME? Yes.", "yes"]))
+    assert sorted(row[:3] for row in find_leaks(corpus, benchmark).collect()) == [
+        (0, 1, 0),
+        (1, 2, 0),
+    ]
+    assert "1 of 3 items are too short" in caplog.text
+
+
 def test_empty_tables_hold_no_leaks(spark):
     assert find_leaks(documents(spark, []), frame(spark, [(1, prose(1, 30))], ITEMS)).isEmpty()
     assert find_leaks(documents(spark, [(1, prose(1, 30))]), frame(spark, [], ITEMS)).isEmpty()
