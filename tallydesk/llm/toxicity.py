@@ -27,8 +27,6 @@ from tallydesk.sources.workspace import materialize
 
 THRESHOLD = 0.5
 MAX_TRAINING_ROWS = 20_000
-MAX_LEARNED_ENTRIES = 1_000
-MAX_HARMLESS_WORDS = 50_000
 
 # Common English insults, with which every lexicon starts.
 INSULTS = (
@@ -257,7 +255,7 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _learned_entries(counts: DataFrame, base_rate: float) -> dict[str, float]:
-    """The entries that are most surely tied to abuse, weighted by that sureness and by precision.
+    """All entries that are surely tied to abuse, weighted by that sureness and by precision.
 
     Surprise is the log likelihood ratio against the base rate. Among n entries, chance alone makes
     some as surprising as log n, so an entry has its full weight only well above that.
@@ -266,12 +264,8 @@ def _learned_entries(counts: DataFrame, base_rate: float) -> dict[str, float]:
     shares = ((toxic, base_rate), (texts - toxic, 1 - base_rate))
     surprise = sum(F.coalesce(n * F.log(n / (texts * rate)), F.lit(0.0)) for n, rate in shares)
     sureness = F.least(surprise / (1.5 * math.log(counts.count() + 2)), F.lit(1.0))
-    best = (
-        counts.where((_precision() >= _MIN_PRECISION) & (surprise >= _MIN_SURPRISE))
-        .orderBy(surprise.desc(), "entry")
-        .select("entry", _precision() * sureness**3)
-    )
-    return dict(best.take(MAX_LEARNED_ENTRIES))
+    tied = counts.where((_precision() >= _MIN_PRECISION) & (surprise >= _MIN_SURPRISE))
+    return dict(sorted(tied.select("entry", _precision() * sureness**3).collect()))
 
 
 def _precision() -> Column:
@@ -279,7 +273,7 @@ def _precision() -> Column:
 
 
 def _harmless_words(counts: DataFrame, model: ToxicityModel) -> frozenset[str]:
-    """The commonest words that match the lexicon although mostly clean texts use them."""
+    """The words that match the lexicon although mostly clean texts use them."""
     matcher = LexiconMatcher(model.lexicon)
 
     def resembles(words: pa.Array) -> pa.Array:
@@ -287,5 +281,4 @@ def _harmless_words(counts: DataFrame, model: ToxicityModel) -> frozenset[str]:
 
     ordinary = counts.where(~F.col("entry").endswith(STEM_MARK)).where("2 * toxic < texts")
     matching = ordinary.where(F.arrow_udf(resembles, "boolean")("entry"))
-    commonest = matching.orderBy(F.desc("texts"), "entry").take(MAX_HARMLESS_WORDS)
-    return frozenset(row.entry for row in commonest)
+    return frozenset(row.entry for row in matching.select("entry").collect())

@@ -67,6 +67,23 @@ def test_training_learns_new_insults_but_not_their_harmless_neighbours(spark):
     assert [score >= 0.5 for score in found] == [True, True, False]
 
 
+def test_a_large_abusive_vocabulary_is_learned_down_to_its_rarer_words(spark):
+    # The insults are random words, made up for the test.
+    groups = [prose(5_000 + n, 40) for n in range(30)]
+
+    def scattered(insults, seed):
+        return " ".join(map(" ".join, zip(insults.split(), prose(seed, 40).split())))
+
+    abusive = [scattered(groups[n % 30], n) for n in range(450)]
+    abusive += [scattered("zorblax " * 40, n) for n in range(450, 462)]
+    texts = abusive + [prose(n, 20) for n in range(462, 2_300)]
+    labels = frame(spark, [(n, int(n < len(abusive))) for n in range(len(texts))], LABELS)
+    model = toxicity.train(documents(spark, enumerate(texts)), labels)
+    assert len(model.lexicon) > 2_000 and "zorblax" in model.lexicon
+    found = scores(spark, [scattered("zorblax " * 40, 9_000), prose(9_001, 20)], model)
+    assert [score >= 0.5 for score in found] == [True, False]
+
+
 @pytest.mark.parametrize(("scale", "least_f1"), [("sf0.01", 0.8), ("sf0.1", 0.9)])
 def test_held_out_labels_are_predicted(spark, samples, scale, least_f1):
     folder = str(samples / scale)
