@@ -132,8 +132,7 @@ def _with_states(steps: DataFrame, window: str) -> DataFrame:
 def _lines_in_quotes(blocks: DataFrame) -> DataFrame:
     """Each ``line`` of a record that has several, with the ``record``'s first line.
 
-    The few records that cross from one block into the next have a null instead, and so make up one
-    piece per file.
+    A block that begins inside quotes continues the last record that the blocks before it opened.
     """
     across = "aggregate(marks, {}, (inside, m) -> IF(inside, m.from_inside, m.from_outside))"
     whole = named(from_outside=across.format("false"), from_inside=across.format("true"))
@@ -141,18 +140,26 @@ def _lines_in_quotes(blocks: DataFrame) -> DataFrame:
     entered = _with_states(blocks.select("file", "block", "first_line", *whole), in_file)
     entry = "struct(first_line - 1 AS line, before AS from_outside, before AS from_inside)"
     marks = blocks.join(entered.select("first_line", "before"), "first_line").selectExpr(
-        "first_line", "last_line", f"inline(array_prepend(marks, {entry}))"
+        "file", "block", "first_line", "last_line", f"inline(array_prepend(marks, {entry}))"
     )
     in_block = "OVER (PARTITION BY first_line ORDER BY line)"
     opened = f"max(IF(after AND NOT before AND line >= first_line, line, NULL)) {in_block}"
-    closes = "bool_or(NOT after) OVER (PARTITION BY first_line ORDER BY line DESC)"
     runs = _with_states(marks, in_block).select(
+        "file",
+        "block",
         *named(
             inside="before OR after",
-            record=f"IF({closes}, {opened}, NULL)",
+            opened=opened,
             first="greatest(line, first_line)",
             last=f"IF(after, coalesce(lead(line) {in_block} - 1, last_line), line)",
-        )
+        ),
+    )
+    continued = (
+        runs.groupBy("file", "block")
+        .agg(F.max("opened").alias("latest"))
+        .selectExpr("file", "block", f"lag(latest) IGNORE NULLS {in_file} AS continued")
+    )
+    held = runs.where("inside AND first <= last").join(continued, ["file", "block"])
+    return held.selectExpr(
+        "explode(sequence(first, last)) AS line", "coalesce(opened, continued) AS record"
     )
-    held = runs.where("inside AND first <= last")
-    return held.selectExpr("explode(sequence(first, last)) AS line", "record")

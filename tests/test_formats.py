@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 
 from tallydesk.schema import DATE, NUMBER, TEXT, TIME, MissingColumnError, ddl
 from tallydesk.sources.csv_files import read_csv, read_named_csvs
+from tallydesk.sources.csv_records import split_files
 from tallydesk.sources.formats import FORMATS, UnsupportedFormatError, read_table, write_table
 from tests.comparison import assert_same_rows
 from tests.folders import frame
@@ -162,6 +163,13 @@ def test_a_large_csv_file_is_shared_between_tasks(tiny_splits, tmp_path, cell, l
     assert_same_rows(rows, expected)
 
 
+def test_each_record_across_a_split_is_a_piece_of_its_own(tiny_splits, tmp_path):
+    records = [f'{n},"' + "line\n" * (3_000 if n % 10 == 5 else 200) + 'end"' for n in range(40)]
+    (tmp_path / "table.csv").write_text("\n".join(["a,b", *records]))
+    pieces = split_files(tiny_splits, [str(tmp_path / "table.csv")])
+    assert sorted(piece.text for piece in pieces.collect()) == sorted(["a,b", *records])
+
+
 @pytest.mark.parametrize("stray", ['5" disk', '5"'])
 def test_stray_quotes_in_a_large_csv_file_join_no_lines(tiny_splits, tmp_path, stray):
     (tmp_path / "table.csv").write_text(f'a,b\n1,{stray}\n2,"x\ny"\n3,{stray}\n')
