@@ -50,6 +50,10 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """``path`` with the characters escaped that a URI may not hold."""
+        return self._path(path).toUri().toString()
+
     def entries(self, path: str, hidden: bool = False) -> list[Entry]:
         """What a folder holds, by name; a file lists itself, and an absent path lists nothing.
 

@@ -7,6 +7,9 @@ the task that reads it. Nothing is shuffled and no Python runs.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from tallydesk.functions.expressions import literal, literals, named, select_onc
 from tallydesk.operators.joins import union_all
 from tallydesk.schema import INTERACTIONS, TEXT, text_ddl
 from tallydesk.sources.csv_records import cells_of
-from tallydesk.sources.files import Files, is_hidden, join, literal_path
+from tallydesk.sources.files import Entry, Files, is_hidden, join, literal_path
 
 INBOX_COLUMNS = ("file_name", "content")
 UPLOAD_COLUMNS = {**INTERACTIONS.columns, "action": TEXT}
@@ -32,6 +35,7 @@ _STATUS_WITHOUT = {
     "interaction_end": "missing_end",
 }
 
+_FILE_NAME = "substring_index(path, '/', -1)"
 _LINE_END = r"\r?\n"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -40,26 +44,36 @@ def read_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's uploads: the files in ``inbox/``, or else ``inbox_files.parquet``.
 
     Spark's readers pass over empty files and names that start with ``_`` or ``.``. Those are added
-    from the folder's listing, and the application itself reads them.
+    from the folder's listing. All content is read by tasks.
     """
     folder = join(data_dir, "inbox")
     files = Files(spark, folder)
     if not files.exists(folder):
         table = literal_path(join(data_dir, "inbox_files.parquet"))
         return spark.read.schema(text_ddl(INBOX_COLUMNS)).parquet(table)
-    uploads = spark.read.format("binaryFile").load(literal_path(folder))
-    passed_over = [
-        {"file_name": entry.name, "content": b"".join(files.chunks(entry.path))}
-        for entry in files.entries(folder, hidden=True)
-        if not entry.is_folder and (is_hidden(entry.name) or not entry.size)
+    listed = [entry for entry in files.entries(folder, hidden=True) if not entry.is_folder]
+    empty = pa.array([entry.name for entry in listed if not entry.size], pa.string())
+    visible = spark.read.format("binaryFile").load(literal_path(folder)).where("length > 0")
+    uploads = [
+        visible.selectExpr(f"{_FILE_NAME} AS file_name", "content"),
+        spark.createDataFrame(pa.table({"file_name": empty})).withColumn("content", F.lit(b"")),
     ]
-    layout = pa.schema({"file_name": pa.string(), "content": pa.binary()})
-    return (
-        uploads.where("length > 0")
-        .selectExpr("substring_index(path, '/', -1) AS file_name", "content")
-        .union(spark.createDataFrame(pa.Table.from_pylist(passed_over, layout)))
-        .withColumn("content", F.col("content").cast(TEXT))
-    )
+    if hidden := [entry for entry in listed if entry.size and is_hidden(entry.name)]:
+        uploads.append(_hidden_uploads(spark, files, hidden))
+    return union_all(uploads).withColumn("content", F.col("content").cast(TEXT))
+
+
+def _hidden_uploads(spark: SparkSession, files: Files, entries: Sequence[Entry]) -> DataFrame:
+    """Files that Spark refuses by name, read through a Hadoop view that names them in hexadecimal.
+
+    The view is only a set of reader options, so nothing is copied or written.
+    """
+    view = f"inbox-{uuid.uuid4().hex}"
+    targets = {entry.name.encode().hex(): files.uri(entry.path) for entry in entries}
+    links = {f"fs.viewfs.mounttable.{view}.link./{name}": uri for name, uri in targets.items()}
+    paths = [f"viewfs://{view}/{name}" for name in targets]
+    viewed = spark.read.format("binaryFile").options(**links).load(paths)
+    return viewed.selectExpr(f"string(unhex({_FILE_NAME})) AS file_name", "content")
 
 
 def csv_uploads(inbox: DataFrame) -> DataFrame:

@@ -237,3 +237,13 @@ def test_every_file_of_an_inbox_folder_is_checked(spark, tmp_path):
         check_inbox_files(spark, str(tmp_path)).select("file_name", "status", "records"),
         [("a.csv", "ok", 0), ("empty.csv", "unreadable", None), ("_b.csv", "ok", 1)],
     )
+
+
+def test_uploads_with_hidden_names_are_read_by_tasks(spark, tmp_path, monkeypatch):
+    names = ["a.csv", ".b.csv", "_Odd é +%20#[1]${x}.csv", *(f"_{n}.json" for n in range(40))]
+    (tmp_path / "inbox").mkdir()
+    for name in names:
+        (tmp_path / "inbox" / name).write_bytes(f"content of {name}".encode())
+    monkeypatch.delattr("tallydesk.sources.files.Files.chunks")
+    inbox = read_inbox(spark, str(tmp_path))
+    assert_same_rows(inbox, [(name, f"content of {name}") for name in names])
