@@ -14,6 +14,7 @@ import numpy as np
 SYMBOLS = 32
 
 _PAIRS = SYMBOLS**2
+_MOST_FILTER_BYTES = 8 << 20
 
 
 def symbol_pairs(codes: np.ndarray, starts: np.ndarray, reach: int) -> np.ndarray:
@@ -24,6 +25,25 @@ def symbol_pairs(codes: np.ndarray, starts: np.ndarray, reach: int) -> np.ndarra
     return pairs.take(np.arange(0, reach, 2)[:, None] + (starts - low))
 
 
+class KeyFilter:
+    """A set of keys as one bit each. It may hold a key by accident, but never loses one."""
+
+    def __init__(self, capacity: int) -> None:
+        self._bits = np.zeros(min(2 << capacity.bit_length(), _MOST_FILTER_BYTES), np.uint8)
+
+    def add(self, keys: np.ndarray) -> None:
+        """Take in these keys."""
+        np.bitwise_or.at(self._bits, *self._places(keys))
+
+    def passing(self, keys: np.ndarray) -> np.ndarray:
+        """The indices of the keys that may have been added."""
+        places, masks = self._places(keys)
+        return np.flatnonzero(self._bits.take(places) & masks != 0)
+
+    def _places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return (keys >> 3) & (len(self._bits) - 1), np.uint8(1) << (keys.astype(np.uint8) & 7)
+
+
 class SampledWalk:
     """One repetition: a random walk over ``reach`` symbols, and the output positions it samples."""
 
@@ -34,7 +54,9 @@ class SampledWalk:
         strata = np.array_split(np.arange(2 * reach), min(samples, 2 * reach))
         self.sampled = np.array([random.choice(stratum) for stratum in strata])
         self._step_bits = ((2 * reach + 1) * _PAIRS).bit_length()
-        self._moves = self._tabulate(random)
+        self._weights = np.zeros(self.advances.shape, np.int64)
+        self._weights[self.sampled] = random.integers(1 << 62, size=(len(self.sampled), SYMBOLS))
+        self._moves = self._tabulate()
 
     def embed(self, codes: np.ndarray) -> np.ndarray:
         """The walk's output for one window, padded with -1. `keys` is the fast way to sample it."""
@@ -47,19 +69,49 @@ class SampledWalk:
 
     def keys(self, pairs: np.ndarray) -> np.ndarray:
         """A hash of the sampled output positions for each window of `symbol_pairs`."""
-        states = self._moves.take(pairs[0])
+        return self._read(self._moves.take(pairs[0]), pairs[1:]) >> self._step_bits
+
+    def beginnings(self, pairs: np.ndarray) -> KeyFilter:
+        """Every value that the keys of these windows pass through, from no sample up to all."""
+        count = pairs.shape[1]
+        symbols = np.zeros((count, self.reach + 1), np.uint8)
+        symbols[:, :-1:2], symbols[:, 1::2] = np.divmod(pairs.T.astype(np.uint16), SYMBOLS)
+        pointers, keys = np.arange(count) * (self.reach + 1), np.zeros(count, np.int64)
+        ends, seen = pointers + self.reach, KeyFilter(count * len(self.sampled))
+        seen.add(keys[:1])
+        for step, advances in enumerate(self.advances):
+            under, reading = symbols.take(pointers), pointers < ends
+            if step in self.sampled:
+                keys += self._weights[step].take(under) * reading
+                seen.add(keys)
+            pointers += advances.take(under) & reading
+        return seen
+
+    def keys_among(self, pairs: np.ndarray, beginnings: KeyFilter) -> tuple[np.ndarray, np.ndarray]:
+        """The windows that may share their key with a window of `beginnings`, and their `keys`.
+
+        Equal samples have equal beginnings. A walk is therefore given up before half way if no
+        known key begins like its own, which spares most of the work and loses no match.
+        """
+        head = max(len(pairs) // 2 - 1, 1)
+        states = self._read(self._moves.take(pairs[0]), pairs[1:head])
+        begun = beginnings.passing(states >> self._step_bits)
+        keys = self._read(states.take(begun), pairs[head:].take(begun, axis=1)) >> self._step_bits
+        ended = beginnings.passing(keys)
+        return begun[ended], keys[ended]
+
+    def _read(self, states: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """Advance the states, in place, over further symbols."""
         index = np.empty_like(states)
-        for pair in pairs[1:]:
+        for pair in pairs:
             np.bitwise_and(states, (1 << self._step_bits) - 1, out=index)
             index += pair
             states += self._moves.take(index, mode="clip")
-        return states >> self._step_bits
+        return states
 
-    def _tabulate(self, random: np.random.Generator) -> np.ndarray:
+    def _tabulate(self) -> np.ndarray:
         """What reading two symbols adds to a state, which holds the key above the current step."""
-        steps = len(self.advances)
-        weights = np.zeros((steps, SYMBOLS), np.int64)
-        weights[self.sampled] = random.integers(1 << 62, size=(len(self.sampled), SYMBOLS))
+        steps, weights = len(self.advances), self._weights
         after = np.full((steps + 1, SYMBOLS), steps)
         gain = np.zeros((steps + 1, SYMBOLS), np.int64)
         for step in reversed(range(steps)):

@@ -43,7 +43,8 @@ _SAMPLED_POSITIONS = 18
 # A band's recall is measured on this many copies. Of a long item a part is tried, which is harder.
 _TRIAL_COPIES, _TRIAL_CHARS = 1000, 2000
 _MOST_WALKS = 64
-_WINDOWS_AT_ONCE = 4096
+# A walk's table of moves is fetched into the processor's cache once for this many windows.
+_WINDOWS_AT_ONCE = 32_768
 # From this code point on lie the scripts without spaces, where a window starts at every letter.
 _UNSPACED = 0x0E00
 
@@ -159,7 +160,7 @@ class _Stream:
 
 
 class _Table:
-    """The LSH table of one walk: the keys of item windows, sorted, behind a filter of flags.
+    """The LSH table of one walk: the keys of item windows, sorted, and how they begin.
 
     Of an item's windows with one key, only the first and the last are kept. The places that they
     propose span all others, so a repetitive item costs no more than any.
@@ -172,20 +173,18 @@ class _Table:
         self._walk = walk
         self._windows = order[np.append(True, differs) | np.append(differs, True)]
         self._keys = keys[self._windows]
-        self._flags = np.zeros(8 << len(keys).bit_length(), bool)
-        self._flags[keys & (len(self._flags) - 1)] = True
+        self._beginnings = walk.beginnings(pairs)
 
     def collisions(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The given windows that share their key with an item window, and those item windows."""
-        keys = self._walk.keys(pairs)
-        flagged = np.flatnonzero(self._flags.take(keys & (len(self._flags) - 1)))
-        firsts = np.searchsorted(self._keys, keys[flagged])
-        found = self._keys.take(firsts, mode="clip") == keys[flagged]
-        flagged, firsts = flagged[found], firsts[found]
-        if not len(flagged):
-            return flagged, flagged
-        counts = np.searchsorted(self._keys, keys[flagged], "right") - firsts
-        return np.repeat(flagged, counts), self._windows[ranges(firsts, counts)]
+        own, keys = self._walk.keys_among(pairs, self._beginnings)
+        firsts = np.searchsorted(self._keys, keys)
+        found = self._keys.take(firsts, mode="clip") == keys
+        own, firsts = own[found], firsts[found]
+        if not len(own):
+            return own, own
+        counts = np.searchsorted(self._keys, keys[found], "right") - firsts
+        return np.repeat(own, counts), self._windows[ranges(firsts, counts)]
 
 
 class _Band:

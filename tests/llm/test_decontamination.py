@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -47,6 +48,34 @@ def test_keys_are_equal_exactly_where_the_sampled_embeddings_are():
     assert len(set(keys)) == len(set(samples)) == len(set(zip(keys, samples))) < len(starts)
 
 
+@pytest.mark.parametrize("reach", [2, 4, 8, 32, 64])
+def test_giving_walks_up_early_loses_no_shared_key(reach):
+    rng = np.random.default_rng(reach)
+    known = rng.integers(97, 123, 3_000).astype(np.uint32)
+    edited = np.delete(known, rng.choice(len(known), 100))
+    indexed, asked = (cgk.symbol_pairs(codes, np.arange(2_800), reach) for codes in (known, edited))
+    for walk in (cgk.SampledWalk(reach, 18, rng) for _ in range(10)):
+        whole = walk.keys(asked)
+        shared = np.flatnonzero(np.isin(whole, walk.keys(indexed)))
+        windows, keys = walk.keys_among(asked, walk.beginnings(indexed))
+        assert len(shared) and np.isin(shared, windows).all()
+        assert np.array_equal(keys, whole[windows])
+
+
+def test_few_walks_over_unrelated_text_are_completed(monkeypatch):
+    rng, read, lookups = random.Random(0), cgk.SampledWalk._read, []
+
+    def counted(walk, states, pairs):
+        lookups.append(pairs.size)
+        return read(walk, states, pairs)
+
+    index = ItemIndex([prose(seed, 30).encode() for seed in range(50)], Matching())
+    words = ["".join(rng.choices("etaoinshrdlu", k=5)) for _ in range(5_000)]
+    monkeypatch.setattr(cgk.SampledWalk, "_read", counted)
+    assert not list(index.search([" ".join(words).encode()]))
+    assert 0 < sum(lookups) < 0.5 * index.walks * len(words) * Matching().max_reach / 2
+
+
 def test_a_deletion_changes_little_of_the_embedding():
     rng = np.random.default_rng(0)
     whole, shortened = code_points(prose(1, 20)), code_points(prose(1, 20)[1:])
