@@ -75,8 +75,8 @@ def build_final_tables(
         refuse_invalid_actions(star.deliveries, tables)
 
     def publish(table: Table) -> Published:
-        tally = Observation()
-        write_table(_tallied(star, table, tally), final_path(out_dir, table, file_format), zone)
+        tally, path = Observation(), final_path(out_dir, table, file_format)
+        write_table(_tallied(star, table, tally), path, zone, compact=True)
         return _summarize(table, tally)
 
     def set_aside(table: Table) -> None:
@@ -99,7 +99,7 @@ def publish_final_tables(
     """Publish each table's ``final_rows``, which come from elsewhere, such as stored tables."""
 
     def publish(table: Table) -> None:
-        write_table(final_rows(table), final_path(out_dir, table, file_format), zone)
+        write_table(final_rows(table), final_path(out_dir, table, file_format), zone, compact=True)
 
     with _publishing(spark, out_dir, TABLES, file_format):
         in_parallel(spark, publish, TABLES)
@@ -115,7 +115,7 @@ def update_snapshot(snapshot_path: str, changes: DataFrame, table: Table, out_di
     path = join(out_dir, f"{table.name}.{format_of(snapshot_path)}")
     if path == snapshot_path.rstrip("/"):
         raise ValueError(f"{snapshot_path} cannot be replaced while it is being read")
-    write_table(replay(snapshot, changes, table.key).drop(*CHANGE_COLUMNS), path)
+    write_table(replay(snapshot, changes, table.key).drop(*CHANGE_COLUMNS), path, compact=True)
     return path
 
 

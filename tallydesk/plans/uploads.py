@@ -70,7 +70,11 @@ def merge_uploads(current: DataFrame, inbox: DataFrame, out_dir: str) -> str:
         set_aside_path(out_dir, "overlong_lines"): overlong_lines(mergeable),
         set_aside_path(out_dir, "invalid_changes"): invalid_changes(rows),
     }
-    in_parallel(inbox.sparkSession, lambda target: write_table(outputs[target], target), outputs)
+
+    def write(target: str) -> None:
+        write_table(outputs[target], target, compact=True)
+
+    in_parallel(inbox.sparkSession, write, outputs)
     return path
 
 

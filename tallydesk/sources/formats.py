@@ -30,6 +30,14 @@ log = logging.getLogger(__name__)
 
 FORMATS = ("csv", "json", "parquet")
 
+# Writer options for large tables. JSON repeats every name in every record, which gzip undoes. One
+# task must read a whole gzip file, so the parts are kept small.
+COMPACT_OPTIONS = {
+    "csv": {},
+    "json": {"compression": "gzip", "maxRecordsPerFile": "250000"},
+    "parquet": {"compression": "zstd"},
+}
+
 
 class UnsupportedFormatError(ValueError):
     """A format or extension is none of `FORMATS`."""
@@ -47,11 +55,13 @@ def format_of(path: str) -> str:
     return check_format(path.rstrip("/").rpartition(".")[2])
 
 
-def write_table(frame: DataFrame, path: str, zone: str = LOCAL_ZONE, blank: str = "") -> None:
+def write_table(
+    frame: DataFrame, path: str, zone: str = LOCAL_ZONE, blank: str = "", compact: bool = False
+) -> None:
     """Write ``frame`` as a folder of part files at ``path``, replacing earlier output.
 
     CSV shows nulls as ``blank``. JSON has one record per line, so that it can be read in parallel,
-    and includes null fields.
+    and includes null fields. A ``compact`` table is written with `COMPACT_OPTIONS`.
     """
     file_format = format_of(path)
     times = {name: printable(name, zone) for name, held in frame.dtypes if held == TIME}
@@ -64,6 +74,8 @@ def write_table(frame: DataFrame, path: str, zone: str = LOCAL_ZONE, blank: str
         writer.options(ignoreNullFields=False, **local_text_options(zone))
     else:
         writer = frame.write.format("parquet")
+    if compact:
+        writer.options(**COMPACT_OPTIONS[file_format])
     writer.mode("overwrite").save(path)
 
 

@@ -55,7 +55,7 @@ def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _published_as(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
     path = join(new_folder(spark, "current"), f"{INTERACTIONS.name}.{file_format}")
-    write_table(open_star(spark, data_dir).current(INTERACTIONS), path)
+    write_table(open_star(spark, data_dir).current(INTERACTIONS), path, compact=True)
     return read_table(spark, path, INTERACTIONS.columns)
 
 

@@ -12,6 +12,7 @@ from tallydesk.plans.final_tables import (
     final_path,
     quarantine_path,
     read_final_table,
+    update_snapshot,
 )
 from tallydesk.plans.gate import ACTIONS_IN_MESSAGE, InvalidActionsError
 from tallydesk.plans.net_changes import write_net_change_file
@@ -19,12 +20,14 @@ from tallydesk.plans.report import build_report
 from tallydesk.plans.star import open_star
 from tallydesk.schema import AGENTS, INTERACTIONS, TABLES, MissingColumnError
 from tallydesk.sources.csv_files import read_csv
-from tallydesk.sources.formats import UnsupportedFormatError
+from tallydesk.sources.files import Files
+from tallydesk.sources.formats import UnsupportedFormatError, read_table, write_table
 from tests.comparison import assert_same_rows
 from tests.folders import (
     DIMENSION_ROWS,
     change,
     contents,
+    frame,
     interaction,
     text_table,
     write_csv,
@@ -227,3 +230,15 @@ def test_the_net_change_file_can_stand_in_for_the_whole_log(spark, messy_dir, tm
     star = open_star(spark, messy_dir)
     write_net_change_file(star, INTERACTIONS, csv_dir)
     assert_same_rows(open_star(spark, csv_dir).current(INTERACTIONS), star.current(INTERACTIONS))
+
+
+def test_an_updated_json_snapshot_is_compressed_and_keeps_its_cells(spark, tmp_path):
+    cells = ["string(id) AS interaction_id", "IF(id = 7, ' Rare é ', NULL) AS notes"]
+    rows, snapshot = spark.range(5_000).selectExpr(*cells), str(tmp_path / "snapshot.json")
+    write_table(rows, snapshot)
+    log = "interaction_id string, action string, file_name string"
+    changes = frame(spark, [("0", "delete", "interactions_202502.csv")], log)
+    path, files = update_snapshot(snapshot, changes, INTERACTIONS, tmp_path), Files(spark, snapshot)
+    assert files.size(path) < files.size(snapshot) / 2
+    published = read_table(spark, path, INTERACTIONS.columns, [INTERACTIONS.key])
+    assert_same_rows(published.select(*rows.columns), rows.where("interaction_id != '0'"))
