@@ -11,6 +11,7 @@ rows that it had replaced may be gone, so that table is rebuilt from its deliver
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,6 @@ from tallydesk.operators.joins import union_all
 from tallydesk.operators.replay import (
     deciding_rows,
     has_upserts,
-    invalid_changes,
     overlay,
     settle,
     without_deletes,
@@ -31,6 +31,7 @@ from tallydesk.schema import TABLES, TEXT, Table
 from tallydesk.session import in_parallel, together
 from tallydesk.sources.files import join
 from tallydesk.sources.store import Layered, Store
+from tallydesk.sources.workspace import short_lived_results
 
 # The files that a run took in, in name order, each with its number of invalid changes.
 Intake = dict[str, int]
@@ -148,9 +149,9 @@ class StoredTable:
     def _stage_files(
         self, source: DeliveredStar, names: Sequence[str], from_snapshot: bool = False
     ) -> Intake:
-        notes, changes = self.store.notes, source.changes(self.table, names)
+        notes = self.store.notes
 
-        def stage_rows() -> None:
+        def stage_rows(changes: DataFrame) -> None:
             if from_snapshot:
                 notes["snapshot"] = source.deliveries.snapshot_signature(self.table)
                 notes["had_upserts"] = has_upserts(changes)
@@ -158,13 +159,15 @@ class StoredTable:
             else:
                 self.stage(changes)
 
-        def stage_quarantine() -> Mapping[str, int]:
-            invalid = invalid_changes(source.deliveries.change_files(self.table, names))
+        def stage_quarantine(invalid: DataFrame) -> Mapping[str, int]:
             if counts := dict(invalid.groupBy("file_name").count().collect()):
                 self.store.stage("quarantine", invalid)
             return counts
 
-        _, counts = together(source.spark, stage_rows, stage_quarantine)
+        with short_lived_results():
+            valid, invalid = source.valid_and_invalid(self.table, names)
+            stages = partial(stage_rows, valid), partial(stage_quarantine, invalid)
+            _, counts = together(source.spark, *stages)
         signatures = source.deliveries.signatures(self.table)
         notes["signatures"] = self.applied_files | {name: signatures[name] for name in names}
         return {name: counts.get(name, 0) for name in names}

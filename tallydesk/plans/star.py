@@ -10,13 +10,15 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallydesk.functions.cells import read_cell, read_cells
+from tallydesk.functions.changes import ACTIONS, IS_VALID_ACTION, normalized_action
 from tallydesk.functions.measures import with_measures
 from tallydesk.functions.times import LOCAL_ZONE
 from tallydesk.operators.joins import union_all
 from tallydesk.operators.repair import fill_unknown, find_orphans, replace_orphans
-from tallydesk.operators.replay import has_upserts, replay, valid_changes
+from tallydesk.operators.replay import has_upserts, invalid_changes, replay, valid_changes
 from tallydesk.schema import CHANGE_COLUMNS, CONTACT_LOG, DIMENSIONS, INTERACTIONS, Table, text_ddl
 from tallydesk.session import empty_frame, once, together
 from tallydesk.sources.deliveries import Deliveries, open_deliveries
@@ -100,6 +102,23 @@ class DeliveredStar(StarSchema):
             log = self.deliveries.change_files(table, file_names)
         return read_cells(valid_changes(log), table.columns)
 
+    def valid_and_invalid(
+        self, table: Table, file_names: Sequence[str]
+    ) -> tuple[DataFrame, DataFrame]:
+        """The named files' `changes`, and their invalid changes as delivered.
+
+        However often the two are scanned, CSV text is parsed and typed only once.
+        """
+        log = self.deliveries.change_files(table, file_names)
+        if not (file_names and self.deliveries.is_text):
+            return read_cells(valid_changes(log), table.columns), invalid_changes(log)
+        is_valid = normalized_action().isin(*ACTIONS).eqNullSafe(True)
+        marked = log.withColumn("_as_delivered", F.when(~is_valid, F.struct("*")))
+        typed = read_cells(marked.withColumn("action", normalized_action()), table.columns)
+        stored = materialize(typed)
+        invalid = stored.where("_as_delivered IS NOT NULL").select("_as_delivered.*")
+        return stored.where(IS_VALID_ACTION).drop("_as_delivered"), invalid
+
     def contact_log(self) -> DataFrame:
         """The switchboard's typed log."""
         return read_cells(self.deliveries.contact_log(), CONTACT_LOG.columns)

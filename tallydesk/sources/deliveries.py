@@ -14,6 +14,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +49,9 @@ class Deliveries(ABC):
     months: frozenset[str] = frozenset()
     skipped_months: frozenset[str] = frozenset()
 
+    # Whether every scan has to parse whole records, whichever columns it needs.
+    is_text: ClassVar[bool] = False
+
     @abstractmethod
     def snapshot(self, table: Table) -> DataFrame:
         """The table's initial rows."""
@@ -98,6 +102,8 @@ class Deliveries(ABC):
 class CsvDeliveries(Deliveries):
     """The CSV layout. Files of other months are never opened; headers are checked on reading."""
 
+    is_text = True
+
     @once
     def snapshot(self, table: Table) -> DataFrame:
         path = snapshot_path(self.folder, table)

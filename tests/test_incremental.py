@@ -6,12 +6,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallydesk.plans.incremental import RedeliveryError, StoredStar, StoredTable, backfill
 from tallydesk.plans.report import report_of
 from tallydesk.plans.report_refresh import MonthlyReport
 from tallydesk.plans.star import open_star
 from tallydesk.schema import INTERACTIONS, TABLES
+from tallydesk.sources import csv_files
 from tallydesk.sources.store import MAX_LAYERS, Store, summed
 from tests.comparison import assert_same_rows
 from tests.folders import (
@@ -215,3 +217,25 @@ def test_a_correction_is_refused_by_name_once_other_files_are_gone(spark, tmp_pa
     write_csv(march, [], [*INTERACTIONS.columns, "action"])
     with pytest.raises(RedeliveryError, match=f"{march.name} changed.*{february.name}"):
         stored.catch_up(open_star(spark, data_dir))
+
+
+def test_a_merge_and_a_correction_each_parse_a_change_file_once(spark, tmp_path, monkeypatch):
+    parses, whole_files = spark.sparkContext.accumulator(0), csv_files.whole_files
+
+    def count(file):
+        parses.add(int("/delta/" in file))
+        return True
+
+    counted = F.udf(count, "boolean").asNondeterministic()("file")
+    monkeypatch.setattr(csv_files, "whole_files", lambda *given: whole_files(*given).where(counted))
+    stored = StoredTable(spark, str(tmp_path / "state"), INTERACTIONS)
+    for run, key in enumerate(["wrong", "corrected"], start=1):
+        odd = change(" Purge", "202502", "NA", call_duration_minutes="ten")
+        log = [change(" ADD", "202502", key), odd, change(None, "202502", "blank")]
+        data_dir = write_csv_layout(tmp_path / "data", interactions_delta=log)
+        assert stored.catch_up(open_star(spark, data_dir)) == {odd["file_name"]: 2}
+        assert parses.value == run
+        shown = ["interaction_id", "action", "call_duration_minutes"]
+        assert_same_rows(stored.current().select(*shown), [(key, "add", 10.0)])
+        invalid = [("NA", " Purge", "ten"), ("blank", None, "10")]
+        assert_same_rows(stored.quarantine().select(*shown), invalid)

@@ -13,6 +13,7 @@ import pytest
 from tallydesk.functions.erlang import erlang_staffing
 from tallydesk.functions.times import LOCAL_ZONE
 from tallydesk.operators.components import connected_components
+from tallydesk.operators.differences import row_differences
 from tallydesk.operators.intervals import covered_time, daily_peak_overlap, with_chain
 from tallydesk.operators.joins import join_back, join_on, lookup
 from tallydesk.operators.quantiles import exact_quantiles
@@ -127,3 +128,12 @@ def test_staffing_for_huge_loads_approaches_the_square_root_rule(spark):
     ((agents, level),), ((too_many, _),) = staffed.collect()
     assert (agents - load) / math.sqrt(load) == pytest.approx(spare, abs=1e-5)
     assert 0.8 <= level < 0.80001 and too_many is None
+
+
+def test_row_differences_are_the_surplus_copies_on_either_side(spark):
+    same = [(None, None), ("kept", math.nan), ("kept", 1.0)]
+    before = [*same, (None, None), ("changed", 1.0), *[("copied", None)] * 2]
+    after = [*same, ("changed", None), *[("copied", None)] * 2_003]
+    found = row_differences(*(frame(spark, rows, "k string, x double") for rows in (before, after)))
+    changed = [(None, None, "removed"), ("changed", 1.0, "removed"), ("changed", None, "added")]
+    assert_same_rows(found, [*changed, *[("copied", None, "added")] * 2_001])
