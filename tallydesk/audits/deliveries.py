@@ -15,18 +15,12 @@ from tallydesk.operators.joins import join_on, union_all
 from tallydesk.operators.replay import valid_changes, without_deletes
 from tallydesk.operators.versions import ACTION_COUNTS
 from tallydesk.plans.star import DeliveredStar
-from tallydesk.schema import DATE, DIMENSIONS, INTERACTIONS, NUMBER, TABLES, TEXT, TIME, Table
+from tallydesk.schema import DIMENSIONS, INTERACTIONS, TABLES, Table
 from tallydesk.sources.deliveries import Deliveries
 
 ID_COLUMNS = tuple(dimension.key for dimension in DIMENSIONS)
 
-# A cell of each kind as a pair of text and number, so that all columns fit into one.
-_AS_PAIR = {
-    TEXT: "{}, double(NULL)",
-    NUMBER: "string(NULL), {}",
-    DATE: "string(NULL), double(unix_date({}))",
-    TIME: "string(NULL), double(unix_seconds({}))",
-}
+_VALUE_BUCKETS = 1024
 
 
 def ids_by_column(interactions: DataFrame, *carried: str) -> DataFrame:
@@ -97,31 +91,33 @@ def column_profile(deliveries: Deliveries, table: Table) -> DataFrame:
     """Per delivery and declared column: its missing, unreadable and distinct values.
 
     The snapshot is the delivery without a file name. Values are distinct as read, so ``14`` equals
-    ``14.0``. All columns are profiled in one scan, shuffled by value and not by delivery.
+    ``14.0``. A task works on one column, however wide the table is. Values are shuffled as sets,
+    one per hash bucket, whose sizes add up exactly. As rows of their own they would compress so
+    well that Spark would give one task many millions of them to hold.
     """
-    rows = union_all([deliveries.snapshot(table), deliveries.change_log(table)])
-    kinds = {name: kind for name, kind in table.columns.items() if name in rows.columns}
-    flagged = rows.withColumns({f"_missing_{name}": F.isnull(read_cell(name)) for name in kinds})
-    cells = ", ".join(
-        f"{literal(name)}, _missing_{name}, {_AS_PAIR[kind].format(identifier(name))}"
-        for name, kind in kinds.items()
-    )
-    unpivoted = f"stack({len(kinds)}, {cells}) AS (column_name, is_missing, text, number)"
-    has_value = "(text IS NOT NULL OR number IS NOT NULL)"
+    parsed = deliveries.for_several_scans()
+    rows = union_all([parsed.snapshot(table), parsed.change_log(table)])
+    counts = {
+        "row_count": "count(*)",
+        "missing": "count_if(is_missing)",
+        "unreadable": "count_if(NOT is_missing AND value IS NULL)",
+        "distinct_values": "size(collect_set(value))",
+    }
+
+    def bucket_counts(name: str) -> DataFrame:
+        cells = rows.select("file_name", *named(value=identifier(name)))
+        flagged = cells.withColumn("is_missing", F.isnull(read_cell("value")))
+        return (
+            read_cells(flagged, {"value": table.columns[name]})
+            .groupBy(*named(bucket=f"pmod(xxhash64(value), {_VALUE_BUCKETS})"), "file_name")
+            .agg(*named(**counts))
+            .select("file_name", *named(column_name=literal(name)), *counts)
+        )
+
     return (
-        read_cells(flagged, kinds)
-        .selectExpr("file_name", unpivoted)
-        .groupBy("file_name", "column_name", "is_missing", "text", "number")
-        .count()
+        union_all(bucket_counts(name) for name in table.columns if name in rows.columns)
         .groupBy("file_name", "column_name")
-        .agg(
-            *named(
-                row_count="sum(count)",
-                missing="sum(IF(is_missing, count, 0))",
-                unreadable=f"sum(IF(is_missing OR {has_value}, 0, count))",
-                distinct_values=f"count_if({has_value})",
-            )
-        )
+        .agg(*(F.sum(name).alias(name) for name in counts))
     )
 
 

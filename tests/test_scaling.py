@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from tallydesk.analytics.queries import channel_mix
+from tallydesk.audits.queries import column_profile
 from tallydesk.models.additive import AdditiveModel, backfit
 from tallydesk.operators.joins import keep_keys
 from tallydesk.operators.repair import repair_ids
@@ -200,6 +201,24 @@ def test_an_analysis_reads_only_the_columns_it_needs(spark, sample_dir, plan_of,
     }
 
 
+def test_a_task_of_a_profile_holds_the_values_of_one_column(spark, tmp_path, plan_of):
+    log = [change("add", "202502", "2")]
+    folder = write_parquet_layout(tmp_path, interactions=[interaction("1")], interactions_delta=log)
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(column_profile(spark, folder)))
+    scanned = [set(re.findall(r"(\w+):string", schema)) - {"file_name"} for schema in schemas]
+    assert scanned == [{name} for name in INTERACTIONS.columns for _ in ("snapshot", "log")]
+
+
+def test_a_profile_counts_values_exactly_without_a_shuffled_row_for_each(spark, tmp_path):
+    ratings = ["0", "-0.0", "14", "14.0", " ", "NA"]
+    snapshot = [interaction(str(n), satisfaction_rating=ratings[n % 6]) for n in range(30_000)]
+    profile = column_profile(spark, write_parquet_layout(tmp_path, interactions=snapshot))
+    assert executed_metrics(profile, "shuffleRecordsWritten")["Exchange"] < 3_000
+    found = {row.column_name: row[2:] for row in profile.collect()}
+    assert found["interaction_id"] == (30_000, 0, 0, 30_000)
+    assert found["satisfaction_rating"] == (30_000, 5_000, 5_000, 2)
+
+
 def test_the_report_is_only_joins_and_aggregates(miniature, sample_dir, plan_of, large_plans):
     plan = plan_of(report_of(open_star(miniature, sample_dir)))
     assert not re.findall("Broadcast|Cartesian|Window|Python|SinglePartition", plan)
