@@ -75,8 +75,8 @@ def build_final_tables(
         refuse_invalid_actions(star.deliveries, tables)
 
     def publish(table: Table) -> Published:
-        tally, path = Observation(), final_path(out_dir, table, file_format)
-        write_table(_tallied(star, table, tally), path, zone, compact=True)
+        tally = Observation()
+        _write_final(_tallied(star, table, tally), final_path(out_dir, table, file_format), zone)
         return _summarize(table, tally)
 
     def set_aside(table: Table) -> None:
@@ -99,7 +99,7 @@ def publish_final_tables(
     """Publish each table's ``final_rows``, which come from elsewhere, such as stored tables."""
 
     def publish(table: Table) -> None:
-        write_table(final_rows(table), final_path(out_dir, table, file_format), zone, compact=True)
+        _write_final(final_rows(table), final_path(out_dir, table, file_format), zone)
 
     with _publishing(spark, out_dir, TABLES, file_format):
         in_parallel(spark, publish, TABLES)
@@ -134,6 +134,11 @@ def read_final_table(
     return rows.select(*required) if required else rows
 
 
+def _write_final(rows: DataFrame, path: str, zone: str) -> None:
+    blank, compact = "", True
+    write_table(rows, path, zone, blank, compact)
+
+
 def _status_path(out_dir: str, table: Table, file_format: str) -> str:
     return join(out_dir, "_status", f"{table.name}.{file_format}")
 
